@@ -1,0 +1,32 @@
+"""Working storage that outlives any executor: the folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's shared folder. Only a local session may go without one, and then gets a temporary folder."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="hazeline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def run_folder(spark: SparkSession, job: str) -> str:
+    """A path for the output of one run, which no other run uses."""
+    return f"{shared_folder(spark)}/hazeline/{job}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, keeping them where a lost executor cannot take them along."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
