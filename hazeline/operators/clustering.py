@@ -44,7 +44,9 @@ def linked_clusters(points: DataFrame, keys: Sequence[str], km: float, probes: i
             "cube", "name", "points", F.coalesce("component", "node").alias("component")
         )
     )
-    clusters = labelled.groupBy("component").agg(F.min("name").alias("cluster"), F.sum("points").alias("cluster_points"))
+    clusters = labelled.groupBy("component").agg(
+        F.min("name").alias("cluster"), F.sum("points").alias("cluster_points")
+    )
     named = salted_join(labelled.select("cube", "component"), clusters, ["component"], ["cube"]).drop("component")
     return salted_join(placed, named, ["cube"], ["name"]).drop("cube", *AXES)
 
@@ -111,7 +113,8 @@ def _split(undecided: DataFrame, placed: DataFrame, side: float, probes: int) ->
 def _small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """The rows of the keys that have fewer than ``size`` rows. Larger groups are cut short before the shuffle."""
     first = top_per_key(rows, keys, order, size, "rank")
-    return first.withColumn("rank", F.max("rank").over(Window.partitionBy(*keys))).where(F.col("rank") < size).drop("rank")
+    counted = first.withColumn("last_rank", F.max("rank").over(Window.partitionBy(*keys)))
+    return counted.where(F.col("last_rank") < size).drop("rank", "last_rank")
 
 
 def density_clusters(points: DataFrame, keys: Sequence[str], km: float, min_points: int) -> DataFrame:

@@ -8,12 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.limits import EDGES_PER_TASK
 from hazeline.sources.workspace import materialize
 
-EDGES_PER_TASK = 250_000
 
-
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the bigint edges (a, b) with its ``component``, the least node connected to it.
 
     Each task takes a bounded range of the edges and contracts them to their least nodes. A node that several tasks
@@ -21,7 +20,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     If close nodes have close numbers, little is left after the first pass, even of very long chains.
     """
     ordered = materialize(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-    tasks = math.ceil(ordered.count() / edges_per_task)
+    tasks = math.ceil(ordered.count() / EDGES_PER_TASK.of(edges))
     schema = "node bigint, component bigint"
     if tasks <= 1:
         return ordered.coalesce(1).mapInArrow(_contract, schema)
@@ -29,7 +28,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     local = materialize(ordered.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, schema))
     roots = local.groupBy("node").agg(F.min("component").alias("root"))
     ties = local.join(roots, "node").where(F.col("root") != F.col("component")).select("root", "component").distinct()
-    merged = connected_components(ties.toDF("a", "b"), edges_per_task).toDF("root", "component")
+    merged = connected_components(ties.toDF("a", "b")).toDF("root", "component")
     return roots.join(merged, "root", "left").select("node", F.coalesce("component", "root").alias("component"))
 
 

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A Parquet row group, the least that one task can read, is usually no larger than this.
-ROW_GROUP_BYTES = 128 * 2**20
-
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add columns that later filters and projections read instead of recomputing.
@@ -18,11 +15,11 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a file scan out to all cores if it has too few row groups to occupy them. Large scans stay as they are.
+    """Deal a file scan out to all cores if its few small files would leave most idle. Large scans stay as they are.
 
     A stream has no size of its own, so it needs a batch scan of the same files as ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scan = rows if sized_like is None else sized_like
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES // 2 else rows
+    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores // 2
+    return rows.repartition(cores) if is_small else rows

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.sphere import AXES, cartesian, chord_km, cube, distance_km, length
 from hazeline.operators.selection import top_per_key
-from hazeline.operators.skew import lookup_join, salted_join
+from hazeline.operators.skew import find_hot_keys, lookup_join, salted_join
 from hazeline.sources.workspace import materialize
 
 # Covers floating-point error wherever a bound is used to skip work.
 SLACK_KM = 1e-6
 
 # Each row of a crowded cube is compared with many others, so cubes are split sooner than ordinary keys.
-ROWS_PER_CUBE_PART = 5_000
+CUBE_ROW_COST = 20
 
 # Nested grids for the nearest-neighbour search, from the eight octants of the globe down to a neighbourhood.
 SEARCH_SIDES_KM = (16384, 1024, 64, 4)
@@ -67,7 +67,7 @@ def join_within(
         [*keys, "cube"],
         identity=["lat", "lon"],
         where=near if where is None else where & near,
-        rows_per_part=ROWS_PER_CUBE_PART,
+        hot=find_hot_keys(seeking, [*keys, "cube"], CUBE_ROW_COST),
     )
     return joined.drop("cube", *AXES, *(f"other_{axis}" for axis in AXES)).withColumn("distance_km", distance)
 
@@ -107,5 +107,6 @@ def nearest(seekers: DataFrame, seeker: str, targets: DataFrame, target: str, k:
     candidates = lookup_join(
         placed.withColumn("cube", cube(SEARCH_SIDES_KM[-1])), materialize(searched.drop("origin")), ["cube"], [target]
     )
-    distance = distance_km("from_lat", "from_lon", "lat", "lon").alias("distance_km")
-    return top_per_key(candidates.select(seeker, *targets.columns, distance), [seeker], ["distance_km", target], k, "rank")
+    distance = distance_km("from_lat", "from_lon", "lat", "lon")
+    measured = candidates.select(seeker, *targets.columns, distance.alias("distance_km"))
+    return top_per_key(measured, [seeker], ["distance_km", target], k, "rank")

@@ -1,44 +1,59 @@
-"""Exact quantiles from value counts. Spark's own ``percentile`` holds a whole group's values in one task's memory."""
+"""Exact quantiles by rank. Spark's own ``percentile`` holds all values of a group in one task's memory."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazeline.operators.running import preceding, total
+from hazeline.operators.skew import HotKeys, salted_join
+from hazeline.sources.workspace import materialize
 
-def exact_percentile(rows: DataFrame, keys: Sequence[str], value: str, percent: int, bin_width: float) -> DataFrame:
-    """Per non-null key: its number of ``rows``, and the least ``value`` that ``percent`` of them don't exceed.
+MEDIAN = 50
 
-    Counts per bin show which bin holds the answer; only that bin's distinct values are sorted.
-    """
-    binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("bin"))
-    counts = binned.groupBy(*keys, "bin", value).count()
-    of_key = Window.partitionBy(*keys)
-    bins = counts.groupBy(*keys, "bin").agg(F.sum("count").alias("size"))
-    placed = bins.withColumns(
-        {"rows": F.sum("size").over(of_key), "below": F.sum("size").over(of_key.orderBy("bin")) - F.col("size")}
-    )
-    needed = F.col("rows") * percent - F.col("below") * 100
-    deciding = placed.withColumn("needed", needed).where(needed.between(1, F.col("size") * 100))
-    return (
-        counts.join(deciding, [*keys, "bin"])
-        .withColumn("reached", F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(value)) * 100)
-        .where(F.col("reached") >= F.col("needed"))
-        .groupBy(*keys, "bin", "rows")
-        .agg(F.min(value).alias(value))
-        .drop("bin")
+
+def exact_percentile(rows: DataFrame, hot: HotKeys, value: str, percent: int) -> DataFrame:
+    """Per key of ``hot``: its number of ``rows``, and the least ``value`` that ``percent`` of them don't exceed."""
+
+    def picked(ranked: DataFrame) -> DataFrame:
+        return ranked.groupBy(*hot.keys, "rows").agg(_bracket(value, percent)[0].alias(value))
+
+    return hot.divide(
+        rows,
+        lambda part: picked(_ranked(part, hot.keys, value)),
+        lambda part: picked(_ranked_in_chunks(part, hot, value)),
     )
 
 
-def with_median(counts: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add the key's median of ``value`` to rows that each stand for ``count`` observations."""
+def with_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the key's number of ``rows`` and its median of ``value``. For keys that fit in one task."""
+    lower, upper = (bound.over(Window.partitionBy(*keys)) for bound in _bracket(value, MEDIAN))
+    return _ranked(rows, keys, value).withColumn(name, (lower + upper) / 2).drop("_reached")
+
+
+def with_median_of_hot_keys(rows: DataFrame, hot: HotKeys, value: str, name: str) -> DataFrame:
+    """The same as ``with_median``, for keys of any size."""
+    lower, upper = _bracket(value, MEDIAN)
+    medians = _ranked_in_chunks(rows, hot, value).groupBy(*hot.keys, "rows").agg(((lower + upper) / 2).alias(name))
+    return salted_join(rows.drop("rows"), materialize(medians), hot.keys, rows.drop("rows").columns, hot=hot)
+
+
+def _bracket(value: str, percent: int) -> list[Column]:
+    """Aggregate ranked rows into the first value that reaches the percentage, and the first that passes it."""
+    surplus = F.col("_reached") * 100 - F.col("rows") * percent
+    return [F.min(F.when(enough, F.col(value))) for enough in (surplus >= 0, surplus > 0)]
+
+
+def _ranked(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(value)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    surplus = F.col("_surplus")
-    lower, upper = (F.min(F.when(past_half, F.col(value))).over(whole) for past_half in (surplus >= 0, surplus > 0))
-    return (
-        counts.withColumn("_surplus", 2 * F.sum("count").over(so_far) - F.sum("count").over(whole))
-        .withColumn(name, (lower + upper) / 2)
-        .drop("_surplus")
-    )
+    position = F.row_number().over(in_order).cast("bigint")
+    return rows.withColumns({"_reached": position, "rows": F.count("*").over(whole)})
+
+
+def _ranked_in_chunks(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
+    """One row per distinct value of a key, with the position of its last occurrence."""
+    counts = preceding(rows.groupBy(*hot.keys, value).count(), hot.keys, [value], {"below": total(F.col("count"))})
+    sizes = rows.groupBy(*hot.keys).agg(F.count("*").alias("rows"))
+    reached = F.coalesce("below", F.lit(0)) + F.col("count")
+    return salted_join(counts, sizes, hot.keys, [value], hot=hot).withColumn("_reached", reached)

@@ -1,20 +1,20 @@
-"""Running and trailing aggregates that never put a whole key in one task.
+"""Running and trailing aggregates that never put a hot key in one task.
 
-A plain window sends all rows of a key to one task. These operators cut a key's rows into chunks, sum up each
+A plain window sends all rows of a key to one task. These operators cut a hot key's rows into chunks, sum up each
 chunk, run a window over those few summaries, and hand every chunk what came before it as one extra row.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import floor_div
+from hazeline.operators.skew import HotKeys
 from hazeline.sources.workspace import materialize
 
 CHUNK = "_chunk"
-CHUNKS_PER_SPAN = 12
+MAX_CHUNKS_PER_SPAN = 256
 
 
 class Measure(NamedTuple):
@@ -52,34 +52,32 @@ def preceding(
     keys: Sequence[str],
     order: Sequence[str],
     measures: Mapping[str, Measure],
-    chunk: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add each measure over the earlier rows of the key; null for its first row.
 
-    ``chunk`` is any expression that never falls as the order rises, such as the hour of a time. Without it the rows
-    are cut into even chunks, which costs one more shuffle and holds up under any skew.
+    If the ``hot`` keys are given, only they are cut into chunks. Otherwise all are, and there need be no key at all.
     """
-    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    chunked = materialize(in_even_chunks(rows, [*keys, *order])) if chunk is None else rows.withColumn(CHUNK, chunk)
 
-    earlier_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    handed_on = _chunk_totals(chunked, keys, measures).withColumns(
-        {name: measure.fold(name).over(earlier_chunks) for name, measure in measures.items()}
-    )
-    earlier_rows = Window.partitionBy(*keys, CHUNK).orderBy("_own", *order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        chunked.withColumn("_own", F.lit(True))
-        .unionByName(handed_on, allowMissingColumns=True)
-        .withColumns({name: measure.fold(name).over(earlier_rows) for name, measure in measures.items()})
-        .where("_own")
-        .drop("_own", CHUNK)
-    )
+    def folded(part: DataFrame, window: WindowSpec) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return part.withColumns({name: measure.fold(name).over(earlier) for name, measure in measures.items()})
+
+    def in_chunks(part: DataFrame) -> DataFrame:
+        chunked = materialize(in_even_chunks(part, [*keys, *order]))
+        handed_on = folded(_chunk_totals(chunked, keys, measures), Window.partitionBy(*keys).orderBy(CHUNK))
+        both = chunked.withColumn("_own", F.lit(True)).unionByName(handed_on, allowMissingColumns=True)
+        return folded(both, Window.partitionBy(*keys, CHUNK).orderBy("_own", *order)).where("_own").drop("_own", CHUNK)
+
+    rows = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    if hot is None:
+        return in_chunks(rows)
+    return hot.divide(rows, lambda part: folded(part, Window.partitionBy(*keys).orderBy(*order)), in_chunks)
 
 
 def trailing(
     rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
+    hot: HotKeys,
     span: int,
     measures: Mapping[str, Measure],
     ever: Mapping[str, Measure] | None = None,
@@ -87,39 +85,44 @@ def trailing(
 ) -> DataFrame:
     """Add each measure over the key's rows from ``span`` before the row's time up to and including that time.
 
-    ``time`` is a column of whole numbers. The measures in ``ever`` reach back without limit. A period consists of
-    the tail of one chunk, some whole chunks, and the head of the row's own. For the tail, every row is also sent to
+    The key is that of ``hot``, and times are microseconds in a column ``at``. The measures in ``ever`` reach back
+    without limit. A chunk is one span long, or a fraction of that for a hot key. A period then consists of the tail
+    of one chunk, any number of whole chunks, and the head of the row's own. For the tail, every row is also sent to
     the chunk in which it drops out. Nothing is subtracted, so maxima work and sums lose no precision, and the cost
     per row doesn't depend on how many rows a period holds.
     """
-    if span % CHUNKS_PER_SPAN:
-        raise ValueError(f"span must be a multiple of {CHUNKS_PER_SPAN}")
-    every = {**measures, **(ever or {})}
+    if span % MAX_CHUNKS_PER_SPAN:
+        raise ValueError(f"span must be a multiple of {MAX_CHUNKS_PER_SPAN}")
+    keys, every = hot.keys, {**measures, **(ever or {})}
+    width = (span / F.least(hot.parts(), F.lit(MAX_CHUNKS_PER_SPAN))).cast("bigint")
     chunked = rows.withColumns(
-        {CHUNK: floor_div(F.col(time), span // CHUNKS_PER_SPAN), **{name: m.value for name, m in every.items()}}
-    )
-
-    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
-    reach = {name: 1 - CHUNKS_PER_SPAN if name in measures else Window.unboundedPreceding for name in every}
-    whole_chunks = _chunk_totals(chunked, keys, every).withColumns(
-        {name: m.fold(name).over(by_chunk.rangeBetween(reach[name], -1)) for name, m in every.items()}
+        {CHUNK: F.col("at") - F.pmod("at", width), **{name: measure.value for name, measure in every.items()}}
     )
     dropping_out = chunked.select(
         *keys,
-        (F.col(CHUNK) + CHUNKS_PER_SPAN).alias(CHUNK),
-        (F.col(time) + (span if include_start else span - 1)).alias(time),
+        (F.col(CHUNK) + span).alias(CHUNK),
+        (F.col("at") + (span if include_start else span - 1)).alias("at"),
         *(F.col(name).alias(f"_tail_{name}") for name in measures),
     )
 
+    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
+    reach = {name: 1 - span if name in measures else Window.unboundedPreceding for name in every}
+    whole_chunks = _chunk_totals(chunked if ever else chunked.where(width < span), keys, every).withColumns(
+        {name: measure.fold(name).over(by_chunk.rangeBetween(reach[name], -1)) for name, measure in every.items()}
+    )
+
     in_chunk = Window.partitionBy(*keys, CHUNK)
-    heads = {name: m.fold(name).over(in_chunk.orderBy(F.asc_nulls_first(time))) for name, m in every.items()}
-    tails = {f"_tail_{name}": m.fold(f"_tail_{name}").over(in_chunk.orderBy(F.desc(time))) for name, m in measures.items()}
+    forward, backward = in_chunk.orderBy(F.asc_nulls_first("at")), in_chunk.orderBy(F.desc("at"))
+    heads = {name: measure.fold(name).over(forward) for name, measure in every.items()}
+    tails = {f"_tail_{name}": measure.fold(f"_tail_{name}").over(backward) for name, measure in measures.items()}
     return (
         chunked.withColumn("_own", F.lit(True))
         .unionByName(whole_chunks, allowMissingColumns=True)
         .unionByName(dropping_out, allowMissingColumns=True)
-        .withColumns({**heads, **tails})
+        .withColumns(tails)
+        .where(F.col("_own") | F.isnull("at"))
+        .withColumns(heads)
         .where("_own")
-        .withColumns({name: m.combine(F.col(name), F.col(f"_tail_{name}")) for name, m in measures.items()})
+        .withColumns({name: measure.combine(F.col(name), F.col(f"_tail_{name}")) for name, measure in measures.items()})
         .drop("_own", CHUNK, *tails)
     )

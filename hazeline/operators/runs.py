@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import micros_between
 from hazeline.operators.running import CHUNK, in_even_chunks
+from hazeline.operators.skew import find_hot_keys
 
-_SEAMS = -1
+_WHOLE_KEY = -1
 
 
 def maximal_runs(
@@ -25,8 +26,9 @@ def maximal_runs(
     ``first_id``, ``started_at``, ``ended_at``, ``readings``, ``next_at`` (the time of the key's next reading, if
     any) and ``highest``, the maximum of that expression. ``keep`` chooses among the runs by those columns.
 
-    Runs are found inside even chunks of the order. Only a key's first and last run in each chunk can continue
-    elsewhere, so only those meet in a second pass.
+    Every reading starts as a piece of its own, and neighbouring pieces are joined. For a hot key that happens inside
+    even chunks of the order first. Only its first and last run in each chunk can continue elsewhere, so only those
+    meet afterwards.
     """
     keep = F.lit(True) if keep is None else keep
     singles = readings.select(
@@ -35,19 +37,20 @@ def maximal_runs(
         F.col("ts").alias("started_at"),
         F.col("id").alias("first_id"),
         (F.lit(0) if highest is None else highest).alias("highest"),
+        F.col("ts").alias("ended_at"),
+        F.lit(1).alias("readings"),
+        F.lit(None).cast("timestamp").alias("next_at"),
+        F.lit(None).cast("boolean").alias("_opens"),
     )
-    pieces = in_even_chunks(singles, [*keys, "started_at", "first_id"]).withColumns(
-        {
-            "ended_at": F.col("started_at"),
-            "readings": F.lit(1),
-            "next_at": F.lit(None).cast("timestamp"),
-            "_opens": F.lit(None).cast("boolean"),
-        }
-    )
-    local = _join_pieces(pieces, keys, alike, max_gap)
-    at_seam = F.isnull("_opens") | F.isnull("next_at")
-    regrouped = local.where(at_seam | keep).withColumn(CHUNK, F.when(at_seam, _SEAMS).otherwise(F.col(CHUNK)))
-    return _join_pieces(regrouped, keys, alike, max_gap).where(keep).drop(CHUNK, "_opens")
+
+    def joined_in_chunks(pieces: DataFrame) -> DataFrame:
+        local = _join_pieces(in_even_chunks(pieces, [*keys, "started_at", "first_id"]), keys, alike, max_gap)
+        at_seam = F.isnull("_opens") | F.isnull("next_at")
+        return local.where(at_seam | keep).withColumn(CHUNK, F.when(at_seam, _WHOLE_KEY).otherwise(F.col(CHUNK)))
+
+    hot = find_hot_keys(readings, keys)
+    pieces = hot.divide(singles, lambda part: part.withColumn(CHUNK, F.lit(_WHOLE_KEY)), joined_in_chunks)
+    return _join_pieces(pieces, keys, alike, max_gap).where(keep).drop(CHUNK, "_opens")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], alike: Sequence[str], max_gap: int | None) -> DataFrame:

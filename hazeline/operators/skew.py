@@ -2,55 +2,69 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_PART = 100_000
+from hazeline.limits import BROADCAST_ROWS, ROWS_PER_PART, SHUFFLE_PARTITIONS
+
+Step = Callable[[DataFrame], DataFrame]
+
 MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_ROWS = 500_000
 
 # A key of exactly the allowed size is expected to show this often in the sample.
 _SAMPLE_HITS = 100
 
+# Parts reach tasks by their hash, so it takes a few per task to load all tasks evenly. More would gain nothing.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The hashes of the largest keys, listed under the number of parts that each must be split into."""
 
     keys: Sequence[str]
-    by_parts: dict[int, list[int]]
+    by_parts: dict[int, list[int]] = field(default_factory=dict)
 
     def __bool__(self) -> bool:
         return bool(self.by_parts)
 
-    @property
-    def complete(self) -> bool:
-        """Whether every hot key is listed, and not only the largest."""
-        return sum(map(len, self.by_parts.values())) < MAX_HOT_KEYS
-
     def parts(self) -> Column:
-        """The number of parts of a row's key; 1 for a key that isn't listed."""
+        """The number of parts of a row's key, a power of two; 1 for a key that isn't listed."""
         digest = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
         tiers = (f"WHEN {digest} IN ({','.join(map(str, listed))}) THEN {n}" for n, listed in self.by_parts.items())
         return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END") if self else F.lit(1)
 
+    def may_be_hot(self) -> Column:
+        """Whether a row's key needs splitting. If there were too many hot keys to list, any key may."""
+        is_complete = sum(map(len, self.by_parts.values())) < MAX_HOT_KEYS
+        return self.parts() > 1 if is_complete else F.lit(True)
+
+    def divide(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Take the rows of ordinary keys the direct way and those of hot keys the careful way, and unite the two."""
+        if not self:
+            return ordinary(rows)
+        is_hot = self.may_be_hot()
+        return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_part: int = ROWS_PER_PART) -> HotKeys:
-    """Estimate from a sample which keys have more than ``rows_per_part`` rows.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys:
+    """Estimate from a sample which keys are hot, if a row is as much work as ``row_cost`` ordinary ones.
 
     The estimate only decides how work is divided; no result depends on it.
     """
+    rows_per_part = max(1, ROWS_PER_PART.of(rows) // row_cost)
+    most_parts = _PARTS_PER_TASK * SHUFFLE_PARTITIONS.of(rows)
     fraction = min(1.0, _SAMPLE_HITS / rows_per_part)
     allowed = rows_per_part * fraction
     counts = rows.select(*keys).sample(fraction, seed=0).groupBy(F.xxhash64(*keys)).count()
     by_parts = defaultdict(list)
     for digest, hits in counts.where(F.col("count") > allowed).orderBy(F.desc("count")).take(MAX_HOT_KEYS):
-        by_parts[2 ** math.ceil(math.log2(hits / allowed))].append(digest)
+        by_parts[2 ** math.ceil(math.log2(min(hits / allowed, most_parts)))].append(digest)
     return HotKeys(keys, dict(by_parts))
 
 
@@ -71,14 +85,15 @@ def salted_join(
     identity: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    rows_per_part: int = ROWS_PER_PART,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """``join_on``, inner or left, for ``rows`` in which some keys may be hot.
 
     The rows of a hot key are dealt into parts by their ``identity`` columns, and its partners are copied to each
-    part. Finding the hot keys reads the keys of ``rows`` once more, so pass a scan or materialized rows.
+    part. Unless the ``hot`` keys are given, the keys of ``rows`` are read once more to find them, so pass a scan or
+    materialized rows.
     """
-    hot = find_hot_keys(rows, keys, rows_per_part)
+    hot = find_hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return join_on(rows, other, keys, how, where)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*identity), hot.parts()))
@@ -93,9 +108,8 @@ def lookup_join(
     identity: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Join with a table of narrow rows: by broadcast if a count shows that it is small, else by ``salted_join``."""
-    if lookup.count() <= max_broadcast_rows:
+    if lookup.count() <= BROADCAST_ROWS.of(rows):
         return join_on(rows, F.broadcast(lookup), keys, how, where)
     return salted_join(rows, lookup, keys, identity, how, where)

@@ -25,13 +25,19 @@ def coverage(readings: DataFrame) -> DataFrame:
     )
 
 
+def export_coverage(readings: DataFrame, path: str) -> DataFrame:
+    """Write the coverage as one JSON document, and return its row."""
+    headline = materialize(coverage(readings))
+    write_document(headline, path)
+    return headline
+
+
 def store_daily_summaries(readings: DataFrame, destination: str) -> DataFrame:
-    """Summarise whole days of readings, replacing those days in the stored summaries, and return all that are stored."""
+    """Summarise whole days of readings in place of those days' stored summaries, and return all summaries."""
     # The sketch would skip the empty string, which is an id like any other, so it is given hashes.
     sensor = F.when(F.isnotnull("sensor_id"), F.xxhash64("sensor_id"))
-    sensor_days = (
-        readings.where(is_pm25() & F.isnotnull("ts")).groupBy(utc_day("ts").alias("day"), sensor.alias("sensor")).count()
-    )
+    dated = readings.where(is_pm25() & F.isnotnull("ts"))
+    sensor_days = dated.groupBy(utc_day("ts").alias("day"), sensor.alias("sensor")).count()
     fresh = materialize(
         sensor_days.groupBy("day").agg(
             F.sum("count").alias("readings"), F.hll_sketch_agg("sensor", SKETCH_BITS).alias("sketch")
@@ -58,9 +64,7 @@ def coverage_by_period(summaries: DataFrame) -> DataFrame:
 
 def coverage_headline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the readings, stations and sources behind the station map, and write them as a JSON document."""
-    headline = materialize(coverage(load(spark, data_dir, "readings")))
-    write_document(headline, f"{run_folder(spark, 'documents')}/coverage.json")
-    return headline
+    return export_coverage(load(spark, data_dir, "readings"), f"{run_folder(spark, 'documents')}/coverage.json")
 
 
 def coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from hazeline.functions.screening import is_on_globe, is_pm25
 from hazeline.operators.running import preceding, total
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.selection import last_per_key
+from hazeline.operators.skew import find_hot_keys
 from hazeline.sources.catalog import load, load_scale, open_table, replace_table
 from hazeline.sources.workspace import materialize, run_folder
 
@@ -37,8 +38,9 @@ def latest_status(readings: DataFrame, scale: AqiScale = EPA_SCALE) -> DataFrame
 
 def location_register(readings: DataFrame) -> DataFrame:
     """A version for each stretch in which a station reported one position, valid until the next one begins."""
-    stays = maximal_runs(identified(readings).where(is_on_globe()), STATION, ["lat", "lon"])
-    numbered = preceding(stays, STATION, ["started_at", "first_id"], {"earlier": total(F.lit(1))})
+    stays = materialize(maximal_runs(identified(readings).where(is_on_globe()), STATION, ["lat", "lon"]))
+    restless = find_hot_keys(stays, STATION)
+    numbered = preceding(stays, STATION, ["started_at", "first_id"], {"earlier": total(F.lit(1))}, restless)
     return numbered.select(
         *STATION,
         (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version"),

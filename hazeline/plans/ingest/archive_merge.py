@@ -36,7 +36,8 @@ def _is_archive_row() -> Column:
 
 def working_history(spark: SparkSession, path: str) -> SnapshotTable:
     """A history that keeps its archive rows apart, so that a merge rewrites only those."""
-    return SnapshotTable(spark, path, READINGS, F.when(_is_archive_row(), ARCHIVE_PART).otherwise(OTHER_PART))
+    part = F.when(_is_archive_row(), ARCHIVE_PART).otherwise(OTHER_PART)
+    return SnapshotTable(spark, path, READINGS, part, rebalance=False)
 
 
 def merge_actions(readings: DataFrame, files: DataFrame) -> DataFrame:

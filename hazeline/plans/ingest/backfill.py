@@ -59,7 +59,7 @@ def skipped_files(requests: DataFrame, files: DataFrame) -> DataFrame:
     return found.select("file_path", problem.alias("problem")).where(F.isnotnull("problem"))
 
 
-def backfill(requests: DataFrame, files: DataFrame, destination: str, skipped_destination: str) -> BackfillReport:
+def run_backfill(requests: DataFrame, files: DataFrame, destination: str, skipped_destination: str) -> BackfillReport:
     """Append the requested readings to a table, and the files that had to be skipped to another."""
     spark = files.sparkSession
     skipped = materialize(skipped_files(requests, files))
@@ -105,7 +105,7 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new readings table for all requests, skipping missing files and malformed lines."""
     folder = run_folder(spark, "backfill")
     files = spread(load(spark, data_dir, "archive_files"))
-    backfill(load(spark, data_dir, "backfill_requests"), files, f"{folder}/readings", f"{folder}/skipped")
+    run_backfill(load(spark, data_dir, "backfill_requests"), files, f"{folder}/readings", f"{folder}/skipped")
     return loaded_readings(spark, f"{folder}/readings").read().select("request_id", *READING_FIELDS)
 
 

@@ -43,7 +43,7 @@ def run_batch_lane(
     return replace_table(trends(history, F.count("is_new").alias("new_readings")), trends_destination)
 
 
-def refresh_map(
+def rebuild_map(
     responses: DataFrame,
     folder: str,
     sources: Iterable[str] = MAP_SOURCES,
@@ -86,4 +86,4 @@ def hourly_batch_lane(spark: SparkSession, data_dir: str) -> DataFrame:
 def us_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the country-wide map from scratch: reload two feeds, run the alert lane and grade every station."""
     responses = load(spark, data_dir, "feed_responses")
-    return refresh_map(responses, run_folder(spark, "map"), scale=load_scale(spark, data_dir))
+    return rebuild_map(responses, run_folder(spark, "map"), scale=load_scale(spark, data_dir))

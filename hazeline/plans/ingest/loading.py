@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.numbering import greatest_number, with_serial_numbers
 from hazeline.schemas import READINGS
+from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.tables import AppendTable
 
 # Where a row came from: a record of a feed response, or a backfill request.
@@ -26,3 +27,8 @@ def append_readings(table: AppendTable, readings: DataFrame, ids_after: int = 0)
         unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in readings.columns}
         table.append(numbered.rows.withColumns(unknown))
     return numbered.count
+
+
+def copy_to_database(spark: SparkSession, path: str, database: str) -> None:
+    """Insert the loaded readings that a database table lacks, which also makes up for an earlier copy that failed."""
+    JdbcTable(spark, database).append_missing(loaded_readings(spark, path).read().select(*READINGS))

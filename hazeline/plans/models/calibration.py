@@ -36,7 +36,8 @@ def calibrate(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Dat
     fitted = (
         shared_hours(nearest_monitors(materialize(station_positions(used))), used)
         .withColumns({"sensor_id": F.col("a.sensor_id"), "monitor_id": F.col("b.sensor_id")})
-        .withColumns({"slope": F.regr_slope(truth, taught).over(pair), "intercept": F.regr_intercept(truth, taught).over(pair)})
+        .withColumn("slope", F.regr_slope(truth, taught).over(pair))
+        .withColumn("intercept", F.regr_intercept(truth, taught).over(pair))
     )
 
     def test_error(estimate: Column) -> Column:

@@ -49,7 +49,8 @@ def cluster_shapes(readings: DataFrame, shapes_destination: str, clusters: int =
     one_per_cluster = F.broadcast(open_table(readings.sparkSession, shapes_destination))
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return assigned.join(one_per_cluster, "cluster").select("sensor_id", "readings", "cluster", distance.alias("distance"))
+    compared = assigned.join(one_per_cluster, "cluster")
+    return compared.select("sensor_id", "readings", "cluster", distance.alias("distance"))
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

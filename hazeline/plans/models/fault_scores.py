@@ -40,7 +40,8 @@ def fault_signals(readings: DataFrame) -> DataFrame:
     distance from the median of its map cell, and ``drift`` the part of it that is a steady trend. These two are null
     for a station that has too few hours in company.
     """
-    cell = (F.max_by(index, F.when(is_on_globe(), F.col("id"))).alias(name) for name, index in map_cell(CELLS_PER_DEGREE).items())
+    located_id = F.when(is_on_globe(), F.col("id"))
+    cell = (F.max_by(index, located_id).alias(name) for name, index in map_cell(CELLS_PER_DEGREE).items())
     measured = readings.where(is_measured() & F.isnotnull("source"))
     in_order = Window.partitionBy(*STATION).orderBy("hour")
     lately = in_order.rangeBetween(1 - FROZEN_HOURS, 0)
@@ -94,10 +95,14 @@ def score_stations(readings: DataFrame, model_path: str) -> DataFrame:
     normal = learn_normal(signals)
     Location(readings.sparkSession, model_path).write_text(json.dumps(normal, indent=1))
 
-    excess = {name: F.greatest((F.col(name) - usual["centre"]) / usual["spread"], F.lit(0.0)) for name, usual in normal.items()}
-    strongest = F.greatest(*(F.struct(above.alias("excess"), F.lit(name).alias("name")) for name, above in excess.items()))
+    excess = {
+        name: F.greatest((F.col(name) - usual["centre"]) / usual["spread"], F.lit(0.0))
+        for name, usual in normal.items()
+    }
+    named = (F.struct(above.alias("excess"), F.lit(name).alias("name")) for name, above in excess.items())
     score = F.sqrt(sum(above * above for above in excess.values()))
-    scored = signals.withColumns({"score": score, "main_signal": F.when(score > 0, strongest["name"]), "health": -score})
+    main_signal = F.when(score > 0, F.greatest(*named)["name"])
+    scored = signals.withColumns({"score": score, "main_signal": main_signal, "health": -score})
     ranked = preceding(scored, [], ["health", *STATION], {"rank": total(F.lit(1))})
     return ranked.withColumn("rank", F.coalesce("rank", F.lit(0)) + 1).drop("health")
 

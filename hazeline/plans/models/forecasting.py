@@ -117,7 +117,8 @@ def forecast_next_hour(readings: DataFrame, model_path: str, train_before: datet
     rows = steps.where(~is_past).select(
         "sensor_id", hour_start("target_hour").alias("hour"), "previous", "actual", forecast.alias("forecast")
     )
-    errors = (F.avg((F.log1p(name) - F.log1p("actual")) ** 2).alias(f"{name}_error") for name in ("forecast", "previous"))
+    misses = {name: F.log1p(name) - F.log1p("actual") for name in ("forecast", "previous")}
+    errors = (F.avg(miss * miss).alias(f"{name}_error") for name, miss in misses.items())
     quality = rows.agg(*errors).first().asDict()
     log.info("next-hour forecast: %s", quality)
     return Evaluated(rows, quality)
@@ -149,7 +150,8 @@ def warn_of_breaches(readings: DataFrame, model_path: str, train_before: datetim
     quality = scored.withColumn("rate", rate).agg(*errors).first().asDict()
     quality["roc_area"] = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
     log.info("breach warning: %s", quality)
-    rows = scored.select("sensor_id", hour_start("hour").alias("hour"), (F.col("label") == 1).alias("breached"), "probability")
+    breached = F.col("label") == 1
+    rows = scored.select("sensor_id", hour_start("hour").alias("hour"), breached.alias("breached"), "probability")
     return Evaluated(rows, quality)
 
 

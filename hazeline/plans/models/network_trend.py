@@ -5,7 +5,10 @@ offset follows from the levels, so Spark sums all sensors into a system of one e
 the calendar alone, and it is solved exactly instead of by repeated passes over the data.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,33 +39,36 @@ def adjusted_trend(readings: DataFrame) -> DataFrame:
         F.sum("share").alias("share"),
         F.sum(F.col("share") * F.col("avg_value")).alias("shared_value"),
     )
-    sums = months.limit(MAX_MONTHS + 1).toArrow()
+    sums = months.limit(MAX_MONTHS + 1).toArrow().sort_by("key")
     if sums.num_rows > MAX_MONTHS:
         raise ValueError(f"the readings span more than {MAX_MONTHS} months; screen their times first")
-    keys = sums["key"].to_pylist()
-    position = {key: index for index, key in enumerate(keys)}
-    overlap = np.zeros((len(keys), len(keys)))
-    for first, second, share in _overlaps(observations).collect():
-        overlap[position[first], position[second]] = share
-
+    overlap = _overlap(observations, sums["key"].to_numpy())
     levels = _solve(overlap, *(sums[name].to_numpy() for name in ("excess", "share", "shared_value")))
-    level_of = F.map_from_arrays(F.lit(keys).cast("array<bigint>"), F.lit(levels.tolist()).cast("array<double>"))
+    keys = F.lit(sums["key"].to_pylist()).cast("array<bigint>")
+    level_of = F.map_from_arrays(keys, F.lit(levels.tolist()).cast("array<double>"))
     return months.select(
         F.timestamp_seconds("key").alias("month"), "sensors", "raw_mean", level_of[F.col("key")].alias("adjusted_mean")
     )
 
 
-def _overlaps(observations: DataFrame) -> DataFrame:
-    """For two months, the summed shares of the sensors in both. Sensors with the same months are counted together."""
-    patterns = observations.groupBy("sensor_id").agg(F.sort_array(F.collect_list("key")).alias("months"))
-    return (
-        patterns.groupBy("months")
-        .agg((F.count("*") / F.size("months")).alias("share"))
-        .withColumn("first", F.explode("months"))
-        .withColumn("second", F.explode("months"))
-        .groupBy("first", "second")
-        .agg(F.sum("share"))
-    )
+def _overlap(observations: DataFrame, keys: np.ndarray) -> np.ndarray:
+    """For every two of the sorted months, the summed shares of the sensors in both. Each task sums its own sensors."""
+    size = len(keys)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shares = np.zeros((size, size))
+        for months in (batch["months"] for batch in batches):
+            present = np.zeros((len(months), size))
+            present[months.value_parent_indices().to_numpy(), np.searchsorted(keys, months.flatten().to_numpy())] = 1
+            shares += present.T @ (present / present.sum(axis=1, keepdims=True))
+        cells = np.flatnonzero(shares)
+        yield pa.RecordBatch.from_pydict({"cell": cells, "share": shares.flat[cells]})
+
+    calendars = observations.groupBy("sensor_id").agg(F.collect_list("key").alias("months")).select("months")
+    cells = calendars.mapInArrow(summed, "cell bigint, share double").groupBy("cell").agg(F.sum("share")).toArrow()
+    overlap = np.zeros((size, size))
+    overlap.flat[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
+    return overlap
 
 
 def _solve(overlap: np.ndarray, excess: np.ndarray, share: np.ndarray, shared_value: np.ndarray) -> np.ndarray:

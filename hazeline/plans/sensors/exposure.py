@@ -4,37 +4,56 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
-from hazeline.functions.clock import DAY, HOUR, floor_div, hour_start, micros_between, utc_month
+from hazeline.functions.clock import DAY, HOUR, SECOND, day_start, floor_div, micros_between, utc_day, utc_month
 from hazeline.functions.screening import is_breach, is_usable
 from hazeline.operators.running import Measure, peak, total, trailing
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.selection import top_per_key
-from hazeline.operators.skew import salted_join
-from hazeline.plans.sensors.series import hourly_means
+from hazeline.operators.skew import HotKeys, find_hot_keys, salted_join
+from hazeline.plans.sensors.series import hour_bit
 from hazeline.sources.catalog import load, load_scale
 
 EPISODE_MAX_GAP = 2 * HOUR
 LEAD_UP = 6 * HOUR
 WORST_SENSORS = 10
+INSTANT = ["sensor_id", "at"]
 
 
-def _timed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("at", F.unix_micros("ts"))
+class TimeLine:
+    """The usable readings by sensor and microsecond ``at``.
 
+    ``busy`` holds the sensors whose line must be cut by time. Time cannot cut a pile of readings at one instant, so
+    ``points`` folds each of those ``piles`` into one row.
+    """
 
-def _instants(readings: DataFrame) -> DataFrame:
-    """The usable readings summed up per sensor and microsecond ``at``, which folds any number of copies into one."""
-    return (
-        _timed(readings.where(is_usable()))
-        .groupBy("sensor_id", "at")
-        .agg(
-            F.count("*").alias("count"),
-            F.sum("value").alias("sum"),
-            F.max("value").alias("max"),
-            F.max("id").alias("last_id"),
-            F.max_by("value", "id").alias("last_value"),
+    def __init__(self, readings: DataFrame):
+        self.readings = readings.where(is_usable()).select("id", "sensor_id", F.unix_micros("ts").alias("at"), "value")
+        self.busy = find_hot_keys(self.readings, ["sensor_id"])
+        self.piles = find_hot_keys(self.readings, INSTANT) if self.busy else HotKeys(INSTANT)
+
+    def points(self) -> DataFrame:
+        """Rows that stand for ``count`` readings, with their ``sum`` and ``max`` and the id and value of the last."""
+        value = F.col("value")
+        return self.piles.divide(
+            self.readings,
+            lambda single: single.withColumns({"count": F.lit(1), "sum": value, "max": value}),
+            lambda piled: piled.groupBy(*INSTANT).agg(
+                F.max("id").alias("id"),
+                F.max_by(value, "id").alias("value"),
+                F.count("*").alias("count"),
+                F.sum(value).alias("sum"),
+                F.max(value).alias("max"),
+            ),
+        )
+
+    def per_reading(self, points: DataFrame) -> DataFrame:
+        """Undo the folding: give what was worked out for a pile to each of its readings."""
+        piled = self.readings.where(self.piles.may_be_hot()).select("id", *INSTANT)
+        return self.piles.divide(
+            points,
+            lambda single: single,
+            lambda folded: salted_join(piled, folded.drop("id"), INSTANT, ["id"], hot=self.piles),
         )
-    )
 
 
 def _count_and_sum() -> dict[str, Measure]:
@@ -43,12 +62,12 @@ def _count_and_sum() -> dict[str, Measure]:
 
 def trailing_day(readings: DataFrame) -> DataFrame:
     """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it."""
-    instants = _instants(readings).drop("last_id", "last_value")
-    periods = trailing(instants, ["sensor_id"], "at", DAY, {**_count_and_sum(), "max": peak(F.col("max"))})
-    return salted_join(_timed(readings.where(is_usable())), periods, ["sensor_id", "at"], ["id"]).select(
+    line = TimeLine(readings)
+    periods = trailing(line.points(), line.busy, DAY, {**_count_and_sum(), "max": peak(F.col("max"))})
+    return line.per_reading(periods).select(
         "id",
         "sensor_id",
-        "ts",
+        F.timestamp_micros("at").alias("ts"),
         F.col("count").alias("readings_24h"),
         (F.col("sum") / F.col("count")).alias("avg_24h"),
         F.col("max").alias("max_24h"),
@@ -60,18 +79,18 @@ def lead_up(alerts: DataFrame, readings: DataFrame) -> DataFrame:
 
     Alerts are slotted into the sensor's time line rather than joined to its readings.
     """
-    key = ["sensor_id", "at"]
+    line = TimeLine(readings)
     # A period that ends one microsecond before the alert holds exactly the strictly earlier readings.
     asking = alerts.select(F.col("id").alias("alert_id"), "sensor_id", (F.unix_micros("ts") - 1).alias("at"))
-    moments = asking.select(*key).dropna().distinct().withColumn("asked", F.lit(True))
-    line = _instants(readings).drop("max").unionByName(moments, allowMissingColumns=True)
-    last = peak(F.when(F.isnull("asked"), F.struct("at", "last_id", "last_value")))
-    known = trailing(line, ["sensor_id"], "at", LEAD_UP, _count_and_sum(), ever={"last": last}).where("asked")
-    return salted_join(asking, known.select(*key, "last", "count", "sum"), key, ["alert_id"], "left").select(
+    moments = asking.select(*INSTANT).dropna().distinct().withColumn("asked", F.lit(True))
+    slotted = line.points().unionByName(moments, allowMissingColumns=True)
+    last = peak(F.when(F.isnull("asked"), F.struct("at", "id", "value")))
+    known = trailing(slotted, line.busy, LEAD_UP, _count_and_sum(), ever={"last": last}).where("asked")
+    return salted_join(asking, known.select(*INSTANT, "last", "count", "sum"), INSTANT, ["alert_id"], "left").select(
         "alert_id",
-        "last.last_id",
+        F.col("last.id").alias("last_id"),
         F.timestamp_micros("last.at").alias("last_ts"),
-        "last.last_value",
+        F.col("last.value").alias("last_value"),
         F.coalesce("count", F.lit(0)).alias("readings_6h"),
         (F.col("sum") / F.col("count")).alias("avg_6h"),
     )
@@ -98,43 +117,47 @@ def episodes(readings: DataFrame) -> DataFrame:
 def category_time(readings: DataFrame, scale: AqiScale = EPA_SCALE) -> DataFrame:
     """The seconds that each sensor spent in each category per month, if a reading holds until the next or for an hour.
 
-    Time is first counted inside clock hours, which never straddle a month. What an hour's last reading holds beyond
-    that hour is then settled against the first reading of the next.
+    A busy sensor is cut into clock hours, each of which is also told when the first reading of the next one came.
     """
-    instants = _instants(readings).select(
-        "sensor_id", "at", floor_div(F.col("at"), HOUR).alias("hour"), scale.category("last_value").alias("category")
-    )
-    into_hour = F.pmod("at", F.lit(HOUR))
-    hours = (
-        instants.withColumn("next_at", F.lead("at").over(Window.partitionBy("sensor_id", "hour").orderBy("at")))
-        .groupBy("sensor_id", "hour", "category")
-        .agg(
-            F.sum(F.coalesce(F.col("next_at") - F.col("at"), HOUR - into_hour)).alias("inside"),
-            F.min(into_hour).alias("opens"),
-            F.max(F.when(F.isnull("next_at"), into_hour).otherwise(0)).alias("overhang"),
-        )
-        .withColumn("next_opens", F.min("opens").over(Window.partitionBy("sensor_id").orderBy("hour").rangeBetween(1, 1)))
+    line = TimeLine(readings)
+    at = F.col("at")
+    points = line.points().withColumn("hour", F.when(line.busy.may_be_hot(), floor_div(at, HOUR)))
+    openings = points.dropna(subset="hour").groupBy("sensor_id", (F.col("hour") - 1).alias("hour"))
+    next_at = F.lead(at).over(Window.partitionBy("sensor_id", "hour").orderBy(at, "id"))
+    held = (
+        points.unionByName(openings.agg(F.min(at).alias("at")), allowMissingColumns=True)
+        .withColumn("until", F.least(next_at, at + HOUR))
+        .where(F.isnotnull("value"))
     )
 
-    def held(hour: Column, micros: Column) -> Column:
-        return F.struct(utc_month(hour_start(hour)).alias("month"), micros.alias("held"))
+    def piece(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), (end - start).alias("length"))
 
-    pieces = F.array(held(F.col("hour"), F.col("inside")), held(F.col("hour") + 1, F.least("overhang", "next_opens")))
+    # Months change at midnight, so that is the only place where a reading's time has to be cut.
+    cut = F.least("until", (floor_div(at, DAY) + 1) * DAY)
+    pieces = F.array(piece(at, cut), piece(cut, F.col("until")))
     return (
-        hours.select("sensor_id", "category", F.inline(pieces))
-        .where(F.col("held") > 0)
-        .groupBy("sensor_id", "month", "category")
-        .agg((F.sum("held") / 1e6).alias("seconds"))
+        held.select("sensor_id", scale.category().alias("category"), F.inline(pieces))
+        .where(F.col("length") > 0)
+        .groupBy("sensor_id", utc_month(F.timestamp_micros("start")).alias("month"), "category")
+        .agg((F.sum("length") / SECOND).alias("seconds"))
         .withColumn("share", F.col("seconds") / F.sum("seconds").over(Window.partitionBy("sensor_id", "month")))
     )
 
 
 def worst_sensors(readings: DataFrame, places: int = WORST_SENSORS) -> DataFrame:
     """Per month and source, the sensors with the most breaching hours; a higher peak decides between equals."""
-    hours = hourly_means(readings.where(F.isnotnull("source")), F.max("value").alias("peak"), keys=["source", "sensor_id"])
-    months = hours.groupBy(utc_month(hour_start("hour")).alias("month"), "source", "sensor_id").agg(
-        F.count("*").cast("int").alias("hours"),
-        F.count_if(is_breach("peak")).cast("int").alias("breach_hours"),
+    days = (
+        readings.where(is_usable() & F.isnotnull("source"))
+        .groupBy(utc_day("ts").alias("day"), "source", "sensor_id")
+        .agg(
+            F.bit_or(hour_bit()).alias("hours"),
+            F.bit_or(F.when(is_breach(), hour_bit())).alias("breach_hours"),
+            F.max("value").alias("peak"),
+        )
+    )
+    months = days.groupBy(day_start(F.trunc("day", "month")).alias("month"), "source", "sensor_id").agg(
+        *(F.sum(F.bit_count(name)).cast("int").alias(name) for name in ("hours", "breach_hours")),
         F.max("peak").alias("max_value"),
     )
     order = [F.desc("breach_hours"), F.desc("max_value"), "sensor_id"]

@@ -1,13 +1,13 @@
 """Faults that pass the range check: frozen values, spikes and dropouts."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import HOUR, micros_between, utc_day
 from hazeline.functions.screening import is_usable
-from hazeline.operators.quantiles import with_median
+from hazeline.operators.quantiles import with_median, with_median_of_hot_keys
 from hazeline.operators.runs import maximal_runs
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import find_hot_keys
 from hazeline.plans.history.stations import STATION
 from hazeline.sources.catalog import load
 
@@ -28,27 +28,26 @@ def frozen_runs(readings: DataFrame) -> DataFrame:
 
 
 def outliers(readings: DataFrame) -> DataFrame:
-    """The readings that lie far from their sensor's median of the day, in units of the median absolute deviation.
-
-    Medians and scores are worked out on the counts of distinct values, and only the outlying values are looked up.
-    """
-    day = ["sensor_id", "day"]
+    """The readings that lie far from their sensor's median of the day, in units of the median absolute deviation."""
     dated = readings.where(is_usable()).select("id", "sensor_id", "ts", "value", utc_day("ts").alias("day"))
-    counts = (
-        dated.groupBy(*day, "value")
-        .count()
-        .withColumn("readings", F.sum("count").over(Window.partitionBy(*day)))
-        .where(F.col("readings") >= MIN_DAILY_READINGS)
-    )
+    day = ["sensor_id", "day"]
+    hot = find_hot_keys(dated, day)
     offset = F.col("value") - F.col("median")
-    centred = with_median(counts, day, "value", "median").withColumn("deviation", F.abs(offset))
-    outlying = (
-        with_median(centred, day, "deviation", "mad")
+
+    def of_ordinary_days(rows: DataFrame) -> DataFrame:
+        centred = with_median(rows, day, "value", "median")
+        return with_median(centred.withColumn("deviation", F.abs(offset)), day, "deviation", "mad")
+
+    def of_hot_days(rows: DataFrame) -> DataFrame:
+        centred = with_median_of_hot_keys(rows, hot, "value", "median")
+        return with_median_of_hot_keys(centred.withColumn("deviation", F.abs(offset)), hot, "deviation", "mad")
+
+    return (
+        hot.divide(dated, of_ordinary_days, of_hot_days)
         .withColumn("score", F.try_divide(SCORE_FACTOR * offset, "mad"))
-        .where(F.abs("score") > SCORE_LIMIT)
+        .where((F.col("rows") >= MIN_DAILY_READINGS) & (F.abs("score") > SCORE_LIMIT))
+        .select("id", "sensor_id", "ts", "value", "median", "mad", "score")
     )
-    found = salted_join(dated, outlying, [*day, "value"], ["id"])
-    return found.select("id", "sensor_id", "ts", "value", "median", "mad", "score")
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:

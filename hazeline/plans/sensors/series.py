@@ -1,6 +1,6 @@
 """Hourly, daily and yearly series per sensor.
 
-All start from hourly means, so that frequent polls weigh no more than rare ones. That also bounds every window
+All start from a sensor's hours, so that frequent polls weigh no more than rare ones. That also bounds every window
 here by the calendar: a sensor has at most 8,784 rows a year, however many readings it sent.
 """
 
@@ -30,6 +30,11 @@ def hourly_means(readings: DataFrame, *more: Column, keys: Sequence[str] = ("sen
     return by_hour.agg(F.avg("value").alias("value"), *more)
 
 
+def hour_bit() -> Column:
+    """A reading's hour of the day as one of 24 bits, the earliest highest, so that one number holds a set of hours."""
+    return F.call_function("shiftleft", F.lit(1), 23 - F.pmod(hour_number("ts"), F.lit(24)).cast("int"))
+
+
 def sensor_hours() -> WindowSpec:
     """A sensor's hourly rows in order."""
     return Window.partitionBy("sensor_id").orderBy("hour")
@@ -72,16 +77,16 @@ def nowcast(readings: DataFrame) -> DataFrame:
     recent = F.collect_list(F.struct("hour", "value")).over(sensor_hours().rangeBetween(1 - NOWCAST_HOURS, 0))
     steadiness = F.coalesce(F.try_divide(F.array_min("recent.value"), F.array_max("recent.value")), F.lit(1.0))
 
-    def faded_sum(amount) -> Column:
-        return F.aggregate(
-            "recent", F.lit(0.0), lambda so_far, past: so_far + amount(past) * F.pow("weight", F.col("hour") - past["hour"])
-        )
-
-    smoothed = faded_sum(lambda past: past["value"]) / faded_sum(lambda _: F.lit(1.0))
+    # The twelve terms are written out, because a fold over the list would run outside generated code.
+    past = [F.get("recent", position) for position in range(NOWCAST_HOURS)]
+    fades = {f"fade_{n}": F.pow("weight", F.col("hour") - hour["hour"]) for n, hour in enumerate(past)}
+    weighted = (F.col(fade) * hour["value"] for fade, hour in zip(fades, past))
+    smoothed = sum(map(F.zeroifnull, weighted)) / sum(map(F.zeroifnull, fades))
     return (
         hourly_means(readings)
         .withColumns({"recent": recent, "pause": F.col("hour") - F.lag("hour").over(sensor_hours())})
         .withColumn("weight", F.greatest(steadiness, F.lit(NOWCAST_MIN_WEIGHT)))
+        .withColumns(fades)
         .withColumn("nowcast", F.when(F.col("pause") <= 2, smoothed))
         .select(
             "sensor_id",
@@ -116,17 +121,22 @@ def fill_gaps(readings: DataFrame, max_hours: int = MAX_BRIDGED_HOURS) -> DataFr
 
 def completeness(readings: DataFrame) -> DataFrame:
     """For every month from a sensor's first to its last: the share of hours reported and the longest outage."""
-    hours = hourly_means(readings).select("sensor_id", "hour", F.trunc(utc_day(hour_start("hour")), "month").alias("day"))
-    first_hour = F.unix_date("day") * 24
+    days = readings.where(is_usable()).groupBy("sensor_id", utc_day("ts").alias("date"))
     month_hours = F.day(F.last_day("day")) * 24
-    outage = F.col("hour") - F.greatest(F.lag("hour").over(sensor_hours()) + 1, first_hour)
+    # A month is spelled out with a 1 for each reported hour and a 0 for each missing one.
+    digits = F.transform(
+        F.sequence(F.lit(1), F.day(F.last_day("day"))),
+        lambda date: F.lpad(F.bin(F.coalesce(F.try_element_at("by_date", date), F.lit(0))), 24, "0"),
+    )
     months = (
-        hours.withColumn("outage", outage)
-        .groupBy("sensor_id", "day")
+        days.agg(F.bit_or(hour_bit()).alias("hours"))
+        .repartition("sensor_id")
+        .groupBy("sensor_id", F.trunc("date", "month").alias("day"))
         .agg(
-            F.count("*").alias("reported"),
-            F.greatest(F.max("outage"), first_hour + month_hours - F.max("hour") - 1).alias("longest"),
+            F.sum(F.bit_count("hours")).alias("reported"),
+            F.map_from_entries(F.collect_list(F.struct(F.day("date"), "hours"))).alias("by_date"),
         )
+        .withColumn("longest", F.length(F.array_max(F.split(F.array_join(digits, ""), "1+"))))
         .withColumn("next_day", F.lead("day").over(Window.partitionBy("sensor_id").orderBy("day")))
     )
     empty_months = F.coalesce(F.months_between("next_day", "day").cast("int") - 1, F.lit(0))

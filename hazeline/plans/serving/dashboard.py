@@ -33,7 +33,8 @@ def newest_first() -> list[Column]:
 
 def newest_alerts(alerts: DataFrame, lines: int) -> DataFrame:
     """The most recent alerts, numbered in ``line_no``."""
-    return top(alerts, newest_first(), lines, "line_no").select("line_no", "sensor_id", "pollutant", "value", "level", "ts")
+    first = top(alerts, newest_first(), lines, "line_no")
+    return first.select("line_no", "sensor_id", "pollutant", "value", "level", "ts")
 
 
 def newest_trends(monthly: DataFrame, lines: int) -> DataFrame:
@@ -92,18 +93,29 @@ def _aligned(table: Sequence[Sequence[object]]) -> str:
     return "\n".join("  ".join(map(str.ljust, row, widths)).rstrip() for row in texts)
 
 
+def export_statistics(alerts: DataFrame, path: str) -> DataFrame:
+    """Write the statistics as one JSON document, and return their row."""
+    row = materialize(statistics(alerts))
+    write_document(row, path)
+    return row
+
+
+def export_report(alerts: DataFrame, monthly: DataFrame, path: str) -> DataFrame:
+    """Write the results report as a text file, and return its rows."""
+    lines = materialize(report_lines(alerts, monthly))
+    Location(alerts.sparkSession, path).write_text(report_text(lines))
+    return lines
+
+
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard's statistics document: alert total, latency, counts by level and the newest alerts."""
-    row = materialize(statistics(load(spark, data_dir, "alerts")))
-    write_document(row, f"{run_folder(spark, 'documents')}/stats.json")
-    return row
+    return export_statistics(load(spark, data_dir, "alerts"), f"{run_folder(spark, 'documents')}/stats.json")
 
 
 def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the results report: alerts by severity, latency, the newest alerts and the newest monthly trends."""
-    lines = materialize(report_lines(load(spark, data_dir, "alerts"), trends(load(spark, data_dir, "readings"))))
-    Location(spark, f"{run_folder(spark, 'documents')}/report.txt").write_text(report_text(lines))
-    return lines
+    monthly = trends(load(spark, data_dir, "readings"))
+    return export_report(load(spark, data_dir, "alerts"), monthly, f"{run_folder(spark, 'documents')}/report.txt")
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

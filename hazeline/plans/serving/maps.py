@@ -54,7 +54,8 @@ def export_station_layer(
         .withColumn("feature_no", F.row_number().over(Window.orderBy(*newest_first())))
     )
     points = materialize(graded.select("feature_no", "sensor_id", "source", "value", "aqi", "category", "lon", "lat"))
-    _write_layer(points, point_feature("source", "sensor_id", F.bround("value", 1).alias("value"), "aqi", "category"), path)
+    shown_value = F.bround("value", 1).alias("value")
+    _write_layer(points, point_feature("source", "sensor_id", shown_value, "aqi", "category"), path)
     return points
 
 

@@ -49,7 +49,8 @@ def pollution_events(readings: DataFrame) -> DataFrame:
         .withColumn("node", number)
     )
     steps = ((later * _SPOT_BASE + east) * _SPOT_BASE + north for later, east, north in product((-1, 0, 1), repeat=3))
-    onward = spots.select(F.col("node").alias("a"), F.explode(F.lit([step for step in steps if step > 0])).alias("step"))
+    forward = F.lit([step for step in steps if step > 0])
+    onward = spots.select(F.col("node").alias("a"), F.explode(forward).alias("step"))
     edges = onward.select("a", (F.col("a") + F.col("step")).alias("b")).join(
         spots.select(F.col("node").alias("b")), "b", "left_semi"
     )

@@ -7,7 +7,7 @@ from hazeline.functions.clock import MINUTE
 from hazeline.functions.screening import is_measured, is_on_globe, is_usable
 from hazeline.operators.presence import block_of, count_present, merge_presence, presence
 from hazeline.operators.proximity import join_within
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import find_hot_keys, salted_join
 from hazeline.plans.history.stations import STATION, station_positions
 from hazeline.plans.sensors.series import hourly_means
 from hazeline.sources.catalog import load
@@ -20,7 +20,7 @@ SUPPORT_KM = 10.0
 SUPPORT_REACH = 30 * MINUTE
 
 # Every pair fans out to all hours of its first station, so a station's pairs are split sooner than ordinary keys.
-PAIRS_PER_PART = 1_000
+PAIR_COST = 100
 
 
 def value_range(name: Column | str) -> Column:
@@ -31,7 +31,9 @@ def value_range(name: Column | str) -> Column:
 def shared_hours(pairs: DataFrame, readings: DataFrame) -> DataFrame:
     """For pairs of stations ``a`` and ``b``, each ``hour`` that both reported, with ``value_a`` and ``value_b``."""
     hours = hourly_means(readings, keys=STATION).select(F.struct(*STATION), "hour", "value")
-    of_a = salted_join(materialize(pairs), hours.toDF("a", "hour", "value_a"), ["a"], ["b"], rows_per_part=PAIRS_PER_PART)
+    pairs = materialize(pairs)
+    popular = find_hot_keys(pairs, ["a"], PAIR_COST)
+    of_a = salted_join(pairs, hours.toDF("a", "hour", "value_a"), ["a"], ["b"], hot=popular)
     return of_a.join(hours.toDF("b", "hour", "value_b"), ["b", "hour"])
 
 
@@ -51,7 +53,12 @@ def agreement(readings: DataFrame, km: float = SIDE_BY_SIDE_KM, min_hours: int =
     correlation = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
     return (
         shared_hours(pairs, used)
-        .groupBy(*(F.col(f"{end}.{part}").alias(f"{part.removesuffix('_id')}_{end}") for end in "ab" for part in STATION))
+        .groupBy(
+            F.col("a.source").alias("source_a"),
+            F.col("a.sensor_id").alias("sensor_a"),
+            F.col("b.source").alias("source_b"),
+            F.col("b.sensor_id").alias("sensor_b"),
+        )
         .agg(
             F.count("*").alias("hours"),
             F.avg("value_a").alias("avg_a"),
@@ -73,7 +80,8 @@ def neighbour_support(alerts: DataFrame, km: float = SUPPORT_KM, reach: int = SU
     located = alerts.where(is_on_globe() & is_measured()).dropna(subset=["sensor_id", "ts"])
     timed = located.select("id", "sensor_id", *position, F.unix_micros("ts").alias("at"))
     asking = materialize(timed.select(*position, block_of(F.col("at"), reach).alias("block")).distinct())
-    sighted = presence(timed, ["sensor_id", *position], reach).withColumnsRenamed({"lat": "other_lat", "lon": "other_lon"})
+    as_other = {axis: f"other_{axis}" for axis in position}
+    sighted = presence(timed, ["sensor_id", *position], reach).withColumnsRenamed(as_other)
     around = merge_presence(join_within(asking, sighted, km, ["block"]), [*position, "sensor_id"])
     counts = count_present(timed, around, position, reach, "sensors")
     answered = salted_join(timed, counts, [*position, "at"], ["id"])

@@ -3,6 +3,7 @@
 import gzip
 import zlib
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,11 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.parsing import comma_list, csv_fields, csv_lines, csv_unquote, iso_time, number
 from hazeline.functions.screening import PM25, UNIT, fails
-from hazeline.operators.evaluation import compute_once
+from hazeline.operators.evaluation import compute_once, spread
 from hazeline.schemas import ARCHIVE_FILES, ddl
+from hazeline.sources.catalog import open_checked
+from hazeline.sources.files import Location
+from hazeline.sources.tables import empty_table
 
 ARCHIVE_SOURCE = "openaq_archive"
 FILE_SUFFIX = ".csv.gz"
@@ -101,12 +105,30 @@ def _unzip_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["file_path"], texts], names=list(ARCHIVE_FILES))
 
 
-def read_archive_folder(spark: SparkSession, *folders: str) -> DataFrame:
-    """Read the gzip files under an archive's root, or under some of its subfolders, as a table of archive files.
+def open_archive(
+    spark: SparkSession, archive: str, locations: str | None = None, days: tuple[date, date] | None = None
+) -> DataFrame:
+    """Read archive files from a table that ends in ``.parquet``, or from a folder of gzip files.
 
-    Spark's text reader can only fail on a damaged file or skip it in silence. Here it gets a null text.
+    Given a comma list of locations or a first and last day, a folder's other files are not even opened. Spark's text
+    reader could only fail on a damaged file or skip it in silence; here it gets a null text.
     """
+    root = Location(spark, archive)
+    if root.path.endswith(".parquet"):
+        return spread(open_checked(spark, root.path, "archive_files"))
+    if not root.exists():
+        raise FileNotFoundError(f"no archive at {archive}")
+    folders = [root]
+    if locations is not None:
+        folders = [root / f"locationid={name}" for name in {entry.strip() for entry in locations.split(",")}]
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
+        return empty_table(spark, ARCHIVE_FILES)
+
     options = {"pathGlobFilter": f"*{FILE_SUFFIX}", "recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
-    files = spark.read.format("binaryFile").options(**options).load(list(folders))
+    files = spark.read.format("binaryFile").options(**options).load(paths)
+    if days is not None:
+        named_day = F.regexp_extract("_metadata.file_name", r"(\d{8})\D*$", 1)
+        files = files.where(named_day.between(*(day.isoformat().replace("-", "") for day in days)))
     relative = F.substring_index("path", "/", -len(PATH_FORMAT.split("/")))
     return files.select(relative.alias("file_path"), "content").mapInArrow(_unzip_files, ddl(ARCHIVE_FILES))

@@ -1,11 +1,13 @@
 """Opening and replacing tables by location, and the named tables of a data folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hazeline import schemas
-from hazeline.functions.aqi import AqiScale
+from hazeline.functions.aqi import EPA_SCALE, AqiScale
+from hazeline.sources.files import Location
 from hazeline.sources.jdbc import JdbcTable, is_jdbc
-from hazeline.sources.tables import SnapshotTable, counted
+from hazeline.sources.tables import SnapshotTable, counted, empty_table
 
 
 def open_table(spark: SparkSession, location: str) -> DataFrame:
@@ -26,8 +28,13 @@ def replace_table(rows: DataFrame, location: str) -> int:
 
 
 def open_checked(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read a location as the named table, failing if it lacks the declared columns."""
-    return schemas.conform(open_table(spark, location), schemas.TABLES[name], name)
+    """Read a location as the named table, failing if it lacks the declared columns. An empty folder has no rows."""
+    try:
+        return schemas.conform(open_table(spark, location), schemas.TABLES[name], name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty_table(spark, schemas.TABLES[name])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,3 +50,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_scale(spark: SparkSession, data_dir: str) -> AqiScale:
     """Read the index scale of a data folder."""
     return AqiScale.from_table(load(spark, data_dir, "aqi_breakpoints"))
+
+
+def register_for_sql(spark: SparkSession, data_dir: str) -> None:
+    """Offer the tables that a data folder has as views, and its index scale as SQL functions."""
+    present = [name for name in schemas.TABLES if Location(spark, table_path(data_dir, name)).exists()]
+    for name in present:
+        load(spark, data_dir, name).createOrReplaceTempView(name)
+    (load_scale(spark, data_dir) if "aqi_breakpoints" in present else EPA_SCALE).register(spark)

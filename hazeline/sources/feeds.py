@@ -172,4 +172,5 @@ def feed_records(parsed: DataFrame) -> DataFrame:
 
 def feed_readings(parsed: DataFrame, box: Box | None = None) -> DataFrame:
     """The readings of parsed responses that have a possible value and, given a box, lie inside it."""
-    return feed_records(parsed).where(rejection_reason(box).isNull()).select("response_id", "record_no", *READING_FIELDS)
+    kept = feed_records(parsed).where(rejection_reason(box).isNull())
+    return kept.select("response_id", "record_no", *READING_FIELDS)

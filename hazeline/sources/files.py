@@ -1,6 +1,7 @@
 """Small file operations on any storage that the cluster can reach, through Hadoop's file system layer."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,16 +12,23 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._handle = self._hadoop.Path(self.path)
-        self._storage = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
-        if self._storage.getUri().getScheme() == "file":
-            # A checksum file beside the data could not be replaced in the same step as the data.
-            self._storage = self._storage.getRawFileSystem()
 
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    @cached_property
+    def _handle(self):
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _storage(self):
+        storage = self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        # On a local disk, a checksum file beside the data could not be replaced in the same step as the data.
+        return storage.getRawFileSystem() if storage.getUri().getScheme() == "file" else storage
+
     def exists(self) -> bool:
         """Tell whether anything is there."""
         return self._storage.exists(self._handle)
@@ -53,7 +61,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Write a small UTF-8 file so that a reader sees the old content or the new, never a part."""
-        draft = self._hadoop.Path(self._handle.getParent(), f".draft-{uuid.uuid4().hex}")
+        draft = self._hadoop("Path")(self._handle.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft, False)
         try:
             stream.write(text.encode("utf-8"))
@@ -62,7 +70,7 @@ class Location:
         # Local disks replace a file on a plain rename; HDFS and object stores have to be told to.
         if not self._storage.isDirectory(self._handle) and self._storage.rename(draft, self._handle):
             return
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        self._hadoop.FileUtil.rename(self._storage, draft, self._handle, options)
+        self._hadoop("FileUtil").rename(self._storage, draft, self._handle, options)

@@ -34,10 +34,17 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
-def write_parquet(rows: DataFrame, folder: Location, partition: Column | None = None) -> None:
-    """Write a new folder, with a subfolder ``part=<label>`` for each value of ``partition`` if it is given."""
-    writer = rows.write if partition is None else rows.withColumn(PARTITION, partition).write.partitionBy(PARTITION)
-    writer.parquet(folder.path)
+def write_parquet(rows: DataFrame, folder: Location, partition: Column | None = None, rebalance: bool = True) -> None:
+    """Write a new folder, with a subfolder ``part=<label>`` for each value of ``partition`` if it is given.
+
+    Rebalancing splits large partitions and keeps every task from writing a small file into every subfolder. It costs
+    a shuffle, which isn't worth it for a handful of subfolders.
+    """
+    if partition is None:
+        rows.write.parquet(folder.path)
+        return
+    labelled = rows.withColumn(PARTITION, partition)
+    (labelled.hint("rebalance", PARTITION) if rebalance else labelled).write.partitionBy(PARTITION).parquet(folder.path)
 
 
 class AppendTable:
@@ -92,10 +99,18 @@ class SnapshotTable:
 
     POINTER = "_current.json"
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns | None = None,
+        partition: Column | None = None,
+        rebalance: bool = True,
+    ):
         self.spark = spark
         self.root = Location(spark, path)
         self.partition = partition
+        self.rebalance = rebalance
         self._pointer = self.root / self.POINTER
         self._current = json.loads(self._pointer.read_text()) if self._pointer.exists() else {}
         self.columns = columns or self._current.get("columns")
@@ -148,7 +163,7 @@ class SnapshotTable:
         self.columns = self.columns or dict(rows.dtypes)
         version = self._next_version()
         folder = self.root / version
-        write_parquet(rows.select(*self.columns), folder, self.partition)
+        write_parquet(rows.select(*self.columns), folder, self.partition, self.rebalance)
         if self.partition is None:
             return {"": version}
         prefix = f"{PARTITION}="

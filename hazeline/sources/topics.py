@@ -1,11 +1,15 @@
-"""Topics of reading messages: Kafka (``kafka://<servers>/<topic>``) or a folder of JSON lines.
+"""Topics of reading messages, each read as rows of ``msg_offset``, ``arrived_at`` and ``payload``.
 
-Either is read as rows of ``msg_offset``, ``arrived_at`` and ``payload``. A line in a topic folder holds those three.
-Kafka needs Spark's Kafka connector on the class path.
+* ``kafka://<servers>/<topic>`` is a Kafka topic. It needs Spark's Kafka connector on the class path.
+* A path that ends in ``.parquet`` is a retained topic, a table with those three columns. It can only be read.
+* Any other path is a folder of JSON lines with those three members.
+
+A batch takes all that has arrived, since a cap on its size would cut across the order of arrival.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from hazeline.functions.clock import ISO_FORMAT
 from hazeline.schemas import READING_MESSAGES, Columns, ddl
@@ -24,6 +28,11 @@ def is_kafka(topic: str) -> bool:
     return str(topic).startswith(KAFKA_SCHEME)
 
 
+def is_retained(topic: str) -> bool:
+    """Tell a table of retained messages from a folder of JSON lines."""
+    return str(topic).rstrip("/").endswith(".parquet")
+
+
 def kafka_address(topic: str) -> tuple[str, str]:
     """The bootstrap servers and the name of a Kafka topic."""
     servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
@@ -54,11 +63,10 @@ def read_topic(spark: SparkSession, topic: str, start: str = "earliest", checkpo
     if start not in STARTS:
         raise ValueError(f"start is one of {', '.join(STARTS)}: {start!r}")
     if is_kafka(topic):
-        servers, name = kafka_address(topic)
-        options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": start}
-        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-    Location(spark, topic).make_folder()
-    messages = spark.readStream.schema(ddl(READING_MESSAGES)).json(str(topic), recursiveFileLookup=True)
+        return _read_kafka(spark.readStream, topic, start)
+    if not is_retained(topic):
+        Location(spark, topic).make_folder()
+    messages = _read_files(spark.readStream, topic)
     if start == "earliest":
         return messages
     if checkpoint is None:
@@ -66,11 +74,28 @@ def read_topic(spark: SparkSession, topic: str, start: str = "earliest", checkpo
     return messages.where(F.col("msg_offset") > _starting_offset(spark, topic, checkpoint))
 
 
+def topic_contents(spark: SparkSession, topic: str) -> DataFrame:
+    """All messages that a topic holds now, as a batch."""
+    if is_kafka(topic):
+        return _read_kafka(spark.read, topic, "earliest")
+    return _read_files(spark.read, topic)
+
+
+def _read_files(reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
+    typed = reader.format("parquet" if is_retained(topic) else "json").schema(ddl(READING_MESSAGES))
+    return typed.option("recursiveFileLookup", "true").load(str(topic))
+
+
+def _read_kafka(reader: DataFrameReader | DataStreamReader, topic: str, start: str) -> DataFrame:
+    servers, name = kafka_address(topic)
+    options = {"kafka.bootstrap.servers": servers, "subscribe": name, "startingOffsets": start}
+    return from_kafka_records(reader.format("kafka").options(**options).load())
+
+
 def _starting_offset(spark: SparkSession, folder: str, checkpoint: str) -> int:
     saved = Location(spark, checkpoint) / "starts-after"
     if not saved.exists():
-        present = spark.read.schema(ddl(READING_MESSAGES)).json(str(folder), recursiveFileLookup=True)
-        saved.write_text(str(present.agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]))
+        saved.write_text(str(topic_contents(spark, folder).agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]))
     return int(saved.read_text())
 
 
@@ -84,6 +109,8 @@ def publish(messages: DataFrame, topic: str, batch: str) -> None:
         options = {"kafka.bootstrap.servers": servers, "topic": name}
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
         return
+    if is_retained(topic):
+        raise ValueError(f"a retained topic takes no new messages: {topic}")
     folder = AppendTable(messages.sparkSession, topic, READING_MESSAGES)
     if not folder.has_batch(batch):
         draft = folder.draft()

@@ -20,12 +20,13 @@ from hazeline.sources.catalog import load_scale
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.messages import decode_messages
 from hazeline.sources.tables import AppendTable
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.sources.workspace import run_folder
 from hazeline.streaming.arrivals import ARRIVAL_ORDER, MAX_DELAY, advancing, horizon
 from hazeline.streaming.replay import replay_topic, stream_table
 from hazeline.streaming.runtime import (
     CONTINUOUSLY,
     UNTIL_DRAINED,
+    Batch,
     Carryover,
     Trigger,
     first_arrivals,
@@ -59,9 +60,9 @@ def _start_appending(
 ) -> StreamingQuery:
     table = AppendTable(alerts.sparkSession, destination, ALERTS)
 
-    def store(batch: DataFrame, name: str) -> None:
-        table.append(_stamped(batch), name)
-        _copy_to_database(table, name, database)
+    def store(batch: Batch) -> None:
+        table.append(_stamped(batch.rows), batch.name)
+        _copy_to_database(table, batch.name, database)
 
     return start_batches(alerts, progress_folder(destination, job), store, trigger, output_mode)
 
@@ -113,31 +114,33 @@ def start_live(
     state = Carryover(messages.sparkSession, destination, "live", ALERTS)
     window = micros(rule.window)
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not state.has_batch(name):
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
             earlier = state.open.read().select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
-            alerts = _live_alerts(batch.unionByName(earlier, allowMissingColumns=True), rule)
+            alerts = _live_alerts(batch, earlier, rule)
             still_suppresses = F.col("is_last") & (F.unix_micros("ts") + window > horizon(batch))
             parts = alerts.withColumn("is_state", F.explode(F.lit([True, False]))).where(
                 F.when(F.col("is_state"), still_suppresses).otherwise(F.isnotnull("arrived_at"))
             )
-            state.store(_stamped(parts), F.col("is_state"), name)
-        _copy_to_database(state.settled, name, database)
+            state.store(_stamped(parts), F.col("is_state"), batch.name)
+        _copy_to_database(state.settled, batch.name, database)
 
     in_time = _breaches(messages, rule).where(micros_between("ts", "arrived_at") <= micros(MAX_DELAY))
     return start_batches(in_time, state.checkpoint, store, trigger)
 
 
-def _live_alerts(breaches: DataFrame, rule: AlertRule) -> DataFrame:
-    """The breaches that alert when taken in order of arrival, with ``is_last`` on each key's last.
+def _live_alerts(batch: Batch, earlier: DataFrame, rule: AlertRule) -> DataFrame:
+    """The earlier alerts and the breaches that alert after them, with ``is_last`` on each key's last.
 
     A breach that is no newer than one that arrived before it can never alert. The rest arrive in order of time, which
     is the order in which the batch lane suppresses repeats.
     """
-    candidates = materialize(advancing(breaches, rule.repeat_key).drop("previous"))
-    kept = suppress_repeats(candidates, rule.repeat_key, F.lit(micros(rule.window)), "msg_offset")
+    hot = batch.hot_keys(rule.repeat_key)
+    candidates = advancing(batch.rows.unionByName(earlier, allowMissingColumns=True), hot)
+    packed = candidates.withColumn("alert", F.struct(*batch.rows.columns))
+    kept = suppress_repeats(packed, rule.repeat_key, F.lit(micros(rule.window)), "alert", hot)
     is_last = F.col("ts") == F.max("ts").over(Window.partitionBy(*rule.repeat_key))
-    return candidates.join(kept.select("msg_offset", is_last.alias("is_last")), "msg_offset")
+    return kept.select("alert.*", is_last.alias("is_last"))
 
 
 def alert_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,11 +13,11 @@ from hazeline.functions.screening import LOW_COST_SOURCE, TRUSTED_SOURCE, is_bre
 from hazeline.functions.sphere import map_cell
 from hazeline.operators.presence import count_present, presence
 from hazeline.operators.running import peak, trailing
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import HotKeys, find_hot_keys, salted_join
 from hazeline.plans.spatial.grids import CELL, CELLS_PER_DEGREE
 from hazeline.streaming.arrivals import horizon, timely_messages
 from hazeline.streaming.replay import replay_topic
-from hazeline.streaming.runtime import CONTINUOUSLY, Carryover, Trigger, start_batches
+from hazeline.streaming.runtime import CONTINUOUSLY, Batch, Carryover, Trigger, start_batches
 
 REACH = 30 * MINUTE
 VERDICTS = {
@@ -37,7 +37,7 @@ def confirmation_state(spark: SparkSession, destination: str) -> Carryover:
     return Carryover(spark, destination, "confirmation", VERDICTS, WHEREABOUTS)
 
 
-def judge_breaches(breaches: DataFrame, witnesses: DataFrame) -> DataFrame:
+def judge_breaches(breaches: DataFrame, witnesses: DataFrame, crowded: HotKeys) -> DataFrame:
     """Add to each breach the number and greatest value of the monitors within reach in its cell, and a verdict."""
     moment = [*CELL, "at"]
     monitors = count_present(breaches, presence(witnesses, [*CELL, "sensor_id"], REACH), CELL, REACH, "monitors")
@@ -48,9 +48,11 @@ def judge_breaches(breaches: DataFrame, witnesses: DataFrame) -> DataFrame:
         .groupBy(*moment)
         .agg(F.max("value").alias("monitor_max"))
     )
-    peaks = trailing(line, CELL, "at", 2 * REACH, {"monitor_max": peak(F.col("monitor_max"))}, include_start=True)
-    verdict = F.when(F.isnull("monitor_max"), "unchecked").when(is_breach("monitor_max"), "confirmed").otherwise("disputed")
-    return salted_join(breaches, monitors.join(peaks, moment), moment, ["msg_offset"]).withColumn("verdict", verdict)
+    peaks = trailing(line, crowded, 2 * REACH, {"monitor_max": peak(F.col("monitor_max"))}, include_start=True)
+    piles = find_hot_keys(breaches, moment) if crowded else HotKeys(moment)
+    witnessed = salted_join(breaches, monitors.join(peaks, moment), moment, ["msg_offset"], hot=piles)
+    agreement = F.when(is_breach("monitor_max"), "confirmed").otherwise("disputed")
+    return witnessed.withColumn("verdict", F.when(F.isnull("monitor_max"), "unchecked").otherwise(agreement))
 
 
 def start_confirmation(messages: DataFrame, destination: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -58,18 +60,19 @@ def start_confirmation(messages: DataFrame, destination: str, trigger: Trigger =
     state = confirmation_state(messages.sparkSession, destination)
     trusted = F.col("trusted")
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not state.has_batch(name):
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
             undecided_from = horizon(batch) - REACH
-            reports = batch.select(*_REPORT).unionByName(state.open.read().select(*_REPORT))
-            judged = judge_breaches(reports.where(~trusted), reports.where(trusted))
+            reports = batch.rows.select(*_REPORT).unionByName(state.open.read().select(*_REPORT))
+            judged = judge_breaches(reports.where(~trusted), reports.where(trusted), find_hot_keys(reports, CELL))
             still_needed = reports.where(trusted & (F.col("at") >= undecided_from - REACH))
             rows = judged.unionByName(still_needed, allowMissingColumns=True)
-            state.store(rows, trusted | (F.col("at") >= undecided_from), name)
+            state.store(rows, trusted | (F.col("at") >= undecided_from), batch.name)
 
-    whereabouts = {**map_cell(CELLS_PER_DEGREE), "at": F.unix_micros("ts"), "trusted": F.col("source") == TRUSTED_SOURCE}
+    source = F.col("source")
+    whereabouts = {**map_cell(CELLS_PER_DEGREE), "at": F.unix_micros("ts"), "trusted": source == TRUSTED_SOURCE}
     located = timely_messages(messages).where(is_on_globe()).withColumns(whereabouts)
-    relevant = located.where(trusted | ((F.col("source") == LOW_COST_SOURCE) & is_breach()))
+    relevant = located.where(trusted | ((source == LOW_COST_SOURCE) & is_breach()))
     return start_batches(relevant.select(*_REPORT, "arrived_at"), state.checkpoint, store, trigger)
 
 

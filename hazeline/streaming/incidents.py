@@ -7,20 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.clock import HOUR, floor_div, micros_between
 from hazeline.functions.screening import is_breach
-from hazeline.operators.selection import last_per_key
 from hazeline.sources.catalog import load_scale
 from hazeline.sources.messages import decode_messages
 from hazeline.streaming.arrivals import (
-    ARRIVAL_ORDER,
     advancing,
     horizon,
-    last_arrival,
+    newest_per_sensor,
     timely_messages,
     usable_messages,
     with_safe_watermark,
 )
 from hazeline.streaming.replay import replay_topic
-from hazeline.streaming.runtime import CONTINUOUSLY, Carryover, Trigger, first_arrivals, start_batches
+from hazeline.streaming.runtime import CONTINUOUSLY, Batch, Carryover, Trigger, first_arrivals, start_batches
 
 SESSION_GAP = HOUR
 SILENT_AFTER = HOUR
@@ -56,21 +54,22 @@ def start_sessions(messages: DataFrame, destination: str, trigger: Trigger = CON
     """
     state = session_state(messages.sparkSession, destination)
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not state.has_batch(name):
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
             # Breaches within one stretch as long as the gap always share a session.
-            pieces = batch.groupBy("sensor_id", floor_div(F.unix_micros("ts"), SESSION_GAP)).agg(
+            pieces = batch.rows.groupBy("sensor_id", floor_div(F.unix_micros("ts"), SESSION_GAP)).agg(
                 F.min("ts").alias("started_at"),
                 F.max("ts").alias("ended_at"),
                 F.count("*").alias("breaches"),
                 F.max("value").alias("peak_value"),
             )
             merged = _merge_sessions(pieces.select(*SESSIONS).unionByName(state.open.read()))
-            state.store(merged, F.unix_micros("ended_at") + SESSION_GAP >= horizon(batch), name)
+            state.store(merged, F.unix_micros("ended_at") + SESSION_GAP >= horizon(batch), batch.name)
 
     same_breach = ["sensor_id", "ts", "value"]
     breaches = with_safe_watermark(timely_messages(messages).where(is_breach())).select(*same_breach, "arrived_at")
-    return start_batches(first_arrivals(breaches, same_breach, ["arrived_at"]), state.checkpoint, store, trigger, "update")
+    distinct = first_arrivals(breaches, same_breach, ["arrived_at"])
+    return start_batches(distinct, state.checkpoint, store, trigger, "update")
 
 
 def _merge_sessions(pieces: DataFrame) -> DataFrame:
@@ -107,20 +106,20 @@ def start_change_watch(
     state = change_state(messages.sparkSession, destination)
     reading = ["msg_offset", "sensor_id", "ts", "value"]
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not state.has_batch(name):
-            known = state.open.read().select(*reading)
-            accepted = advancing(batch.unionByName(known, allowMissingColumns=True), ["sensor_id"])
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
+            rows = batch.rows.unionByName(state.open.read().select(*reading), allowMissingColumns=True)
             changes = (
-                accepted.select(*reading, F.col("previous.value").alias("before"))
+                advancing(rows, batch.hot_keys(["sensor_id"]))
+                .select(*reading, F.col("previous.value").alias("before"))
                 .withColumns({"from_category": scale.category("before"), "to_category": scale.category()})
                 .where(F.col("from_category") != F.col("to_category"))
                 .withColumn("worse", F.col("value") > F.col("before"))
             )
-            latest = last_per_key(accepted.select(*reading), ["sensor_id"], ["ts"])
-            state.store(changes.unionByName(latest, allowMissingColumns=True), F.isnull("worse"), name)
+            latest = newest_per_sensor(rows)
+            state.store(changes.unionByName(latest, allowMissingColumns=True), F.isnull("worse"), batch.name)
 
-    return start_batches(usable_messages(messages).select(*ARRIVAL_ORDER, *reading[1:]), state.checkpoint, store, trigger)
+    return start_batches(usable_messages(messages).select(*reading, "arrived_at"), state.checkpoint, store, trigger)
 
 
 def silence_state(spark: SparkSession, destination: str) -> Carryover:
@@ -132,19 +131,19 @@ def start_silence_watch(messages: DataFrame, destination: str, trigger: Trigger
     """Note when a sensor has sent nothing for over an hour by the topic's clock, and when it returns."""
     state = silence_state(messages.sparkSession, destination)
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not state.has_batch(name):
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
             # No silence fits inside a stretch as long as the limit, so only its first and last sign matter.
             stretches = (
-                batch.dropna()
+                batch.rows.dropna()
                 .unionByName(state.open.read().select("sensor_id", F.col("last_seen").alias("arrived_at")))
                 .groupBy("sensor_id", floor_div(F.unix_micros("arrived_at"), SILENT_AFTER))
                 .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
                 .withColumn("back_at", F.lead("first_seen").over(Window.partitionBy("sensor_id").orderBy("first_seen")))
             )
-            until = F.coalesce("back_at", F.timestamp_micros(F.lit(last_arrival(batch))))
+            until = F.coalesce("back_at", F.timestamp_micros(F.lit(batch.last_arrival)))
             judged = stretches.withColumn("overdue", micros_between("last_seen", until) > SILENT_AFTER)
-            state.store(judged.where(F.col("overdue") | F.isnull("back_at")), F.isnull("back_at"), name)
+            state.store(judged.where(F.col("overdue") | F.isnull("back_at")), F.isnull("back_at"), batch.name)
 
     return start_batches(decode_messages(messages).select("sensor_id", "arrived_at"), state.checkpoint, store, trigger)
 

@@ -21,7 +21,7 @@ from hazeline.sources.topics import publish, read_topic
 from hazeline.sources.workspace import run_folder
 from hazeline.streaming.alerts import start_drain, stored_alerts
 from hazeline.streaming.replay import stream_table
-from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, progress_folder, start_batches
+from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
 
 PUBLISHED = {
     "response_id": "bigint",
@@ -54,18 +54,19 @@ def start_publishing(
     """
     table = outbox_table(responses.sparkSession, outbox)
 
-    def store(batch: DataFrame, name: str) -> None:
-        if not table.has_batch(name):
+    def store(batch: Batch) -> None:
+        if not table.has_batch(batch.name):
             sent = table.read()
-            low, high = batch.agg(F.min("response_id"), F.max("response_id")).first()
+            low, high = batch.rows.agg(F.min("response_id"), F.max("response_id")).first()
             known = sent.where(F.col("response_id").between(low, high)).select("response_id").distinct()
-            fresh = distinct_responses(batch).join(known, "response_id", "left_anti")
-            messages = feed_readings(parse_bodies(fresh), box).withColumn("payload", encode_reading()).select(*PUBLISHED)
-            table.append(with_serial_numbers(messages, "msg_offset", greatest_number(sent, "msg_offset")).rows, name)
-        publish(table.read_batch(name), topic, name)
+            fresh = distinct_responses(batch.rows).join(known, "response_id", "left_anti")
+            messages = feed_readings(parse_bodies(fresh), box).withColumn("payload", encode_reading())
+            last_offset = greatest_number(sent, "msg_offset")
+            table.append(with_serial_numbers(messages.select(*PUBLISHED), "msg_offset", last_offset).rows, batch.name)
+        publish(table.read_batch(batch.name), topic, batch.name)
 
     chosen = responses.where(F.col("source").isin(known_sources(sources)))
-    return start_batches(chosen, progress_folder(outbox, "publishing"), store, trigger)
+    return start_batches(chosen, progress_folder(outbox, "publishing"), store, trigger, rows_per_task=1)
 
 
 def start_synthetic_feed(
@@ -73,7 +74,7 @@ def start_synthetic_feed(
 ) -> StreamingQuery:
     """Publish placeholder readings at a steady rate, to watch the lane work without any feed."""
     messages = as_messages(synthetic_stream(spark, per_second))
-    return start_batches(messages, checkpoint, lambda batch, name: publish(batch, topic, name), trigger)
+    return start_batches(messages, checkpoint, lambda batch: publish(batch.rows, topic, batch.name), trigger)
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,7 @@ def run_load_test(spark: SparkSession, count: int, rule: AlertRule = AlertRule()
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn feed responses, as they land, into one JSON message per reading inside the US box."""
     folder = run_folder(spark, "publishing")
+    outbox, topic = f"{folder}/outbox", f"{folder}/topic"
     responses = stream_table(spark, data_dir, "feed_responses")
-    start_publishing(responses, f"{folder}/outbox", f"{folder}/topic", box=US_BOX, trigger=UNTIL_DRAINED).awaitTermination()
-    return outbox_table(spark, f"{folder}/outbox").read().select(*PUBLISHED)
+    start_publishing(responses, outbox, topic, box=US_BOX, trigger=UNTIL_DRAINED).awaitTermination()
+    return outbox_table(spark, outbox).read().select(*PUBLISHED)

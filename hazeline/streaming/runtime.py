@@ -1,18 +1,28 @@
 """What all stream jobs share: triggers, exactly-once batches, and state that is carried in a table."""
 
+import math
+import threading
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.functions.clock import interval_text
+from hazeline.limits import ROWS_PER_PART
 from hazeline.operators.selection import first_per_key
+from hazeline.operators.skew import HotKeys, find_hot_keys
 from hazeline.schemas import Columns
 from hazeline.sources.tables import PARTITION, AppendTable, SnapshotTable
 
+ROWS_PER_TASK = 10_000
+
+_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+_starting = threading.Lock()
+
 Trigger = Mapping[str, Any]
 
 
@@ -30,30 +40,64 @@ def progress_folder(destination: str, job: str) -> str:
     return f"{destination}/_progress/{job}"
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The cached rows of one step of a stream. Using them twice neither parses twice nor touches state twice.
+
+    A retried batch comes under the same ``name``, and no other batch of any stream does. ``last_arrival`` is the
+    topic's clock after the batch in epoch microseconds, if the rows have an ``arrived_at``.
+    """
+
+    rows: DataFrame
+    name: str
+    size: int
+    last_arrival: int | None
+
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys:
+        """The batch's hot keys. A small batch can have none, and isn't searched."""
+        return find_hot_keys(self.rows, keys) if self.size > ROWS_PER_PART.of(self.rows) else HotKeys(keys)
+
+
 def start_batches(
     stream: DataFrame,
     checkpoint: str,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[Batch], None],
     trigger: Trigger,
     output_mode: str = "append",
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> StreamingQuery:
-    """Start a stream that calls ``store(rows, name)`` for every batch that has rows.
+    """Start a stream that calls ``store`` for every batch that has rows. ``store`` is free to ignore a batch.
 
-    A retried batch comes under the same name, and no other batch of any stream does. The rows are cached, so using
-    them twice neither parses twice nor touches the stream's state twice, and ``store`` is free to ignore them.
+    A small batch is gathered into tasks of ``rows_per_task``, so that it doesn't write a tiny file from every core.
     """
+    clock = F.unix_micros(F.max("arrived_at")) if "arrived_at" in stream.columns else F.lit(None)
+    summary = (F.count("*"), clock)
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows.persist()
         try:
-            if rows.count():
-                store(rows, f"{stream_id}-{number:010d}")
+            size, last_arrival = rows.agg(*summary).first()
+            if size:
+                gathered = rows.coalesce(math.ceil(size / rows_per_task))
+                store(Batch(gathered, f"{stream_id}-{number:010d}", size, last_arrival))
         finally:
             rows.unpersist()
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(run).start()
+    # In update mode a batch without input would only free state, which the next batch with input does as well.
+    return _start(stream.sparkSession, writer.trigger(**trigger).foreachBatch(run), output_mode != "update")
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, idle_batches: bool) -> StreamingQuery:
+    """A stream copies its session's settings as it starts, so the session gets its own back at once."""
+    with _starting:
+        usual = spark.conf.get(_IDLE_BATCHES)
+        spark.conf.set(_IDLE_BATCHES, idle_batches)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(_IDLE_BATCHES, usual)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -83,7 +127,9 @@ class Carryover:
     messages through one task; state in a table can be combined with a batch by the batch lane's operators.
     """
 
-    def __init__(self, spark: SparkSession, destination: str, job: str, settled: Columns, carried: Columns | None = None):
+    def __init__(
+        self, spark: SparkSession, destination: str, job: str, settled: Columns, carried: Columns | None = None
+    ):
         self.checkpoint = progress_folder(destination, job)
         self.settled = AppendTable(spark, destination, settled)
         self.open = SnapshotTable(spark, f"{self.checkpoint}/open", {**settled, **(carried or {})})
@@ -92,7 +138,7 @@ class Carryover:
         """Tell whether the batch is stored in full. Only the last one can ever come again."""
         return self.open.notes.get("batch") == name
 
-    def store(self, rows: DataFrame, is_open: Column, name: str, **notes: Any) -> None:
+    def store(self, rows: DataFrame, is_open: Column, name: str) -> None:
         """Write both parts in one pass. The open part is committed last, so a retry starts from the same state."""
         draft = self.settled.draft()
         part = F.when(is_open, "open").otherwise("settled").alias(PARTITION)
@@ -101,5 +147,5 @@ class Carryover:
         if settled.exists() and not self.settled.has_batch(name):
             self.settled.commit(settled, name)
         still_open.make_folder()
-        self.open.commit(still_open, batch=name, **notes)
+        self.open.commit(still_open, batch=name)
         draft.remove()

@@ -22,7 +22,7 @@ from hazeline.sources.tables import AppendTable, SnapshotTable
 from hazeline.sources.workspace import materialize, run_folder
 from hazeline.streaming.arrivals import ARRIVAL_ORDER
 from hazeline.streaming.replay import replay_topic, stream_table
-from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, progress_folder, start_batches
+from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +94,8 @@ def start_tallying(
     of_breach = (F.when(F.col("fate") == "breaches", F.col(name)).alias(name) for name in ("sensor_id", "aqi"))
     fates = judged.select(utc_hour("arrived_at").alias("hour"), "fate", *of_breach)
 
-    def store(batch: DataFrame, name: str) -> None:
-        table.append(batch.groupBy(*batch.columns).count(), name)
+    def store(batch: Batch) -> None:
+        table.append(batch.rows.groupBy(*fates.columns).count(), batch.name)
 
     return start_batches(fates, progress_folder(destination, "tallying"), store, trigger)
 
@@ -137,11 +137,11 @@ def start_noise_watch(messages: DataFrame, destination: str, trigger: Trigger =
     """Keep a fixed number of counters from which the busiest sensors can be read, however many sensors there are."""
     table = SnapshotTable(messages.sparkSession, destination, COUNTERS)
 
-    def store(batch: DataFrame, name: str) -> None:
-        if table.notes.get("batch") != name:
-            weighted = batch.withColumn("count", F.lit(1)).unionByName(table.read())
-            seen = table.notes.get("messages", 0) + batch.count()
-            table.replace(frequent_keys(weighted, "sensor_id", NOISY_COUNTERS), batch=name, messages=seen)
+    def store(batch: Batch) -> None:
+        if table.notes.get("batch") != batch.name:
+            weighted = batch.rows.withColumn("count", F.lit(1)).unionByName(table.read())
+            seen = table.notes.get("messages", 0) + batch.size
+            table.replace(frequent_keys(weighted, "sensor_id", NOISY_COUNTERS), batch=batch.name, messages=seen)
 
     senders = decode_messages(messages).select("sensor_id").dropna()
     return start_batches(senders, progress_folder(destination, "noise-watch"), store, trigger)
@@ -152,7 +152,7 @@ def noisy_sensors(spark: SparkSession, destination: str) -> DataFrame:
     table = SnapshotTable(spark, destination, COUNTERS)
     seen = table.notes.get("messages", 0)
     noisy = table.read().where(F.col("count") >= NOISY_SHARE * seen)
-    return noisy.select("sensor_id", F.col("count").alias("messages"), F.lit(seen).cast("bigint").alias("total_messages"))
+    return noisy.withColumnRenamed("count", "messages").withColumn("total_messages", F.lit(seen).cast("bigint"))
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from hazeline.streaming.arrivals import timely_messages, with_safe_watermark
 from hazeline.streaming.replay import replay_topic
 from hazeline.streaming.runtime import (
     CONTINUOUSLY,
+    Batch,
     Trigger,
     is_this_batch,
     progress_folder,
@@ -34,7 +35,13 @@ CATEGORY_HOURS = {
     "avg_value": "double",
     "max_value": "double",
 }
-CELL_WINDOWS = {"window_start": "timestamp", "cell_x": "int", "cell_y": "int", "sensors": "bigint", "max_value": "double"}
+CELL_WINDOWS = {
+    "window_start": "timestamp",
+    "cell_x": "int",
+    "cell_y": "int",
+    "sensors": "bigint",
+    "max_value": "double",
+}
 HOTSPOT_WINDOW, HOTSPOT_SLIDE = "1 hour", "15 minutes"
 HOTSPOT_SENSORS = 3
 
@@ -50,15 +57,16 @@ def start_category_counts(
     """Keep the hourly counts per AQI category current, the running hour included."""
     table = category_hours(messages.sparkSession, destination)
 
-    def store(updates: DataFrame, name: str) -> None:
-        if table.notes.get("batch") != name:
-            merged = updates.unionByName(table.read()).groupBy("hour", "category").agg(
+    def store(batch: Batch) -> None:
+        if table.notes.get("batch") != batch.name:
+            by_hour = batch.rows.unionByName(table.read()).groupBy("hour", "category")
+            merged = by_hour.agg(
                 F.max("messages").alias("messages"),
                 F.sum("sensors").alias("sensors"),
                 F.max_by("avg_value", "messages").alias("avg_value"),
                 F.max("max_value").alias("max_value"),
             )
-            table.replace(merged, batch=name)
+            table.replace(merged, batch=batch.name)
 
     # Each message counts for its sensor, and under the null sensor for the totals of its hour and category.
     counted = with_batch_time(with_safe_watermark(timely_messages(messages))).withColumn(
@@ -84,12 +92,12 @@ def start_hotspot_watch(messages: DataFrame, destination: str, trigger: Trigger
     """Keep the number of breaching sensors per map cell and sliding hour current, rewriting only the days touched."""
     table = _cell_windows(messages.sparkSession, destination)
 
-    def store(updates: DataFrame, name: str) -> None:
-        if table.notes.get("batch") != name:
-            days = updates.agg(F.collect_set(table.partition)).first()[0]
-            by_cell = updates.unionByName(table.read(days)).groupBy("window_start", *CELL)
+    def store(batch: Batch) -> None:
+        if table.notes.get("batch") != batch.name:
+            days = batch.rows.agg(F.collect_set(table.partition)).first()[0]
+            by_cell = batch.rows.unionByName(table.read(days)).groupBy("window_start", *CELL)
             merged = by_cell.agg(F.sum("sensors").alias("sensors"), F.max("max_value").alias("max_value"))
-            table.replace_partitions(merged, batch=name)
+            table.replace_partitions(merged, batch=batch.name)
 
     breaches = timely_messages(messages).where(is_breach() & is_on_globe() & is_measured())
     state = (
