@@ -27,6 +27,7 @@ from hazeline.plans.ingest.lanes import MAP_SOURCES, rebuild_map, run_batch_lane
 from hazeline.plans.ingest.loading import copy_to_database
 from hazeline.sources.archive import open_archive
 from hazeline.sources.catalog import open_checked
+from hazeline.sources.landing import open_responses
 
 ARCHIVE = option("archive", "a folder of daily gzip CSV files, or a table of them ending in .parquet")
 
@@ -36,7 +37,7 @@ def ingest(
     spark: SparkSession, responses: str, destination: str, sources: list[str], box: Box | None, database: str | None
 ) -> None:
     """Append the screened readings of feed responses that aren't loaded yet."""
-    print_outcome(ingest_responses(open_checked(spark, responses, "feed_responses"), destination, sources, box))
+    print_outcome(ingest_responses(open_responses(spark, responses), destination, sources, box))
     if database:
         copy_to_database(spark, destination, database)
 
@@ -95,7 +96,7 @@ def batch_lane(
     spark: SparkSession, responses: str, readings: str, appended: str, destination: str, sources: list[str]
 ) -> None:
     """Load new feed responses and then rebuild the trends; meant to be scheduled hourly."""
-    landed, stored = open_checked(spark, responses, "feed_responses"), open_checked(spark, readings, "readings")
+    landed, stored = open_responses(spark, responses), open_checked(spark, readings, "readings")
     print_outcome({"rows_written": run_batch_lane(landed, stored, appended, destination, sources)})
 
 
@@ -107,7 +108,7 @@ def batch_lane(
 )
 def refresh_map(spark: SparkSession, responses: str, folder: str, sources: list[str], box: Box | None) -> None:
     """Rebuild the graded stations of an area, by default the contiguous US, from scratch."""
-    stations = rebuild_map(open_checked(spark, responses, "feed_responses"), folder, sources, box or US_BOX)
+    stations = rebuild_map(open_responses(spark, responses), folder, sources, box or US_BOX)
     print_outcome({"stations": stations.count()})
 
 

@@ -6,9 +6,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any, NamedTuple
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from hazeline.functions.alerting import THRESHOLD_VARIABLE, WINDOW_VARIABLE, parse_span
 from hazeline.functions.aqi import ALERT_AQI
+from hazeline.functions.parsing import json_text
 from hazeline.functions.screening import Box
+from hazeline.sources.catalog import replace_table
 from hazeline.sources.feeds import ALL_SOURCES
 
 
@@ -66,7 +71,18 @@ def print_outcome(outcome: Any) -> None:
     print(json.dumps(outcome if isinstance(outcome, Mapping) else asdict(outcome)))
 
 
-RESPONSES = option("responses", "the table of landed feed responses")
+def deliver(result: DataFrame, rows: int, output: str | None = None) -> None:
+    """Write a whole result to the table ``output``, or without one print its first rows as JSON lines."""
+    if output:
+        print_outcome({"rows_written": replace_table(result, output)})
+        return
+    for (line,) in result.select(json_text(F.struct("*"))).take(rows):
+        print(line)
+
+
+ROWS = option("--rows", "how many rows to print (default: 20)", int, default=20)
+OUTPUT = option("--output", "write all rows to this table instead of printing some")
+RESPONSES = option("responses", "a folder of saved feed responses, or a table of them ending in .parquet")
 READINGS = option("readings", "the readings table")
 TOPIC = option("topic", "kafka://<servers>/<topic>, a folder of JSON lines, or a retained table ending in .parquet")
 DESTINATION = option("destination", "the table to write")

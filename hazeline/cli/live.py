@@ -1,53 +1,68 @@
 """The commands of the real-time lane. Each resumes from the progress that it saved in its destination."""
 
+from collections.abc import Callable
 from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.cli.commands import (
     BOX,
     DATABASE,
     DESTINATION,
+    OUTPUT,
     READINGS,
     RESPONSES,
+    ROWS,
     SOURCES,
     THRESHOLD,
     TOPIC,
     WINDOW,
     command,
+    deliver,
     option,
     print_outcome,
 )
 from hazeline.functions.alerting import AlertRule, parse_span
 from hazeline.functions.screening import Box
-from hazeline.schemas import FEED_RESPONSES
 from hazeline.sources.catalog import open_checked, replace_table
-from hazeline.sources.topics import STARTS, read_topic, stream_parquet, topic_contents
+from hazeline.sources.landing import stream_responses
+from hazeline.sources.topics import STARTS, read_topic, topic_contents
+from hazeline.streaming import confirmation, incidents, traffic, windows
 from hazeline.streaming.alerts import start_drain, start_live, start_watermarked
-from hazeline.streaming.confirmation import start_confirmation
 from hazeline.streaming.history import sensor_baselines, start_anomaly_watch, start_history_feed, start_status_upsert
-from hazeline.streaming.incidents import start_change_watch, start_sessions, start_silence_watch
-from hazeline.streaming.publishing import run_load_test, start_publishing, start_synthetic_feed
+from hazeline.streaming.publishing import start_publishing, start_synthetic_feed
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, every, progress_folder
-from hazeline.streaming.traffic import audit_drain, start_noise_watch
-from hazeline.streaming.windows import start_category_counts, start_hotspot_watch
+from hazeline.streaming.trials import run_latency_test, run_load_test
+
+
+class Watch(NamedTuple):
+    """A stream job that keeps a result current, and the function that reads that result."""
+
+    start: Callable[..., StreamingQuery]
+    read: Callable[[SparkSession, str], DataFrame]
+
 
 SUPPRESSIONS = {"watermark": start_watermarked, "exact": start_live}
 WATCHES = {
-    "categories": start_category_counts,
-    "changes": start_change_watch,
-    "confirmations": start_confirmation,
-    "hotspots": start_hotspot_watch,
-    "noise": start_noise_watch,
-    "sessions": start_sessions,
-    "silences": start_silence_watch,
+    "categories": Watch(windows.start_category_counts, windows.category_counts),
+    "changes": Watch(incidents.start_change_watch, incidents.category_changes),
+    "confirmations": Watch(confirmation.start_confirmation, confirmation.verdicts),
+    "hotspots": Watch(windows.start_hotspot_watch, windows.live_hotspots),
+    "noise": Watch(traffic.start_noise_watch, traffic.noisy_sensors),
+    "sessions": Watch(incidents.start_sessions, incidents.sessions),
+    "silences": Watch(incidents.start_silence_watch, incidents.silences),
+    "traffic": Watch(traffic.start_tallying, traffic.hourly_account),
 }
+SUBJECT = option("subject", "which result", choices=WATCHES)
 
 
 def _trigger(text: str) -> Trigger:
     return UNTIL_DRAINED if text == "once" else every(parse_span(text))
 
 
+RATE = option("--rate", "readings per second (default: 50)", int, default=50)
 TRIGGER = option(
     "--trigger",
     "'once' to stop when the input is drained, or the time between batches (default: no pause)",
@@ -61,8 +76,7 @@ def publish(
     spark: SparkSession, responses: str, topic: str, outbox: str, sources: list[str], box: Box | None, trigger: Trigger
 ) -> None:
     """Turn feed responses, as they land, into one message per screened reading."""
-    landing = stream_parquet(spark, responses, FEED_RESPONSES)
-    start_publishing(landing, outbox, topic, sources, box, trigger).awaitTermination()
+    start_publishing(stream_responses(spark, responses), outbox, topic, sources, box, trigger).awaitTermination()
 
 
 @command(TOPIC, DESTINATION, THRESHOLD, DATABASE)
@@ -99,10 +113,16 @@ def alerts(
     SUPPRESSIONS[suppression](messages, destination, rule, trigger, database).awaitTermination()
 
 
-@command(option("subject", "what to keep current", choices=WATCHES), TOPIC, DESTINATION, TRIGGER)
+@command(SUBJECT, TOPIC, DESTINATION, TRIGGER)
 def watch(spark: SparkSession, subject: str, topic: str, destination: str, trigger: Trigger) -> None:
     """Keep a live table of hourly categories, hotspots, sessions, silences and the like."""
-    WATCHES[subject](read_topic(spark, topic), destination, trigger=trigger).awaitTermination()
+    WATCHES[subject].start(read_topic(spark, topic), destination, trigger=trigger).awaitTermination()
+
+
+@command(SUBJECT, option("destination", "the destination of the command 'watch'"), ROWS, OUTPUT)
+def show(spark: SparkSession, subject: str, destination: str, rows: int, output: str | None) -> None:
+    """Give what the command 'watch' has found so far, rows that are still open included."""
+    deliver(WATCHES[subject].read(spark, destination), rows, output)
 
 
 @command(TOPIC, DESTINATION, option("quarantine", "the table for unusable messages"), TRIGGER)
@@ -131,14 +151,11 @@ def anomalies(
 def audit_topic(spark: SparkSession, topic: str, destination: str, threshold: int | None) -> None:
     """Drain a quiet topic into hourly tallies, and fail unless they account for every message."""
     rule = AlertRule.from_environment(threshold=threshold)
-    print_outcome(audit_drain(read_topic(spark, topic), topic_contents(spark, topic).count(), destination, rule))
+    in_topic = topic_contents(spark, topic).count()
+    print_outcome(traffic.audit_drain(read_topic(spark, topic), in_topic, destination, rule))
 
 
-@command(
-    TOPIC,
-    option("checkpoint", "the folder for the feed's progress"),
-    option("--rate", "readings per second (default: 50)", int, default=50),
-)
+@command(TOPIC, option("checkpoint", "the folder for the feed's progress"), RATE)
 def synthetic_feed(spark: SparkSession, topic: str, checkpoint: str, rate: int) -> None:
     """Keep publishing placeholder readings, to watch the lane work without any feed."""
     start_synthetic_feed(spark, topic, checkpoint, rate).awaitTermination()
@@ -148,3 +165,9 @@ def synthetic_feed(spark: SparkSession, topic: str, checkpoint: str, rate: int)
 def load_test(spark: SparkSession, count: int, threshold: int | None) -> None:
     """Time the publishing and draining of placeholder readings."""
     print_outcome(run_load_test(spark, count, AlertRule.from_environment(threshold=threshold)))
+
+
+@command(option("duration", "how long to run, such as '1 minute'", parse_span), RATE, THRESHOLD)
+def latency_test(spark: SparkSession, duration: timedelta, rate: int, threshold: int | None) -> None:
+    """Measure the time from reading to stored alert under a steady flow of placeholder readings."""
+    print_outcome(run_latency_test(spark, rate, duration, AlertRule.from_environment(threshold=threshold)))

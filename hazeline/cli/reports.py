@@ -1,9 +1,19 @@
 """The commands that answer questions, write documents and check things."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from hazeline.cli.commands import BOX, READINGS, RESPONSES, SOURCES, command, option, print_outcome
+from pyspark.sql import SparkSession
+
+from hazeline.cli.commands import (
+    BOX,
+    OUTPUT,
+    READINGS,
+    RESPONSES,
+    ROWS,
+    SOURCES,
+    command,
+    deliver,
+    option,
+    print_outcome,
+)
 from hazeline.functions import aqi
 from hazeline.functions.parsing import json_text
 from hazeline.functions.screening import Box
@@ -13,24 +23,11 @@ from hazeline.plans.ingest.feed_audits import newest_poll, source_health
 from hazeline.plans.serving.dashboard import export_report, export_statistics
 from hazeline.plans.serving.maps import export_alert_layer, export_station_layer
 from hazeline.registry import named_queries
-from hazeline.sources.catalog import open_checked, register_for_sql, replace_table
+from hazeline.sources.catalog import open_checked, register_for_sql
 from hazeline.sources.feeds import distinct_responses, feed_readings, parse_bodies
+from hazeline.sources.landing import open_responses
 
 DATA_DIR = option("data_dir", "a folder with a <table>.parquet for each table")
-ROWS = option("--rows", "how many rows to print (default: 20)", int, default=20)
-OUTPUT = option("--output", "write all rows to this table instead of printing some")
-
-
-def _print_rows(result: DataFrame, rows: int) -> None:
-    for (line,) in result.select(json_text(F.struct("*"))).take(rows):
-        print(line)
-
-
-def _deliver(result: DataFrame, rows: int, output: str | None) -> None:
-    if output:
-        print_outcome({"rows_written": replace_table(result, output)})
-    else:
-        _print_rows(result, rows)
 
 
 @command()
@@ -43,14 +40,14 @@ def queries(_spark: SparkSession) -> None:
 @command(option("name", "see the command 'queries'", choices=named_queries(), metavar="name"), DATA_DIR, ROWS, OUTPUT)
 def query(spark: SparkSession, name: str, data_dir: str, rows: int, output: str | None) -> None:
     """Run a named query over a data folder."""
-    _deliver(named_queries()[name](spark, data_dir), rows, output)
+    deliver(named_queries()[name](spark, data_dir), rows, output)
 
 
 @command(option("statement", "Spark SQL"), DATA_DIR, ROWS, OUTPUT)
 def sql(spark: SparkSession, statement: str, data_dir: str, rows: int, output: str | None) -> None:
     """Run SQL over a data folder, with the functions pm25_aqi, pm25_category and pm25_color."""
     register_for_sql(spark, data_dir)
-    _deliver(spark.sql(statement), rows, output)
+    deliver(spark.sql(statement), rows, output)
 
 
 @command(option("alerts", "the alerts table"), READINGS, option("folder", "where the documents go"))
@@ -67,14 +64,14 @@ def export(spark: SparkSession, alerts: str, readings: str, folder: str) -> None
 @command(RESPONSES, SOURCES, BOX, ROWS)
 def preview(spark: SparkSession, responses: str, sources: list[str], box: Box | None, rows: int) -> None:
     """Print some of the readings that a load would keep, as JSON lines, and write nothing."""
-    landed = distinct_responses(open_checked(spark, responses, "feed_responses"), sources)
-    _print_rows(feed_readings(parse_bodies(landed), box), rows)
+    landed = distinct_responses(open_responses(spark, responses), sources)
+    deliver(feed_readings(parse_bodies(landed), box), rows)
 
 
 @command(RESPONSES)
 def check_sources(spark: SparkSession, responses: str) -> int:
     """Judge each feed in the newest poll, and exit with 1 if one has failed."""
-    feeds = source_health(newest_poll(open_checked(spark, responses, "feed_responses"))).orderBy("source").collect()
+    feeds = source_health(newest_poll(open_responses(spark, responses))).orderBy("source").collect()
     for feed in feeds:
         print_outcome(feed.asDict())
     return int(any(feed.status == "FAIL" for feed in feeds))

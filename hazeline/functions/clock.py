@@ -104,7 +104,7 @@ def to_epoch_seconds(ts: Column | str) -> Column:
 def from_epoch_seconds(seconds: Column) -> Column:
     """The time of epoch seconds to the nearest microsecond; null outside the years 1 to 9999."""
     whole = F.floor(seconds)
-    exact = whole * SECOND + F.round((seconds - whole) * SECOND).cast("bigint")
+    exact = whole * SECOND + F.floor((seconds - whole) * SECOND + 0.5)
     return F.when((seconds >= _FIRST_SECOND) & (seconds < _END_SECOND), F.timestamp_micros(exact))
 
 

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import ISO_FORMAT
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FAULT = "fault"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 _FULL_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": ISO_FORMAT}
 
-_NUMBER = r"(?i)^\s*([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan)\s*$"
+_NUMBER = r"^\s*+(?:[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf|infinity))|(?i:nan))\s*+\z"
 _ISO_TIME = (
     r"^(?!0000)(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
+_FULL_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _CSV_FIELD = rf"(?:{_QUOTED_FIELD}(?=[,\r\n]|\z)|[^,\r\n]*+)"
 
@@ -22,26 +24,30 @@ def json_value(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def _only_value(text: Column | str, schema: str) -> Column:
+def only_value(text: Column | str, schema: str, well_typed: bool = False) -> Column:
     """An array of the text's one JSON value; null if the text is anything more or less.
 
     Spark's reader stops after the first value and ignores what follows. Framed in an outer document, the text has
-    to be read through to its end.
+    to be read through to its end. A member of the wrong type is null, or with ``well_typed`` makes the whole null.
     """
-    framed = F.concat(F.lit('[{"framed":['), text, F.lit('],"closed":true}]'))
-    frames = json_value(framed, f"array<struct<framed:array<{schema}>,closed:boolean>>")
-    whole = F.filter(frames, lambda frame: frame["closed"] & (F.size(frame["framed"]) == 1))
-    return F.get(whole, 0)["framed"]
+    framed = F.concat(F.lit('{"framed":['), text, F.lit('],"closed":true}'))
+    frame = json_value(framed, f"struct<framed:array<{schema}>,closed:boolean,{_FAULT}:string>")
+
+    def is_whole(read: Column) -> Column:
+        complete = read["closed"] & (F.size(read["framed"]) == 1)
+        return complete & read[_FAULT].isNull() if well_typed else complete
+
+    return F.get(F.filter(F.array(frame), is_whole), 0)["framed"]
 
 
 def json_document(text: Column | str, schema: str) -> Column:
     """Read a text that must be exactly one JSON value of the schema; null otherwise."""
-    return F.get(_only_value(text, schema), 0)
+    return F.get(only_value(text, schema), 0)
 
 
 def is_json(text: Column | str) -> Column:
     """The text is one well-formed JSON value of any shape. Never null."""
-    return _only_value(text, "string").isNotNull()
+    return only_value(text, "string", well_typed=True).isNotNull()
 
 
 def json_number(member: Column) -> Column:
@@ -64,7 +70,8 @@ def iso_time(text: Column) -> Column:
     # Spark's cast wants every part spelled out, and would read a time without offset in the session zone.
     spelled = F.regexp_replace(text, _ISO_TIME + r"|(?s:.+)", "$1-$2-$3T$4:$5:$6.$7\\0$8")
     zeroed = F.regexp_replace(spelled, r"(?<=[T:])(?=[:.])", "00")
-    return F.regexp_replace(zeroed, r"(\.\d+)$", "$1Z").try_cast("timestamp")
+    zoned = F.regexp_replace(zeroed, r"(\.\d+)$", "$1Z")
+    return F.when(text.rlike(_FULL_TIME), text).otherwise(zoned).try_cast("timestamp")
 
 
 def comma_list(text: Column | str) -> Column:

@@ -17,9 +17,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a file scan out to all cores if its few small files would leave most idle. Large scans stay as they are.
 
-    A stream has no size of its own, so it needs a batch scan of the same files as ``sized_like``.
+    For rows that are no plain scan, such as a stream, give a scan of their files as ``sized_like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scan = rows if sized_like is None else sized_like
-    is_small = scan.rdd.getNumPartitions() <= cores and len(scan.inputFiles()) <= cores // 2
+    is_small = 0 < len(scan.inputFiles()) <= cores // 2 and scan.rdd.getNumPartitions() <= cores
     return rows.repartition(cores) if is_small else rows

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import HOUR, SECOND, micros_between, seconds_between, utc_hour, utc_month
+from hazeline.functions.rounding import one_decimal
 from hazeline.operators.skew import salted_join
 from hazeline.schemas import ALERT_FIELDS, ALERTS
 from hazeline.sources.catalog import load, replace_table
@@ -29,8 +30,8 @@ def latency_summary(alerts: DataFrame) -> DataFrame:
     """One row: the number of alerts, and their mean and greatest latency in seconds, to one decimal."""
     return alerts.agg(
         F.count("*").alias("alerts"),
-        F.round(F.avg(latency_micros()) / SECOND, 1).alias("avg_seconds"),
-        F.round(F.max(latency_micros()) / SECOND, 1).alias("max_seconds"),
+        one_decimal(F.avg(latency_micros()) / SECOND).alias("avg_seconds"),
+        one_decimal(F.max(latency_micros()) / SECOND).alias("max_seconds"),
     )
 
 

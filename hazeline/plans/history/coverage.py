@@ -55,8 +55,10 @@ def coverage_by_period(summaries: DataFrame) -> DataFrame:
         return F.struct(F.lit(grain).alias("grain"), start.cast("date").alias("period_start"))
 
     periods = F.array(period("day", F.col("day")), period("month", F.trunc("day", "month")), period("all", F.lit(None)))
+    even_without_days = summaries.sparkSession.sql("SELECT 'all' AS grain, 0L AS readings")
     return (
         summaries.select(F.inline(periods), "readings", "sketch")
+        .unionByName(even_without_days, allowMissingColumns=True)
         .groupBy("grain", "period_start")
         .agg(F.sum("readings").alias("readings"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stations"))
     )

@@ -8,34 +8,46 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import hour_of
 from hazeline.functions.screening import LOW_COST_SOURCE, TRUSTED_SOURCE, is_on_globe, is_usable
 from hazeline.operators.proximity import join_within
-from hazeline.plans.history.stations import STATION, station_positions
+from hazeline.operators.selection import first_per_key
+from hazeline.operators.skew import salted_join
+from hazeline.plans.history.stations import station_positions
 from hazeline.plans.models.forecasting import TRAIN_BEFORE
-from hazeline.plans.spatial.neighbours import LEAST_RANGE, MIN_SHARED_HOURS, SIDE_BY_SIDE_KM, shared_hours, value_range
+from hazeline.plans.sensors.series import hourly_means
+from hazeline.plans.spatial.neighbours import LEAST_RANGE, MIN_SHARED_HOURS, SIDE_BY_SIDE_KM, value_range
 from hazeline.sources.catalog import load, open_table, replace_table
 from hazeline.sources.workspace import materialize, run_folder
 
 
 def nearest_monitors(stations: DataFrame, km: float = SIDE_BY_SIDE_KM) -> DataFrame:
-    """Pair each low-cost station ``a`` with the nearest trusted one ``b`` within ``km``; of equals, the least id."""
-    position, station = ["lat", "lon"], F.struct(*STATION)
+    """Give each low-cost ``sensor_id`` the nearest trusted ``monitor_id`` within ``km``; of equals, the least."""
+    position = ["lat", "lon"]
     sensors = stations.where(F.col("source") == LOW_COST_SOURCE)
-    monitors = stations.where(F.col("source") == TRUSTED_SOURCE).groupBy(*position).agg(F.min(station))
-    close = join_within(sensors.select(*position).distinct(), monitors.toDF("other_lat", "other_lon", "b"), km)
-    chosen = close.groupBy(*position).agg(F.min(F.struct("distance_km", "b"))["b"].alias("b"))
-    return sensors.join(chosen, position).select(station.alias("a"), "b")
+    monitors = stations.where(F.col("source") == TRUSTED_SOURCE).groupBy(*position).agg(F.min("sensor_id"))
+    close = join_within(sensors.select(*position).distinct(), monitors.toDF("other_lat", "other_lon", "monitor_id"), km)
+    chosen = first_per_key(close, position, ["distance_km", "monitor_id"])
+    return salted_join(sensors, chosen, position, ["sensor_id"]).select("sensor_id", "monitor_id")
+
+
+def _shared_hours(pairs: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each hour in which a sensor and its monitor both reported, with their means ``raw`` and ``truth``."""
+
+    def hours_of(source: str) -> DataFrame:
+        return hourly_means(readings.where(F.col("source") == source))
+
+    raw = pairs.join(hours_of(LOW_COST_SOURCE).toDF("sensor_id", "hour", "raw"), "sensor_id")
+    return raw.join(hours_of(TRUSTED_SOURCE).toDF("monitor_id", "hour", "truth"), ["monitor_id", "hour"])
 
 
 def calibrate(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> DataFrame:
     """Per low-cost sensor, the line that best predicts its monitor before the cut-off, and its errors after it."""
     used = readings.where(is_usable() & is_on_globe() & F.col("source").isin(LOW_COST_SOURCE, TRUSTED_SOURCE))
-    raw, truth = F.col("value_a"), F.col("value_b")
+    raw, truth = F.col("raw"), F.col("truth")
     is_training = F.col("hour") < hour_of(train_before)
     taught = F.when(is_training, raw)
     # A pair has at most one row per hour of the calendar.
     pair = Window.partitionBy("sensor_id", "monitor_id")
     fitted = (
-        shared_hours(nearest_monitors(materialize(station_positions(used))), used)
-        .withColumns({"sensor_id": F.col("a.sensor_id"), "monitor_id": F.col("b.sensor_id")})
+        _shared_hours(nearest_monitors(materialize(station_positions(used))), used)
         .withColumn("slope", F.regr_slope(truth, taught).over(pair))
         .withColumn("intercept", F.regr_intercept(truth, taught).over(pair))
     )

@@ -36,9 +36,9 @@ def fault_signals(readings: DataFrame) -> DataFrame:
     """The signals of every station with at least a day of hours, all measured on the logarithm of its values.
 
     ``frozen_share`` is the share of hours that end four hours of one unchanged value, and ``spike_share`` that of
-    hours four times above or below their neighbours in time. ``disagreement`` is the scatter of the station's
-    distance from the median of its map cell, and ``drift`` the part of it that is a steady trend. These two are null
-    for a station that has too few hours in company.
+    hours four times above or below their neighbours in time. In the remaining hours, the station's distance from the
+    median of its map cell scatters: ``drift`` is the part of that scatter that is a steady trend, and ``disagreement``
+    the rest. These two are null for a station that has too few hours in company.
     """
     located_id = F.when(is_on_globe(), F.col("id"))
     cell = (F.max_by(index, located_id).alias(name) for name, index in map_cell(CELLS_PER_DEGREE).items())
@@ -63,8 +63,9 @@ def fault_signals(readings: DataFrame) -> DataFrame:
         .agg(F.percentile_approx("level", 0.5, 100).alias("consensus"), F.count("*").alias("peers"))
         .where(F.col("peers") >= MIN_PEERS)
     )
-    apart = F.col("level") - F.col("consensus")
-    in_company = F.count(apart) >= MIN_HOURS
+    apart = F.when(~F.col("frozen") & ~F.col("spike"), F.col("level") - F.col("consensus"))
+    scatter = F.when(F.count(apart) >= MIN_HOURS, F.stddev_pop(apart))
+    steady_share = F.least(F.regr_r2(apart, "hour"), F.lit(1.0))
     return (
         salted_join(hours, consensus, [*CELL, "hour"], STATION, "left")
         .groupBy(*STATION)
@@ -72,8 +73,8 @@ def fault_signals(readings: DataFrame) -> DataFrame:
             F.count("*").alias("hours"),
             F.avg(F.col("frozen").cast("int")).alias("frozen_share"),
             F.avg(F.col("spike").cast("int")).alias("spike_share"),
-            F.when(in_company, F.stddev_pop(apart)).alias("disagreement"),
-            F.when(in_company, F.stddev_pop(apart) * F.sqrt(F.regr_r2(apart, "hour"))).alias("drift"),
+            (scatter * F.sqrt(1 - steady_share)).alias("disagreement"),
+            (scatter * F.sqrt(steady_share)).alias("drift"),
         )
         .where(F.col("hours") >= MIN_HOURS)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import iso_text
+from hazeline.functions.rounding import one_decimal
 from hazeline.operators.selection import ordered_list, top
 from hazeline.plans.alerts.stored import latency_summary, level_counts
 from hazeline.plans.history.trends import trends
@@ -41,7 +42,7 @@ def newest_trends(monthly: DataFrame, lines: int) -> DataFrame:
     """The first trend rows by month descending and sensor, numbered in ``line_no``, to one decimal."""
     order = [F.desc_nulls_first("month"), F.asc_nulls_last("sensor_id"), F.asc_nulls_last("pollutant")]
     first = top(monthly, order, lines, "line_no").select("line_no", *monthly.columns)
-    return first.withColumns({name: F.round(name, 1) for name in ("avg_value", "max_value")})
+    return first.withColumns({name: one_decimal(name) for name in ("avg_value", "max_value")})
 
 
 def statistics(alerts: DataFrame) -> DataFrame:

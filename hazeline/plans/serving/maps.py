@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.geojson import feature_collection, point_feature
 from hazeline.functions.parsing import json_text
+from hazeline.functions.rounding import nearest_tenth
 from hazeline.functions.screening import has_position, is_on_globe, is_pm25
 from hazeline.functions.sphere import map_cell
 from hazeline.operators.selection import ordered_list, top, top_per_key
@@ -54,7 +55,7 @@ def export_station_layer(
         .withColumn("feature_no", F.row_number().over(Window.orderBy(*newest_first())))
     )
     points = materialize(graded.select("feature_no", "sensor_id", "source", "value", "aqi", "category", "lon", "lat"))
-    shown_value = F.bround("value", 1).alias("value")
+    shown_value = nearest_tenth("value").alias("value")
     _write_layer(points, point_feature("source", "sensor_id", shown_value, "aqi", "category"), path)
     return points
 

@@ -1,9 +1,11 @@
 """Checking sensors against those that stand close to them."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import MINUTE
+from hazeline.functions.clock import MINUTE, floor_div
 from hazeline.functions.screening import is_measured, is_on_globe, is_usable
 from hazeline.operators.presence import block_of, count_present, merge_presence, presence
 from hazeline.operators.proximity import join_within
@@ -19,7 +21,7 @@ LEAST_RANGE = 1e-9
 SUPPORT_KM = 10.0
 SUPPORT_REACH = 30 * MINUTE
 
-# Every pair fans out to all hours of its first station, so a station's pairs are split sooner than ordinary keys.
+# A station at a crowded position has many partners, so such positions are split sooner than ordinary keys.
 PAIR_COST = 100
 
 
@@ -28,37 +30,39 @@ def value_range(name: Column | str) -> Column:
     return F.max(name) - F.min(name)
 
 
-def shared_hours(pairs: DataFrame, readings: DataFrame) -> DataFrame:
-    """For pairs of stations ``a`` and ``b``, each ``hour`` that both reported, with ``value_a`` and ``value_b``."""
-    hours = hourly_means(readings, keys=STATION).select(F.struct(*STATION), "hour", "value")
-    pairs = materialize(pairs)
-    popular = find_hot_keys(pairs, ["a"], PAIR_COST)
-    of_a = salted_join(pairs, hours.toDF("a", "hour", "value_a"), ["a"], ["b"], hot=popular)
-    return of_a.join(hours.toDF("b", "hour", "value_b"), ["b", "hour"])
+def _station_days(readings: DataFrame) -> DataFrame:
+    """Per station and numbered ``day``, the station's position and its ``means``, a map of at most 24 hours."""
+    by_day = hourly_means(readings, keys=STATION).groupBy(*STATION, floor_div(F.col("hour"), 24).alias("day"))
+    means = F.map_from_entries(F.collect_list(F.struct("hour", "value")))
+    return by_day.agg(means.alias("means")).join(station_positions(readings), STATION)
 
 
 def agreement(readings: DataFrame, km: float = SIDE_BY_SIDE_KM, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
     """Bias, error and correlation of the hourly means of every two close stations from different networks.
 
-    Positions are matched per network before their stations are, so a network's own stations never form pairs.
+    Positions are matched per network and day before their stations are. So however crowded a position is, two
+    stations meet only if they belong to different networks, and only on the days on which both reported.
     """
     used = readings.where(is_usable() & is_on_globe() & is_measured() & F.isnotnull("source"))
-    stations = materialize(station_positions(used).select(F.struct(*STATION).alias("a"), "source", "lat", "lon"))
-    here, there = ["source", "lat", "lon"], ["other_source", "other_lat", "other_lon"]
-    spots = stations.select(*here).distinct()
-    close = join_within(spots, spots.toDF(*there), km, where=F.col("source") < F.col("other_source"))
-    pairs = close.join(stations, here).join(stations.toDF("b", *there), there).select("a", "b")
+    here, there = ["day", "source", "lat", "lon"], ["day", "other_source", "other_lat", "other_lon"]
+    days = materialize(_station_days(used).select(*here, "sensor_id", "means"))
+    spots = days.select(*here).distinct()
+    close = join_within(spots, spots.toDF(*there), km, ["day"], where=F.col("source") < F.col("other_source"))
+    of_a, of_b = days.toDF(*here, "sensor_a", "means_a"), days.toDF(*there, "sensor_b", "means_b")
+    crowded = find_hot_keys(days, here, PAIR_COST)
+    with_a = salted_join(of_a, close, here, ["sensor_a"], hot=crowded)
+    shared_hours = (
+        salted_join(of_b, with_a, there, ["sensor_b"], hot=replace(crowded, keys=there))
+        .select("*", F.explode("means_a").alias("hour", "value_a"))
+        .withColumn("value_b", F.try_element_at("means_b", "hour"))
+        .where(F.isnotnull("value_b"))
+    )
 
     varies = F.least(value_range("value_a"), value_range("value_b")) >= LEAST_RANGE
     correlation = F.try_divide(F.covar_pop("value_a", "value_b"), F.stddev_pop("value_a") * F.stddev_pop("value_b"))
     return (
-        shared_hours(pairs, used)
-        .groupBy(
-            F.col("a.source").alias("source_a"),
-            F.col("a.sensor_id").alias("sensor_a"),
-            F.col("b.source").alias("source_b"),
-            F.col("b.sensor_id").alias("sensor_b"),
-        )
+        shared_hours.withColumnsRenamed({"source": "source_a", "other_source": "source_b"})
+        .groupBy("source_a", "sensor_a", "source_b", "sensor_b")
         .agg(
             F.count("*").alias("hours"),
             F.avg("value_a").alias("avg_a"),

@@ -13,7 +13,7 @@ from hazeline.functions.parsing import comma_list, csv_fields, csv_lines, csv_un
 from hazeline.functions.screening import PM25, UNIT, fails
 from hazeline.operators.evaluation import compute_once, spread
 from hazeline.schemas import ARCHIVE_FILES, ddl
-from hazeline.sources.catalog import open_checked
+from hazeline.sources.catalog import is_table, open_checked
 from hazeline.sources.files import Location
 from hazeline.sources.tables import empty_table
 
@@ -52,8 +52,9 @@ def archive_lines(files: DataFrame) -> DataFrame:
     data = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))
     lines = headed.withColumns(indexes).select(*passed, *indexes, F.posexplode_outer(data).alias("line_no", "line"))
 
+    # Most lines are about other pollutants, which shows without taking them apart.
     texts = compute_once(
-        compute_once(lines, fields=csv_fields("line")),
+        compute_once(lines, fields=F.when(F.col("line").contains(PM25), csv_fields("line"))),
         **{f"{name}_text": csv_unquote(F.get("fields", f"{name}_at")) for name in _USED_COLUMNS},
     )
     wanted = F.col("parameter_text") == PM25
@@ -113,9 +114,9 @@ def open_archive(
     Given a comma list of locations or a first and last day, a folder's other files are not even opened. Spark's text
     reader could only fail on a damaged file or skip it in silence; here it gets a null text.
     """
+    if is_table(archive):
+        return spread(open_checked(spark, archive, "archive_files"))
     root = Location(spark, archive)
-    if root.path.endswith(".parquet"):
-        return spread(open_checked(spark, root.path, "archive_files"))
     if not root.exists():
         raise FileNotFoundError(f"no archive at {archive}")
     folders = [root]

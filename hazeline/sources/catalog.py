@@ -10,6 +10,11 @@ from hazeline.sources.jdbc import JdbcTable, is_jdbc
 from hazeline.sources.tables import SnapshotTable, counted, empty_table
 
 
+def is_table(location: str) -> bool:
+    """Where a location may also be a folder of raw files: it names a database table or ends in ``.parquet``."""
+    return is_jdbc(location) or str(location).rstrip("/").endswith(".parquet")
+
+
 def open_table(spark: SparkSession, location: str) -> DataFrame:
     """Read Parquet, a table that one of the jobs wrote, or a database table."""
     if is_jdbc(location):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.parsing import json_document, json_value, number
 from hazeline.functions.screening import PM25, UNIT, Box, rejection_reason
-from hazeline.operators.evaluation import compute_once
+from hazeline.operators.evaluation import compute_once, spread
 from hazeline.schemas import READING_FIELDS
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,10 @@ class Texts(NamedTuple):
 
 
 class Feed(NamedTuple):
-    """One feed: the schemas of its body and of a record, where the records lie, and how to read one."""
+    """One feed: the schemas of its body and of a record, where the records lie, and how to read one.
+
+    ``texts`` is given the record and, for a feed whose records are positional, the names of their fields.
+    """
 
     body_schema: str
     record_schema: str
@@ -59,7 +62,7 @@ def _member_id(member: Column) -> Column:
     return _sensor_id(member.isNotNull(), member.cast("string"))
 
 
-def _openaq_texts(record: Column, _body: Column) -> Texts:
+def _openaq_texts(record: Column, _fields: Column) -> Texts:
     position = record["coordinates"]
     return Texts(
         sensor_id=_member_id(record["sensorsId"]),
@@ -71,7 +74,7 @@ def _openaq_texts(record: Column, _body: Column) -> Texts:
     )
 
 
-def _airnow_texts(record: Column, _body: Column) -> Texts:
+def _airnow_texts(record: Column, _fields: Column) -> Texts:
     return Texts(
         sensor_id=F.coalesce(F.nullif(record["FullAQSCode"], F.lit("")), _member_id(record["SiteName"])),
         value=record["Value"],
@@ -82,9 +85,9 @@ def _airnow_texts(record: Column, _body: Column) -> Texts:
     )
 
 
-def _purpleair_texts(record: Column, body: Column) -> Texts:
+def _purpleair_texts(record: Column, fields: Column) -> Texts:
     def index(name: str) -> Column:
-        return F.array_position(body["fields"], name).cast("int") - 1
+        return F.array_position(fields, name).cast("int") - 1
 
     at = index("sensor_index")
     return Texts(
@@ -118,11 +121,14 @@ def distinct_responses(responses: DataFrame, sources: Iterable[str] | None = Non
     """All responses, or those of the chosen feeds, each once however often it landed."""
     if sources is not None:
         responses = responses.where(F.col("source").isin(known_sources(sources)))
-    return responses.dropDuplicates(["response_id"])
+    return spread(responses.dropDuplicates(["response_id"]), responses)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``records``, the JSON text of each record; null if the response failed or holds no list of records."""
+    """Add ``records``, the JSON text of each record, and the names of positional ``fields``.
+
+    The records are null if the response failed or holds no list of them.
+    """
     bodies = {
         f"{name}_body": F.when(
             (F.col("source") == name) & (F.col("outcome") == "ok"), json_document("body", feed.body_schema)
@@ -130,7 +136,17 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         for name, feed in FEEDS.items()
     }
     records = F.coalesce(*(feed.records(F.col(f"{name}_body")) for name, feed in FEEDS.items()))
-    return compute_once(responses, **bodies).withColumn("records", records)
+    parsed = compute_once(responses, **bodies)
+    return parsed.select(*responses.columns, records.alias("records"), "purpleair_body.fields")
+
+
+def _record_texts(feed: Feed) -> Column:
+    """The ``Texts`` of the column ``record`` as a struct. Mapping over a list of one parses the record just once."""
+
+    def as_struct(record: Column) -> Column:
+        return F.struct(*(text.alias(name) for name, text in feed.texts(record, F.col("fields"))._asdict().items()))
+
+    return F.get(F.transform(F.array(json_value("record", feed.record_schema)), as_struct), 0)
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
@@ -141,29 +157,13 @@ def feed_records(parsed: DataFrame) -> DataFrame:
     """
     listed = parsed.select("*", F.posexplode("records").alias("position", "record")).drop("records", "body")
     opener = F.when(F.col("source") == "purpleair", "[").otherwise("{")
-    typed = compute_once(
-        listed.where(F.col("record").startswith(opener)),
-        **{
-            f"{name}_record": F.when(F.col("source") == name, json_value("record", feed.record_schema))
-            for name, feed in FEEDS.items()
-        },
-    )
-    by_feed = {name: feed.texts(F.col(f"{name}_record"), F.col(f"{name}_body")) for name, feed in FEEDS.items()}
-    is_from = {name: F.col("source") == name for name in FEEDS}
-    texts = Texts(
-        *(
-            F.coalesce(*(F.when(is_from[name], getattr(found, field)) for name, found in by_feed.items()))
-            for field in Texts._fields
-        )
-    )
+    of_feeds = (F.when(F.col("source") == name, _record_texts(feed)) for name, feed in FEEDS.items())
+    read = compute_once(listed.where(F.col("record").startswith(opener)), texts=F.coalesce(*of_feeds))
     readings = compute_once(
-        typed,
-        sensor_id=texts.sensor_id,
-        value=F.when(texts.value != "", number(texts.value)).otherwise(0.0),
-        unit=texts.unit,
-        lat=number(texts.lat),
-        lon=number(texts.lon),
-        observed=texts.observed,
+        read.select("*", "texts.*"),
+        value=F.when(F.col("value") != "", number(F.col("value"))).otherwise(0.0),
+        lat=number(F.col("lat")),
+        lon=number(F.col("lon")),
     )
     return readings.withColumns(
         {"record_no": F.col("position") + 1, "pollutant": F.lit(PM25), "ts": F.col("fetched_at")}

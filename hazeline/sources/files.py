@@ -29,6 +29,11 @@ class Location:
         # On a local disk, a checksum file beside the data could not be replaced in the same step as the data.
         return storage.getRawFileSystem() if storage.getUri().getScheme() == "file" else storage
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the storage is a mounted disk, as opposed to HDFS or an object store."""
+        return self._storage.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         """Tell whether anything is there."""
         return self._storage.exists(self._handle)

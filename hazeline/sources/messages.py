@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import from_epoch_seconds, to_epoch_seconds
-from hazeline.functions.parsing import json_document, json_number, json_text
+from hazeline.functions.parsing import json_number, json_text, only_value
 from hazeline.operators.evaluation import compute_once
 from hazeline.schemas import READING_FIELDS
 
-# Numbers are read as variants, so that a mistyped one costs only its own field.
-MESSAGE_SCHEMA = (
-    "struct<source:string,sensor_id:string,pollutant:string,value:variant,unit:string,"
-    "lat:variant,lon:variant,ts:variant>"
-)
+_SCHEMA = "struct<source:string,sensor_id:string,pollutant:string,value:{0},unit:string,lat:{0},lon:{0},ts:{0}>"
+MESSAGE_SCHEMA = _SCHEMA.format("double")
+
+# A message that doesn't fit is read again with variants for numbers, so that a mistyped one costs only its own field.
+_LENIENT_SCHEMA = _SCHEMA.format("variant")
 
 
 def encode_reading() -> Column:
@@ -31,13 +31,20 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     A payload is readable if it is exactly one JSON object. Missing and mistyped fields are null.
     """
-    parsed = compute_once(messages, message=json_document("payload", MESSAGE_SCHEMA))
-    message = F.col("message")
-    fields = {
-        name: message[name] if kind == "string" else json_number(message[name]) for name, kind in READING_FIELDS.items()
-    }
-    typed = compute_once(parsed, readable=message.isNotNull(), **fields)
-    return typed.drop("message").withColumn("ts", from_epoch_seconds(F.col("ts")))
+    fitting = only_value("payload", MESSAGE_SCHEMA, well_typed=True)
+    salvaged = F.transform(only_value("payload", _LENIENT_SCHEMA), _with_numbers)
+    return (
+        compute_once(messages, message=F.get(F.coalesce(fitting, salvaged), 0))
+        .select(*messages.columns, F.isnotnull("message").alias("readable"), "message.*")
+        .withColumn("ts", from_epoch_seconds(F.col("ts")))
+    )
+
+
+def _with_numbers(lenient: Column) -> Column:
+    def field(name: str) -> Column:
+        return lenient[name] if READING_FIELDS[name] == "string" else json_number(lenient[name])
+
+    return F.struct(*(field(name).alias(name) for name in READING_FIELDS))
 
 
 def message_status() -> Column:

@@ -1,18 +1,19 @@
-"""The two kinds of Parquet table that jobs write.
+"""The kinds of Parquet table that jobs write.
 
-Both write new files out of sight and then show them with one rename, so a job that stops midway leaves the table
-as it was. Neither deletes anything that was at its path before. Each table has one writer at a time.
+All write new files out of sight and then show them by renaming, so a job that stops midway leaves no half-written
+batch or version. None deletes anything that was at its path before. Each table has one writer at a time.
 """
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.clock import day_label
 from hazeline.schemas import Columns, ddl
 from hazeline.sources.files import Location
 
@@ -21,6 +22,8 @@ PARTITION = "part"
 # A replaced version outlives this many later commits, for readers that are still on it.
 KEPT_VERSIONS = 10
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
@@ -34,6 +37,16 @@ def counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.count("*").alias("rows")), observation
 
 
+def stream_parquet(spark: SparkSession, path: str, columns: Columns, **options: int) -> DataFrame:
+    """Stream a Parquet file, or the Parquet files that land anywhere under a folder."""
+    return spark.readStream.schema(ddl(columns)).options(recursiveFileLookup="true", **options).parquet(str(path))
+
+
+def batch_size_option(spark: SparkSession) -> dict[str, int]:
+    """Lets a file stream whose order doesn't matter work off a backlog in batches that fit the cluster."""
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
+
 def write_parquet(rows: DataFrame, folder: Location, partition: Column | None = None, rebalance: bool = True) -> None:
     """Write a new folder, with a subfolder ``part=<label>`` for each value of ``partition`` if it is given.
 
@@ -47,28 +60,38 @@ def write_parquet(rows: DataFrame, folder: Location, partition: Column | None =
     (labelled.hint("rebalance", PARTITION) if rebalance else labelled).write.partitionBy(PARTITION).parquet(folder.path)
 
 
+def _partitions_in(folder: Location) -> dict[str, str]:
+    """The name of each label's subfolder in a folder that ``write_parquet`` wrote."""
+    prefix = f"{PARTITION}="
+    return {unquote(name.removeprefix(prefix)): name for name in folder.names() if name.startswith(prefix)}
+
+
+def _draft_in(root: Location) -> Location:
+    return root / f"_drafts/{uuid.uuid4().hex}"
+
+
+def _read_folders(spark: SparkSession, columns: Columns, folders: Sequence[Location]) -> DataFrame:
+    if not folders:
+        return empty_table(spark, columns)
+    reader = spark.read.schema(ddl(columns)).option("recursiveFileLookup", "true")
+    return reader.parquet(*(folder.path for folder in folders))
+
+
 class AppendTable:
     """A table that grows by named batches, one ``batch=<name>`` folder each. Any Parquet reader can read it."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
         self.root = Location(spark, path)
         self.columns = columns
-        self.partition = partition
 
-    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of the labelled partitions."""
-        if not self.root.exists():
-            return empty_table(self.spark, self.columns)
-        folders = {"batch": "string"} if self.partition is None else {"batch": "string", PARTITION: "string"}
-        rows = self.spark.read.schema(ddl({**self.columns, **folders})).parquet(self.root.path)
-        if labels is not None:
-            rows = rows.where(F.col(PARTITION).isin(list(labels)))
-        return rows.select(*self.columns)
+    def read(self) -> DataFrame:
+        """All rows."""
+        return _read_folders(self.spark, self.columns, [self.root] if self.root.exists() else [])
 
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one committed batch."""
-        return self.spark.read.schema(ddl(self.columns)).parquet(f"{self.root.path}/batch={name}").select(*self.columns)
+        return _read_folders(self.spark, self.columns, [self.root / f"batch={name}"])
 
     def has_batch(self, name: str) -> bool:
         """Tell whether a batch was committed."""
@@ -76,7 +99,7 @@ class AppendTable:
 
     def draft(self) -> Location:
         """A free location on the table's storage that readers don't see."""
-        return self.root / f"_drafts/{uuid.uuid4().hex}"
+        return _draft_in(self.root)
 
     def commit(self, draft: Location, name: str) -> None:
         """Make a written draft a batch of the table."""
@@ -87,10 +110,34 @@ class AppendTable:
         name = name or uuid.uuid4().hex
         if not self.has_batch(name):
             draft = self.draft()
-            write_parquet(rows.select(*self.columns), draft, self.partition)
+            write_parquet(rows.select(*self.columns), draft)
             self.commit(draft, name)
 
 
+class DailyTable:
+    """A table with a folder ``day=<date>`` for each UTC day of its ``ts``. Any Parquet reader can read it."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+        self.spark = spark
+        self.root = Location(spark, path)
+        self.columns = columns
+
+    def read(self, days: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some days, in which case the folders of other days aren't even listed."""
+        folders = [self.root] if days is None else [self.root / f"day={day}" for day in days]
+        return _read_folders(self.spark, self.columns, [folder for folder in folders if folder.exists()])
+
+    def append(self, rows: DataFrame, name: str) -> None:
+        """Add rows as a named batch, day by day. Repeating it completes the days that a stop left out."""
+        draft = _draft_in(self.root)
+        write_parquet(rows.select(*self.columns), draft, day_label("ts"))
+        for day, subfolder in _partitions_in(draft).items():
+            share = self.root / f"day={day}/batch={name}"
+            if not share.exists():
+                (draft / subfolder).move_to(share)
+        draft.remove()
+
+
 class SnapshotTable:
     """A table that is replaced, whole or by partition. The file ``_current.json`` names its present folders.
 
@@ -137,10 +184,7 @@ class SnapshotTable:
         if self.columns is None:
             raise FileNotFoundError(f"no table at {self.root.path}")
         wanted = self.folders.keys() if labels is None else self.folders.keys() & set(labels)
-        paths = [f"{self.root.path}/{self.folders[label]}" for label in sorted(wanted)]
-        if not paths:
-            return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*paths)
+        return _read_folders(self.spark, self.columns, [self.root / self.folders[label] for label in sorted(wanted)])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make the rows the whole table."""
@@ -166,9 +210,7 @@ class SnapshotTable:
         write_parquet(rows.select(*self.columns), folder, self.partition, self.rebalance)
         if self.partition is None:
             return {"": version}
-        prefix = f"{PARTITION}="
-        names = [name for name in folder.names() if name.startswith(prefix)]
-        return {unquote(name.removeprefix(prefix)): f"{version}/{name}" for name in names}
+        return {label: f"{version}/{name}" for label, name in _partitions_in(folder).items()}
 
     def _point_to(self, folders: dict[str, str], notes: dict[str, Any]) -> None:
         before, after = set(self.folders.values()), set(folders.values())

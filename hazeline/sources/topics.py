@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hazeline.functions.clock import ISO_FORMAT
-from hazeline.schemas import READING_MESSAGES, Columns, ddl
+from hazeline.schemas import READING_MESSAGES, ddl
+from hazeline.sources.catalog import is_table
 from hazeline.sources.files import Location
 from hazeline.sources.tables import AppendTable
 
@@ -28,11 +29,6 @@ def is_kafka(topic: str) -> bool:
     return str(topic).startswith(KAFKA_SCHEME)
 
 
-def is_retained(topic: str) -> bool:
-    """Tell a table of retained messages from a folder of JSON lines."""
-    return str(topic).rstrip("/").endswith(".parquet")
-
-
 def kafka_address(topic: str) -> tuple[str, str]:
     """The bootstrap servers and the name of a Kafka topic."""
     servers, _, name = topic.removeprefix(KAFKA_SCHEME).partition("/")
@@ -50,11 +46,6 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Stream a Parquet file, or the Parquet files that land anywhere under a folder."""
-    return spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", "true").parquet(str(path))
-
-
 def read_topic(spark: SparkSession, topic: str, start: str = "earliest", checkpoint: str | None = None) -> DataFrame:
     """Stream a topic from its earliest message, or only what arrives after the first start.
 
@@ -64,7 +55,7 @@ def read_topic(spark: SparkSession, topic: str, start: str = "earliest", checkpo
         raise ValueError(f"start is one of {', '.join(STARTS)}: {start!r}")
     if is_kafka(topic):
         return _read_kafka(spark.readStream, topic, start)
-    if not is_retained(topic):
+    if not is_table(topic):
         Location(spark, topic).make_folder()
     messages = _read_files(spark.readStream, topic)
     if start == "earliest":
@@ -82,7 +73,7 @@ def topic_contents(spark: SparkSession, topic: str) -> DataFrame:
 
 
 def _read_files(reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
-    typed = reader.format("parquet" if is_retained(topic) else "json").schema(ddl(READING_MESSAGES))
+    typed = reader.format("parquet" if is_table(topic) else "json").schema(ddl(READING_MESSAGES))
     return typed.option("recursiveFileLookup", "true").load(str(topic))
 
 
@@ -109,7 +100,7 @@ def publish(messages: DataFrame, topic: str, batch: str) -> None:
         options = {"kafka.bootstrap.servers": servers, "topic": name}
         messages.select(F.col("payload").alias("value")).write.format("kafka").options(**options).save()
         return
-    if is_retained(topic):
+    if is_table(topic):
         raise ValueError(f"a retained topic takes no new messages: {topic}")
     folder = AppendTable(messages.sparkSession, topic, READING_MESSAGES)
     if not folder.has_batch(batch):

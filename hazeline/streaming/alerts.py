@@ -138,7 +138,7 @@ def _live_alerts(batch: Batch, earlier: DataFrame, rule: AlertRule) -> DataFrame
     hot = batch.hot_keys(rule.repeat_key)
     candidates = advancing(batch.rows.unionByName(earlier, allowMissingColumns=True), hot)
     packed = candidates.withColumn("alert", F.struct(*batch.rows.columns))
-    kept = suppress_repeats(packed, rule.repeat_key, F.lit(micros(rule.window)), "alert", hot)
+    kept = suppress_repeats(packed, rule.repeat_key, [micros(rule.window)], "alert", hot)
     is_last = F.col("ts") == F.max("ts").over(Window.partitionBy(*rule.repeat_key))
     return kept.select("alert.*", is_last.alias("is_last"))
 

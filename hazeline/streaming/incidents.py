@@ -122,6 +122,11 @@ def start_change_watch(
     return start_batches(usable_messages(messages).select(*reading, "arrived_at"), state.checkpoint, store, trigger)
 
 
+def category_changes(spark: SparkSession, destination: str) -> DataFrame:
+    """All changes of category so far."""
+    return change_state(spark, destination).settled.read()
+
+
 def silence_state(spark: SparkSession, destination: str) -> Carryover:
     """The silences that have ended, and each sensor's last sign of life, marked ``overdue`` once it is a notice."""
     return Carryover(spark, destination, "silences", SILENCES, {"overdue": "boolean"})
@@ -161,8 +166,7 @@ def stream_breach_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notify when a sensor's AQI category worsens or improves, including the all-clear."""
-    destination = replay_topic(spark, data_dir, start_change_watch, scale=load_scale(spark, data_dir))
-    return change_state(spark, destination).settled.read()
+    return category_changes(spark, replay_topic(spark, data_dir, start_change_watch, scale=load_scale(spark, data_dir)))
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

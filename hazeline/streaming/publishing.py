@@ -1,25 +1,19 @@
 """The head of the real-time lane: from landed feed responses, or from placeholders, to messages on the topic."""
 
-import time
-import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.functions.alerting import AlertRule
 from hazeline.functions.screening import US_BOX, Box
 from hazeline.operators.numbering import greatest_number, with_serial_numbers
-from hazeline.plans.alerts.stored import latency_summary
 from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_readings, known_sources, parse_bodies
 from hazeline.sources.messages import as_messages, encode_reading
-from hazeline.sources.synthetic import synthetic_readings, synthetic_stream
+from hazeline.sources.synthetic import synthetic_stream
 from hazeline.sources.tables import AppendTable
-from hazeline.sources.topics import publish, read_topic
+from hazeline.sources.topics import publish
 from hazeline.sources.workspace import run_folder
-from hazeline.streaming.alerts import start_drain, stored_alerts
 from hazeline.streaming.replay import stream_table
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
 
@@ -53,16 +47,18 @@ def start_publishing(
     response that lands again is recognised, without state that grows in the executors' memory.
     """
     table = outbox_table(responses.sparkSession, outbox)
+    last_offset = greatest_number(table.read(), "msg_offset")
 
     def store(batch: Batch) -> None:
+        nonlocal last_offset
         if not table.has_batch(batch.name):
-            sent = table.read()
             low, high = batch.rows.agg(F.min("response_id"), F.max("response_id")).first()
-            known = sent.where(F.col("response_id").between(low, high)).select("response_id").distinct()
+            known = table.read().where(F.col("response_id").between(low, high)).select("response_id").distinct()
             fresh = distinct_responses(batch.rows).join(known, "response_id", "left_anti")
             messages = feed_readings(parse_bodies(fresh), box).withColumn("payload", encode_reading())
-            last_offset = greatest_number(sent, "msg_offset")
-            table.append(with_serial_numbers(messages.select(*PUBLISHED), "msg_offset", last_offset).rows, batch.name)
+            numbered = with_serial_numbers(messages.select(*PUBLISHED), "msg_offset", last_offset)
+            table.append(numbered.rows, batch.name)
+            last_offset += numbered.count
         publish(table.read_batch(batch.name), topic, batch.name)
 
     chosen = responses.where(F.col("source").isin(known_sources(sources)))
@@ -77,33 +73,6 @@ def start_synthetic_feed(
     return start_batches(messages, checkpoint, lambda batch: publish(batch.rows, topic, batch.name), trigger)
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """The outcome of a load test. ``breach_share`` is the fraction of the readings that breached."""
-
-    readings: int
-    publish_seconds: float
-    drain_seconds: float
-    breach_share: float
-    alerts: int
-    avg_latency_seconds: float | None
-
-
-def run_load_test(spark: SparkSession, count: int, rule: AlertRule = AlertRule()) -> LoadReport:
-    """Publish placeholder readings to a new topic, drain it into a new alerts table, and time both."""
-    folder = run_folder(spark, "load-test")
-    topic, alerts = f"{folder}/topic", f"{folder}/alerts"
-    readings = synthetic_readings(spark, count)
-    began = time.monotonic()
-    publish(as_messages(readings), topic, uuid.uuid4().hex)
-    published = time.monotonic()
-    start_drain(read_topic(spark, topic), alerts, rule).awaitTermination()
-    drained = time.monotonic()
-    summary = latency_summary(stored_alerts(spark, alerts)).first()
-    share = rule.breaches(readings).count() / max(count, 1)
-    return LoadReport(count, published - began, drained - published, share, summary.alerts, summary.avg_seconds)
-
-
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn feed responses, as they land, into one JSON message per reading inside the US box."""
     folder = run_folder(spark, "publishing")

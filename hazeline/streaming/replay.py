@@ -11,7 +11,7 @@ from hazeline.operators.evaluation import spread
 from hazeline.schemas import READING_MESSAGES, TABLES
 from hazeline.sources.catalog import load, table_path
 from hazeline.sources.files import Location
-from hazeline.sources.topics import stream_parquet
+from hazeline.sources.tables import batch_size_option, stream_parquet
 from hazeline.sources.workspace import run_folder
 from hazeline.streaming.runtime import UNTIL_DRAINED
 
@@ -20,7 +20,8 @@ MESSAGES_PER_CORE = 5_000_000
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table of a data folder where it lies, for jobs to which the order of batches doesn't matter."""
-    return spread(stream_parquet(spark, table_path(data_dir, name), TABLES[name]), load(spark, data_dir, name))
+    stream = stream_parquet(spark, table_path(data_dir, name), TABLES[name], **batch_size_option(spark))
+    return spread(stream, load(spark, data_dir, name))
 
 
 def replay(messages: DataFrame, start_job: Callable[..., StreamingQuery], min_batches: int = 2) -> None:

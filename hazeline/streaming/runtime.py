@@ -16,11 +16,20 @@ from hazeline.limits import ROWS_PER_PART
 from hazeline.operators.selection import first_per_key
 from hazeline.operators.skew import HotKeys, find_hot_keys
 from hazeline.schemas import Columns
+from hazeline.sources.files import Location
 from hazeline.sources.tables import PARTITION, AppendTable, SnapshotTable
 
 ROWS_PER_TASK = 10_000
 
-_IDLE_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# In update mode a batch without input would only free state, which the next batch with input does as well.
+_WITHOUT_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+# A mounted disk renames atomically anyway, and Spark's default way starts several processes there for each rename.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _starting = threading.Lock()
 
 Trigger = Mapping[str, Any]
@@ -84,20 +93,26 @@ def start_batches(
         finally:
             rows.unpersist()
 
+    spark, settings = stream.sparkSession, {}
+    if output_mode == "update":
+        settings |= _WITHOUT_IDLE_BATCHES
+    if Location(spark, checkpoint).is_local:
+        settings |= _PLAIN_RENAMES
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    # In update mode a batch without input would only free state, which the next batch with input does as well.
-    return _start(stream.sparkSession, writer.trigger(**trigger).foreachBatch(run), output_mode != "update")
+    return _start(spark, writer.trigger(**trigger).foreachBatch(run), settings)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, idle_batches: bool) -> StreamingQuery:
-    """A stream copies its session's settings as it starts, so the session gets its own back at once."""
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+    """Start with those settings that the user hasn't chosen. A stream copies them, so they are taken back at once."""
     with _starting:
-        usual = spark.conf.get(_IDLE_BATCHES)
-        spark.conf.set(_IDLE_BATCHES, idle_batches)
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         try:
+            for name in added:
+                spark.conf.set(name, settings[name])
             return writer.start()
         finally:
-            spark.conf.set(_IDLE_BATCHES, usual)
+            for name in added:
+                spark.conf.unset(name)
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

@@ -46,16 +46,16 @@ HOTSPOT_WINDOW, HOTSPOT_SLIDE = "1 hour", "15 minutes"
 HOTSPOT_SENSORS = 3
 
 
-def category_hours(spark: SparkSession, destination: str) -> SnapshotTable:
-    """Messages and sensors per hour and category: a few rows an hour, whatever the traffic."""
-    return SnapshotTable(spark, destination, CATEGORY_HOURS)
+def category_counts(spark: SparkSession, destination: str) -> DataFrame:
+    """Messages and sensors per hour and category so far: a few rows an hour, whatever the traffic."""
+    return SnapshotTable(spark, destination, CATEGORY_HOURS).read()
 
 
 def start_category_counts(
     messages: DataFrame, destination: str, scale: AqiScale = EPA_SCALE, trigger: Trigger = CONTINUOUSLY
 ) -> StreamingQuery:
     """Keep the hourly counts per AQI category current, the running hour included."""
-    table = category_hours(messages.sparkSession, destination)
+    table = SnapshotTable(messages.sparkSession, destination, CATEGORY_HOURS)
 
     def store(batch: Batch) -> None:
         if table.notes.get("batch") != batch.name:
@@ -121,7 +121,7 @@ def live_hotspots(spark: SparkSession, destination: str, min_sensors: int = HOTS
 def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live hourly counts of readings and sensors in each AQI category."""
     destination = replay_topic(spark, data_dir, start_category_counts, scale=load_scale(spark, data_dir))
-    return category_hours(spark, destination).read()
+    return category_counts(spark, destination)
 
 
 def stream_sliding_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

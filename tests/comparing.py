@@ -12,6 +12,11 @@ from hazeline.definitions import definition
 from hazeline.schemas import TABLES
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values in ascending order, nulls first."""
+    return [value for (value,) in rows_of(result.select(column).orderBy(column))]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a copy of each table. Copies, because Parquet statistics hide NaN from filters."""
     connection = duckdb.connect()

@@ -1,6 +1,7 @@
 """The session, and the three data folders over which every named query runs."""
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -19,7 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         # Tiny jobs are over before the optimizing compiler could pay off.
         "spark.driver.extraJavaOptions": (
             f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
@@ -32,9 +33,11 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def strained(spark) -> SparkSession:
-    """A session far from UTC, in which a handful of rows make a key hot and nothing is broadcast."""
+    """A session far from UTC, in which a handful of rows make a key hot or fill a task, and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    session.conf.set("spark.sql.shuffle.partitions", 4)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     for limit, value in ((ROWS_PER_PART, 10), (BROADCAST_ROWS, 0), (EDGES_PER_TASK, 50)):
         session.conf.set(limit.setting, value)
     return session
@@ -46,6 +49,12 @@ def either_session(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def database() -> str:
+    """The address of an empty database that lives inside Spark's own process."""
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

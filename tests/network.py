@@ -11,12 +11,9 @@ from collections.abc import Iterator, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-
 from hazeline.functions.aqi import EPA_BANDS
 from hazeline.schemas import TABLES
-from tests.rows import filled
+from tests.rows import filled, write_table
 
 FIRST_TIME = datetime(2025, 6, 28, 12, tzinfo=UTC)
 HALF_HOUR = timedelta(minutes=30)
@@ -43,24 +40,6 @@ EDGE_VALUES = (0.0, 0.12, 12.0, 12.05, 35.4, 35.401, 55.5, 55.5, 150.5, 500.4, 6
 BAD_VALUES = (None, math.nan, -999.0, 1000.1)
 BAD_POSITIONS = ((None, None), (40.1, None), (math.nan, -74.1), (-122.0, 37.0), (90.0, 180.0), (41.3, -75.2))
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "double": pa.float64(),
-    "date": pa.date32(),
-    "timestamp": pa.timestamp("us", "UTC"),
-    TABLES["places"]["outline"]: pa.list_(pa.struct({"lon": pa.float64(), "lat": pa.float64()})),
-}
-
-
-def write_table(path: Path, name: str, rows: list[dict]) -> str:
-    """Write rows of the named table as one Parquet file."""
-    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(filled(name, rows), schema), path)
-    return str(path)
-
 
 def write_tables(folder: Path, tables: Mapping[str, list[dict]]) -> Path:
     """Write a data folder. Tables that aren't given are empty, apart from the index scale."""
@@ -121,6 +100,9 @@ def _readings(draw: random.Random) -> list[dict]:
     archived = {"source": "openaq_archive", "sensor_id": "7", "lat": 40.1, "lon": -74.2}
     for hour, value in enumerate((12.5, 99.0, math.nan, None) * 3):
         rows.append({**archived, "value": value, "ts": datetime(2025, 2, 27, hour % 10, tzinfo=UTC)})
+    # A calm sensor, frozen for just under, exactly and well over six hours, whose baseline messages can exceed.
+    frozen = [value for value, polls in ((0.0, 12), (7.5, 13), (0.0, 90), (9.0, 2)) for _ in range(polls)]
+    rows += [{"sensor_id": "calm", "value": value, "ts": FIRST_TIME + n * HALF_HOUR} for n, value in enumerate(frozen)]
     pile = {"source": "purpleair", "sensor_id": "hot", "value": 55.5, "ts": FIRST_TIME + 9 * HALF_HOUR}
     return _with_copies(draw, rows, pile)
 
@@ -147,6 +129,9 @@ def _messages(draw: random.Random) -> list[dict]:
             payload = draw.choice((None, "", "[]", "42", payload[:-9], payload.replace('"value": ', '"other": ')))
         delay = draw.choices((0, 1, 2, 3, 20, -2, -3), (60, 12, 12, 4, 4, 6, 2))[0] * HALF_HOUR
         rows.append({"arrived_at": (ts or FIRST_TIME) + delay, "payload": payload})
+    for value in (7.6, 9.0, 9.1):
+        calm = {"sensor_id": "calm", "pollutant": "pm25", "value": value, "ts": FIRST_TIME.timestamp()}
+        rows.append({"arrived_at": FIRST_TIME, "payload": json.dumps(calm)})
     pile = next(row for row in rows if '"value": 55.5' in (row["payload"] or ""))
     return _with_copies(draw, rows, pile)
 

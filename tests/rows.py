@@ -3,13 +3,25 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from hazeline.schemas import TABLES, ddl
+from hazeline.schemas import TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    TABLES["places"]["outline"]: pa.list_(pa.struct({"lon": pa.float64(), "lat": pa.float64()})),
+}
 _READING = {
     "source": "openaq",
     "sensor_id": "a",
@@ -46,9 +58,21 @@ def filled(name: str, rows: Iterable[dict]) -> list[dict]:
     return [{column: row.get(column) for column in columns} for row in merged]
 
 
+def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
+    schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in TABLES[name].items()})
+    return pa.Table.from_pylist(filled(name, rows), schema)
+
+
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """Rows as a DataFrame with the schema of the named table."""
-    return spark.createDataFrame([tuple(row.values()) for row in filled(name, rows)], ddl(TABLES[name]))
+    return spark.createDataFrame(_arrow_table(name, rows))
+
+
+def write_table(path: Path, name: str, rows: Iterable[dict]) -> str:
+    """Write rows of the named table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(name, rows), path)
+    return str(path)
 
 
 def message(minutes: float, value: float | None, arrived: float | None = None, **fields) -> dict:
