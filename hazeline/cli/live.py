@@ -26,11 +26,14 @@ from hazeline.cli.commands import (
 )
 from hazeline.functions.alerting import AlertRule, parse_span
 from hazeline.functions.screening import Box
+from hazeline.schemas import ALERTS
 from hazeline.sources.catalog import open_checked, replace_table
 from hazeline.sources.landing import stream_responses
+from hazeline.sources.tables import batch_size_option, stream_parquet
 from hazeline.sources.topics import STARTS, read_topic, topic_contents
 from hazeline.streaming import confirmation, incidents, traffic, windows
 from hazeline.streaming.alerts import start_drain, start_live, start_watermarked
+from hazeline.streaming.dashboard import start_statistics
 from hazeline.streaming.history import sensor_baselines, start_anomaly_watch, start_history_feed, start_status_upsert
 from hazeline.streaming.publishing import start_publishing, start_synthetic_feed
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, every, progress_folder
@@ -147,6 +150,18 @@ def anomalies(
     start_anomaly_watch(read_topic(spark, topic), destination, baselines, trigger).awaitTermination()
 
 
+@command(
+    option("alerts", "the folder of an alerts table"),
+    option("digest", "the table for the running totals"),
+    option("document", "the JSON file to keep current"),
+    TRIGGER,
+)
+def live_stats(spark: SparkSession, alerts: str, digest: str, document: str, trigger: Trigger) -> None:
+    """Keep the dashboard's statistics document current as alerts are stored."""
+    stored = stream_parquet(spark, alerts, ALERTS, **batch_size_option(spark))
+    start_statistics(stored, digest, document, trigger).awaitTermination()
+
+
 @command(TOPIC, DESTINATION, THRESHOLD)
 def audit_topic(spark: SparkSession, topic: str, destination: str, threshold: int | None) -> None:
     """Drain a quiet topic into hourly tallies, and fail unless they account for every message."""

@@ -15,7 +15,6 @@ from hazeline.cli.commands import (
     print_outcome,
 )
 from hazeline.functions import aqi
-from hazeline.functions.parsing import json_text
 from hazeline.functions.screening import Box
 from hazeline.plans.history.coverage import export_coverage
 from hazeline.plans.history.trends import trends
@@ -34,7 +33,7 @@ DATA_DIR = option("data_dir", "a folder with a <table>.parquet for each table")
 def queries(_spark: SparkSession) -> None:
     """List the named queries with their purposes."""
     for name, function in named_queries().items():
-        print(f"{name}: {function.__doc__}")
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 @command(option("name", "see the command 'queries'", choices=named_queries(), metavar="name"), DATA_DIR, ROWS, OUTPUT)

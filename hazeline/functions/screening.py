@@ -39,6 +39,7 @@ class Box(NamedTuple):
 
 US_BOX = Box(-125.0, 24.0, -66.0, 50.0)
 GLOBE = Box(-180.0, -90.0, 180.0, 90.0)
+WEB_MAP = Box(-180.0, -85.05, 180.0, 85.05)
 
 
 def is_inside(box: Box) -> Column:
@@ -51,6 +52,11 @@ def is_on_globe() -> Column:
     return is_inside(GLOBE)
 
 
+def is_on_web_map() -> Column:
+    """The position lies on the square web map, which stops short of the poles."""
+    return is_inside(WEB_MAP)
+
+
 def has_position() -> Column:
     """Both coordinates are present, whatever they are."""
     return F.isnotnull("lat") & F.isnotnull("lon")

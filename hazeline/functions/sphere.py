@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
-# The square web map ends at this latitude.
-MAX_TILE_LAT = 85.05
+# The columns of a map cell, and the half-degree grid that hotspots are reported on.
+CELL = ["cell_x", "cell_y"]
+CELLS_PER_DEGREE = 2
 
 
 def distance_km(lat_a: Column | str, lon_a: Column | str, lat_b: Column | str, lon_b: Column | str) -> Column:

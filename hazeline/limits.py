@@ -25,4 +25,7 @@ BROADCAST_ROWS = Limit("spark.hazeline.broadcastRows", 500_000)
 # The edges of a graph that one task holds in memory.
 EDGES_PER_TASK = Limit("spark.hazeline.edgesPerTask", 250_000)
 
+# A cube of space with more positions than this is divided before they are compared one by one.
+POINTS_PER_CUBE = Limit("spark.hazeline.pointsPerCube", 200)
+
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

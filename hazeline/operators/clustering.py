@@ -16,7 +16,7 @@ from hazeline.operators.components import connected_components
 from hazeline.operators.proximity import SLACK_KM, bounding_box, box_gap, cubes_around, join_within
 from hazeline.operators.selection import top_per_key
 from hazeline.operators.skew import salted_join
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 PROBES_PER_CUBE = 32
 SPLIT_FACTOR = 4

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import EDGES_PER_TASK
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

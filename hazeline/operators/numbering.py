@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 
 class Numbered(NamedTuple):

@@ -6,10 +6,12 @@ moment on, or both, however often it was sighted. Times are microseconds in a co
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import floor_div
+from hazeline.operators.running import preceding, total
+from hazeline.operators.skew import HotKeys
 
 
 def block_of(at: Column, reach: int) -> Column:
@@ -27,34 +29,34 @@ def presence(sightings: DataFrame, keys: Sequence[str], reach: int) -> DataFrame
     return merge_presence(sightings.select(*keys, F.inline(halves)), keys)
 
 
-def merge_presence(present: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine presence rows that agree in the keys and the block."""
-    return present.groupBy(*keys, "block").agg(F.max("until").alias("until"), F.min("since").alias("since"))
+def merge_presence(present: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Combine presence rows that agree in the keys and the block, with any further aggregates."""
+    return present.groupBy(*keys, "block").agg(F.max("until").alias("until"), F.min("since").alias("since"), *more)
 
 
-def count_present(moments: DataFrame, present: DataFrame, keys: Sequence[str], reach: int, name: str) -> DataFrame:
-    """For each distinct key and ``at`` of ``moments``, count the key's presence rows that are in reach of it."""
+def count_present(
+    moments: DataFrame, present: DataFrame, keys: Sequence[str], reach: int, name: str, crowded: bool = False
+) -> DataFrame:
+    """Add to each of the distinct ``moments`` the number of its key's presence rows that are in reach of its ``at``.
+
+    With ``crowded``, one block of one key may be more than a task should take.
+    """
 
     def change(at: Column, by: int) -> Column:
         return F.struct(at.alias("at"), F.lit(by).alias("change"))
 
-    until, since = F.col("until"), F.col("since")
-    changes = F.array(
+    line, until, since = [*keys, "block"], F.col("until"), F.col("since")
+    comings_and_goings = F.array(
         change(F.when(until.isNotNull(), F.col("block") * (2 * reach)), 1),
         change(F.when(since <= until, since).otherwise(until + 1), -1),
         change(since, 1),
     )
-    asked = moments.select(*keys, "at").withColumns(
-        {"block": block_of(F.col("at"), reach), "change": F.lit(0), "asked": F.lit(True)}
-    )
-    in_block = Window.partitionBy(*keys, "block").orderBy("at")
-    return (
-        present.select(*keys, "block", F.inline(changes))
-        .where(F.isnotnull("at"))
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(*keys, "block", "at")
-        .agg(F.sum("change").alias("change"), F.max("asked").alias("asked"))
-        .withColumn(name, F.sum("change").over(in_block))
-        .where("asked")
-        .select(*keys, "at", name)
-    )
+    changes = present.select(*line, F.inline(comings_and_goings)).where(F.isnotnull("at"))
+    if crowded:
+        changes = changes.groupBy(*line, "at").agg(F.sum("change").alias("change"))
+    asked = moments.withColumns({"block": block_of(F.col("at"), reach), "asked": F.lit(True)})
+    # At equal times the changes come first, since their ``asked`` is null.
+    order = ["at", "asked", *moments.drop(*keys, "at").columns]
+    both = changes.unionByName(asked, allowMissingColumns=True)
+    counted = preceding(both, line, order, {name: total(F.col("change"))}, None if crowded else HotKeys(line))
+    return counted.where("asked").select(*moments.columns, F.zeroifnull(name).alias(name))

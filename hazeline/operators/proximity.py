@@ -1,5 +1,6 @@
 """Joins by distance on the globe, as equi-joins on the cubes of a three-dimensional grid."""
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -7,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.sphere import AXES, cartesian, chord_km, cube, distance_km, length
+from hazeline.limits import POINTS_PER_CUBE
 from hazeline.operators.selection import top_per_key
 from hazeline.operators.skew import find_hot_keys, lookup_join, salted_join
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 # Covers floating-point error wherever a bound is used to skip work.
 SLACK_KM = 1e-6
@@ -17,8 +19,11 @@ SLACK_KM = 1e-6
 # Each row of a crowded cube is compared with many others, so cubes are split sooner than ordinary keys.
 CUBE_ROW_COST = 20
 
-# Nested grids for the nearest-neighbour search, from the eight octants of the globe down to a neighbourhood.
-SEARCH_SIDES_KM = (16384, 1024, 64, 4)
+# The nearest-neighbour search divides the side of a crowded cube by this at each step.
+SEARCH_FACTOR = 8
+
+# A cube that is just full is expected to show this often in the sample.
+_SAMPLE_HITS = 20
 
 
 def cubes_around(reach_km: float, coordinates: Sequence[Column]) -> Column:
@@ -28,6 +33,24 @@ def cubes_around(reach_km: float, coordinates: Sequence[Column]) -> Column:
     return F.array(*(F.struct(*corner) for corner in product(*choices)))
 
 
+def crowded_sides(points: DataFrame, keys: Sequence[str], side: float, factor: int) -> list[float]:
+    """The ever smaller sides, from ``side`` down, at which a key still has too many distinct points in some cube.
+
+    They are estimated from a sample, and only decide how a search proceeds.
+    """
+    sides = [side / factor**level for level in range(max(1, math.ceil(math.log(side / SLACK_KM, factor))))]
+    fraction = min(1.0, _SAMPLE_HITS / POINTS_PER_CUBE.of(points))
+    nested = points.sample(fraction, seed=0).select(*keys, F.posexplode(F.array(*map(cube, sides))))
+    crowded = nested.groupBy(*nested.columns).count().where(F.col("count") > POINTS_PER_CUBE.of(points) * fraction)
+    return sides[: crowded.agg(F.max("pos") + 1).first()[0] or 0]
+
+
+def point_box() -> Column:
+    """The box that holds just the row's lat and lon."""
+    point = F.struct(*(along.alias(axis) for axis, along in cartesian().items()))
+    return F.struct(point.alias("low"), point.alias("high"))
+
+
 def bounding_box() -> Column:
     """Aggregate points into the box around them, a struct of ``low`` and ``high`` corners."""
     low, high = (F.struct(*(extreme(axis).alias(axis) for axis in AXES)) for extreme in (F.min, F.max))
@@ -72,41 +95,47 @@ def join_within(
     return joined.drop("cube", *AXES, *(f"other_{axis}" for axis in AXES)).withColumn("distance_km", distance)
 
 
-def nearest(seekers: DataFrame, seeker: str, targets: DataFrame, target: str, k: int) -> DataFrame:
-    """Each seeker's ``k`` nearest targets, however far: the targets' columns, ``distance_km`` and ``rank``.
+def nearest(
+    seekers: DataFrame, seeker: str, targets: DataFrame, target: str, k: int, within_km: float = math.inf
+) -> DataFrame:
+    """Each seeker's ``k`` nearest targets, by default however far: the targets' columns, ``distance_km`` and ``rank``.
 
     Both sides have lat, lon and a unique id column; equal distances rank by the target's id. The search descends
-    through nested grids. At each level a seeker keeps only the cubes that are no farther away than the distance
-    within which it is sure to find ``k`` targets, so it is compared with its surroundings and not with everything.
+    through nested grids until no cube is crowded, so a seeker is compared only with its closest surroundings.
     """
-    contenders = top_per_key(targets, ["lat", "lon"], [target], k, "rank").drop("rank")
+    contenders = top_per_key(targets, ["lat", "lon"], [target], k, "rank")
     placed = materialize(contenders.withColumns(cartesian()))
-    point = F.struct(*(along.alias(axis) for axis, along in cartesian().items()))
-    octants = cubes_around(SEARCH_SIDES_KM[0] / 2, [F.lit(0.0)] * 3)
+    reach = chord_km(within_km) + SLACK_KM
     searched = seekers.select(
         seeker,
-        F.col("lat").alias("from_lat"),
-        F.col("lon").alias("from_lon"),
-        F.struct(point.alias("low"), point.alias("high")).alias("origin"),
-        F.explode(octants).alias("cube"),
+        F.struct("lat", "lon").alias("from"),
+        point_box().alias("origin"),
+        F.explode(cubes_around(reach, list(cartesian().values()))).alias("cube"),
     )
-    by_span = Window.partitionBy(seeker).orderBy("span")
-    sure_within = F.min(F.when(F.col("found") >= k, F.col("span"))).over(Window.partitionBy(seeker))
-    for outer, inner in zip(SEARCH_SIDES_KM, SEARCH_SIDES_KM[1:]):
-        parts = placed.groupBy(cube(outer).alias("cube"), cube(inner).alias("part")).agg(
+    side = 2 * reach
+    for outer in crowded_sides(placed.where(F.col("rank") == 1), [], side, SEARCH_FACTOR):
+        side = outer / SEARCH_FACTOR
+        parts = placed.groupBy(cube(outer).alias("cube"), cube(side).alias("part")).agg(
             F.count("*").alias("targets"), bounding_box().alias("box")
         )
-        searched = (
-            searched.join(parts, "cube")
-            .withColumn("span", box_span(F.col("origin"), F.col("box")))
-            .withColumn("found", F.sum("targets").over(by_span))
-            .withColumn("limit", F.coalesce(sure_within + SLACK_KM, F.lit(float("inf"))))
-            .where(box_gap(F.col("origin"), F.col("box")) <= F.col("limit"))
-            .select(seeker, "from_lat", "from_lon", "origin", F.col("part").alias("cube"))
-        )
-    candidates = lookup_join(
-        placed.withColumn("cube", cube(SEARCH_SIDES_KM[-1])), materialize(searched.drop("origin")), ["cube"], [target]
+        promising = _promising(lookup_join(searched, parts, ["cube"], [seeker]), seeker, k, reach)
+        searched = materialize(promising.select(seeker, "from", "origin", F.col("part").alias("cube")))
+
+    in_cubes = placed.select(*targets.columns, cube(side).alias("cube"))
+    measured = lookup_join(searched, in_cubes, ["cube"], [seeker]).select(
+        seeker, *targets.columns, distance_km("from.lat", "from.lon", "lat", "lon").alias("distance_km")
+    )
+    return top_per_key(measured, [seeker], ["distance_km", target], k, "rank").where(F.col("distance_km") <= within_km)
+
+
+def _promising(parts: DataFrame, seeker: str, k: int, reach: float) -> DataFrame:
+    """The parts that are no farther from a seeker than the distance within which it is sure to find ``k`` targets."""
+    origin, box = F.col("origin"), F.col("box")
+    by_span = Window.partitionBy(seeker).orderBy("span")
+    sure_within = F.min(F.when(F.col("found") >= k, F.col("span"))).over(Window.partitionBy(seeker))
+    return (
+        parts.withColumns({"gap": box_gap(origin, box), "span": box_span(origin, box)})
+        .withColumn("found", F.sum("targets").over(by_span))
+        .withColumn("limit", F.least(sure_within + SLACK_KM, F.lit(reach)))
+        .where(F.col("gap") <= F.col("limit"))
     )
-    distance = distance_km("from_lat", "from_lon", "lat", "lon")
-    measured = candidates.select(seeker, *targets.columns, distance.alias("distance_km"))
-    return top_per_key(measured, [seeker], ["distance_km", target], k, "rank")

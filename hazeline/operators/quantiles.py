@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.running import preceding, total
 from hazeline.operators.skew import HotKeys, salted_join
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 MEDIAN = 50
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazeline.operators.skew import HotKeys
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 CHUNK = "_chunk"
 MAX_CHUNKS_PER_SPAN = 256
@@ -76,27 +76,21 @@ def preceding(
 
 
 def trailing(
-    rows: DataFrame,
-    hot: HotKeys,
-    span: int,
-    measures: Mapping[str, Measure],
-    ever: Mapping[str, Measure] | None = None,
-    include_start: bool = False,
+    rows: DataFrame, hot: HotKeys, span: int, measures: Mapping[str, Measure], include_start: bool = False
 ) -> DataFrame:
     """Add each measure over the key's rows from ``span`` before the row's time up to and including that time.
 
-    The key is that of ``hot``, and times are microseconds in a column ``at``. The measures in ``ever`` reach back
-    without limit. A chunk is one span long, or a fraction of that for a hot key. A period then consists of the tail
-    of one chunk, any number of whole chunks, and the head of the row's own. For the tail, every row is also sent to
-    the chunk in which it drops out. Nothing is subtracted, so maxima work and sums lose no precision, and the cost
-    per row doesn't depend on how many rows a period holds.
+    The key is that of ``hot``, and times are microseconds in a column ``at``. A chunk is one span long, or a fraction
+    of that for a hot key. A period then consists of the tail of one chunk, any number of whole chunks, and the head
+    of the row's own. For the tail, every row is also sent to the chunk in which it drops out. Nothing is subtracted,
+    so maxima work and sums lose no precision, and the cost per row doesn't depend on how many rows a period holds.
     """
     if span % MAX_CHUNKS_PER_SPAN:
         raise ValueError(f"span must be a multiple of {MAX_CHUNKS_PER_SPAN}")
-    keys, every = hot.keys, {**measures, **(ever or {})}
+    keys = hot.keys
     width = (span / F.least(hot.parts(), F.lit(MAX_CHUNKS_PER_SPAN))).cast("bigint")
     chunked = rows.withColumns(
-        {CHUNK: F.col("at") - F.pmod("at", width), **{name: measure.value for name, measure in every.items()}}
+        {CHUNK: F.col("at") - F.pmod("at", width), **{name: measure.value for name, measure in measures.items()}}
     )
     dropping_out = chunked.select(
         *keys,
@@ -105,15 +99,14 @@ def trailing(
         *(F.col(name).alias(f"_tail_{name}") for name in measures),
     )
 
-    by_chunk = Window.partitionBy(*keys).orderBy(CHUNK)
-    reach = {name: 1 - span if name in measures else Window.unboundedPreceding for name in every}
-    whole_chunks = _chunk_totals(chunked if ever else chunked.where(width < span), keys, every).withColumns(
-        {name: measure.fold(name).over(by_chunk.rangeBetween(reach[name], -1)) for name, measure in every.items()}
+    chunks_in_between = Window.partitionBy(*keys).orderBy(CHUNK).rangeBetween(1 - span, -1)
+    whole_chunks = _chunk_totals(chunked.where(width < span), keys, measures).withColumns(
+        {name: measure.fold(name).over(chunks_in_between) for name, measure in measures.items()}
     )
 
     in_chunk = Window.partitionBy(*keys, CHUNK)
     forward, backward = in_chunk.orderBy(F.asc_nulls_first("at")), in_chunk.orderBy(F.desc("at"))
-    heads = {name: measure.fold(name).over(forward) for name, measure in every.items()}
+    heads = {name: measure.fold(name).over(forward) for name, measure in measures.items()}
     tails = {f"_tail_{name}": measure.fold(f"_tail_{name}").over(backward) for name, measure in measures.items()}
     return (
         chunked.withColumn("_own", F.lit(True))

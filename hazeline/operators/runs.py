@@ -71,9 +71,9 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], alike: Sequence[str], m
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         linked.withColumn("_run", F.count_if("_opens").over(so_far))
-        .groupBy(*keys, CHUNK, "_run")
+        .groupBy(*keys, CHUNK, "_run", *alike)
         .agg(
-            *(F.min_by(name, "_position").alias(name) for name in (*alike, "first_id", "started_at", "_opens")),
+            *(F.min_by(name, "_position").alias(name) for name in ("first_id", "started_at", "_opens")),
             *(F.max_by(name, "_position").alias(name) for name in ("ended_at", "next_at")),
             F.sum("readings").alias("readings"),
             F.max("highest").alias("highest"),

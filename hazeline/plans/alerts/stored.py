@@ -1,6 +1,6 @@
 """Volume, latency and upkeep of the stored alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import HOUR, SECOND, micros_between, seconds_between, utc_hour, utc_month
@@ -8,7 +8,7 @@ from hazeline.functions.rounding import one_decimal
 from hazeline.operators.skew import salted_join
 from hazeline.schemas import ALERT_FIELDS, ALERTS
 from hazeline.sources.catalog import load, replace_table
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -21,6 +21,17 @@ def latency_micros() -> Column:
     return micros_between("ts", "ingested_at")
 
 
+def latency_totals() -> list[Column]:
+    """Aggregates that can be merged further: all ``alerts``, the ``dated`` ones, and their latencies in seconds."""
+    seconds = latency_micros() / SECOND
+    return [
+        F.count("*").alias("alerts"),
+        F.count(seconds).alias("dated"),
+        F.sum(seconds).alias("latency_sum"),
+        F.max(seconds).alias("latency_max"),
+    ]
+
+
 def level_counts(alerts: DataFrame) -> DataFrame:
     """The number of ``alerts`` per level."""
     return alerts.groupBy("level").agg(F.count("*").alias("alerts"))
@@ -45,7 +56,18 @@ def hourly_volume(alerts: DataFrame) -> DataFrame:
     return hours.withColumn("running_alerts", F.sum("alerts").over(Window.partitionBy("level").orderBy("hour")))
 
 
-def _by_month_and_source(alerts: DataFrame):
+def hourly_throughput(alerts: DataFrame) -> DataFrame:
+    """Per hour of storing: the alerts, the most in any one second, and their mean and greatest latency in seconds."""
+    seconds = alerts.groupBy(F.timestamp_seconds(F.unix_seconds("ingested_at")).alias("second")).agg(*latency_totals())
+    return seconds.groupBy(utc_hour("second").alias("hour")).agg(
+        F.sum("alerts").alias("alerts"),
+        F.max("alerts").alias("peak_per_second"),
+        F.try_divide(F.sum("latency_sum"), F.sum("dated")).alias("avg_latency"),
+        F.max("latency_max").alias("max_latency"),
+    )
+
+
+def _by_month_and_source(alerts: DataFrame) -> GroupedData:
     return alerts.where(F.isnotnull("ts")).groupBy(utc_month("ts").alias("month"), "source")
 
 
@@ -93,30 +115,56 @@ def remove_replays(alerts: DataFrame, destination: str) -> DataFrame:
 
 
 def alerts_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored alerts by severity."""
+    """The number of stored alerts at each level.
+
+    Levels are taken as stored, so misspelled and missing ones show as rows of their own.
+    """
     return level_counts(load(spark, data_dir, "alerts"))
 
 
 def detection_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the stored alerts and give the mean and greatest time from reading to alert."""
+    """One row with the number of alerts and the mean and worst seconds from reading to alert.
+
+    Live readings are stamped when they are fetched, so this measures the pipeline and not the feeds.
+    """
     return latency_summary(load(spark, data_dir, "alerts"))
 
 
 def alerts_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart alerts over time: hourly counts per level, with the climbing total."""
+    """Alerts and alerting sensors per hour and level, and each level's total up to that hour.
+
+    Alerts are placed by the time of their reading, so a late drain doesn't show as a burst of bad air.
+    """
     return hourly_volume(load(spark, data_dir, "alerts"))
 
 
+def alert_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rate and latency of alerts in each hour in which any were stored.
+
+    Latency that climbs with the peak rate means that the stream is too small for its traffic.
+    """
+    return hourly_throughput(load(spark, data_dir, "alerts"))
+
+
 def batch_vs_stream_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stream's detection latency with the wait for an hourly batch run."""
+    """Per month and source, how long alerts took, beside how long they would have waited for an hourly job.
+
+    It shows what running a stream buys over the batch lane alone.
+    """
     return compare_delays(load(spark, data_dir, "alerts"))
 
 
 def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the median and tail of detection latency, which the mean and maximum hide."""
+    """Estimated 50th, 95th and 99th percentiles of latency per month and source.
+
+    One restart can dominate a mean or a maximum; percentiles tell how a typical and a slow alert fare.
+    """
     return latency_percentiles(load(spark, data_dir, "alerts"))
 
 
 def alerts_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the duplicate alerts that restarts and repeated drains left behind, and list them."""
+    """Write the alerts table without its copies, and list each removed row with the one that stays.
+
+    A stream that is restarted without its progress stores old alerts again, which inflates every count and latency.
+    """
     return remove_replays(load(spark, data_dir, "alerts"), run_folder(spark, "alerts"))

@@ -48,5 +48,8 @@ def audit_tables(readings: DataFrame, alerts: DataFrame, scale: AqiScale = EPA_S
 
 
 def table_conformance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the stored readings and alerts against their schemas and their writers' rules."""
+    """For each rule that readings and alerts should obey, the number of rows that break it and the first of them.
+
+    A table whose columns differ from the declared ones raises a ``SchemaError`` instead.
+    """
     return audit_tables(load(spark, data_dir, "readings"), load(spark, data_dir, "alerts"), load_scale(spark, data_dir))

@@ -8,7 +8,7 @@ from hazeline.functions.screening import is_pm25
 from hazeline.sources.catalog import load
 from hazeline.sources.documents import write_document
 from hazeline.sources.tables import SnapshotTable
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 # HyperLogLog with 2^14 registers: at most 16 KB a day, for a standard error under one percent.
 SKETCH_BITS = 14
@@ -65,10 +65,16 @@ def coverage_by_period(summaries: DataFrame) -> DataFrame:
 
 
 def coverage_headline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the readings, stations and sources behind the station map, and write them as a JSON document."""
+    """Write the exact totals of PM2.5 readings, sensor ids and sources as a JSON document, and return them.
+
+    The map shows a selection of stations; these totals tell its reader how much stands behind it.
+    """
     return export_coverage(load(spark, data_dir, "readings"), f"{run_folder(spark, 'documents')}/coverage.json")
 
 
 def coverage_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct stations per day, month and in all from daily summaries that merge without the history."""
+    """Exact readings and estimated sensor ids for every day, every month and all time.
+
+    Distinct counts don't add up, but the stored daily sketches do, so a new day never requires reading the old ones.
+    """
     return coverage_by_period(store_daily_summaries(load(spark, data_dir, "readings"), run_folder(spark, "coverage")))

@@ -10,10 +10,10 @@ from hazeline.operators.running import preceding, total
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.selection import last_per_key
 from hazeline.operators.skew import find_hot_keys
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load, load_scale, open_table, replace_table
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
-STATION = ["source", "sensor_id"]
 STALE_AFTER = HOUR
 
 
@@ -53,12 +53,18 @@ def location_register(readings: DataFrame) -> DataFrame:
 
 
 def station_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show every station's latest value and category, keeping sources apart and marking stale stations."""
+    """Each station's newest PM2.5 reading with its category, and whether it has gone quiet.
+
+    A bad newest value is shown ungraded rather than hidden behind an older one, so that broken stations stand out.
+    """
     return latest_status(load(spark, data_dir, "readings"), load_scale(spark, data_dir))
 
 
 def station_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a station register with validity periods, opening a version whenever a station reports a new position."""
+    """Write and return the register of where each station stood from when to when.
+
+    Sensors get moved, and a reading has to be placed where its sensor was at the time.
+    """
     destination = run_folder(spark, "register")
     replace_table(location_register(load(spark, data_dir, "readings")), destination)
     return open_table(spark, destination)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import month_label, month_number, utc_day, utc_month
@@ -10,7 +10,7 @@ from hazeline.functions.screening import is_usable
 from hazeline.schemas import TRENDS
 from hazeline.sources.catalog import load, open_checked, open_table, replace_table, table_path
 from hazeline.sources.tables import SnapshotTable
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,7 +19,7 @@ MERGEABLE_TRENDS = {**TRENDS, "value_count": "bigint", "value_sum": "double"}
 INCREMENTS = 3
 
 
-def _by_month(readings: DataFrame):
+def _by_month(readings: DataFrame) -> GroupedData:
     return readings.groupBy("sensor_id", "pollutant", utc_month("ts").alias("month"))
 
 
@@ -130,14 +130,20 @@ def id_collisions(readings: DataFrame) -> DataFrame:
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the trends table: monthly mean and maximum per sensor and pollutant over the whole history."""
+    """Write the trends table anew and return it: mean and maximum per sensor, pollutant and month.
+
+    Nothing is screened here, so sentinels in the history show in the means; ``history_quality_screen`` removes them.
+    """
     destination = run_folder(spark, "trends")
     rebuild_trends(spark, table_path(data_dir, "readings"), destination)
     return open_table(spark, destination)
 
 
 def trends_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the trends table by merging in the history in increments of rising id, late rows included."""
+    """The trends table, built by merging in the history in three instalments of rising id.
+
+    Each instalment reads only its own rows and rewrites only their months, which is how a long history stays current.
+    """
     readings = load(spark, data_dir, "readings")
     table = incremental_trends(spark, run_folder(spark, "trends"))
     first, last = readings.agg(F.min("id"), F.max("id")).first()
@@ -148,15 +154,24 @@ def trends_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reveal each sensor's seasonal pattern, set against its own overall level."""
+    """Each sensor's level in January, February and so on, over all years, and relative to its own average.
+
+    An index well above one marks a season of bad air, such as winter heating or summer fires.
+    """
     return seasons(load(spark, data_dir, "readings"))
 
 
 def trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sensor's monthly mean with the month before and with the same month a year earlier."""
+    """Each monthly mean of a sensor beside that of the previous month and of a year before, with the ratios.
+
+    The yearly ratio is the one that is free of the seasons.
+    """
     return changes(load(spark, data_dir, "readings"))
 
 
 def sensor_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trend rows that blend the sensors of different networks because they share an id."""
+    """The sensor-months that mix readings of several sources, with each source's own mean and the mixed one.
+
+    Trends and suppression go by ``sensor_id`` alone; this shows where that misleads, and by how much.
+    """
     return id_collisions(load(spark, data_dir, "readings"))

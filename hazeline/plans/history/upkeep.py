@@ -10,7 +10,7 @@ from hazeline.operators.skew import join_on
 from hazeline.schemas import READING_FIELDS, READINGS
 from hazeline.sources.catalog import load, load_scale, open_table, replace_table
 from hazeline.sources.tables import SnapshotTable
-from hazeline.sources.workspace import run_folder
+from hazeline.workspace import run_folder
 
 
 def graded(readings: DataFrame, scale: AqiScale = EPA_SCALE) -> DataFrame:
@@ -58,18 +58,27 @@ def store_by_month(readings: DataFrame, destination: str) -> DataFrame:
 
 
 def aqi_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade every stored fine-particle reading with its AQI, category and map colour."""
+    """The AQI, category and map colour of every PM2.5 reading.
+
+    Null and negative values stay ungraded and grey. ``AqiScale.register`` offers the same grading in SQL.
+    """
     rows = graded(load(spark, data_dir, "readings"), load_scale(spark, data_dir))
     return rows.select("id", "value", "aqi", "category", "color")
 
 
 def history_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the live feed's value and area checks, which backfills bypass, and list what goes to quarantine."""
+    """Part the history into clean rows and a quarantine, and list the quarantined ones with their reason.
+
+    Backfills skip the checks of value and area that live readings pass, so the history needs them afterwards.
+    """
     folder = run_folder(spark, "screen")
     screen_history(load(spark, data_dir, "readings"), f"{folder}/clean", f"{folder}/quarantine", US_BOX)
     return open_table(spark, f"{folder}/quarantine").select("id", "source", "sensor_id", "value", "reason")
 
 
 def history_to_monthly_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move the history to monthly folders without the rows that were loaded twice, and list what was written."""
+    """Write the history to a folder per month without reloaded rows, and return a manifest of the months.
+
+    Later jobs can then read or replace one month alone, and the manifest accounts for every row.
+    """
     return store_by_month(load(spark, data_dir, "readings"), run_folder(spark, "history"))

@@ -14,7 +14,7 @@ from hazeline.schemas import READINGS
 from hazeline.sources.archive import ARCHIVE_SOURCE, FILE_SUFFIX, archive_labels, kept_lines
 from hazeline.sources.catalog import load
 from hazeline.sources.tables import SnapshotTable
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +82,10 @@ def merge_archive(files: DataFrame, history: SnapshotTable, initial: DataFrame |
 
 
 def archive_merge_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole archive into a working copy of the history, and show what happened to each hour."""
+    """Upsert all archive files into a working copy of the history, and return what happened to each sensor-hour.
+
+    Unlike a backfill, a merge can be repeated: it adds nothing twice and picks up the archive's corrections.
+    """
     history = working_history(spark, run_folder(spark, "history"))
     files = spread(load(spark, data_dir, "archive_files"))
     return merge_archive(files, history, load(spark, data_dir, "readings")).actions

@@ -15,7 +15,7 @@ from hazeline.schemas import BACKFILL_REQUESTS, READING_FIELDS, ddl
 from hazeline.sources.archive import archive_labels, archive_lines, kept_lines, wanted_files
 from hazeline.sources.catalog import load
 from hazeline.sources.tables import AppendTable
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -102,7 +102,10 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill a new readings table for all requests, skipping missing files and malformed lines."""
+    """Load the PM2.5 lines of all requested archive files into a new readings table, and return them.
+
+    Missing and unreadable files go to a table of their own, so one bad day doesn't stop a long backfill.
+    """
     folder = run_folder(spark, "backfill")
     files = spread(load(spark, data_dir, "archive_files"))
     run_backfill(load(spark, data_dir, "backfill_requests"), files, f"{folder}/readings", f"{folder}/skipped")
@@ -110,10 +113,16 @@ def archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of requested days for which the archive has no readable file."""
+    """For each request and location, the runs of wanted days that have no readable file.
+
+    These are the holes that a backfill leaves, in a form that can be requested again.
+    """
     return day_gaps(load(spark, data_dir, "backfill_requests"), load(spark, data_dir, "archive_files"))
 
 
 def archive_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every archive file the lines that a backfill keeps, and why it drops the rest."""
+    """Per archive file, its data lines sorted into kept ones and the reasons for dropping the others.
+
+    A backfill drops malformed lines without a word, so this is where a change of the archive's format shows.
+    """
     return audit_files(spread(load(spark, data_dir, "archive_files")))

@@ -117,15 +117,24 @@ def observation_age(responses: DataFrame) -> DataFrame:
 
 
 def source_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every poll whether each feed returned usable rows, so that a dead feed never passes for a live one."""
+    """A verdict of PASS, WARN, FAIL or SKIP on each feed in each poll, with the counts behind it.
+
+    Loads carry on past a broken feed, so something else has to notice it.
+    """
     return source_health(load(spark, data_dir, "feed_responses"))
 
 
 def feed_paging_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many records the paging and row limits made each poll leave behind."""
+    """Per poll and feed, the pages and records that a fetcher keeping to its limits takes, and what it leaves.
+
+    Polls that stop at 'limit' with records left over call for a higher limit or more pages.
+    """
     return paging_limits(load(spark, data_dir, "feed_responses"))
 
 
 def feed_observation_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how old observations are when fetched, which fetch-time stamps and the latency figure hide."""
+    """Per feed and hour, how old its observations were at the moment of fetching.
+
+    A reading is stamped with the time of its fetch, so this delay is in no other latency figure.
+    """
     return observation_age(load(spark, data_dir, "feed_responses"))

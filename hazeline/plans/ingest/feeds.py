@@ -15,7 +15,7 @@ from hazeline.schemas import READING_FIELDS
 from hazeline.sources.catalog import load
 from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_readings, known_sources, parse_bodies
 from hazeline.sources.synthetic import placeholder_fields
-from hazeline.sources.workspace import run_folder
+from hazeline.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
@@ -79,12 +79,19 @@ def placeholders(responses: DataFrame) -> DataFrame:
 
 
 def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three feeds into a new readings table, normalised and screened for impossible values."""
+    """Load all landed responses into a new readings table, and return its rows.
+
+    The three feeds' formats become one, and sentinels and impossible spikes are dropped before they reach a map or
+    mean.
+    """
     destination = run_folder(spark, "readings")
     ingest_responses(load(spark, data_dir, "feed_responses"), destination)
     return loaded_readings(spark, destination).read().select("response_id", "record_no", *READING_FIELDS)
 
 
 def placeholder_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand in for the polls that the paged feed missed with marked placeholder readings."""
+    """A page of marked placeholder readings for each poll in which the paged feed gave nothing.
+
+    They keep the lanes exercised without keys or network. No load includes them unasked.
+    """
     return placeholders(load(spark, data_dir, "feed_responses"))

@@ -19,8 +19,8 @@ from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_reading
 from hazeline.sources.messages import as_messages
 from hazeline.sources.tables import SnapshotTable
 from hazeline.sources.topics import publish, read_topic
-from hazeline.sources.workspace import run_folder
 from hazeline.streaming.alerts import start_drain, stored_alerts
+from hazeline.workspace import run_folder
 
 MAP_SOURCES = ("openaq", "airnow")
 
@@ -76,7 +76,10 @@ def rebuild_map(
 
 
 def hourly_batch_lane(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the scheduled lane end to end: append newly landed readings to the history, then rebuild the trends."""
+    """Append the landed readings to a working history, rebuild the trends from it, and return those.
+
+    This is the job to schedule. It can be rerun after a failure or a pause without loading anything twice.
+    """
     folder = run_folder(spark, "batch-lane")
     responses, stored = load(spark, data_dir, "feed_responses"), load(spark, data_dir, "readings")
     run_batch_lane(responses, stored, f"{folder}/appended", f"{folder}/trends")
@@ -84,6 +87,9 @@ def hourly_batch_lane(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def us_map_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the country-wide map from scratch: reload two feeds, run the alert lane and grade every station."""
+    """Reload the contiguous US from two feeds, alert on it, and return every station graded with its number of alerts.
+
+    Each run starts from empty tables and an empty topic, which makes it a check of both lanes from end to end.
+    """
     responses = load(spark, data_dir, "feed_responses")
     return rebuild_map(responses, run_folder(spark, "map"), scale=load_scale(spark, data_dir))

@@ -7,25 +7,20 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import hour_of
 from hazeline.functions.screening import LOW_COST_SOURCE, TRUSTED_SOURCE, is_on_globe, is_usable
-from hazeline.operators.proximity import join_within
-from hazeline.operators.selection import first_per_key
-from hazeline.operators.skew import salted_join
+from hazeline.operators.proximity import nearest
 from hazeline.plans.history.stations import station_positions
 from hazeline.plans.models.forecasting import TRAIN_BEFORE
 from hazeline.plans.sensors.series import hourly_means
 from hazeline.plans.spatial.neighbours import LEAST_RANGE, MIN_SHARED_HOURS, SIDE_BY_SIDE_KM, value_range
 from hazeline.sources.catalog import load, open_table, replace_table
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 
 def nearest_monitors(stations: DataFrame, km: float = SIDE_BY_SIDE_KM) -> DataFrame:
     """Give each low-cost ``sensor_id`` the nearest trusted ``monitor_id`` within ``km``; of equals, the least."""
-    position = ["lat", "lon"]
     sensors = stations.where(F.col("source") == LOW_COST_SOURCE)
-    monitors = stations.where(F.col("source") == TRUSTED_SOURCE).groupBy(*position).agg(F.min("sensor_id"))
-    close = join_within(sensors.select(*position).distinct(), monitors.toDF("other_lat", "other_lon", "monitor_id"), km)
-    chosen = first_per_key(close, position, ["distance_km", "monitor_id"])
-    return salted_join(sensors, chosen, position, ["sensor_id"]).select("sensor_id", "monitor_id")
+    monitors = stations.where(F.col("source") == TRUSTED_SOURCE).withColumnRenamed("sensor_id", "monitor_id")
+    return nearest(sensors, "sensor_id", monitors, "monitor_id", 1, km).select("sensor_id", "monitor_id")
 
 
 def _shared_hours(pairs: DataFrame, readings: DataFrame) -> DataFrame:
@@ -72,7 +67,10 @@ def calibrate(readings: DataFrame, train_before: datetime = TRAIN_BEFORE) -> Dat
 
 
 def low_cost_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn and store a correction for each low-cost sensor from the monitor beside it, tested on later hours."""
+    """Fit and store a straight-line correction for each low-cost sensor that stands beside a trusted monitor.
+
+    The errors before and after correction come from hours that the fit never saw, and tell whether to apply it.
+    """
     destination = run_folder(spark, "calibration")
     replace_table(calibrate(load(spark, data_dir, "readings")), destination)
     return open_table(spark, destination)

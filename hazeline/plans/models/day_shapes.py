@@ -9,7 +9,7 @@ from hazeline.functions.clock import hour_number
 from hazeline.functions.screening import is_on_globe, is_usable
 from hazeline.functions.sphere import solar_hour
 from hazeline.sources.catalog import load, open_table, replace_table
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 HOURS = 24
 CLUSTERS = 4
@@ -54,5 +54,8 @@ def cluster_shapes(readings: DataFrame, shapes_destination: str, clusters: int =
 
 
 def daily_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sensors by the shape of their day, such as rush-hour peaks or night-time smoke."""
+    """Sort sensors into four groups by when in the solar day their air is worst, and store the groups' mean shapes.
+
+    The time of the peak hints at the cause, such as traffic or wood stoves, whatever the level.
+    """
     return cluster_shapes(load(spark, data_dir, "readings"), run_folder(spark, "shapes"))

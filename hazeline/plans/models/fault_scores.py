@@ -12,16 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.screening import is_measured, is_on_globe
-from hazeline.functions.sphere import map_cell
+from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, map_cell
 from hazeline.operators.running import preceding, total
 from hazeline.operators.skew import salted_join
-from hazeline.plans.history.stations import STATION
 from hazeline.plans.models.forecasting import middle
 from hazeline.plans.sensors.series import hourly_means
-from hazeline.plans.spatial.grids import CELL, CELLS_PER_DEGREE
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load
 from hazeline.sources.files import Location
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 MIN_HOURS = 24
 MIN_PEERS = 3
@@ -109,5 +108,8 @@ def score_stations(readings: DataFrame, model_path: str) -> DataFrame:
 
 
 def faulty_sensor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank stations by how likely they are to be faulty, from drift, frozen values, spikes and disagreement."""
+    """All stations with a day of data, the most suspect first, each with the signal that speaks most against it.
+
+    It orders the work of a maintenance crew when no station has been labelled as broken.
+    """
     return score_stations(load(spark, data_dir, "readings"), f"{run_folder(spark, 'models')}/faults.json")

@@ -19,7 +19,7 @@ from hazeline.functions.sphere import solar_hour
 from hazeline.plans.models.linear import fit_least_squares, fit_logistic
 from hazeline.plans.sensors.series import hourly_means, sensor_hours
 from hazeline.sources.catalog import load
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -156,10 +156,16 @@ def warn_of_breaches(readings: DataFrame, model_path: str, train_before: datetim
 
 
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the history to forecast each sensor's mean concentration one hour ahead."""
+    """Train and store a model of the coming hour's mean, and return its forecasts for the held-out hours.
+
+    Each row also has the actual and the previous mean, so that the model can be judged against doing nothing.
+    """
     return forecast_next_hour(load(spark, data_dir, "readings"), f"{run_folder(spark, 'models')}/forecast.json").rows
 
 
 def breach_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the chance that a sensor now below the alert level will breach within the next three hours."""
+    """Train and store a model of breaches in the next three hours, and return its odds for held-out calm hours.
+
+    An alert comes when the air is already bad; a warning leaves time to close a window.
+    """
     return warn_of_breaches(load(spark, data_dir, "readings"), f"{run_folder(spark, 'models')}/warning.json").rows

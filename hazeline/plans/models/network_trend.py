@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.screening import is_measured
 from hazeline.plans.history.trends import monthly_means
 from hazeline.sources.catalog import load
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 MAX_MONTHS = 2400
 
@@ -85,5 +85,8 @@ def _solve(overlap: np.ndarray, excess: np.ndarray, share: np.ndarray, shared_va
 
 
 def network_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the network's monthly trend free of the bias from sensors joining and leaving."""
+    """The level of the whole network per month, as a plain mean and corrected for which sensors were reporting.
+
+    New sensors in a smoky valley raise the plain mean although no air has changed.
+    """
     return adjusted_trend(load(spark, data_dir, "readings"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.clock import DAY, HOUR, SECOND, day_start, floor_div, micros_between, utc_day, utc_month
 from hazeline.functions.screening import is_breach, is_usable
-from hazeline.operators.running import Measure, peak, total, trailing
+from hazeline.operators.running import peak, preceding, total, trailing
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.selection import top_per_key
 from hazeline.operators.skew import HotKeys, find_hot_keys, salted_join
@@ -18,6 +18,9 @@ LEAD_UP = 6 * HOUR
 WORST_SENSORS = 10
 INSTANT = ["sensor_id", "at"]
 
+# Running sums of this type can be subtracted without the error that a long history leaves in a double.
+EXACT_VALUE = "decimal(18,14)"
+
 
 class TimeLine:
     """The usable readings by sensor and microsecond ``at``.
@@ -56,14 +59,11 @@ class TimeLine:
         )
 
 
-def _count_and_sum() -> dict[str, Measure]:
-    return {"count": total(F.col("count")), "sum": total(F.col("sum"))}
-
-
 def trailing_day(readings: DataFrame) -> DataFrame:
     """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it."""
     line = TimeLine(readings)
-    periods = trailing(line.points(), line.busy, DAY, {**_count_and_sum(), "max": peak(F.col("max"))})
+    measures = {"count": total(F.col("count")), "sum": total(F.col("sum")), "max": peak(F.col("max"))}
+    periods = trailing(line.points(), line.busy, DAY, measures)
     return line.per_reading(periods).select(
         "id",
         "sensor_id",
@@ -77,22 +77,39 @@ def trailing_day(readings: DataFrame) -> DataFrame:
 def lead_up(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """Every alert with its sensor's last earlier reading, however old, and the count and mean of the six hours before.
 
-    Alerts are slotted into the sensor's time line rather than joined to its readings.
+    Alerts aren't joined to readings. Each puts two marks in its sensor's time line, at its own time and six hours
+    before, and the difference of the running totals at the marks describes the readings in between.
     """
-    line = TimeLine(readings)
-    # A period that ends one microsecond before the alert holds exactly the strictly earlier readings.
-    asking = alerts.select(F.col("id").alias("alert_id"), "sensor_id", (F.unix_micros("ts") - 1).alias("at"))
-    moments = asking.select(*INSTANT).dropna().distinct().withColumn("asked", F.lit(True))
-    slotted = line.points().unionByName(moments, allowMissingColumns=True)
-    last = peak(F.when(F.isnull("asked"), F.struct("at", "id", "value")))
-    known = trailing(slotted, line.busy, LEAD_UP, _count_and_sum(), ever={"last": last}).where("asked")
-    return salted_join(asking, known.select(*INSTANT, "last", "count", "sum"), INSTANT, ["alert_id"], "left").select(
-        "alert_id",
-        F.col("last.id").alias("last_id"),
-        F.timestamp_micros("last.at").alias("last_ts"),
-        F.col("last.value").alias("last_value"),
-        F.coalesce("count", F.lit(0)).alias("readings_6h"),
-        (F.col("sum") / F.col("count")).alias("avg_6h"),
+    usable = readings.where(is_usable()).select("sensor_id", F.unix_micros("ts").alias("at"), "id", "value")
+    marks = alerts.withColumn("is_end", F.explode(F.lit([False, True]))).select(
+        "sensor_id",
+        (F.unix_micros("ts") - F.when(F.col("is_end"), 0).otherwise(LEAD_UP)).alias("at"),
+        F.col("id").alias("alert_id"),
+        "is_end",
+    )
+    line = usable.unionByName(marks, allowMissingColumns=True)
+    so_far = {
+        "count": total(F.isnotnull("id").cast("int")),
+        "sum": total(F.col("value").cast(EXACT_VALUE)),
+        "last": peak(F.when(F.isnotnull("id"), F.struct("at", "id", "value"))),
+    }
+    # Nulls sort first, so a mark lies before the readings of its instant, and an undated one before all.
+    marked = preceding(line, ["sensor_id"], ["at", "id", "alert_id"], so_far, find_hot_keys(line, ["sensor_id"]))
+
+    def in_between(name: str) -> Column:
+        return F.sum(F.when(F.col("is_end"), F.col(name)).otherwise(-F.col(name)))
+
+    last = F.max("last")
+    return (
+        marked.where(F.isnotnull("alert_id"))
+        .groupBy("alert_id")
+        .agg(
+            last["id"].alias("last_id"),
+            F.timestamp_micros(last["at"]).alias("last_ts"),
+            last["value"].alias("last_value"),
+            F.coalesce(in_between("count"), F.lit(0)).alias("readings_6h"),
+            F.try_divide(in_between("sum").cast("double"), in_between("count")).alias("avg_6h"),
+        )
     )
 
 
@@ -166,25 +183,40 @@ def worst_sensors(readings: DataFrame, places: int = WORST_SENSORS) -> DataFrame
 
 
 def rolling_day_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every reading its sensor's trailing 24-hour mean and peak, to tell sustained pollution from a spike."""
+    """Every usable reading with the count, mean and maximum of its sensor's last 24 hours.
+
+    A high reading over a low mean is a spike; over a high mean it is a bad day.
+    """
     return trailing_day(load(spark, data_dir, "readings"))
 
 
 def alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to every alert what the history knew about its sensor just before."""
+    """Every alert with its sensor's last earlier reading and the mean of the six hours before.
+
+    Whoever gets the alert can then see whether the air worsened gradually or the value came out of nowhere.
+    """
     return lead_up(load(spark, data_dir, "alerts"), load(spark, data_dir, "readings"))
 
 
 def breach_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each sensor's breaching readings into episodes with a start, an end, a peak and the way they ended."""
+    """Each sensor's unbroken spells above the alert level, with their span, their peak and how they ended.
+
+    A spell that ends in a gap of the readings may have gone on unseen, unlike one that cleared.
+    """
     return episodes(load(spark, data_dir, "readings"))
 
 
 def time_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each sensor stayed in each AQI category per month, however often it was polled."""
+    """The seconds and the share of each month that each sensor spent in each AQI category.
+
+    Counting readings would overweigh the times of frequent polling; this weighs by the clock.
+    """
     return category_time(load(spark, data_dir, "readings"), load_scale(spark, data_dir))
 
 
 def worst_sensors_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten sensors with the most breaching hours in each month and network."""
+    """The ten sensors of each source and month with the most hours in breach.
+
+    Hours are counted and not readings, so sensors compare fairly however often they report.
+    """
     return worst_sensors(load(spark, data_dir, "readings"))

@@ -8,7 +8,7 @@ from hazeline.functions.screening import is_usable
 from hazeline.operators.quantiles import with_median, with_median_of_hot_keys
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.skew import find_hot_keys
-from hazeline.plans.history.stations import STATION
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load
 
 FROZEN_FOR = 6 * HOUR
@@ -51,10 +51,16 @@ def outliers(readings: DataFrame) -> DataFrame:
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find frozen sensors: stretches in which every poll reread the same value for six hours or more."""
+    """Runs of six hours or more in which a station's value never changed.
+
+    Real air is never that steady, so the sensor or its feed has frozen.
+    """
     return frozen_runs(load(spark, data_dir, "readings"))
 
 
 def reading_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag spikes and dropouts that lie far from the sensor's other readings that day."""
+    """The readings that are far from their sensor's median of the day, with the figures that say so.
+
+    Medians are used because the outliers themselves would distort a mean and a standard deviation.
+    """
     return outliers(load(spark, data_dir, "readings"))

@@ -156,25 +156,40 @@ def completeness(readings: DataFrame) -> DataFrame:
 
 
 def daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade each sensor's days on the 24-hour mean, the period for which the index is defined."""
+    """Each sensor's daily mean and, for days with at least 18 reported hours, its AQI and category.
+
+    The official index applies to a day's mean; alerts apply it to single readings only for the sake of speed.
+    """
     return graded_days(load(spark, data_dir, "readings"), load_scale(spark, data_dir))
 
 
 def annual_sensor_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each sensor's year by its daily means: annual mean, 98th percentile and days above the limit."""
+    """Per sensor and year, the mean and 98th percentile of its daily means and its days above the alert level.
+
+    These are the figures in which air-quality standards are written.
+    """
     return annual_statistics(load(spark, data_dir, "readings"))
 
 
 def nowcast_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each sensor's last twelve hours into a current value that reacts faster when the air is changing."""
+    """Each sensor's hourly mean beside its NowCast, a weighted mean of the last twelve hours.
+
+    It is steadier than the last hour and quicker than the daily mean, which suits a public display.
+    """
     return nowcast(load(spark, data_dir, "readings"))
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample irregular polls to an hourly series, bridging short outages and leaving long ones open."""
+    """An hourly series per sensor, in which outages of up to six hours are interpolated and marked as filled.
+
+    Charts and models want even steps, but nothing is invented across a long outage.
+    """
     return fill_gaps(load(spark, data_dir, "readings"))
 
 
 def sensor_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how completely each sensor covers each month, so that thin monthly means can be distrusted."""
+    """Per sensor and month of its life, the share of hours that it reported and its longest silence.
+
+    A monthly mean from a few hours looks like any other in the trends; this tells them apart.
+    """
     return completeness(load(spark, data_dir, "readings"))

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import iso_text
 from hazeline.functions.rounding import one_decimal
 from hazeline.operators.selection import ordered_list, top
-from hazeline.plans.alerts.stored import latency_summary, level_counts
+from hazeline.plans.alerts.stored import latency_summary, latency_totals, level_counts
 from hazeline.plans.history.trends import trends
+from hazeline.schemas import ALERTS
 from hazeline.sources.catalog import load
 from hazeline.sources.documents import write_document
 from hazeline.sources.files import Location
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 DASHBOARD_LINES = 15
 REPORT_LINES = 10
 
+_SHOWN_ALERT = {name: ALERTS[name] for name in ("id", "sensor_id", "level", "value", "ts")}
+DIGEST = {**_SHOWN_ALERT, "alerts": "bigint", "dated": "bigint", "latency_sum": "double", "latency_max": "double"}
+
 REPORT_COLUMNS = ("sensor_id", "pollutant", "level", "ts", "value", "alerts", "avg_value", "max_value")
 REPORT_SECTIONS = {
     "levels": ("Alerts by severity", ("level", "alerts")),
@@ -45,21 +49,36 @@ def newest_trends(monthly: DataFrame, lines: int) -> DataFrame:
     return first.withColumns({name: one_decimal(name) for name in ("avg_value", "max_value")})
 
 
-def statistics(alerts: DataFrame) -> DataFrame:
-    """One row, even without alerts: their total, their latency, counts by level and the most recent ones."""
+def digest(alerts: DataFrame) -> DataFrame:
+    """All that the statistics need of some alerts: a row of totals per level, and the newest alerts themselves."""
+    return _with_newest(alerts.groupBy("level").agg(*latency_totals()), alerts)
+
+
+def merge_digests(digests: DataFrame) -> DataFrame:
+    """Reduce the rows of several digests to one digest."""
+    sums = (F.sum(name).alias(name) for name in ("alerts", "dated", "latency_sum"))
+    levels = digests.where(F.isnull("id")).groupBy("level").agg(*sums, F.max("latency_max").alias("latency_max"))
+    return _with_newest(levels, digests.where(F.isnotnull("id")))
+
+
+def _with_newest(levels: DataFrame, alerts: DataFrame) -> DataFrame:
+    newest = alerts.select(*_SHOWN_ALERT).orderBy(*newest_first()).limit(DASHBOARD_LINES)
+    return levels.unionByName(newest, allowMissingColumns=True).select(*DIGEST)
+
+
+def statistics(digested: DataFrame) -> DataFrame:
+    """From a digest, one row even without alerts: their total, their latency, counts by level and the newest ones."""
     commonest = Window.orderBy(F.desc("alerts"), F.asc_nulls_last("level"))
-    levels = level_counts(alerts).withColumn("line_no", F.row_number().over(commonest))
-    by_level = levels.agg(ordered_list(F.struct("level", F.col("alerts").alias("count")), "line_no"))
-    recent = newest_alerts(alerts, DASHBOARD_LINES).agg(
+    levels = digested.where(F.isnull("id")).withColumn("line_no", F.row_number().over(commonest))
+    recent = top(digested.where(F.isnotnull("id")), newest_first(), DASHBOARD_LINES, "line_no").agg(
         ordered_list(F.struct("sensor_id", "level", "value", "ts"), "line_no")
     )
-    return latency_summary(alerts).select(
-        F.col("alerts").alias("total"),
-        F.coalesce("avg_seconds", F.lit(0.0)).alias("avg_latency"),
-        F.coalesce("max_seconds", F.lit(0.0)).alias("max_latency"),
-        by_level.scalar().alias("by_level"),
-        recent.scalar().alias("recent"),
-    )
+    return levels.agg(
+        F.zeroifnull(F.sum("alerts")).alias("total"),
+        F.zeroifnull(one_decimal(F.try_divide(F.sum("latency_sum"), F.sum("dated")))).alias("avg_latency"),
+        F.zeroifnull(one_decimal(F.max("latency_max"))).alias("max_latency"),
+        ordered_list(F.struct("level", F.col("alerts").alias("count")), "line_no").alias("by_level"),
+    ).withColumn("recent", recent.scalar())
 
 
 def report_lines(alerts: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -96,7 +115,7 @@ def _aligned(table: Sequence[Sequence[object]]) -> str:
 
 def export_statistics(alerts: DataFrame, path: str) -> DataFrame:
     """Write the statistics as one JSON document, and return their row."""
-    row = materialize(statistics(alerts))
+    row = materialize(statistics(materialize(digest(alerts))))
     write_document(row, path)
     return row
 
@@ -109,21 +128,33 @@ def export_report(alerts: DataFrame, monthly: DataFrame, path: str) -> DataFrame
 
 
 def dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the dashboard's statistics document: alert total, latency, counts by level and the newest alerts."""
+    """Write the dashboard's JSON document of alert totals, latency, levels and newest alerts, and return its row.
+
+    A static file can be served to any number of browsers without a query each.
+    """
     return export_statistics(load(spark, data_dir, "alerts"), f"{run_folder(spark, 'documents')}/stats.json")
 
 
 def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the results report: alerts by severity, latency, the newest alerts and the newest monthly trends."""
+    """Write a text report of alerts by level, latency, the newest alerts and the newest trends, and return its lines.
+
+    It shows on one page that both lanes have run.
+    """
     monthly = trends(load(spark, data_dir, "readings"))
     return export_report(load(spark, data_dir, "alerts"), monthly, f"{run_folder(spark, 'documents')}/report.txt")
 
 
 def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dashboard's most recent alerts."""
+    """The fifteen newest alerts, for the dashboard's list.
+
+    Undated alerts come first, where they get noticed.
+    """
     return newest_alerts(load(spark, data_dir, "alerts"), DASHBOARD_LINES)
 
 
 def trends_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dashboard's newest monthly trends."""
+    """The first fifteen trend rows of the newest month, to one decimal, for the dashboard's table.
+
+    They are computed from the history, so they don't depend on the last rebuild.
+    """
     return newest_trends(trends(load(spark, data_dir, "readings")), DASHBOARD_LINES)

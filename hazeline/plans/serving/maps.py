@@ -1,4 +1,4 @@
-"""The map's layers. Their documents are single files, which the limit on their points keeps small."""
+"""The map's layers: single documents, which the limit on their points keeps small, and tiles, which need no limit."""
 
 from collections.abc import Sequence
 
@@ -9,17 +9,20 @@ from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.geojson import feature_collection, point_feature
 from hazeline.functions.parsing import json_text
 from hazeline.functions.rounding import nearest_tenth
-from hazeline.functions.screening import has_position, is_on_globe, is_pm25
-from hazeline.functions.sphere import map_cell
-from hazeline.operators.selection import ordered_list, top, top_per_key
+from hazeline.functions.screening import has_position, is_on_globe, is_on_web_map, is_pm25
+from hazeline.functions.sphere import CELL, map_cell, web_tile
+from hazeline.operators.selection import last_per_key, ordered_list, top, top_per_key
 from hazeline.plans.serving.dashboard import newest_first
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load, load_scale
 from hazeline.sources.documents import write_document
-from hazeline.sources.workspace import materialize, run_folder
+from hazeline.workspace import materialize, run_folder
 
 ALERT_POINTS = 500
 STATION_READINGS = 5000
 SAMPLE_PER_CELL = 20
+TILE_ZOOM = 4
+SHOWN_STATION = ("sensor_id", "source", "value", "aqi", "category", "lon", "lat")
 
 
 def _write_layer(points: DataFrame, feature: Column, path: str) -> None:
@@ -27,6 +30,14 @@ def _write_layer(points: DataFrame, feature: Column, path: str) -> None:
     write_document(features, path, feature_collection(F.col("features")))
 
 
+def _graded_only(readings: DataFrame, scale: AqiScale) -> DataFrame:
+    return readings.withColumns({"aqi": scale.index(), "category": scale.category()}).where(F.isnotnull("aqi"))
+
+
+def _station_feature() -> Column:
+    return point_feature("source", "sensor_id", nearest_tenth("value").alias("value"), "aqi", "category")
+
+
 def export_alert_layer(alerts: DataFrame, path: str, points: int = ALERT_POINTS) -> DataFrame:
     """Write the newest located alerts as one GeoJSON document, and return them with their ``feature``."""
     shown = ["id", "sensor_id", "pollutant", "level", "value", "ts", "lon", "lat"]
@@ -48,42 +59,69 @@ def export_station_layer(
     A sensor whose newest value cannot be graded is left out; it doesn't fall back on an older one.
     """
     newest = readings.where(is_pm25() & has_position()).orderBy(*newest_first()).limit(newest_readings)
-    graded = (
-        top_per_key(newest, sensor, newest_first(), 1, "rank")
-        .withColumns({"aqi": scale.index(), "category": scale.category()})
-        .where(F.isnotnull("aqi"))
-        .withColumn("feature_no", F.row_number().over(Window.orderBy(*newest_first())))
-    )
-    points = materialize(graded.select("feature_no", "sensor_id", "source", "value", "aqi", "category", "lon", "lat"))
-    shown_value = nearest_tenth("value").alias("value")
-    _write_layer(points, point_feature("source", "sensor_id", shown_value, "aqi", "category"), path)
+    graded = _graded_only(top_per_key(newest, sensor, newest_first(), 1, "rank"), scale)
+    position = F.row_number().over(Window.orderBy(*newest_first()))
+    points = materialize(graded.select(position.alias("feature_no"), *SHOWN_STATION))
+    _write_layer(points, _station_feature(), path)
     return points
 
 
+def export_station_tiles(
+    readings: DataFrame, folder: str, scale: AqiScale = EPA_SCALE, zoom: int = TILE_ZOOM
+) -> DataFrame:
+    """Write each station's newest dated reading on the map as a GeoJSON line, and return the stations by tile.
+
+    The folder must be new, and gets a subfolder ``tile_x=<x>/tile_y=<y>`` for each tile with stations.
+    """
+    on_map = readings.where(is_pm25() & is_on_web_map() & F.isnotnull("ts")).drop("pollutant", "unit")
+    tile = web_tile(zoom)
+    graded = _graded_only(last_per_key(on_map, STATION), scale)
+    stations = materialize(graded.withColumns(tile).select(*tile, *SHOWN_STATION))
+    stations.select(*tile, json_text(_station_feature())).hint("rebalance", *tile).write.partitionBy(*tile).text(folder)
+    return stations
+
+
 def sample_by_cell(alerts: DataFrame, per_cell: int = SAMPLE_PER_CELL, seed: int = 0) -> DataFrame:
     """Draw alerts evenly from every one-degree cell, each with the ``weight`` of the alerts that it stands for.
 
     The draw follows a hash of the id, so it is the same for any order and partitioning of the rows.
     """
-    cell = ["cell_x", "cell_y"]
-    placed = alerts.where(is_on_globe()).withColumns(map_cell(1)).select(*cell, "id")
-    drawn = top_per_key(placed, cell, [F.xxhash64("id", F.lit(seed)), "id"], per_cell, "pick_no")
-    sizes = placed.groupBy(*cell).agg(F.count("*").alias("cell_alerts"))
+    placed = alerts.where(is_on_globe()).withColumns(map_cell(1)).select(*CELL, "id")
+    drawn = top_per_key(placed, CELL, [F.xxhash64("id", F.lit(seed)), "id"], per_cell, "pick_no")
+    sizes = placed.groupBy(*CELL).agg(F.count("*").alias("cell_alerts"))
     weight = F.col("cell_alerts") / F.least("cell_alerts", F.lit(per_cell))
-    return drawn.join(sizes, cell).select(*cell, "pick_no", "id", "cell_alerts", weight.alias("weight"))
+    return drawn.join(sizes, CELL).select(*CELL, "pick_no", "id", "cell_alerts", weight.alias("weight"))
 
 
 def alerts_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the 500 newest located alerts as one GeoJSON document for the hotspot map."""
+    """Write the 500 newest alerts that have a position as a GeoJSON document, and return them.
+
+    Any web map can show the file as it is.
+    """
     return export_alert_layer(load(spark, data_dir, "alerts"), f"{run_folder(spark, 'documents')}/alerts.geojson")
 
 
 def station_map_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the map's station layer from the 5,000 newest located readings: one graded point per sensor."""
+    """Write a graded point for each sensor among the 5,000 newest located readings as GeoJSON, and return the points.
+
+    This is the quick overview in one file; ``station_map_tiles`` has all stations.
+    """
     path = f"{run_folder(spark, 'documents')}/stations.geojson"
     return export_station_layer(load(spark, data_dir, "readings"), path, load_scale(spark, data_dir))
 
 
+def station_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every station's newest graded reading as GeoJSON lines in a folder per map tile, and return the stations.
+
+    A map then fetches only the tiles in view, so no station has to be left out.
+    """
+    folder = run_folder(spark, "station-tiles")
+    return export_station_tiles(load(spark, data_dir, "readings"), folder, load_scale(spark, data_dir))
+
+
 def map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Thin the alert map with a repeatable sample from every cell, so that busy areas don't crowd out the rest."""
+    """Up to twenty alerts drawn from each one-degree cell, weighted by how many they stand for.
+
+    The newest alerts all come from a few busy places; this sample shows every area that has any.
+    """
     return sample_by_cell(load(spark, data_dir, "alerts"))

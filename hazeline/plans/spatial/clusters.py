@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.clock import hour_number, hour_start, utc_month
 from hazeline.functions.screening import is_breach, is_measured, is_on_globe, is_usable
-from hazeline.functions.sphere import map_cell
+from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, map_cell
 from hazeline.operators.clustering import density_clusters, linked_clusters
 from hazeline.operators.components import connected_components
-from hazeline.plans.history.stations import STATION, station_positions
-from hazeline.plans.spatial.grids import CELL, CELLS_PER_DEGREE
+from hazeline.plans.history.stations import station_positions
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 HOTSPOT_KM = 25.0
 HOTSPOT_MIN_POINTS = 4
@@ -70,15 +70,24 @@ def pollution_events(readings: DataFrame) -> DataFrame:
 
 
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each month's hotspots of any shape as dense clusters of alerting positions."""
+    """Each month's alerting positions, grouped into dense clusters or marked as noise.
+
+    Unlike grid cells, clusters follow the shape of a valley or a city and aren't cut by cell borders.
+    """
     return alert_hotspots(load(spark, data_dir, "alerts"))
 
 
 def site_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the stations that different networks list under different ids into physical sites."""
+    """Every station with the site that it belongs to: all stations linked by steps of up to 500 metres.
+
+    Networks list one instrument under different ids, so counting stations overstates how many places are watched.
+    """
     return physical_sites(load(spark, data_dir, "readings"))
 
 
 def smoke_event_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow pollution events through space and time by joining breaching cells that touch in neighbouring hours."""
+    """Each connected spell of breaches across neighbouring map cells and hours, with its extent and peak.
+
+    A drifting plume is one event here, where it would be thousands of alerts.
+    """
     return pollution_events(load(spark, data_dir, "readings"))

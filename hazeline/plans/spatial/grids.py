@@ -9,13 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import utc_day, utc_month
-from hazeline.functions.screening import is_measured, is_on_globe, is_usable
-from hazeline.functions.sphere import EARTH_RADIUS_KM, MAX_TILE_LAT, distance_km, map_cell, web_tile
+from hazeline.functions.screening import is_measured, is_on_globe, is_on_web_map, is_usable
+from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, EARTH_RADIUS_KM, distance_km, map_cell, web_tile
 from hazeline.operators.evaluation import compute_once
 from hazeline.sources.catalog import load
 
-CELL = ["cell_x", "cell_y"]
-CELLS_PER_DEGREE = 2
 MAX_ZOOM = 12
 NODES_PER_DEGREE = 4
 SURFACE_REACH_KM = 50.0
@@ -72,7 +70,7 @@ def tile_pyramid(readings: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """Readings, sensors, mean and maximum per web-map tile at every zoom, all from one summary at the finest."""
     tile = ["tile_x", "tile_y"]
     finest = (
-        readings.where(is_usable() & is_on_globe() & F.col("lat").between(-MAX_TILE_LAT, MAX_TILE_LAT))
+        readings.where(is_usable() & is_on_web_map())
         .withColumns(web_tile(max_zoom))
         .groupBy(*tile, "sensor_id")
         .agg(F.count("*").alias("count"), F.sum("value").alias("sum"), F.max("value").alias("max"))
@@ -131,20 +129,32 @@ def air_surface(readings: DataFrame, reach_km: float = SURFACE_REACH_KM) -> Data
 
 
 def hotspot_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank half-degree map cells by the alerts raised in them."""
+    """All half-degree cells with alerts, the busiest first.
+
+    The numbers of sensors and of days tell a polluted area from one noisy sensor or one bad day.
+    """
     return ranked_cells(load(spark, data_dir, "alerts"))
 
 
 def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each map cell, month by month, by how far its surroundings stand above the rest of the network."""
+    """A z-score per month and half-degree cell for how far its neighbourhood lies above the whole network.
+
+    A score above about two is unlikely to be chance, which a map of plain means cannot tell.
+    """
     return cell_significance(load(spark, data_dir, "readings"))
 
 
 def map_tile_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the whole history per web-map tile at every zoom level, so the map needs no cap on points."""
+    """Readings, sensors, mean and maximum for every web-map tile from zoom 0 to 12.
+
+    A map can draw the whole history from these few rows per view.
+    """
     return tile_pyramid(load(spark, data_dir, "readings"))
 
 
 def daily_air_surface(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a daily concentration surface between the stations."""
+    """A daily estimate for each node of a quarter-degree grid within 50 km of a sensor.
+
+    Most people don't live beside a sensor. ``points`` tells how much data an estimate rests on.
+    """
     return air_surface(load(spark, data_dir, "readings"))

@@ -2,18 +2,19 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import MINUTE, floor_div
 from hazeline.functions.screening import is_measured, is_on_globe, is_usable
-from hazeline.operators.presence import block_of, count_present, merge_presence, presence
+from hazeline.operators.neighbourhood import count_nearby
 from hazeline.operators.proximity import join_within
 from hazeline.operators.skew import find_hot_keys, salted_join
-from hazeline.plans.history.stations import STATION, station_positions
+from hazeline.plans.history.stations import station_positions
 from hazeline.plans.sensors.series import hourly_means
+from hazeline.schemas import STATION
 from hazeline.sources.catalog import load
-from hazeline.sources.workspace import materialize
+from hazeline.workspace import materialize
 
 SIDE_BY_SIDE_KM = 1.0
 MIN_SHARED_HOURS = 24
@@ -30,11 +31,15 @@ def value_range(name: Column | str) -> Column:
     return F.max(name) - F.min(name)
 
 
-def _station_days(readings: DataFrame) -> DataFrame:
-    """Per station and numbered ``day``, the station's position and its ``means``, a map of at most 24 hours."""
+def _station_days(readings: DataFrame, min_hours: int) -> DataFrame:
+    """For stations with enough hours in all: per numbered ``day``, the position and a map of hourly ``means``."""
     by_day = hourly_means(readings, keys=STATION).groupBy(*STATION, floor_div(F.col("hour"), 24).alias("day"))
-    means = F.map_from_entries(F.collect_list(F.struct("hour", "value")))
-    return by_day.agg(means.alias("means")).join(station_positions(readings), STATION)
+    return (
+        by_day.agg(F.map_from_entries(F.collect_list(F.struct("hour", "value"))).alias("means"))
+        .withColumn("hours", F.sum(F.size("means")).over(Window.partitionBy(*STATION)))
+        .where(F.col("hours") >= min_hours)
+        .join(station_positions(readings), STATION)
+    )
 
 
 def agreement(readings: DataFrame, km: float = SIDE_BY_SIDE_KM, min_hours: int = MIN_SHARED_HOURS) -> DataFrame:
@@ -45,7 +50,7 @@ def agreement(readings: DataFrame, km: float = SIDE_BY_SIDE_KM, min_hours: int =
     """
     used = readings.where(is_usable() & is_on_globe() & is_measured() & F.isnotnull("source"))
     here, there = ["day", "source", "lat", "lon"], ["day", "other_source", "other_lat", "other_lon"]
-    days = materialize(_station_days(used).select(*here, "sensor_id", "means"))
+    days = materialize(_station_days(used, min_hours).select(*here, "sensor_id", "means"))
     spots = days.select(*here).distinct()
     close = join_within(spots, spots.toDF(*there), km, ["day"], where=F.col("source") < F.col("other_source"))
     of_a, of_b = days.toDF(*here, "sensor_a", "means_a"), days.toDF(*there, "sensor_b", "means_b")
@@ -75,28 +80,24 @@ def agreement(readings: DataFrame, km: float = SIDE_BY_SIDE_KM, min_hours: int =
 
 
 def neighbour_support(alerts: DataFrame, km: float = SUPPORT_KM, reach: int = SUPPORT_REACH) -> DataFrame:
-    """For every located alert, the number of other sensors that alerted within ``km`` and ``reach`` microseconds.
-
-    Alerts are never paired with alerts. Each alerting position learns, once per block of time, when each sensor
-    near it is in reach, and a running count then answers for all its alerts.
-    """
-    position = ["lat", "lon"]
+    """For every located alert, the number of other sensors that alerted within ``km`` and ``reach`` microseconds."""
     located = alerts.where(is_on_globe() & is_measured()).dropna(subset=["sensor_id", "ts"])
-    timed = located.select("id", "sensor_id", *position, F.unix_micros("ts").alias("at"))
-    asking = materialize(timed.select(*position, block_of(F.col("at"), reach).alias("block")).distinct())
-    as_other = {axis: f"other_{axis}" for axis in position}
-    sighted = presence(timed, ["sensor_id", *position], reach).withColumnsRenamed(as_other)
-    around = merge_presence(join_within(asking, sighted, km, ["block"]), [*position, "sensor_id"])
-    counts = count_present(timed, around, position, reach, "sensors")
-    answered = salted_join(timed, counts, [*position, "at"], ["id"])
+    timed = located.select("id", "sensor_id", "lat", "lon", F.unix_micros("ts").alias("at"))
+    answered = salted_join(timed, count_nearby(timed, "sensor_id", km, reach, "sensors"), ["lat", "lon", "at"], ["id"])
     return answered.select("id", "sensor_id", (F.col("sensors") - 1).alias("neighbours"))
 
 
 def colocated_sensor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the networks where their stations stand side by side."""
+    """For every two stations of different networks within a kilometre, how well their hourly means agree.
+
+    They breathe the same air, so what differs is the instruments.
+    """
     return agreement(load(spark, data_dir, "readings"))
 
 
 def alert_neighbour_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell area-wide pollution from one faulty sensor by counting the others that alerted nearby at the time."""
+    """Every located alert with the number of other sensors that alerted within 10 km and half an hour.
+
+    Real smoke reaches the neighbours too; an alert without any is more likely a barbecue or a fault.
+    """
     return neighbour_support(load(spark, data_dir, "alerts"))

@@ -73,15 +73,24 @@ def alerts_by_box(places: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the map's place search: the five nearest stations to every place, with their latest values."""
+    """For each place, its five nearest sensors with their distance and newest value.
+
+    There is no limit on the distance, so a search for a remote place gets an answer too.
+    """
     return stations_near(load(spark, data_dir, "places"), load(spark, data_dir, "readings"))
 
 
 def place_monthly_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll readings up to monthly trends per named area, by the outlines that contain them."""
+    """Readings, sensors, mean and maximum per month inside the outline of each place.
+
+    People ask about towns and regions, not sensor ids. A reading counts for all places that hold it.
+    """
     return monthly_by_outline(load(spark, data_dir, "places"), load(spark, data_dir, "readings"))
 
 
 def box_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every place's bounding box and summarise the alerts inside it."""
+    """For each place, whether its bounding box is valid and, if so, the alerts and sensors inside.
+
+    An invalid box gives nulls and not zeros, so that a typo isn't read as clean air.
+    """
     return alerts_by_box(load(spark, data_dir, "places"), load(spark, data_dir, "alerts"))

@@ -18,6 +18,9 @@ READING_FIELDS = {
 }
 READINGS = {"id": "bigint", **READING_FIELDS}
 
+# Networks number their sensors independently, so it takes both columns to name one instrument.
+STATION = ["source", "sensor_id"]
+
 # An alert's value is the AQI, not the concentration, and its level is the AQI category.
 ALERT_FIELDS = {
     "source": "string",

@@ -32,6 +32,7 @@ def wanted_files(requests: DataFrame, repeats: bool = True) -> DataFrame:
     return (
         requests.where(F.col("start_day") <= F.col("end_day"))
         .withColumn("location", F.explode(locations if repeats else F.array_distinct(locations)))
+        .repartition(requests.sparkSession.sparkContext.defaultParallelism, "request_id", "location")
         .withColumn("day_number", F.explode(F.sequence(F.unix_date("start_day"), F.unix_date("end_day"))))
         .select("request_id", "location", F.date_from_unix_date("day_number").alias("day"))
         .withColumn("file_path", F.format_string(PATH_FORMAT, "location", F.year("day"), F.month("day"), F.day("day")))

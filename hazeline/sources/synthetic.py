@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazeline.functions.clock import SECOND
 from hazeline.functions.screening import PLACEHOLDER_SOURCE, PM25, UNIT, Box
 
 # The placeholder network: sensors s1 to s20, their values in ug/m3 and the area they stand in.
@@ -37,6 +38,9 @@ def synthetic_readings(spark: SparkSession, count: int, seed: int = 0) -> DataFr
 
 
 def synthetic_stream(spark: SparkSession, per_second: int, seed: int = 0) -> DataFrame:
-    """An endless stream of placeholder readings at a steady rate."""
+    """An endless stream of placeholder readings: one poll a second, stamped with the moment at which it is due."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", per_second).load().toDF("tick", "id")
-    return ticks.withColumns(placeholder_fields(F.struct("id", F.lit(seed)), F.col("tick"))).drop("tick")
+    # The source spreads the times of a poll's rows over the second before it hands them out together.
+    until_poll = F.floor((per_second - F.col("id") % per_second) * SECOND / per_second)
+    polled_at = F.timestamp_micros(F.unix_micros("tick") + until_poll)
+    return ticks.withColumns(placeholder_fields(F.struct("id", F.lit(seed)), polled_at)).drop("tick")

@@ -20,7 +20,6 @@ from hazeline.sources.catalog import load_scale
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.messages import decode_messages
 from hazeline.sources.tables import AppendTable
-from hazeline.sources.workspace import run_folder
 from hazeline.streaming.arrivals import ARRIVAL_ORDER, MAX_DELAY, advancing, horizon
 from hazeline.streaming.replay import replay_topic, stream_table
 from hazeline.streaming.runtime import (
@@ -33,6 +32,7 @@ from hazeline.streaming.runtime import (
     progress_folder,
     start_batches,
 )
+from hazeline.workspace import run_folder
 
 REPLAY_BATCHES = 3
 
@@ -144,7 +144,10 @@ def _live_alerts(batch: Batch, earlier: DataFrame, rule: AlertRule) -> DataFrame
 
 
 def alert_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the whole topic once, storing one alert per sensor and breaching AQI."""
+    """Stream the retained topic to its end, and return the stored alerts: the first of each sensor and AQI.
+
+    This catches up on a backlog and then stops. Nothing counts as late, and a second run adds nothing.
+    """
     destination = run_folder(spark, "drain")
     rule = AlertRule(scale=load_scale(spark, data_dir))
     start_drain(stream_table(spark, data_dir, "reading_messages"), destination, rule).awaitTermination()
@@ -158,10 +161,16 @@ def _replayed_alerts(spark: SparkSession, data_dir: str, start_job) -> DataFrame
 
 
 def alert_stream_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the exact alert stream, in which a sensor's unchanged AQI alerts at most once an hour, across restarts."""
+    """Replay the topic through the exact alert stream, restarting it between batches, and return its alerts.
+
+    A sensor's unchanged AQI alerts once an hour, and breaches that arrive over an hour late are ignored.
+    """
     return _replayed_alerts(spark, data_dir, start_live)
 
 
 def alert_stream_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the alert stream in which lateness and repeat suppression both trail the newest breach by one hour."""
+    """Replay the topic through the alert stream that suppresses by Spark's watermark, and return its alerts.
+
+    A repeat stays quiet for at least an hour. How much longer depends on the batches, so the rows aren't fixed.
+    """
     return _replayed_alerts(spark, data_dir, start_watermarked)

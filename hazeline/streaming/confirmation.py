@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.clock import MINUTE
 from hazeline.functions.screening import LOW_COST_SOURCE, TRUSTED_SOURCE, is_breach, is_on_globe
-from hazeline.functions.sphere import map_cell
+from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, map_cell
 from hazeline.operators.presence import count_present, presence
 from hazeline.operators.running import peak, trailing
 from hazeline.operators.skew import HotKeys, find_hot_keys, salted_join
-from hazeline.plans.spatial.grids import CELL, CELLS_PER_DEGREE
 from hazeline.streaming.arrivals import horizon, timely_messages
 from hazeline.streaming.replay import replay_topic
 from hazeline.streaming.runtime import CONTINUOUSLY, Batch, Carryover, Trigger, start_batches
@@ -40,7 +39,8 @@ def confirmation_state(spark: SparkSession, destination: str) -> Carryover:
 def judge_breaches(breaches: DataFrame, witnesses: DataFrame, crowded: HotKeys) -> DataFrame:
     """Add to each breach the number and greatest value of the monitors within reach in its cell, and a verdict."""
     moment = [*CELL, "at"]
-    monitors = count_present(breaches, presence(witnesses, [*CELL, "sensor_id"], REACH), CELL, REACH, "monitors")
+    present = presence(witnesses, [*CELL, "sensor_id"], REACH)
+    monitors = count_present(breaches.select(*moment).distinct(), present, CELL, REACH, "monitors", bool(crowded))
     # Moving the witnesses back by the reach turns the period around a breach into a period that ends at it.
     line = (
         witnesses.select(*CELL, (F.col("at") - REACH).alias("at"), "value")
@@ -83,5 +83,8 @@ def verdicts(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def stream_cross_source_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each live breach of a low-cost sensor against the trusted stations reporting from the same map cell."""
+    """Every live breach of a low-cost sensor, as confirmed, disputed or unchecked by the monitors in its map cell.
+
+    Low-cost sensors read high, so their breaches deserve a second opinion.
+    """
     return verdicts(spark, replay_topic(spark, data_dir, start_confirmation))

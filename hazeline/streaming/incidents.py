@@ -160,15 +160,24 @@ def silences(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def stream_breach_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group a sensor's live breaches into incidents, so that one spell of bad air is one record."""
+    """Each sensor's live breaches, joined into sessions that end after an hour without one.
+
+    A long spell of bad air becomes one row to follow instead of an alert for every change of AQI.
+    """
     return sessions(spark, replay_topic(spark, data_dir, start_sessions))
 
 
 def stream_category_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notify when a sensor's AQI category worsens or improves, including the all-clear."""
+    """A row for each message that moves its sensor into another AQI category.
+
+    Alerts only ever bring bad news; these rows also say when the air has cleared.
+    """
     return category_changes(spark, replay_topic(spark, data_dir, start_change_watch, scale=load_scale(spark, data_dir)))
 
 
 def stream_silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise a notice when a sensor stops reporting for over an hour, and close it when the sensor returns."""
+    """Each time that a sensor sent nothing for over an hour, with the time of its return if it came back.
+
+    A dead sensor raises no alerts, which looks just like clean air.
+    """
     return silences(spark, replay_topic(spark, data_dir, start_silence_watch))

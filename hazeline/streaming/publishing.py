@@ -13,9 +13,9 @@ from hazeline.sources.messages import as_messages, encode_reading
 from hazeline.sources.synthetic import synthetic_stream
 from hazeline.sources.tables import AppendTable
 from hazeline.sources.topics import publish
-from hazeline.sources.workspace import run_folder
 from hazeline.streaming.replay import stream_table
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
+from hazeline.workspace import run_folder
 
 PUBLISHED = {
     "response_id": "bigint",
@@ -74,7 +74,10 @@ def start_synthetic_feed(
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn feed responses, as they land, into one JSON message per reading inside the US box."""
+    """Publish each screened reading of the contiguous US as its response lands, and return the messages.
+
+    This is the head of the real-time lane. Neither a restart nor a response that lands twice repeats a message.
+    """
     folder = run_folder(spark, "publishing")
     outbox, topic = f"{folder}/outbox", f"{folder}/topic"
     responses = stream_table(spark, data_dir, "feed_responses")

@@ -12,8 +12,8 @@ from hazeline.schemas import READING_MESSAGES, TABLES
 from hazeline.sources.catalog import load, table_path
 from hazeline.sources.files import Location
 from hazeline.sources.tables import batch_size_option, stream_parquet
-from hazeline.sources.workspace import run_folder
 from hazeline.streaming.runtime import UNTIL_DRAINED
+from hazeline.workspace import run_folder
 
 MESSAGES_PER_CORE = 5_000_000
 

@@ -62,6 +62,10 @@ class Batch:
     size: int
     last_arrival: int | None
 
+    def is_in(self, table: SnapshotTable) -> bool:
+        """Tell whether a table that notes its last ``batch`` has taken this one. No earlier one can come again."""
+        return table.notes.get("batch") == self.name
+
     def hot_keys(self, keys: Sequence[str]) -> HotKeys:
         """The batch's hot keys. A small batch can have none, and isn't searched."""
         return find_hot_keys(self.rows, keys) if self.size > ROWS_PER_PART.of(self.rows) else HotKeys(keys)

@@ -19,10 +19,10 @@ from hazeline.schemas import READING_FIELDS, READING_MESSAGES
 from hazeline.sources.catalog import load, load_scale, replace_table
 from hazeline.sources.messages import decode_messages, message_status
 from hazeline.sources.tables import AppendTable, SnapshotTable
-from hazeline.sources.workspace import materialize, run_folder
 from hazeline.streaming.arrivals import ARRIVAL_ORDER
 from hazeline.streaming.replay import replay_topic, stream_table
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -138,7 +138,7 @@ def start_noise_watch(messages: DataFrame, destination: str, trigger: Trigger =
     table = SnapshotTable(messages.sparkSession, destination, COUNTERS)
 
     def store(batch: Batch) -> None:
-        if table.notes.get("batch") != batch.name:
+        if not batch.is_in(table):
             weighted = batch.rows.withColumn("count", F.lit(1)).unionByName(table.read())
             seen = table.notes.get("messages", 0) + batch.size
             table.replace(frequent_keys(weighted, "sensor_id", NOISY_COUNTERS), batch=batch.name, messages=seen)
@@ -156,17 +156,26 @@ def noisy_sensors(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode every topic message against the reading schema, setting unreadable and incomplete ones apart."""
+    """Every message of the topic with its fields and a status, with the unreadable ones copied to a quarantine.
+
+    The streams skip what they cannot use; this shows what that is.
+    """
     return decode_with_quarantine(spread(load(spark, data_dir, "reading_messages")), run_folder(spark, "quarantine"))
 
 
 def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Help choose a lateness allowance by counting the messages that each would treat as late."""
+    """For six allowances from none to a day, the messages and breaches that a watermark would drop as late.
+
+    A longer allowance loses less and holds more state; these counts are the basis for choosing.
+    """
     return lateness_profile(spread(load(spark, data_dir, "reading_messages")))
 
 
 def drain_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show that a drain lost nothing by accounting for every message of the topic."""
+    """Drain the topic and return, per hour of arrival, what became of every message.
+
+    It raises ``MessagesLost`` unless the counts add up to the topic's size, and logs the speed of the drain.
+    """
     destination = run_folder(spark, "tallies")
     in_topic = load(spark, data_dir, "reading_messages").count()
     rule = AlertRule(scale=load_scale(spark, data_dir))
@@ -175,5 +184,8 @@ def drain_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noisy_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sensors that flood the topic, with state that doesn't grow with the number of sensors."""
+    """The sensors that sent more than about a thousandth of all messages, with their estimated counts.
+
+    A runaway sensor can be found this way with 2,000 counters, however many sensors there are.
+    """
     return noisy_sensors(spark, replay_topic(spark, data_dir, start_noise_watch))

@@ -11,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.clock import day_label
 from hazeline.functions.screening import is_breach, is_measured, is_on_globe
-from hazeline.functions.sphere import map_cell
-from hazeline.plans.spatial.grids import CELL, CELLS_PER_DEGREE
+from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, map_cell
 from hazeline.sources.catalog import load_scale
 from hazeline.sources.tables import SnapshotTable
 from hazeline.streaming.arrivals import timely_messages, with_safe_watermark
@@ -58,7 +57,7 @@ def start_category_counts(
     table = SnapshotTable(messages.sparkSession, destination, CATEGORY_HOURS)
 
     def store(batch: Batch) -> None:
-        if table.notes.get("batch") != batch.name:
+        if not batch.is_in(table):
             by_hour = batch.rows.unionByName(table.read()).groupBy("hour", "category")
             merged = by_hour.agg(
                 F.max("messages").alias("messages"),
@@ -93,7 +92,7 @@ def start_hotspot_watch(messages: DataFrame, destination: str, trigger: Trigger
     table = _cell_windows(messages.sparkSession, destination)
 
     def store(batch: Batch) -> None:
-        if table.notes.get("batch") != batch.name:
+        if not batch.is_in(table):
             days = batch.rows.agg(F.collect_set(table.partition)).first()[0]
             by_cell = batch.rows.unionByName(table.read(days)).groupBy("window_start", *CELL)
             merged = by_cell.agg(F.sum("sensors").alias("sensors"), F.max("max_value").alias("max_value"))
@@ -119,11 +118,17 @@ def live_hotspots(spark: SparkSession, destination: str, min_sensors: int = HOTS
 
 
 def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live hourly counts of readings and sensors in each AQI category."""
+    """Messages, sensors, mean and maximum per hour and AQI category, as a stream keeps them current.
+
+    The running hour is included, so a chart shows a change of the air as it happens.
+    """
     destination = replay_topic(spark, data_dir, start_category_counts, scale=load_scale(spark, data_dir))
     return category_counts(spark, destination)
 
 
 def stream_sliding_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect live hotspots: map cells in which three or more sensors breach within a sliding hour."""
+    """The map cells and sliding hours in which at least three sensors breached, as a stream finds them.
+
+    Three sensors rarely fail together, so these call for a warning to the whole area.
+    """
     return live_hotspots(spark, replay_topic(spark, data_dir, start_hotspot_watch))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from hazeline.limits import BROADCAST_ROWS, EDGES_PER_TASK, ROWS_PER_PART
+from hazeline.limits import BROADCAST_ROWS, EDGES_PER_TASK, POINTS_PER_CUBE, ROWS_PER_PART
 from hazeline.session import build_session
 from tests import network
 from tests.runs import Runs
@@ -38,7 +38,7 @@ def strained(spark) -> SparkSession:
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
     session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    for limit, value in ((ROWS_PER_PART, 10), (BROADCAST_ROWS, 0), (EDGES_PER_TASK, 50)):
+    for limit, value in ((ROWS_PER_PART, 10), (BROADCAST_ROWS, 0), (EDGES_PER_TASK, 50), (POINTS_PER_CUBE, 3)):
         session.conf.set(limit.setting, value)
     return session
 

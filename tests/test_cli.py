@@ -6,10 +6,12 @@ from datetime import datetime
 import pytest
 
 from hazeline.cli import main
+from hazeline.plans.serving.maps import export_station_tiles
 from hazeline.sources.catalog import open_table
 from tests.comparing import values_of
 from tests.network import write_tables
-from tests.rows import START, at, message, openaq_page, write_table
+from tests.rows import START, at, message, openaq_page, table, write_table
+from tests.topics import lose_last_commit
 
 DOCUMENTS = ("stats.json", "alerts.geojson", "stations.geojson", "coverage.json")
 
@@ -83,6 +85,26 @@ def test_exported_documents_keep_order_nulls_and_text(run, tmp_path):
     assert name in report and report.count("\n===") == 4
 
 
+def test_live_statistics_equal_a_full_export(run, tmp_path):
+    alerts = [{"id": n, "ts": at(-n % 7), "level": (None, "Unhealthy", "Hazardous")[n % 3]} for n in range(40)]
+    for number, part in enumerate((alerts[:25], alerts[25:])):
+        write_table(tmp_path / "stored" / f"{number}.parquet", "alerts", part)
+        run("live-stats", tmp_path / "stored", tmp_path / "digest", tmp_path / "stats.json", "--trigger", "once")
+        lose_last_commit(tmp_path / "digest")
+    assert json.loads((tmp_path / "stats.json").read_text()) == export(run, tmp_path, alerts=alerts)[0]
+
+
+def test_station_tiles_hold_one_feature_per_line(spark, tmp_path):
+    readings = table(spark, "readings", [{}, {"source": "airnow"}, {"sensor_id": "east", "lon": 180.0, "lat": -1.0}])
+    export_station_tiles(readings, str(tmp_path / "tiles"), zoom=1)
+    found = [
+        (str(path.parent.relative_to(tmp_path / "tiles")), json.loads(line)["geometry"]["coordinates"])
+        for path in tmp_path.glob("tiles/*/*/part-*")
+        for line in path.read_text().splitlines()
+    ]
+    assert sorted(found) == [("tile_x=0/tile_y=0", [-74, 40])] * 2 + [("tile_x=1/tile_y=1", [180, -1])]
+
+
 def test_documents_exist_even_without_rows(run, tmp_path):
     stats, layer, stations, coverage = export(run, tmp_path)
     assert stats == {"total": 0, "avg_latency": 0, "max_latency": 0, "by_level": [], "recent": []}

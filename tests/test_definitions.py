@@ -1,5 +1,7 @@
 """Every named query against the SQL that defines it: on realistic, awkward and empty tables."""
 
+from pathlib import Path
+
 import pytest
 
 from hazeline.definitions import has_definition
@@ -33,5 +35,6 @@ def test_open_ended_query_makes_nothing_of_nothing(runs, name):
     assert runs[name].num_rows == (1 if name == "coverage_approx" else 0)
 
 
-def test_every_query_states_its_purpose():
-    assert all(query.__doc__ for query in named_queries().values())
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name, query in named_queries().items() if query.__doc__.splitlines()[0] not in catalogue] == []

@@ -45,7 +45,8 @@ def test_latency_percentiles_hold_about_their_positions(runs):
         latencies = groups.pop((month, source))
         assert (count, greatest) == (len(latencies), latencies[-1])
         for share, estimate in zip((0.5, 0.95, 0.99), percentiles):
-            assert estimate in [x for rank, x in enumerate(latencies, 1) if abs(rank - share * count) <= count / 500 + 1]
+            ranks = [rank for rank, latency in enumerate(latencies, 1) if latency == estimate]
+            assert any(abs(rank - share * count) <= count / 500 + 1 for rank in ranks)
     assert not groups
 
 

@@ -65,7 +65,8 @@ def land(folder: Path, source: str, poll: int, body: str) -> None:
     ],
 )
 def test_each_feed_maps_to_readings(spark, source, body, expected):
-    readings = feed_readings(parse_bodies(table(spark, "feed_responses", [{"source": source, "body": json.dumps(body)}])))
+    responses = table(spark, "feed_responses", [{"source": source, "body": json.dumps(body)}])
+    readings = feed_readings(parse_bodies(responses))
     assert_same_rows(readings.select("record_no", "sensor_id", "value", "unit", "lat", "lon"), expected)
 
 

@@ -61,11 +61,11 @@ def test_trailing_periods(events, include_start):
     for number, key, minute, _ in EVENTS:
         so_far = [(minute - earlier, value) for earlier, _, value in in_order(key) if earlier <= minute]
         period = [value for age, value in so_far if age < span + include_start]
-        expected.append((number, sum(period), max(period), len(so_far)))
+        expected.append((number, sum(period), max(period)))
     measures = {"sum": total(F.col("value")), "max": peak(F.col("value"))}
     hot = find_hot_keys(events, ["key"])
-    found = trailing(events, hot, span * MINUTE, measures, {"seen": total(F.lit(1))}, include_start)
-    assert_same_rows(found.select("id", "sum", "max", "seen"), expected)
+    found = trailing(events, hot, span * MINUTE, measures, include_start)
+    assert_same_rows(found.select("id", "sum", "max"), expected)
 
 
 def test_running_totals_per_key(events):
@@ -120,7 +120,8 @@ def test_members_in_reach_of_a_moment(events):
         for _, key, minute, _ in EVENTS
     }
     sighted = presence(events, ["key", "value"], reach * MINUTE)
-    assert_same_rows(count_present(events, sighted, ["key"], reach * MINUTE, "members"), list(expected))
+    moments, crowded = events.select("key", "at").distinct(), bool(find_hot_keys(events, ["key"]))
+    assert_same_rows(count_present(moments, sighted, ["key"], reach * MINUTE, "members", crowded), list(expected))
 
 
 @pytest.mark.parametrize("join", [salted_join, lookup_join])

@@ -12,6 +12,7 @@ from hazeline.functions.sphere import EARTH_RADIUS_KM
 from hazeline.operators.areas import join_polygons
 from hazeline.operators.clustering import density_clusters, linked_clusters
 from hazeline.operators.components import connected_components
+from hazeline.operators.neighbourhood import count_nearby
 from hazeline.operators.proximity import join_within, nearest
 from tests.comparing import assert_same_rows
 
@@ -82,23 +83,36 @@ def test_density_clusters(points, close_pairs):
     assert_same_rows(density_clusters(points, [], 5, 4).select("lat", "lon", "role", "cluster"), expected)
 
 
-@pytest.mark.parametrize("available", [2, None])
-def test_nearest_targets_however_far_or_few(spark, available):
+@pytest.mark.parametrize(("available", "within"), [(2, math.inf), (None, math.inf), (None, 4.0)])
+def test_nearest_targets_however_far_or_few(strained, available, within):
     targets = list(enumerate([POINTS[0]] * 6 + POINTS))[:available]
-    seekers = list(enumerate([POINTS[0], (-17.0, -179.99), (90.0, 0.0), (-60.0, 100.0), (20.0, -40.0)]))
+    seekers = list(enumerate([POINTS[0], (-17.0, -179.99), (90.0, 0.0), (0.0, 0.0), (-60.0, 100.0), (20.0, -40.0)]))
     expected = [
         (seeker, target, rank)
         for seeker, centre in seekers
-        for rank, (_, target) in enumerate(sorted((km(centre, point), name) for name, point in targets)[:3], 1)
+        for rank, (far, target) in enumerate(sorted((km(centre, point), name) for name, point in targets)[:3], 1)
+        if far <= within
     ]
 
     def frame(rows: list[tuple], name: str):
-        return spark.createDataFrame([(key, *point) for key, point in rows], f"{name} int, lat double, lon double")
+        return strained.createDataFrame([(key, *point) for key, point in rows], f"{name} int, lat double, lon double")
 
-    found = nearest(frame(seekers, "seeker"), "seeker", frame(targets, "target"), "target", 3)
+    found = nearest(frame(seekers, "seeker"), "seeker", frame(targets, "target"), "target", 3, within)
     assert_same_rows(found.select("seeker", "target", "rank"), expected)
 
 
+def test_roaming_members_count_once_in_a_neighbourhood(either_session):
+    draw = random.Random(11)
+    sightings = [(draw.randrange(40), draw.choice(POINTS), draw.randrange(-30, 30)) for _ in range(500)]
+    expected = {
+        (*here, now, len({who for who, there, then in sightings if abs(then - now) <= 8 and km(here, there) <= 9}))
+        for _, here, now in sightings
+    }
+    rows = [(member, *point, moment) for member, point, moment in sightings]
+    frame = either_session.createDataFrame(rows, "sensor int, lat double, lon double, at bigint")
+    assert_same_rows(count_nearby(frame, "sensor", 9.0, 8, "sensors"), list(expected))
+
+
 def test_polygons_follow_the_even_odd_rule(spark, points):
     draw = random.Random(7)
     tangles = [[(draw.uniform(-74.4, -73.6), draw.uniform(39.7, 40.3)) for _ in range(size)] for size in (2, 3, 9, 60)]

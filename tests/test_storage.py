@@ -17,7 +17,7 @@ from hazeline.sources.catalog import open_checked, open_table, replace_table
 from hazeline.sources.documents import write_document
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.tables import AppendTable, DailyTable, SnapshotTable
-from hazeline.sources.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
+from hazeline.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
 from tests.comparing import assert_same_rows, rows_of, values_of
 from tests.rows import at, table
 
