@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from hazeline.cli import batch, live, reports
+from hazeline.cli import batch, live, models, reports
 from hazeline.cli.commands import Command
 from hazeline.schemas import SchemaError
 from hazeline.session import build_session
@@ -19,7 +19,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="hazeline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for module in (batch, live, reports):
+    for module in (batch, live, models, reports):
         for member in vars(module).values():
             if isinstance(member, Command):
                 member.add_to(commands)

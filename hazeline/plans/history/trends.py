@@ -145,12 +145,13 @@ def trends_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     Each instalment reads only its own rows and rewrites only their months, which is how a long history stays current.
     """
     readings = load(spark, data_dir, "readings")
-    table = incremental_trends(spark, run_folder(spark, "trends"))
+    destination = run_folder(spark, "trends")
     first, last = readings.agg(F.min("id"), F.max("id")).first()
     if first is not None:
         for increment in range(1, INCREMENTS + 1):
-            merge_increment(table, readings.where(F.col("id") <= first + (last - first) * increment // INCREMENTS))
-    return table.read().select(*TREND_KEY, "value_count", "avg_value", "max_value")
+            arrived = readings.where(F.col("id") <= first + (last - first) * increment // INCREMENTS)
+            merge_increment(incremental_trends(spark, destination), arrived)
+    return incremental_trends(spark, destination).read().select(*TREND_KEY, "value_count", "avg_value", "max_value")
 
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,10 +60,11 @@ def store_by_month(readings: DataFrame, destination: str) -> DataFrame:
 def aqi_grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AQI, category and map colour of every PM2.5 reading.
 
-    Null and negative values stay ungraded and grey. ``AqiScale.register`` offers the same grading in SQL.
+    Null and negative values stay ungraded and grey. The session also gets the same grading as SQL functions.
     """
-    rows = graded(load(spark, data_dir, "readings"), load_scale(spark, data_dir))
-    return rows.select("id", "value", "aqi", "category", "color")
+    scale = load_scale(spark, data_dir)
+    scale.register(spark)
+    return graded(load(spark, data_dir, "readings"), scale).select("id", "value", "aqi", "category", "color")
 
 
 def history_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:

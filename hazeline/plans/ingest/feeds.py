@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.parsing import is_json
@@ -19,6 +19,8 @@ from hazeline.workspace import run_folder
 
 log = logging.getLogger(__name__)
 
+PROBLEMS = ("unknown_source", "failed", "unreadable")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -31,6 +33,25 @@ class IngestReport:
     rows_written: int
 
 
+def _is_feed() -> Column:
+    return F.col("source").isin(*ALL_SOURCES)
+
+
+def _problem() -> Column:
+    """Why a parsed response can give no readings, or null."""
+    return (
+        F.when(~_is_feed(), "unknown_source")
+        .when(F.col("outcome") != "ok", "failed")
+        .when(F.isnull("records"), "unreadable")
+    )
+
+
+def unusable_responses(responses: DataFrame) -> DataFrame:
+    """Each response that is from no known feed, failed or holds no list of records, with that ``problem``."""
+    judged = parse_bodies(distinct_responses(responses)).withColumn("problem", _problem())
+    return judged.dropna(subset="problem").select("response_id", "poll_id", "source", "page", "fetched_at", "problem")
+
+
 def ingest_responses(
     responses: DataFrame,
     destination: str,
@@ -43,19 +64,12 @@ def ingest_responses(
     Every row keeps its ``response_id``, so the table itself records what was loaded and a rerun adds nothing twice.
     """
     table = loaded_readings(responses.sparkSession, destination)
-    is_feed = F.col("source").isin(*ALL_SOURCES)
-    chosen = responses.where(F.col("source").isin(known_sources(sources)) | ~is_feed)
+    chosen = responses.where(F.col("source").isin(known_sources(sources)) | ~_is_feed())
     pending = distinct_responses(chosen).join(table.read().select("response_id").distinct(), "response_id", "left_anti")
 
-    answered = F.col("outcome") == "ok"
     tally = Observation()
-    parsed = parse_bodies(pending).observe(
-        tally,
-        F.count("*").alias("responses"),
-        F.count_if(~is_feed).alias("unknown_source"),
-        F.count_if(is_feed & ~answered).alias("failed"),
-        F.count_if(is_feed & answered & F.isnull("records")).alias("unreadable"),
-    )
+    skipped = (F.count_if(_problem() == problem).alias(problem) for problem in PROBLEMS)
+    parsed = parse_bodies(pending).observe(tally, F.count("*").alias("responses"), *skipped)
     written = append_readings(table, feed_readings(parsed, box), ids_after)
     report = IngestReport(**tally.get, rows_written=written)
     log.info("loaded feed responses into %s: %s", destination, report)
@@ -89,6 +103,14 @@ def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_readings(spark, destination).read().select("response_id", "record_no", *READING_FIELDS)
 
 
+def skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses that a load passes over, each with the reason.
+
+    A load only counts them. This tells which feed, poll and page to look at or to fetch again.
+    """
+    return unusable_responses(load(spark, data_dir, "feed_responses"))
+
+
 def placeholder_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """A page of marked placeholder readings for each poll in which the paged feed gave nothing.
 

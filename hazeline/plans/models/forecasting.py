@@ -6,6 +6,7 @@ lies before the cut-off. One model serves all sensors, so new sensors need no hi
 
 import logging
 import math
+from dataclasses import replace
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -111,7 +112,6 @@ def forecast_next_hour(readings: DataFrame, model_path: str, train_before: datet
     )
     is_past = F.col("target_hour") < hour_of(train_before)
     model = fit_least_squares(steps.where(is_past).withColumn("label", F.log1p("actual") - F.col("level")), FEATURES)
-    model.save(readings.sparkSession, model_path)
 
     forecast = F.least(F.greatest(F.expm1(F.col("level") + model.score()), F.lit(0.0)), F.lit(MAX_VALUE))
     rows = steps.where(~is_past).select(
@@ -120,6 +120,7 @@ def forecast_next_hour(readings: DataFrame, model_path: str, train_before: datet
     misses = {name: F.log1p(name) - F.log1p("actual") for name in ("forecast", "previous")}
     errors = (F.avg(miss * miss).alias(f"{name}_error") for name, miss in misses.items())
     quality = rows.agg(*errors).first().asDict()
+    replace(model, quality=quality).save(readings.sparkSession, model_path)
     log.info("next-hour forecast: %s", quality)
     return Evaluated(rows, quality)
 
@@ -141,7 +142,6 @@ def warn_of_breaches(readings: DataFrame, model_path: str, train_before: datetim
     cut_off = hour_of(train_before)
     is_past, is_later = F.col("hour") + WARNING_HOURS < cut_off, F.col("hour") >= cut_off
     model = fit_logistic(cases.where(is_past), features)
-    model.save(readings.sparkSession, model_path)
 
     scored = cases.where(is_later).withColumn("probability", model.probability())
     rate = cases.where(is_past).agg(F.avg("label")).scalar()
@@ -149,6 +149,7 @@ def warn_of_breaches(readings: DataFrame, model_path: str, train_before: datetim
     errors = (F.avg((guess - F.col("label")) ** 2).alias(name) for name, guess in guesses.items())
     quality = scored.withColumn("rate", rate).agg(*errors).first().asDict()
     quality["roc_area"] = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+    replace(model, quality=quality).save(readings.sparkSession, model_path)
     log.info("breach warning: %s", quality)
     breached = F.col("label") == 1
     rows = scored.select("sensor_id", hour_start("hour").alias("hour"), breached.alias("breached"), "probability")

@@ -19,10 +19,11 @@ RIDGE = 1e-4
 
 @dataclass(frozen=True)
 class LinearModel:
-    """An intercept and a weight per feature column."""
+    """An intercept and a weight per feature column, and how well they did on held-out rows."""
 
     intercept: float
     weights: dict[str, float] = field(default_factory=dict)
+    quality: dict[str, float | None] = field(default_factory=dict)
 
     def score(self) -> Column:
         """The weighted sum of a row's features."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.screening import US_BOX, Box
 from hazeline.operators.numbering import greatest_number, with_serial_numbers
-from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_readings, known_sources, parse_bodies
+from hazeline.sources.feeds import ALL_SOURCES, feed_readings, known_sources, parse_bodies
 from hazeline.sources.messages import as_messages, encode_reading
 from hazeline.sources.synthetic import synthetic_stream
 from hazeline.sources.tables import AppendTable
@@ -54,15 +54,16 @@ def start_publishing(
         if not table.has_batch(batch.name):
             low, high = batch.rows.agg(F.min("response_id"), F.max("response_id")).first()
             known = table.read().where(F.col("response_id").between(low, high)).select("response_id").distinct()
-            fresh = distinct_responses(batch.rows).join(known, "response_id", "left_anti")
-            messages = feed_readings(parse_bodies(fresh), box).withColumn("payload", encode_reading())
+            fresh = batch.rows.dropDuplicates(["response_id", "record_no"]).join(known, "response_id", "left_anti")
+            messages = fresh.withColumn("payload", encode_reading())
             numbered = with_serial_numbers(messages.select(*PUBLISHED), "msg_offset", last_offset)
             table.append(numbered.rows, batch.name)
             last_offset += numbered.count
         publish(table.read_batch(batch.name), topic, batch.name)
 
     chosen = responses.where(F.col("source").isin(known_sources(sources)))
-    return start_batches(chosen, progress_folder(outbox, "publishing"), store, trigger, rows_per_task=1)
+    readings = feed_readings(parse_bodies(chosen), box)
+    return start_batches(readings, progress_folder(outbox, "publishing"), store, trigger)
 
 
 def start_synthetic_feed(

@@ -19,6 +19,7 @@ from hazeline.schemas import Columns
 from hazeline.sources.files import Location
 from hazeline.sources.tables import PARTITION, AppendTable, SnapshotTable
 
+# A small batch is gathered into tasks of this size, so that it doesn't write a tiny file from every core.
 ROWS_PER_TASK = 10_000
 
 # In update mode a batch without input would only free state, which the next batch with input does as well.
@@ -77,12 +78,8 @@ def start_batches(
     store: Callable[[Batch], None],
     trigger: Trigger,
     output_mode: str = "append",
-    rows_per_task: int = ROWS_PER_TASK,
 ) -> StreamingQuery:
-    """Start a stream that calls ``store`` for every batch that has rows. ``store`` is free to ignore a batch.
-
-    A small batch is gathered into tasks of ``rows_per_task``, so that it doesn't write a tiny file from every core.
-    """
+    """Start a stream that calls ``store`` for every batch that has rows. ``store`` is free to ignore a batch."""
     clock = F.unix_micros(F.max("arrived_at")) if "arrived_at" in stream.columns else F.lit(None)
     summary = (F.count("*"), clock)
 
@@ -92,7 +89,7 @@ def start_batches(
         try:
             size, last_arrival = rows.agg(*summary).first()
             if size:
-                gathered = rows.coalesce(math.ceil(size / rows_per_task))
+                gathered = rows.coalesce(math.ceil(size / ROWS_PER_TASK))
                 store(Batch(gathered, f"{stream_id}-{number:010d}", size, last_arrival))
         finally:
             rows.unpersist()

@@ -13,20 +13,23 @@ from hazeline.session import build_session
 from tests import network
 from tests.runs import Runs
 
+# Tiny jobs are over before the optimizing compiler or a concurrent collector could pay off.
+SMALL_JOB_JVM = ("-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
+    java_options = (*SMALL_JOB_JVM, f"-Dderby.stream.error.file={folder}/derby.log")
     settings = {
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.driver.memory": "4g",
-        # Tiny jobs are over before the optimizing compiler could pay off.
-        "spark.driver.extraJavaOptions": (
-            f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={folder}/derby.log"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(java_options),
     }
-    session = build_session("hazeline tests", "local[*]", settings)
+    session = build_session("hazeline tests", "local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -36,7 +39,6 @@ def strained(spark) -> SparkSession:
     """A session far from UTC, in which a handful of rows make a key hot or fill a task, and nothing is broadcast."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "America/St_Johns")
-    session.conf.set("spark.sql.shuffle.partitions", 4)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     for limit, value in ((ROWS_PER_PART, 10), (BROADCAST_ROWS, 0), (EDGES_PER_TASK, 50), (POINTS_PER_CUBE, 3)):
         session.conf.set(limit.setting, value)

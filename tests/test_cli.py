@@ -120,6 +120,14 @@ def test_named_queries_and_sql_run_over_a_data_folder(run, tmp_path):
     assert run("self-check")[0]["problems"] == []
 
 
+def test_training_stores_the_model_with_its_quality(run, tmp_path):
+    seesaw = [{"ts": at(60 * hour), "value": (10.0, 14.0)[hour % 2]} for hour in range(72)]
+    readings, model = write_table(tmp_path / "readings.parquet", "readings", seesaw), tmp_path / "model.json"
+    quality, *forecasts = run("train", "next-hour", readings, model, "--train-before", "2025-03-03", "--rows", 99)
+    assert len(forecasts) == 24 and quality["forecast_error"] < quality["previous_error"] / 100
+    assert json.loads(model.read_text())["quality"] == quality
+
+
 def test_mistakes_end_in_a_message_and_a_failure_code(run, tmp_path, caplog):
     run("trends", write_table(tmp_path / "alerts.parquet", "alerts", []), tmp_path / "trends", code=1)
     assert "column unit (string) is missing" in caplog.text

@@ -28,6 +28,7 @@ def plan_of(capsys):
 def unaided(spark):
     """A session in which Spark neither broadcasts nor rebalances by itself."""
     session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
