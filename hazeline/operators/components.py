@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import EDGES_PER_TASK
-from hazeline.workspace import materialize
+from hazeline.workspace import materialize, write_down
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if tasks <= 1:
         return ordered.coalesce(1).mapInArrow(_contract, schema)
 
-    local = materialize(ordered.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, schema))
+    local = write_down(ordered.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, schema))
     roots = local.groupBy("node").agg(F.min("component").alias("root"))
     ties = local.join(roots, "node").where(F.col("root") != F.col("component")).select("root", "component").distinct()
     merged = connected_components(ties.toDF("a", "b")).toDF("root", "component")

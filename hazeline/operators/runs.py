@@ -48,8 +48,7 @@ def maximal_runs(
         at_seam = F.isnull("_opens") | F.isnull("next_at")
         return local.where(at_seam | keep).withColumn(CHUNK, F.when(at_seam, _WHOLE_KEY).otherwise(F.col(CHUNK)))
 
-    hot = find_hot_keys(readings, keys)
-    pieces = hot.divide(singles, lambda part: part.withColumn(CHUNK, F.lit(_WHOLE_KEY)), joined_in_chunks)
+    pieces = find_hot_keys(readings, keys).treat(singles.withColumn(CHUNK, F.lit(_WHOLE_KEY)), joined_in_chunks)
     return _join_pieces(pieces, keys, alike, max_gap).where(keep).drop(CHUNK, "_opens")
 
 

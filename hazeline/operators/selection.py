@@ -33,6 +33,6 @@ def top(rows: DataFrame, order: Sequence[Column | str], k: int, rank: str) -> Da
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def ordered_list(item: Column, rank: str) -> Column:
-    """Aggregate the items of an already limited set of rows into an array, in order of ``rank``."""
-    return F.sort_array(F.collect_list(F.struct(rank, item.alias("item"))))["item"]
+def ordered_list(item: Column, *order: Column | str) -> Column:
+    """Aggregate the non-null items of an already limited set of rows into an array, ascending with nulls first."""
+    return F.sort_array(F.collect_list(F.when(item.isNotNull(), F.struct(*order, item.alias("item")))))["item"]

@@ -51,6 +51,10 @@ class HotKeys:
         is_hot = self.may_be_hot()
         return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
 
+    def treat(self, rows: DataFrame, hot: Step) -> DataFrame:
+        """Apply a step to the rows of hot keys, and leave the others as they are."""
+        return self.divide(rows, lambda ordinary: ordinary, hot)
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_cost: int = 1) -> HotKeys:
     """Estimate from a sample which keys are hot, if a row is as much work as ``row_cost`` ordinary ones.

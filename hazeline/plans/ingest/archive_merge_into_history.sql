@@ -4,8 +4,8 @@ WITH old AS (
     WHERE source = 'openaq_archive' AND pollutant = 'pm25' AND sensor_id IS NOT NULL AND ts IS NOT NULL
     QUALIFY id = max(id) OVER (PARTITION BY sensor_id, ts)
 ), new AS (
-    SELECT *, coalesce(location_id, regexp_extract(file_path, 'locationid=([^/]*)', 1)) AS sensor_id
-    FROM archive_lines WHERE verdict = 'kept' AND file_path LIKE '%.csv.gz'
+    SELECT *, coalesce(location_id, nullif(regexp_extract(file_path, 'locationid=([^/]*)', 1), '')) AS sensor_id
+    FROM archive_lines WHERE verdict = 'kept' AND file_path LIKE '%.csv.gz' AND sensor_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY sensor_id, ts ORDER BY file_path DESC, line_no DESC) = 1
 )
 SELECT sensor_id, ts, coalesce(new.value, old.value) AS value, coalesce(new.lat, old.lat) AS lat,

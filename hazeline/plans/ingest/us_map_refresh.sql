@@ -1,6 +1,6 @@
 -- uses: live_ingest, aqi_bands
 WITH graded AS (
-    SELECT *, round_even(slope * (least(value, cap) - c_lo) + aqi_lo, 0)::INT AS aqi
+    SELECT *, round_even(slope * (least(abs(value), cap) - c_lo) + aqi_lo, 0)::INT AS aqi
     FROM live_ingest JOIN aqi_bands ON value > above AND value <= c_hi
     WHERE source IN ('openaq', 'airnow') AND lon BETWEEN -125 AND -66 AND lat BETWEEN 24 AND 50
 )

@@ -22,49 +22,28 @@ INSTANT = ["sensor_id", "at"]
 EXACT_VALUE = "decimal(18,14)"
 
 
-class TimeLine:
-    """The usable readings by sensor and microsecond ``at``.
+def trailing_day(readings: DataFrame) -> DataFrame:
+    """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it.
 
-    ``busy`` holds the sensors whose line must be cut by time. Time cannot cut a pile of readings at one instant, so
-    ``points`` folds each of those ``piles`` into one row.
+    A busy sensor's line is cut by time. That cannot cut a pile of readings at one instant, so each large pile is
+    folded into one row, whose result all its readings then share.
     """
+    line = _time_line(readings)
+    busy = find_hot_keys(line, ["sensor_id"])
+    piles = find_hot_keys(line, INSTANT) if busy else HotKeys(INSTANT)
+    measures = {"count": total(F.col("count")), "sum": total(F.col("sum")), "max": peak(F.col("max"))}
 
-    def __init__(self, readings: DataFrame):
-        self.readings = readings.where(is_usable()).select("id", "sensor_id", F.unix_micros("ts").alias("at"), "value")
-        self.busy = find_hot_keys(self.readings, ["sensor_id"])
-        self.piles = find_hot_keys(self.readings, INSTANT) if self.busy else HotKeys(INSTANT)
-
-    def points(self) -> DataFrame:
-        """Rows that stand for ``count`` readings, with their ``sum`` and ``max`` and the id and value of the last."""
-        value = F.col("value")
-        return self.piles.divide(
-            self.readings,
-            lambda single: single.withColumns({"count": F.lit(1), "sum": value, "max": value}),
-            lambda piled: piled.groupBy(*INSTANT).agg(
-                F.max("id").alias("id"),
-                F.max_by(value, "id").alias("value"),
-                F.count("*").alias("count"),
-                F.sum(value).alias("sum"),
-                F.max(value).alias("max"),
-            ),
-        )
-
-    def per_reading(self, points: DataFrame) -> DataFrame:
-        """Undo the folding: give what was worked out for a pile to each of its readings."""
-        piled = self.readings.where(self.piles.may_be_hot()).select("id", *INSTANT)
-        return self.piles.divide(
-            points,
-            lambda single: single,
-            lambda folded: salted_join(piled, folded.drop("id"), INSTANT, ["id"], hot=self.piles),
-        )
+    def folded(piled: DataFrame) -> DataFrame:
+        aggregates = (measure.fold(name).alias(name) for name, measure in measures.items())
+        return piled.groupBy(*INSTANT).agg(F.max("id").alias("id"), *aggregates)
 
+    def unfolded(results: DataFrame) -> DataFrame:
+        piled = line.where(piles.may_be_hot()).select("id", *INSTANT)
+        return salted_join(piled, results.drop("id"), INSTANT, ["id"], hot=piles)
 
-def trailing_day(readings: DataFrame) -> DataFrame:
-    """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it."""
-    line = TimeLine(readings)
-    measures = {"count": total(F.col("count")), "sum": total(F.col("sum")), "max": peak(F.col("max"))}
-    periods = trailing(line.points(), line.busy, DAY, measures)
-    return line.per_reading(periods).select(
+    singles = line.withColumns({"count": F.lit(1), "sum": F.col("value"), "max": F.col("value")}).drop("value")
+    periods = trailing(piles.treat(singles, folded), busy, DAY, measures)
+    return piles.treat(periods, unfolded).select(
         "id",
         "sensor_id",
         F.timestamp_micros("at").alias("ts"),
@@ -74,20 +53,24 @@ def trailing_day(readings: DataFrame) -> DataFrame:
     )
 
 
+def _time_line(readings: DataFrame) -> DataFrame:
+    """The usable readings by sensor and microsecond ``at``."""
+    return readings.where(is_usable()).select("sensor_id", F.unix_micros("ts").alias("at"), "id", "value")
+
+
 def lead_up(alerts: DataFrame, readings: DataFrame) -> DataFrame:
     """Every alert with its sensor's last earlier reading, however old, and the count and mean of the six hours before.
 
     Alerts aren't joined to readings. Each puts two marks in its sensor's time line, at its own time and six hours
     before, and the difference of the running totals at the marks describes the readings in between.
     """
-    usable = readings.where(is_usable()).select("sensor_id", F.unix_micros("ts").alias("at"), "id", "value")
     marks = alerts.withColumn("is_end", F.explode(F.lit([False, True]))).select(
         "sensor_id",
         (F.unix_micros("ts") - F.when(F.col("is_end"), 0).otherwise(LEAD_UP)).alias("at"),
         F.col("id").alias("alert_id"),
         "is_end",
     )
-    line = usable.unionByName(marks, allowMissingColumns=True)
+    line = _time_line(readings).unionByName(marks, allowMissingColumns=True)
     so_far = {
         "count": total(F.isnotnull("id").cast("int")),
         "sum": total(F.col("value").cast(EXACT_VALUE)),
@@ -132,20 +115,13 @@ def episodes(readings: DataFrame) -> DataFrame:
 
 
 def category_time(readings: DataFrame, scale: AqiScale = EPA_SCALE) -> DataFrame:
-    """The seconds that each sensor spent in each category per month, if a reading holds until the next or for an hour.
-
-    A busy sensor is cut into clock hours, each of which is also told when the first reading of the next one came.
-    """
-    line = TimeLine(readings)
+    """The seconds per sensor, month and category, if a reading holds until the next one but at most for an hour."""
     at = F.col("at")
-    points = line.points().withColumn("hour", F.when(line.busy.may_be_hot(), floor_div(at, HOUR)))
-    openings = points.dropna(subset="hour").groupBy("sensor_id", (F.col("hour") - 1).alias("hour"))
-    next_at = F.lead(at).over(Window.partitionBy("sensor_id", "hour").orderBy(at, "id"))
-    held = (
-        points.unionByName(openings.agg(F.min(at).alias("at")), allowMissingColumns=True)
-        .withColumn("until", F.least(next_at, at + HOUR))
-        .where(F.isnotnull("value"))
-    )
+    line = _time_line(readings).withColumns({"backwards": -at, "id": F.bitwise_not("id")})
+    # Going back in time, the reading met last is the one that follows.
+    following = {"met": peak(F.col("backwards"))}
+    met = preceding(line, ["sensor_id"], ["backwards", "id"], following, find_hot_keys(line, ["sensor_id"]))
+    held = met.withColumn("until", F.least(-F.col("met"), at + HOUR))
 
     def piece(start: Column, end: Column) -> Column:
         return F.struct(start.alias("start"), (end - start).alias("length"))

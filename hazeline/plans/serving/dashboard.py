@@ -68,17 +68,15 @@ def _with_newest(levels: DataFrame, alerts: DataFrame) -> DataFrame:
 
 def statistics(digested: DataFrame) -> DataFrame:
     """From a digest, one row even without alerts: their total, their latency, counts by level and the newest ones."""
-    commonest = Window.orderBy(F.desc("alerts"), F.asc_nulls_last("level"))
-    levels = digested.where(F.isnull("id")).withColumn("line_no", F.row_number().over(commonest))
-    recent = top(digested.where(F.isnotnull("id")), newest_first(), DASHBOARD_LINES, "line_no").agg(
-        ordered_list(F.struct("sensor_id", "level", "value", "ts"), "line_no")
-    )
-    return levels.agg(
+    level = F.when(F.isnull("id"), F.struct("level", F.col("alerts").alias("count")))
+    alert = F.when(F.isnotnull("id"), F.struct("sensor_id", "level", "value", "ts"))
+    return digested.agg(
         F.zeroifnull(F.sum("alerts")).alias("total"),
         F.zeroifnull(one_decimal(F.try_divide(F.sum("latency_sum"), F.sum("dated")))).alias("avg_latency"),
         F.zeroifnull(one_decimal(F.max("latency_max"))).alias("max_latency"),
-        ordered_list(F.struct("level", F.col("alerts").alias("count")), "line_no").alias("by_level"),
-    ).withColumn("recent", recent.scalar())
+        ordered_list(level, -F.col("alerts"), F.isnull("level"), "level").alias("by_level"),
+        ordered_list(alert, -F.unix_micros("ts"), F.bitwise_not("id")).alias("recent"),
+    )
 
 
 def report_lines(alerts: DataFrame, monthly: DataFrame) -> DataFrame:
@@ -115,7 +113,7 @@ def _aligned(table: Sequence[Sequence[object]]) -> str:
 
 def export_statistics(alerts: DataFrame, path: str) -> DataFrame:
     """Write the statistics as one JSON document, and return their row."""
-    row = materialize(statistics(materialize(digest(alerts))))
+    row = materialize(statistics(digest(alerts)))
     write_document(row, path)
     return row
 

@@ -4,11 +4,18 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from hazeline.limits import SHUFFLE_PARTITIONS
+from hazeline.workspace import is_on_one_machine
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression costs more than planning it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of an exact stream generates more classes than the default of 100, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    # A command has its cluster to itself, and isolated sessions share neither generated code nor Python workers.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Lets Spark drop the files of materialized rows once nothing refers to them, which a long stream depends on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
@@ -19,4 +26,8 @@ SETTINGS = {
 def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the cluster is whatever spark-submit names."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # A stream commits every partition of its state with every batch, and Spark's default is meant for a cluster.
+    if is_on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS.setting, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS.setting, spark.sparkContext.defaultParallelism)
+    return spark

@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def is_on_one_machine(spark: SparkSession) -> bool:
+    """Tell a local session from one on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may go without one, and then gets a temporary folder."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] not in ("local", "local-cluster"):
+        if not is_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="hazeline-")
     if context.getCheckpointDir() is None:
@@ -30,3 +35,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, keeping them where a lost executor cannot take them along."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_down(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table. For loops that join their rows with themselves.
+
+    A checkpoint inherits the estimated size of its plan, which such a loop squares on every pass until planning stalls.
+    """
+    folder = run_folder(rows.sparkSession, "step")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from hazeline.functions.clock import MINUTE
+from hazeline.functions.clock import MINUTE, SECOND
 from hazeline.operators.numbering import with_serial_numbers
 from hazeline.operators.presence import count_present, presence
 from hazeline.operators.quantiles import exact_percentile, with_median, with_median_of_hot_keys
@@ -55,6 +55,11 @@ def test_suppression_does_not_extend_its_window(events):
     assert_same_rows(suppress_repeats(events, ["key"], [window * MINUTE for window in windows]), expected)
 
 
+def test_a_long_walk_keeps_its_stride(spark):
+    seconds = spark.range(5000).select("id", F.lit("a").alias("key"), F.timestamp_seconds("id").alias("ts"))
+    assert values_of(suppress_repeats(seconds, ["key"], [3 * SECOND]), "id") == list(range(0, 5000, 3))
+
+
 @pytest.mark.parametrize("include_start", [False, True])
 def test_trailing_periods(events, include_start):
     span, expected = 20, []
