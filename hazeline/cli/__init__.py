@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from hazeline.cli import batch, live, models, reports
@@ -34,6 +35,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return chosen.run(spark or build_session(f"hazeline {chosen.name}"), **arguments) or 0
-    except (SchemaError, MessagesLost, FileNotFoundError) as error:
+    except (SchemaError, MessagesLost, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1

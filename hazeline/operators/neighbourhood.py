@@ -37,13 +37,15 @@ def count_nearby(sightings: DataFrame, member: str, km: float, reach: int, name:
     """For each distinct lat, lon and ``at``, the number of members sighted within ``km`` and ``reach`` microseconds."""
     moment = ["lat", "lon", "at"]
     moments = materialize(sightings.select(*moment).distinct().withColumns(cartesian()))
-    spots = moments.select(block_of(F.col("at"), reach).alias("block"), *AXES).distinct()
+    block = block_of(F.col("at"), reach).alias("block")
+    spots = moments.select(block, *AXES).distinct()
     sides = [*crowded_sides(spots, ["block"], km / 2, SPLIT_FACTOR), _POINT_KM]
+    crowded = len(sides) > 1 or bool(find_hot_keys(sightings.select("lat", "lon", block), ["lat", "lon", "block"]))
 
     seen = presence(sightings.withColumnRenamed(member, "member"), ["member", "lat", "lon"], reach)
     present = reduce(DataFrame.unionByName, _settle(seen.withColumn("origin", point_box()), spots, sides, chord_km(km)))
     asking = moments.select(*moment, F.explode(F.array(*map(_area, sides))).alias("area"))
-    counts = count_present(asking, present, ["area"], reach, name, crowded=len(sides) > 1)
+    counts = count_present(asking, present, ["area"], reach, name, crowded)
     return counts.groupBy(*moment).agg(F.sum(name).alias(name))
 
 

@@ -51,9 +51,12 @@ def count_present(
         change(F.when(since <= until, since).otherwise(until + 1), -1),
         change(since, 1),
     )
-    changes = present.select(*line, F.inline(comings_and_goings)).where(F.isnotnull("at"))
-    if crowded:
-        changes = changes.groupBy(*line, "at").agg(F.sum("change").alias("change"))
+    changes = (
+        present.select(*line, F.inline(comings_and_goings))
+        .where(F.isnotnull("at"))
+        .groupBy(*line, "at")
+        .agg(F.sum("change").alias("change"))
+    )
     asked = moments.withColumns({"block": block_of(F.col("at"), reach), "asked": F.lit(True)})
     # At equal times the changes come first, since their ``asked`` is null.
     order = ["at", "asked", *moments.drop(*keys, "at").columns]

@@ -15,7 +15,8 @@ from hazeline.schemas import READING_FIELDS
 from hazeline.sources.catalog import load
 from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_readings, known_sources, parse_bodies
 from hazeline.sources.synthetic import placeholder_fields
-from hazeline.workspace import run_folder
+from hazeline.sources.tables import AppendTable
+from hazeline.workspace import materialize, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,11 +27,11 @@ PROBLEMS = ("unknown_source", "failed", "unreadable")
 class IngestReport:
     """How many responses a load looked at, how many of them it had to skip and why, and how many rows it added."""
 
-    responses: int
-    unknown_source: int
-    failed: int
-    unreadable: int
-    rows_written: int
+    responses: int = 0
+    unknown_source: int = 0
+    failed: int = 0
+    unreadable: int = 0
+    rows_written: int = 0
 
 
 def _is_feed() -> Column:
@@ -59,18 +60,27 @@ def ingest_responses(
     box: Box | None = None,
     ids_after: int = 0,
 ) -> IngestReport:
-    """Append the screened readings of all responses that have no rows in the destination yet.
+    """Append the screened readings of the responses that no earlier load into the destination has handled.
 
-    Every row keeps its ``response_id``, so the table itself records what was loaded and a rerun adds nothing twice.
+    A ledger of handled ids lets the scan skip old bodies. It is written last, and rows keep their ``response_id``, so
+    a load that stopped in between is recognised too and adds nothing twice.
     """
     table = loaded_readings(responses.sparkSession, destination)
+    ledger = AppendTable(responses.sparkSession, f"{destination}/_handled", {"response_id": "bigint"})
     chosen = responses.where(F.col("source").isin(known_sources(sources)) | ~_is_feed())
-    pending = distinct_responses(chosen).join(table.read().select("response_id").distinct(), "response_id", "left_anti")
-
+    new_ids = materialize(chosen.select("response_id").distinct().join(ledger.read(), "response_id", "left_anti"))
+    low, high = new_ids.agg(F.min("response_id"), F.max("response_id")).first()
+    if low is None:
+        return IngestReport()
+
+    in_range = F.col("response_id").between(low, high)
+    loaded_ids = table.read().select("response_id").unionByName(ledger.read()).where(in_range).distinct()
+    pending = distinct_responses(chosen.where(in_range)).join(loaded_ids, "response_id", "left_anti")
     tally = Observation()
     skipped = (F.count_if(_problem() == problem).alias(problem) for problem in PROBLEMS)
     parsed = parse_bodies(pending).observe(tally, F.count("*").alias("responses"), *skipped)
     written = append_readings(table, feed_readings(parsed, box), ids_after)
+    ledger.append(new_ids)
     report = IngestReport(**tally.get, rows_written=written)
     log.info("loaded feed responses into %s: %s", destination, report)
     return report

@@ -74,27 +74,28 @@ def nowcast(readings: DataFrame) -> DataFrame:
 
     It is null unless one of the two hours before also has readings.
     """
-    recent = F.collect_list(F.struct("hour", "value")).over(sensor_hours().rangeBetween(1 - NOWCAST_HOURS, 0))
-    steadiness = F.coalesce(F.try_divide(F.array_min("recent.value"), F.array_max("recent.value")), F.lit(1.0))
-
-    # The twelve terms are written out, because a fold over the list would run outside generated code.
-    past = [F.get("recent", position) for position in range(NOWCAST_HOURS)]
-    fades = {f"fade_{n}": F.pow("weight", F.col("hour") - hour["hour"]) for n, hour in enumerate(past)}
-    weighted = (F.col(fade) * hour["value"] for fade, hour in zip(fades, past))
+    # The rows before are fetched one by one, because a list of them would be rebuilt and folded for every row.
+    ages = {f"age_{n}": F.col("hour") - F.lag("hour", n).over(sensor_hours()) for n in range(NOWCAST_HOURS)}
+    means = {
+        f"mean_{n}": F.when(age < NOWCAST_HOURS, F.lag("value", n).over(sensor_hours()))
+        for n, age in enumerate(ages.values())
+    }
+    fades = {f"fade_{n}": F.when(F.isnotnull(f"mean_{n}"), F.pow("weight", f"age_{n}")) for n in range(NOWCAST_HOURS)}
+    steadiness = F.coalesce(F.try_divide(F.least(*means), F.greatest(*means)), F.lit(1.0))
+    weighted = (F.col(fade) * F.col(mean) for fade, mean in zip(fades, means))
     smoothed = sum(map(F.zeroifnull, weighted)) / sum(map(F.zeroifnull, fades))
     return (
         hourly_means(readings)
-        .withColumns({"recent": recent, "pause": F.col("hour") - F.lag("hour").over(sensor_hours())})
+        .withColumns({**ages, **means})
         .withColumn("weight", F.greatest(steadiness, F.lit(NOWCAST_MIN_WEIGHT)))
         .withColumns(fades)
-        .withColumn("nowcast", F.when(F.col("pause") <= 2, smoothed))
         .select(
             "sensor_id",
             hour_start("hour").alias("hour"),
             F.col("value").alias("hourly_value"),
-            F.size("recent").alias("hours_used"),
+            sum(F.isnotnull(mean).cast("int") for mean in means).alias("hours_used"),
             "weight",
-            "nowcast",
+            F.when(F.col("age_1") <= 2, smoothed).alias("nowcast"),
         )
     )
 

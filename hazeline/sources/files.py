@@ -38,6 +38,10 @@ class Location:
         """Tell whether anything is there."""
         return self._storage.exists(self._handle)
 
+    def is_folder(self) -> bool:
+        """Tell whether a folder is there."""
+        return self._storage.isDirectory(self._handle)
+
     def names(self) -> list[str]:
         """The sorted names inside a folder."""
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._handle))
@@ -73,7 +77,7 @@ class Location:
         finally:
             stream.close()
         # Local disks replace a file on a plain rename; HDFS and object stores have to be told to.
-        if not self._storage.isDirectory(self._handle) and self._storage.rename(draft, self._handle):
+        if not self.is_folder() and self._storage.rename(draft, self._handle):
             return
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)

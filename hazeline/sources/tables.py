@@ -159,7 +159,8 @@ class SnapshotTable:
         self.partition = partition
         self.rebalance = rebalance
         self._pointer = self.root / self.POINTER
-        self._current = json.loads(self._pointer.read_text()) if self._pointer.exists() else {}
+        is_committed = self.root.is_folder() and self._pointer.exists()
+        self._current = json.loads(self._pointer.read_text()) if is_committed else {}
         self.columns = columns or self._current.get("columns")
         self._written: set[str] = set()
         self._replaced: list[set[str]] = []

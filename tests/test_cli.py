@@ -131,6 +131,8 @@ def test_training_stores_the_model_with_its_quality(run, tmp_path):
 def test_mistakes_end_in_a_message_and_a_failure_code(run, tmp_path, caplog):
     run("trends", write_table(tmp_path / "alerts.parquet", "alerts", []), tmp_path / "trends", code=1)
     assert "column unit (string) is missing" in caplog.text
+    run("trends", tmp_path / "nowhere", tmp_path / "trends", code=1)
+    assert "PATH_NOT_FOUND" in caplog.text
     with pytest.raises(SystemExit):
         run("ingest", "responses", "readings", "--box=1,2,3")
 

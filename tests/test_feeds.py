@@ -8,7 +8,7 @@ import pytest
 from hazeline.functions.screening import US_BOX
 from hazeline.plans.ingest import lanes
 from hazeline.plans.ingest.feeds import IngestReport, ingest_responses, placeholders
-from hazeline.plans.ingest.loading import loaded_readings
+from hazeline.plans.ingest.loading import append_readings, loaded_readings
 from hazeline.schemas import FEED_RESPONSES
 from hazeline.sources import synthetic
 from hazeline.sources.catalog import open_table
@@ -82,11 +82,19 @@ def test_a_load_reports_what_it_skips_and_never_repeats_a_response(spark, tmp_pa
     ]
     report = ingest_responses(table(spark, "feed_responses", landed), tmp_path, ["openaq", "nonsense"], US_BOX)
     assert report == IngestReport(responses=4, unknown_source=1, failed=1, unreadable=1, rows_written=1)
-    assert ingest_responses(table(spark, "feed_responses", [*landed, {"body": page}]), tmp_path).rows_written == 2
-    assert ingest_responses(table(spark, "feed_responses", landed[:1]), tmp_path) == IngestReport(0, 0, 0, 0, 0)
+    more = table(spark, "feed_responses", [*landed, {"body": page}])
+    assert ingest_responses(more, tmp_path) == IngestReport(responses=2, rows_written=2)
+    assert ingest_responses(more, tmp_path) == IngestReport()
     assert_same_rows(loaded_readings(spark, tmp_path).read().select("id", "response_id"), [(1, 1), (2, 7), (3, 7)])
 
 
+def test_a_load_that_stopped_before_its_ledger_is_not_repeated(spark, tmp_path):
+    landed = table(spark, "feed_responses", [{"body": openaq_page((sensor, 5.0))} for sensor in "ab"])
+    append_readings(loaded_readings(spark, tmp_path), feed_readings(parse_bodies(landed.where("response_id = 2"))))
+    assert ingest_responses(landed, tmp_path) == IngestReport(responses=1, rows_written=1)
+    assert values_of(open_table(spark, str(tmp_path)), "sensor_id") == ["a", "b"]
+
+
 def test_the_batch_lane_resumes_after_a_stop_between_its_tasks(spark, tmp_path, monkeypatch):
     def stop(*_arguments):
         raise OSError("stopped")
