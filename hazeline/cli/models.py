@@ -8,7 +8,8 @@ from hazeline.cli.commands import DESTINATION, OUTPUT, READINGS, ROWS, command,
 from hazeline.plans.models.calibration import calibrate
 from hazeline.plans.models.day_shapes import cluster_shapes
 from hazeline.plans.models.fault_scores import score_stations
-from hazeline.plans.models.forecasting import TRAIN_BEFORE, forecast_next_hour, warn_of_breaches
+from hazeline.plans.models.forecasting import TRAIN_BEFORE, current_outlook, forecast_next_hour, warn_of_breaches
+from hazeline.plans.models.linear import LinearModel
 from hazeline.sources.catalog import open_checked, replace_table
 
 PREDICTORS = {"next-hour": forecast_next_hour, "breach": warn_of_breaches}
@@ -34,6 +35,13 @@ def train(
     deliver(evaluated.rows, rows, output)
 
 
+@command(READINGS, option("next_hour", "a trained model"), option("breach", "a trained model"), ROWS, OUTPUT)
+def outlook(spark: SparkSession, readings: str, next_hour: str, breach: str, rows: int, output: str | None) -> None:
+    """Give each sensor's forecast and chance of a breach from its newest hour, by stored models."""
+    models = (LinearModel.load(spark, path) for path in (next_hour, breach))
+    deliver(current_outlook(open_checked(spark, readings, "readings"), *models), rows, output)
+
+
 @command(READINGS, DESTINATION, CUT_OFF)
 def fit_corrections(spark: SparkSession, readings: str, destination: str, train_before: datetime) -> None:
     """Store a correction for each low-cost sensor that stands beside a trusted monitor."""

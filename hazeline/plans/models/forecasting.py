@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import hour_of, hour_start
-from hazeline.functions.screening import MAX_VALUE, is_breach, is_on_globe
+from hazeline.functions.screening import MAX_VALUE, MIN_VALUE, is_breach, is_on_globe
 from hazeline.functions.sphere import solar_hour
-from hazeline.plans.models.linear import fit_least_squares, fit_logistic
+from hazeline.operators.selection import last_per_key
+from hazeline.plans.models.linear import LinearModel, fit_least_squares, fit_logistic
 from hazeline.plans.sensors.series import hourly_means, sensor_hours
 from hazeline.sources.catalog import load
 from hazeline.workspace import materialize, run_folder
@@ -94,6 +95,12 @@ def hourly_features(readings: DataFrame) -> DataFrame:
     ).fillna(0.0, list(FEATURES))
 
 
+def _forecast(model: LinearModel) -> Column:
+    """The next hour's mean, from a model of the change in level, kept to the possible values."""
+    unbounded = F.expm1(F.col("level") + model.score())
+    return F.least(F.greatest(unbounded, F.lit(MIN_VALUE)), F.lit(MAX_VALUE)).alias("forecast")
+
+
 def forecast_next_hour(readings: DataFrame, model_path: str, train_before: datetime = TRAIN_BEFORE) -> Evaluated:
     """Learn the hourly change in level, store the model, and forecast every later hour that follows a reported one.
 
@@ -113,9 +120,8 @@ def forecast_next_hour(readings: DataFrame, model_path: str, train_before: datet
     is_past = F.col("target_hour") < hour_of(train_before)
     model = fit_least_squares(steps.where(is_past).withColumn("label", F.log1p("actual") - F.col("level")), FEATURES)
 
-    forecast = F.least(F.greatest(F.expm1(F.col("level") + model.score()), F.lit(0.0)), F.lit(MAX_VALUE))
     rows = steps.where(~is_past).select(
-        "sensor_id", hour_start("target_hour").alias("hour"), "previous", "actual", forecast.alias("forecast")
+        "sensor_id", hour_start("target_hour").alias("hour"), "previous", "actual", _forecast(model)
     )
     misses = {name: F.log1p(name) - F.log1p("actual") for name in ("forecast", "previous")}
     errors = (F.avg(miss * miss).alias(f"{name}_error") for name, miss in misses.items())
@@ -156,6 +162,13 @@ def warn_of_breaches(readings: DataFrame, model_path: str, train_before: datetim
     return Evaluated(rows, quality)
 
 
+def current_outlook(readings: DataFrame, next_hour: LinearModel, breach: LinearModel) -> DataFrame:
+    """Apply trained models to each sensor's newest hour. There is no ``probability`` if it is in breach already."""
+    newest = last_per_key(hourly_features(readings), ["sensor_id"], ["hour"])
+    probability = F.when(~is_breach("peak"), breach.probability()).alias("probability")
+    return newest.select("sensor_id", hour_start("hour").alias("hour"), "value", _forecast(next_hour), probability)
+
+
 def next_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a model of the coming hour's mean, and return its forecasts for the held-out hours.
 

@@ -31,6 +31,7 @@ from hazeline.streaming.runtime import (
     first_arrivals,
     progress_folder,
     start_batches,
+    with_batch_time,
 )
 from hazeline.workspace import run_folder
 
@@ -89,12 +90,17 @@ def start_watermarked(
     """Store alerts with lateness and suppression both trailing the newest breach by the rule's window.
 
     A breach without a time cannot be placed against the watermark; the metric ``breaches.undated`` counts those.
+
+    Spark's operator would send all repeats of a flooding sensor to one task, so each task's share of a batch is
+    thinned first. That drops only rows that the rule proper would drop too.
     """
     alerts = (
-        _breaches(messages, rule)
+        with_batch_time(_breaches(messages, rule))
         .observe("breaches", F.count("*").alias("all"), F.count_if(F.isnull("ts")).alias("undated"))
         .where(F.isnotnull("ts"))
+        .withColumn("task", F.spark_partition_id())
         .withWatermark("ts", interval_text(rule.window))
+        .dropDuplicatesWithinWatermark([*rule.repeat_key, "batch_time", "task"])
         .dropDuplicatesWithinWatermark(rule.repeat_key)
     )
     return _start_appending(alerts, destination, "watermarked", trigger, database, "append")

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from hazeline.cli import main
+from hazeline.plans.models.linear import LinearModel
 from hazeline.plans.serving.maps import export_station_tiles
 from hazeline.sources.catalog import open_table
 from tests.comparing import values_of
@@ -120,13 +121,63 @@ def test_named_queries_and_sql_run_over_a_data_folder(run, tmp_path):
     assert run("self-check")[0]["problems"] == []
 
 
-def test_training_stores_the_model_with_its_quality(run, tmp_path):
+def test_a_trained_model_is_stored_with_its_quality_and_applied_later(spark, run, tmp_path):
     seesaw = [{"ts": at(60 * hour), "value": (10.0, 14.0)[hour % 2]} for hour in range(72)]
     readings, model = write_table(tmp_path / "readings.parquet", "readings", seesaw), tmp_path / "model.json"
     quality, *forecasts = run("train", "next-hour", readings, model, "--train-before", "2025-03-03", "--rows", 99)
     assert len(forecasts) == 24 and quality["forecast_error"] < quality["previous_error"] / 100
     assert json.loads(model.read_text())["quality"] == quality
 
+    LinearModel(intercept=0.0).save(spark, tmp_path / "even-odds.json")
+    (sensor,) = run("outlook", readings, model, tmp_path / "even-odds.json")
+    assert (sensor["value"], sensor["forecast"], sensor["probability"]) == (14.0, pytest.approx(10.0, abs=0.3), 0.5)
+
+
+@pytest.fixture(scope="module")
+def paths(tmp_path_factory) -> dict[str, str]:
+    """Tables of a row or two each, by name."""
+    day_file = {
+        "file_path": "locationid=7/year=2025/month=03/location-7-20250301.csv.gz",
+        "csv_text": "datetime,lat,lon,parameter,value\n2025-03-01T00:00:00Z,40,-74,pm25,9",
+    }
+    tables = {
+        "readings": [{}, {}, {"value": -999.0}],
+        "alerts": [{}, {}],
+        "reading_messages": [message(1, 60.0)],
+        "feed_responses": [{"body": openaq_page(("b", 60.0, 40, -74))}],
+        "archive_files": [day_file],
+    }
+    folder = write_tables(tmp_path_factory.mktemp("commands"), tables)
+    return {name: str(folder / f"{name}.parquet") for name in tables}
+
+
+@pytest.mark.parametrize(
+    ("line", "rows"),
+    [
+        ("backfill {archive_files} {out} --locations 7,8 --start 2025-03-01 --end 2025-03-02", 1),
+        ("merge-archive {archive_files} {out} --initial {readings}", 4),
+        ("batch-lane {feed_responses} {readings} {out}-appended {out}", 2),
+        ("screen {readings} {out} {out}-quarantine", 2),
+        ("store-months {readings} {out}", 2),
+        ("clean-alerts {alerts} {out}", 1),
+        ("feed-history {reading_messages} {out} {out}-quarantine --trigger once", 1),
+        ("station-status {reading_messages} {readings} {out} --trigger once", 1),
+        ("anomalies {reading_messages} {readings} {out}-baselines {out} --trigger once", 0),
+        ("fit-corrections {readings} {out}", 0),
+        ("group-sensors {readings} {out}", 0),
+        ("find-faults {readings} {out}.json --output {out}", 0),
+    ],
+    ids=lambda value: str(value).split()[0],
+)
+def test_a_command_writes_its_table(spark, run, paths, tmp_path, line, rows):
+    run(*(word.format(out=tmp_path / "out", **paths) for word in line.split()))
+    assert open_table(spark, str(tmp_path / "out")).count() == rows
+
+
+def test_a_preview_and_a_map_refresh_see_the_same_reading(run, paths, tmp_path):
+    assert [row["sensor_id"] for row in run("preview", paths["feed_responses"])] == ["b"]
+    assert run("refresh-map", paths["feed_responses"], tmp_path) == [{"stations": 1}]
+
 
 def test_mistakes_end_in_a_message_and_a_failure_code(run, tmp_path, caplog):
     run("trends", write_table(tmp_path / "alerts.parquet", "alerts", []), tmp_path / "trends", code=1)

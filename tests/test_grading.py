@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hazeline.functions.alerting import AlertRule, parse_span
 from hazeline.functions.aqi import EPA_BANDS, EPA_SCALE, MAX_BANDS, UNGRADED_COLOR, AqiScale, Band, self_check
+from hazeline.plans.alerts.rule import replay_alerts
 from tests.comparing import rows_of, values_of
 from tests.rows import table
 
@@ -69,6 +70,12 @@ def test_only_graded_fine_particles_breach(spark):
     assert values_of(AlertRule().breaches(table(spark, "readings", rows)), "value") == [101.0, 500.0]
 
 
+def test_a_rule_can_keep_networks_with_equal_ids_apart(spark):
+    readings = table(spark, "readings", [{"value": 60.0, "source": source} for source in ("openaq", "airnow")])
+    assert values_of(replay_alerts(readings), "id") == [1]
+    assert values_of(replay_alerts(readings, AlertRule(sensor=("source", "sensor_id"))), "id") == [1, 2]
+
+
 def test_arguments_override_the_environment(monkeypatch):
     monkeypatch.setenv("ALERT_AQI", "151")
     monkeypatch.setenv("DEDUP_WINDOW", "2 hours 30 minutes")

@@ -60,6 +60,13 @@ def test_the_watermarked_stream_suppresses_expires_and_drops_late_breaches(spark
     assert first.recentProgress[0].observedMetrics["breaches"].asDict() == {"all": 2, "undated": 1}
 
 
+def test_a_flood_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
+    job = Job(spark, tmp_path, start_watermarked)
+    progress = job.deliver([message(0, BAD_AIR)] * 1000).recentProgress[0]
+    assert [state.customMetrics["numDroppedDuplicateRows"] for state in progress.stateOperators] == [0, 999]
+    assert len(alert_ids(job)) == 1
+
+
 def test_watermarked_alerts_are_breaches_at_least_an_hour_apart(sample):
     statement = """
         SELECT count(*) > 100, count_if(b.aqi IS DISTINCT FROM a.value OR a.value < 101),
