@@ -147,6 +147,12 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_split(spark):
     assert rows_of(rows.where(hot.may_be_hot()).select("key", hot.parts()).distinct()) == [(-1, 8)]
 
 
+def test_with_too_many_hot_keys_to_list_every_key_is_taken_carefully(strained, monkeypatch):
+    monkeypatch.setattr("hazeline.operators.skew.MAX_HOT_KEYS", 2)
+    rows = strained.range(100).withColumn("key", F.col("id") % 3)
+    assert rows.where(find_hot_keys(rows, ["key"]).may_be_hot()).count() == 100
+
+
 def test_merged_summaries_keep_their_error_bound(spark):
     draw, counters = random.Random(4), 20
     stream = [str(int(draw.paretovariate(0.6))) for _ in range(3000)]
