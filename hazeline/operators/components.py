@@ -33,17 +33,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over one task's edges: hang each root under the least root next to it, flatten, and repeat."""
+    """Label the nodes of one task's edges with the least node that those edges lead to."""
     ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
     if not ends:
         return
     nodes, numbered = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-    links = numbered.reshape(2, -1)
-    root = np.arange(len(nodes))
+    root = least_connected(np.arange(len(nodes)), numbered.reshape(2, -1))
+    yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root]})
+
+
+def least_connected(root: np.ndarray, links: np.ndarray) -> np.ndarray:
+    """The least node connected to each node, given its ``root`` so far and two rows of further linked nodes.
+
+    This is union-find: hang each root under the least root next to it, flatten, and repeat.
+    """
+    root, links = root.copy(), root[links]
     while links.size:
         np.minimum.at(root, links.max(axis=0), links.min(axis=0))
         while not np.array_equal(flatter := root[root], root):
             root = flatter
         links = root[links]
         links = links[:, links[0] != links[1]]
-    yield pa.RecordBatch.from_pydict({"node": nodes, "component": nodes[root]})
+    return root
