@@ -1,7 +1,7 @@
 """A linear-chain conditional random field over tags.
 
 Scores are arrays of time by tags by batch, and ``transitions[a, b]`` scores the tag b after the tag a. Before and after
-a text stands the tag ``OUTSIDE``.
+a text stands the tag ``OUTSIDE``. Tag 2k + 1 begins a span of kind k, and tag 2k + 2 continues it.
 """
 
 import numpy as np
@@ -10,6 +10,15 @@ OUTSIDE = 0
 IMPOSSIBLE = -1e4
 
 
+def forbidden_moves(kinds: int) -> np.ndarray:
+    """Transitions that rule out continuing a span that hasn't begun."""
+    moves = np.zeros((2 * kinds + 1, 2 * kinds + 1), np.float32)
+    for inside in range(2, len(moves), 2):
+        moves[:, inside] = IMPOSSIBLE
+        moves[inside - 1 : inside + 1, inside] = 0
+    return moves
+
+
 def likelihood_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The slope of the true ``tags``' negative log-likelihood in scores and transitions, by forward-backward."""
     steps, count, batch = scores.shape
@@ -33,13 +42,23 @@ def likelihood_gradient(scores: np.ndarray, transitions: np.ndarray, tags: np.nd
     return d_scores, expected_moves - (truth[:-1] @ truth[1:].swapaxes(1, 2)).sum(axis=0)
 
 
-def has_spans(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """Decode each sequence with free ends, and tell whether its best path is any other than all ``OUTSIDE``."""
+def is_all_outside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The sequences whose best path is certainly all ``OUTSIDE``, since no span would gain against that tag.
+
+    This is Viterbi's recursion for one span of each kind, and decodes most sequences at a fraction of the full cost.
+    """
+    begin, inside = np.arange(1, len(transitions), 2), np.arange(2, len(transitions), 2)
     moves = (transitions - transitions[OUTSIDE, OUTSIDE])[:, :, None]
-    lead = scores[0] - scores[0, OUTSIDE]
-    for step in scores[1:]:
-        lead = (lead[:, None] + moves).max(axis=0) + (step - step[OUTSIDE])
-    return lead.max(axis=0) > 0
+    gains = scores[:, 1:] - scores[:, :1]
+    opened, continued = gains[:, ::2], gains[:, 1::2]
+    opened += (moves[:, begin] - moves[:, :1]).max(axis=0) + moves[begin, inside]
+    continued += moves[inside, inside]
+    continued[0] = IMPOSSIBLE
+    for step in range(1, len(scores)):
+        continued[step] += np.maximum(opened[step - 1], continued[step - 1])
+    of_one = opened.max(axis=0) - moves[begin, inside] + moves[begin, OUTSIDE]
+    of_more = continued.max(axis=0) - moves[inside, inside] + moves[inside, OUTSIDE]
+    return np.maximum(of_one, of_more).max(axis=0) <= 0
 
 
 def decode_chains(scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> np.ndarray:

@@ -35,32 +35,35 @@ def initial_weights(random: np.random.Generator, symbols: int, tags: int, width:
 
 
 def emissions(weights: Weights, symbols: np.ndarray, traced: bool = False) -> tuple[np.ndarray, Trace]:
-    """The scores (time by tags by batch) of symbols (time by batch). The trace is complete only if ``traced``."""
-    (steps, batch), hidden, kind = symbols.shape, weights["output"].shape[2], weights["output"].dtype
-    embedded = weights["embedding"].T.take(symbols, axis=1).swapaxes(0, 1)
-    inputs = np.empty((steps + 1, 2, weights["recurrent"].shape[2], batch), kind)
-    inputs[0, :, :hidden], inputs[:, :, -1] = 0, 1
-    inputs[:-1, 0, hidden:-1], inputs[:-1, 1, hidden:-1] = embedded, embedded[::-1]
-
-    kept = steps if traced else 1
-    gates = np.empty((kept, 2, 3, hidden, batch), kind)
-    cells, squashed = np.zeros((2, kept + 1, 2, hidden, batch), kind)
-    for step in range(steps):
-        now, before, after = gates[step % kept], cells[step % (kept + 1)], cells[(step + 1) % (kept + 1)]
-        np.matmul(weights["recurrent"], inputs[step], out=now.reshape(2, -1, batch))
+    """The scores (time by tags by batch) of symbols (time by batch).
+
+    Unless the pass is ``traced``, all steps share one slot of the trace, which then stays in the processor's cache.
+    """
+    (steps, batch), (_, tags, hidden), kind = symbols.shape, weights["output"].shape, weights["output"].dtype
+    slots = steps + 1 if traced else 1
+    inputs = np.zeros((slots, 2, weights["recurrent"].shape[2], batch), kind)
+    inputs[:, :, -1] = 1
+    gates = np.empty((slots, 2, 3, hidden, batch), kind)
+    cells, squashed = np.zeros((2, slots, 2, hidden, batch), kind)
+    scores = np.empty((2, steps, tags, batch), kind)
+    for step, pair in enumerate(np.stack([symbols, symbols[::-1]], axis=1)):
+        this, following = (step, step + 1) if traced else (0, 0)
+        inputs[this, :, hidden:-1] = weights["embedding"].take(pair, axis=0).swapaxes(1, 2)
+        now, change = gates[this], squashed[this]
+        np.matmul(weights["recurrent"], inputs[this], out=now.reshape(2, -1, batch))
         np.tanh(now, out=now)
         # Shifted to between 0 and 1, tanh is the logistic function of the two gates.
-        now[:, :2] *= 0.5
-        now[:, :2] += 0.5
-        np.subtract(now[:, 2], before, out=after)
-        after *= now[:, 0]
-        after += before
-        np.multiply(now[:, 1], np.tanh(after, out=squashed[step % kept]), out=inputs[step + 1, :, :hidden])
-
-    scores = weights["output"][0] @ inputs[1:, 0, :hidden]
-    scores += (weights["output"][1] @ inputs[1:, 1, :hidden])[::-1]
-    scores += weights["bias"]
-    return scores, Trace(symbols, inputs, gates, cells, squashed[:-1])
+        both = now[:, :2]
+        both *= 0.5
+        both += 0.5
+        np.subtract(now[:, 2], cells[this], out=change)
+        change *= now[:, 0]
+        np.add(cells[this], change, out=cells[following])
+        output = np.multiply(now[:, 1], np.tanh(cells[following], out=squashed[this]), out=inputs[following, :, :hidden])
+        np.matmul(weights["output"], output, out=scores[:, step])
+    scores[0] += scores[1, ::-1]
+    scores[0] += weights["bias"]
+    return scores[0], Trace(symbols, inputs, gates[:-1], cells, squashed[:-1])
 
 
 def backward(weights: Weights, trace: Trace, d_scores: np.ndarray) -> Weights:

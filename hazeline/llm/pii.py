@@ -31,7 +31,7 @@ def planted_examples(documents: DataFrame, max_documents: int = 1_000, examples:
     return annotate(sampled, plant, f"examples array<struct<text: string, spans: {_SPANS}>>", []).select(F.inline("examples"))
 
 
-def fit_tagger(labelled: DataFrame, max_examples: int = 16_000, steps: int = 600, seed: int = 0) -> SpanTagger:
+def fit_tagger(labelled: DataFrame, max_examples: int = 16_000, steps: int = 800, seed: int = 0) -> SpanTagger:
     """Train on rows of ``text`` and its ``spans`` (kind, start, end), such as those of ``planted_examples``.
 
     The texts are cut between spans into short examples, of which a repeatable sample of at most ``max_examples`` is

@@ -21,26 +21,17 @@ EXAMPLE_CHARS = 96
 
 # The ASCII characters, then one symbol for all others. What lies outside a text reads as line breaks.
 _SYMBOLS, _PADDING = 129, ord("\n")
-_WIDTH, _HIDDEN = 8, 16
+_WIDTH, _HIDDEN = 8, 12
 _EXAMPLES_PER_STEP, _RATE, _DECAY = 32, 0.03, 0.01
 
-_CORE_CHARS, _MARGIN_CHARS = 320, 32
-_WINDOWS_AT_ONCE = 256
+_CORE_CHARS, _MARGIN_CHARS = 384, 32
+_WINDOWS_AT_ONCE = 400
 
 
 def _symbols(codes: np.ndarray, places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The symbols at ``places`` (time by batch), for texts that reach from ``starts`` to before ``ends``."""
     symbols = np.minimum(codes.take(places, mode="clip"), _SYMBOLS - 1)
-    return np.where((places >= starts) & (places < ends), symbols, _PADDING).astype(np.intp)
-
-
-def _forbidden_moves(kinds: int) -> np.ndarray:
-    """Tag 2k + 1 begins a span of kind k, and 2k + 2 may only follow it or itself."""
-    moves = np.zeros((2 * kinds + 1, 2 * kinds + 1), np.float32)
-    for inside in range(2, len(moves), 2):
-        moves[:, inside] = crf.IMPOSSIBLE
-        moves[inside - 1 : inside + 1, inside] = 0
-    return moves
+    return np.where((places >= starts) & (places < ends), symbols, _PADDING).astype(np.uint8)
 
 
 @dataclass(frozen=True)
@@ -60,7 +51,7 @@ class SpanTagger:
         for number, (_, spans) in enumerate(examples):
             for kind, start, end in spans:
                 tags[start:end, number], tags[start, number] = 2 * kinds.index(kind) + 2, 2 * kinds.index(kind) + 1
-        random, forbidden = np.random.default_rng(seed), _forbidden_moves(len(kinds))
+        random, forbidden = np.random.default_rng(seed), crf.forbidden_moves(len(kinds))
 
         def of_a_batch(weights: Weights) -> Weights:
             batch = random.integers(0, len(examples), _EXAMPLES_PER_STEP)
@@ -100,14 +91,13 @@ class SpanTagger:
     def _windows_with_spans(
         self, codes: np.ndarray, cores: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Score and decode every window. Returns the numbers of those that found anything, and their cores' scores."""
+        """Score every window. Returns the numbers of those that may hold a span, and the scores of their cores."""
         windows, kept = [np.zeros(0, np.int64)], [np.zeros((_CORE_CHARS, len(self.weights["bias"]), 0), np.float32)]
         around = np.arange(-_MARGIN_CHARS, _CORE_CHARS + _MARGIN_CHARS)[:, None]
-        for first in range(0, len(cores), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        for part in filter(len, np.array_split(np.arange(len(cores)), len(cores) // _WINDOWS_AT_ONCE + 1)):
             scores, _ = lstm.emissions(self.weights, _symbols(codes, cores[part] + around, starts[part], ends[part]))
-            marked = np.flatnonzero(crf.has_spans(scores, self.weights["transitions"]))
-            windows.append(first + marked)
+            marked = np.flatnonzero(~crf.is_all_outside(scores, self.weights["transitions"]))
+            windows.append(part[marked])
             kept.append(scores[_MARGIN_CHARS:-_MARGIN_CHARS, :, marked])
         return np.concatenate(windows), np.ascontiguousarray(np.concatenate(kept, axis=2))
 
