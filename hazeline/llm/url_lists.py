@@ -17,26 +17,28 @@ _URL = r"(?s)^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s
 _MICROSECONDS_A_DAY = 86_400_000_000
 
 
-def with_url_parts(rows: DataFrame, column: str) -> DataFrame:
+def with_url_parts(rows: DataFrame, column: str, depth: int = 2**31 - 1) -> DataFrame:
     """Add the ``labels`` of a URL's host and the ``segments`` of its path, in a form in which equal places are equal.
 
     Scheme, user, port, query and fragment are dropped; so are case, percent-escapes, and empty and dot segments.
-    What isn't a URL has no labels.
+    What isn't a URL has no labels. The whole path is resolved, and its first ``depth`` segments are given.
     """
     url = F.lower(F.translate(F.coalesce(F.col(column), F.lit("")), "\\", "/"))
     path = F.rtrim(F.regexp_extract(url, _URL, 2))
     decoded = F.lower(F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b"))), path))
 
-    def step(kept: Column, segment: Column) -> Column:
-        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+    def step(walk: Column, segment: Column) -> Column:
+        level = F.greatest(walk["level"] + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        kept = F.slice(F.array_append(walk["kept"], segment), 1, F.least(level, F.lit(depth)))
+        return F.struct(level.alias("level"), kept.alias("kept"))
 
     segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
-    resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
+    root = F.struct(F.lit(0).alias("level"), F.array().cast("array<string>").alias("kept"))
+    resolved = F.aggregate(segments, root, step)["kept"]
     return rows.withColumns(
         {
             "labels": F.array_remove(F.split(F.regexp_extract(url, _URL, 1), r"\."), ""),
-            "segments": F.when(decoded.contains(".."), resolved).otherwise(segments),
+            "segments": F.when(decoded.contains(".."), resolved).otherwise(F.slice(segments, 1, depth)),
         }
     )
 
@@ -86,9 +88,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     rows = captures.select("page_id", F.col("url").cast("string"), F.col("fetched_at").cast("timestamp")).distinct()
     micros = F.unix_micros("fetched_at")
     day = F.coalesce((micros - F.pmod(micros, F.lit(_MICROSECONDS_A_DAY))) / _MICROSECONDS_A_DAY, F.lit(float("inf")))
-    lookups = with_url_parts(rows, "url").select(
-        *capture, (F.size("labels") > 0).alias("has_host"), F.explode_outer(_covering_entries(intervals)).alias("entry")
-    )
+    fewest, most, deepest = intervals.agg(F.min("n_labels"), F.max("n_labels"), F.max("depth")).first()
+    entries = F.explode_outer(_covering_entries(fewest or 1, most or 1)).alias("entry")
+    lookups = with_url_parts(rows, "url", deepest or 0).select(*capture, (F.size("labels") > 0).alias("has_host"), entries)
     in_force = (F.col("first_day") <= day) & (F.col("end_day").isNull() | (day < F.col("end_day")))
     matches = salted_join(write_down(lookups), intervals, ["entry"], capture, "left", in_force)
 
@@ -107,15 +109,12 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _covering_entries(intervals: DataFrame) -> Column:
-    """The ends of a URL's host, each with the beginnings of its path, in the sizes that any list uses."""
-    fewest, most, deepest = intervals.agg(F.min("n_labels"), F.max("n_labels"), F.max("depth")).first()
+def _covering_entries(fewest: int, most: int) -> Column:
+    """The ends of a URL's host that have as many labels as some entry, each with every beginning of its path."""
     labels, segments = F.col("labels"), F.col("segments")
-    if fewest is None:
-        return F.array().cast("array<string>")
 
     def with_paths(count: Column) -> Column:
-        depths = F.sequence(F.lit(0), F.least(F.size(segments), F.lit(deepest)))
+        depths = F.sequence(F.lit(0), F.size(segments))
         return F.transform(depths, lambda depth: _entry(F.slice(labels, -count, count), F.slice(segments, 1, depth)))
 
     counts = F.sequence(F.lit(fewest), F.least(F.size(labels), F.lit(most)))
