@@ -8,15 +8,52 @@ There are finitely many such states, but too many to tabulate, so each transitio
 
 import math
 from collections.abc import Iterable
+from functools import lru_cache
+
+import numpy as np
+
+from hazeline.llm.arrays import portions, scramble
 
 Merge = tuple[bytes, bytes]
+State = tuple[int, ...]
 
 _BYTES = 256
 _NO_TOKEN = -1
 _ROOT = 0
+_START: State = (_ROOT, _NO_TOKEN, 0)
+
+# About 150 MB. A full table is begun anew, which costs time and changes no count.
+_MOST_TRANSITIONS = 1 << 20
+
+# Fewer pieces than this are finished one by one, which is cheaper than a step of array operations.
+_FEWEST_IN_STEP = 24
+
+
+class _Transitions:
+    """A hash table, by linear probing, from the edge of a state and a byte to its ``target`` and what it ``emitted``."""
+
+    def __init__(self, slots: int):
+        self.size = 0
+        self.edges = np.full(slots, -1)
+        self.target, self.emitted = np.zeros((2, slots), np.int32)
 
-# About 100 MB. A full table is begun anew, which costs time and changes no count.
-_MOST_TRANSITIONS = 400_000
+    def slots(self, edges: np.ndarray) -> np.ndarray:
+        """Where each edge is, or would go."""
+        slots, searching = (scramble(edges) % len(self.edges)).view(np.int64), np.arange(len(edges))
+        while len(searching):
+            held = self.edges[slots[searching]]
+            searching = searching[(held != edges[searching]) & (held >= 0)]
+            slots[searching] = (slots[searching] + 1) % len(self.edges)
+        return slots
+
+    def add(self, edges: np.ndarray, results: np.ndarray) -> None:
+        """Enter new, distinct edges. Those that lose their slot to another try again."""
+        self.size += len(edges)
+        while len(edges):
+            self.edges[slots := self.slots(edges)] = edges
+            won = self.edges[slots] == edges
+            self.target[slots[won]], self.emitted[slots[won]] = results[won].T
+            edges, results = edges[~won], results[~won]
 
 
 class MergeTransducer:
@@ -42,13 +79,41 @@ class MergeTransducer:
             self._token_at[node] = token
         self._forget_states()
 
-    def count(self, piece: bytes) -> int:
-        """Add up what the transitions emit. One emits less than 0 if its byte fuses tokens that were counted."""
-        state = total = 0
-        for byte in piece:
-            state, emitted = self._transitions.get(state + byte) or self._build(state, byte)
-            total += emitted
-        return total
+    def count(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each piece of ``data`` between two ``bounds``, the sum of what its transitions emit.
+
+        A transition emits less than 0 if its byte fuses tokens that were counted already.
+        """
+        totals = np.zeros(len(bounds) - 1, np.int64)
+        for part in portions(np.diff(bounds), self._most_transitions // 2):
+            if self._transitions.size > self._most_transitions:
+                self._forget_states()
+            totals[part] = self._run_in_step(data, bounds[:-1][part], bounds[1:][part])
+        return totals
+
+    def _run_in_step(self, data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Move all pieces on by one byte at a time."""
+        totals, table = np.zeros(len(places), np.int64), self._transitions
+        pieces = np.flatnonzero(places < ends)
+        places, states = places[pieces], np.zeros(len(pieces), np.int64)
+        while len(pieces) >= _FEWEST_IN_STEP:
+            edges = states * _BYTES + data[places]
+            slots = table.slots(edges)
+            if (is_new := table.edges[slots] < 0).any():
+                self._build(np.unique(edges[is_new]))
+                slots[is_new] = table.slots(edges[is_new])
+            totals[pieces] += table.emitted[slots]
+            goes_on = places + 1 < ends[pieces]
+            pieces, places, states = pieces[goes_on], places[goes_on] + 1, table.target[slots[goes_on]].astype(np.int64)
+
+        step = lru_cache(1 << 16)(self._step)
+        for piece, place, number in zip(pieces, places, states):
+            state, total = self._states[number], 0
+            for byte in data[place : ends[piece]].tobytes():
+                state, emitted = step(state, byte)
+                total += emitted
+            totals[piece] += total
+        return totals
 
     def _stay_apart(self, left: int, right: int, before: float = math.inf) -> bool:
         """Whether no merge ranked ``before`` reaches across the border of two tokens. Tokens are numbered by rank.
@@ -65,20 +130,22 @@ class MergeTransducer:
         return False
 
     def _forget_states(self) -> None:
-        self._transitions: dict[int, tuple[int, int]] = {}
-        self._numbers: dict[tuple[int, ...], int] = {}
-        self._states: list[tuple[int, ...]] = []
-        self._number((_ROOT, _NO_TOKEN, 0))
-
-    def _number(self, attempts: tuple[int, ...]) -> int:
-        """States, like the nodes of the token tree, are multiples of 256, so that adding a byte names an edge."""
-        number = self._numbers.setdefault(attempts, len(self._states) * _BYTES)
-        if len(self._numbers) > len(self._states):
-            self._states.append(attempts)
-        return number
-
-    def _build(self, state: int, byte: int) -> tuple[int, int]:
-        numbers = iter(self._states[state // _BYTES])
+        self._transitions = _Transitions(2 * self._most_transitions)
+        self._numbers: dict[State, int] = {_START: 0}
+        self._states: list[State] = [_START]
+
+    def _build(self, edges: np.ndarray) -> None:
+        results = []
+        for edge in edges.tolist():
+            state, emitted = self._step(self._states[edge // _BYTES], edge % _BYTES)
+            results.append((self._numbers.setdefault(state, len(self._states)), emitted))
+            if len(self._numbers) > len(self._states):
+                self._states.append(state)
+        self._transitions.add(edges, np.array(results))
+
+    def _step(self, state: State, byte: int) -> tuple[State, int]:
+        """Extend the tokens under way. Nodes of their tree are multiples of 256, so adding a byte names a branch."""
+        numbers = iter(state)
         alive, last, emitted = [], None, 0
         for node, previous, counted in zip(numbers, numbers, numbers):
             if node := self._children.get(node + byte):
@@ -87,10 +154,4 @@ class MergeTransducer:
                 if token is not None and (previous == _NO_TOKEN or self._stay_apart(previous, token)):
                     last, emitted = token, 1 - counted
         alive[2::3] = [counted + emitted for counted in alive[2::3]]
-        is_full = len(self._transitions) >= self._most_transitions
-        if is_full:
-            self._forget_states()
-        transition = self._number((*alive, _ROOT, last, 0)), emitted
-        if not is_full:
-            self._transitions[state + byte] = transition
-        return transition
+        return (*alive, _ROOT, last, 0), emitted

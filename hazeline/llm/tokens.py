@@ -97,7 +97,8 @@ def tokens_per_text(texts: list[str], splitter: Splitter, merges: MergeTransduce
     cuts = np.append(first_bytes[starts], len(encoded))
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(encoded)])
     pieces = pieces.dictionary_encode()
-    of_distinct = np.fromiter(map(merges.count, pieces.dictionary.to_numpy(zero_copy_only=False)), np.int64)
+    _, ends, spellings = pieces.dictionary.buffers()
+    of_distinct = merges.count(np.frombuffer(spellings, np.uint8), np.frombuffer(ends, np.int64, len(pieces.dictionary) + 1))
 
     emitted_before = offsets(of_distinct[pieces.indices.to_numpy()])
     text_bounds = bounds[offsets([len(of_text) for of_text in parts])]

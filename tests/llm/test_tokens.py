@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from hazeline.llm.arrays import offsets
 from hazeline.llm.merges import MergeTransducer
 from hazeline.llm.splitter import Splitter
 from hazeline.llm.state_maps import StateMaps
@@ -73,9 +74,10 @@ def test_any_merges_count_right_even_if_the_table_keeps_filling_up(seed):
         if left + right not in tokens:
             merges.append((left, right))
             tokens.append(left + right)
-    transducer = MergeTransducer(merges, most_transitions=10)
-    for piece in (bytes(draw.choices(b"ab", k=draw.randrange(20))) for _ in range(100)):
-        assert transducer.count(piece) == len(merged(piece, merges))
+    pieces = [bytes(draw.choices(b"aaaaabbbbb" + bytes(draw.sample(range(256), 3)), k=draw.randrange(16))) for _ in range(900)]
+    data, bounds = np.frombuffer(b"".join(pieces), np.uint8), offsets(list(map(len, pieces)))
+    counts = MergeTransducer(merges, most_transitions=800).count(data, bounds)
+    assert counts.tolist() == [len(merged(piece, merges)) for piece in pieces]
 
 
 @pytest.mark.parametrize("length", [0, 1, 2, 7, 64, 1001])
