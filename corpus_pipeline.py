@@ -4,6 +4,9 @@ Each stage is a function of a session, the documents that the stage before it ke
 last return the columns of ``documents`` and ignore any others. No documents give no rows.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,9 @@ from hazeline.llm.queries import quality_model
 from hazeline.llm.tables import DOCUMENT_COLUMNS, load
 from hazeline.llm.text_dedup import drop_near_duplicates
 from hazeline.llm.tokens import count_tokens
-from hazeline.workspace import write_down
+from hazeline.session import build_session
+from hazeline.sources.files import Location
+from hazeline.workspace import run_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and recount ``n_chars``. All rows stay, null texts as null."""
+    """Replace personal data by marks such as ``<EMAIL>``, and recount ``n_chars``. All rows and null texts stay."""
     masked = mask_personal_data(docs.select(*DOCUMENT_COLUMNS), fit_tagger(planted_examples(docs)))
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("bigint"), "n_chars"))
 
@@ -54,9 +59,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    rows = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        rows = write_down(stage(spark, rows, sf_dir))
+def write_stages(spark: SparkSession, sf_dir: str, destination: str) -> DataFrame:
+    """Write each stage's result as Parquet to ``<destination>/<stage>``, where the next reads it, and return the last.
+
+    A result gets that name only when it is whole, so a job that was stopped resumes after its last finished stage.
+    """
+    rows, folder = load(spark, sf_dir, "documents"), Location(spark, destination)
+    for name, stage in STAGES:
+        if not (folder / name).exists():
+            draft = folder / f"_drafts/{name}-{uuid.uuid4().hex}"
+            stage(spark, rows, sf_dir).write.parquet(draft.path)
+            draft.move_to(folder / name)
+        rows = spark.read.parquet((folder / name).path)
     return rows
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, by way of the shared folder, and return the plan of sequences."""
+    return write_stages(spark, sf_dir, run_folder(spark, "corpus"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("destination", help="the folder for the result of each stage")
+    arguments = parser.parse_args()
+    write_stages(build_session("corpus pipeline"), arguments.corpus, arguments.destination)

@@ -1,7 +1,7 @@
 """Finding benchmark items in documents, even where some of their words were changed, added or left out.
 
 The benchmark is indexed in blocks of bounded size, and each index travels to the tasks that scan the corpus. Hashing
-proposes places, and the exact edit distance decides. No text is shuffled.
+proposes places, and the exact edit distance decides. The search shuffles no text.
 """
 
 import math
@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from hazeline.llm.arrays import run_starts
 from hazeline.llm.edit_distance import verify
 from hazeline.llm.edit_hashing import EditIndex, Items
-from hazeline.llm.texts import Words, annotate, code_points, find_words, fold, folding_table
+from hazeline.llm.texts import Words, annotate, code_points, find_words, fold, folding_table, text_version, whole_row
+from hazeline.operators.skew import lookup_join
+from hazeline.workspace import write_down
 
+_DOCUMENT = ["doc_id", "version"]
 _LEAKS = "leaks array<struct<edits: int, item_id: bigint, start: bigint, end: bigint>>"
 
 # Kana and Chinese characters are written without spaces, so each counts as a word.
@@ -86,27 +89,31 @@ def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[LeakSearch]:
         yield LeakSearch(chosen.orderBy("item_id", "text").collect(), rule)
 
 
+def _scanned(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``leaks`` of every row in every block of the benchmark."""
+    texts = documents.select("doc_id", text_version(), "text")
+    scans = (annotate(texts, search, _LEAKS, _DOCUMENT) for search in _searches(benchmark, rule))
+    return reduce(DataFrame.union, scans)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Search documents (``doc_id``, ``text``) for the items of a benchmark (``item_id``, ``text``).
 
-    Returns a row per document: ``doc_id``, ``contaminated``, ``n_leaks``, and its ``leaks``, closest first. Each has its
-    word ``edits``, the ``item_id``, and the ``start`` and ``end`` of the passage in code points.
+    Returns a row per document: ``doc_id``, ``contaminated``, ``n_leaks``, and its ``leaks``, closest first. Each has
+    its word ``edits``, the ``item_id``, and the ``start`` and ``end`` of the passage in code points.
 
     Texts of any length are searched whole. Null and empty ones are clean, and an item without words matches nothing.
-    Of equally close passages for one item the first is named. Rows that share an id, or have none, are reported
-    together. Other columns are ignored; no documents give no rows, and no items leave all documents clean.
+    Of equally close passages for one item the first is named. Rows with the same id, null included, and the same text
+    give one row. Other columns are ignored; no documents give no rows, and no items leave all documents clean.
     """
-    scans = [annotate(documents, search, _LEAKS, ["doc_id"]) for search in _searches(benchmark, rule)]
-    found = reduce(DataFrame.union, scans).select("doc_id", F.explode_outer("leaks").alias("leak"))
-    leaks = found.groupBy("doc_id").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    found = _scanned(documents, benchmark, rule).select(*_DOCUMENT, F.explode_outer("leaks").alias("leak"))
+    leaks = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
     n_leaks = F.size("leaks").cast("bigint")
     return leaks.select("doc_id", (n_leaks > 0).alias("contaminated"), n_leaks.alias("n_leaks"), "leaks")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """Keep the rows, with all their columns, in whose own ``text`` ``find_leaks`` finds nothing."""
-    whole = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
-    rows = documents.select(whole.alias("row"))
-    for search in _searches(benchmark, rule):
-        rows = annotate(rows.select("row", "row.text"), search, _LEAKS, ["row"]).where(F.size("leaks") == 0)
-    return rows.select("row.*")
+    """Keep the rows, with all their columns and repeats, in which ``find_leaks`` finds nothing."""
+    leaking = _scanned(documents, benchmark, rule).where(F.size("leaks") > 0).select(*_DOCUMENT).distinct()
+    rows = documents.select("doc_id", text_version(), whole_row(documents))
+    return lookup_join(rows, write_down(leaking), _DOCUMENT, _DOCUMENT, "left_anti").select("row.*")

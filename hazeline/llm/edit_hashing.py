@@ -36,11 +36,12 @@ class Items(NamedTuple):
     def of(cls, word_lists: Sequence[np.ndarray], edit_percent: int) -> "Items":
         """Items, none of them empty, that allow this share of their words to be edited."""
         lengths = np.array([len(words) for words in word_lists], np.int64)
-        return cls(np.concatenate([np.zeros(0, np.uint64), *word_lists]), offsets(lengths), lengths * edit_percent // 100)
+        words = np.concatenate([np.zeros(0, np.uint64), *word_lists])
+        return cls(words, offsets(lengths), lengths * edit_percent // 100)
 
 
 class Candidates(NamedTuple):
-    """Collisions: the last ``word`` that was sampled, and the ``start`` of the ``item`` if nothing before was edited."""
+    """Collisions: the last ``word`` sampled, and the ``start`` of the ``item`` if nothing before was edited."""
 
     word: np.ndarray
     item: np.ndarray
@@ -149,12 +150,13 @@ class EditIndex:
         written, walked = embed(self.items.words.astype(np.uint32), self.items.bounds[item] + offset, coins)
         stretches = np.array_split(np.arange(len(coins)), min(_SAMPLED_PLACES, window))
         for _ in range(_TABLES_PER_WALK):
-            places, factors = np.array([random.choice(steps) for steps in stretches]), odd_numbers(random, len(stretches))
+            places = np.array([random.choice(steps) for steps in stretches])
+            factors = odd_numbers(random, len(places))
             keys, last_word = _keys(written, places, factors), offset + walked[places[-1]]
-            # A key that takes a word from beyond the item could match no copy, and one that takes a word twice too many.
+            # A key with a word from beyond the item would match no copy, and one with a word twice too much else.
             is_telling = (last_word < np.repeat(lengths, lengths)) & (np.diff(walked[places], axis=0) > 0).all(axis=0)
             listed = np.flatnonzero(is_telling)[np.argsort(keys[is_telling])]
-            yield _Table(places, factors, keys[listed], item[listed].astype(np.int32), last_word[listed].astype(np.int32))
+            yield _Table(places, factors, keys[listed], *np.array([item[listed], last_word[listed]], np.int32))
 
     def _edited_copy(self, item: int, window: int, random: np.random.Generator) -> np.ndarray:
         """An item with its allowed edits at random places, between other words. Of a long one, two windows' worth."""

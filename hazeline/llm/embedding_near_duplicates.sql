@@ -5,7 +5,9 @@ WITH RECURSIVE usable AS (
 ), links AS MATERIALIZED (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y ON len(x.vector) = len(y.vector)
     WHERE a <> b AND list_cosine_similarity(x.vector, y.vector) >= 0.95
-), reached AS (SELECT vec_id, vec_id AS other FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other)
+), reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other
+)
 SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
        vec_id = min(other) AS kept
 FROM reached GROUP BY vec_id

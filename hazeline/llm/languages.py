@@ -68,7 +68,8 @@ class LanguageMixture:
         result is 'und' with score 0. Ties go to the first language by name. Repeated rows each get the same result,
         columns outside ``keep`` are ignored, and no rows give no rows.
         """
-        return annotate(documents, self._identify, "lang_pred string, score double, proportions map<string,double>", keep)
+        schema = "lang_pred string, score double, proportions map<string, double>"
+        return annotate(documents, self._identify, schema, keep)
 
     def _identify(self, texts: list[str]) -> dict:
         codes, bounds = code_points(texts)

@@ -59,7 +59,8 @@ def emissions(weights: Weights, symbols: np.ndarray, traced: bool = False) -> tu
         np.subtract(now[:, 2], cells[this], out=change)
         change *= now[:, 0]
         np.add(cells[this], change, out=cells[following])
-        output = np.multiply(now[:, 1], np.tanh(cells[following], out=squashed[this]), out=inputs[following, :, :hidden])
+        np.tanh(cells[following], out=squashed[this])
+        output = np.multiply(now[:, 1], squashed[this], out=inputs[following, :, :hidden])
         np.matmul(weights["output"], output, out=scores[:, step])
     scores[0] += scores[1, ::-1]
     scores[0] += weights["bias"]

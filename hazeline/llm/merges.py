@@ -30,7 +30,7 @@ _FEWEST_IN_STEP = 24
 
 
 class _Transitions:
-    """A hash table, by linear probing, from the edge of a state and a byte to its ``target`` and what it ``emitted``."""
+    """A hash table, by linear probing, from a state and a byte to the ``target`` and what is ``emitted``."""
 
     def __init__(self, slots: int):
         self.size = 0

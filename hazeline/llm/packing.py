@@ -38,7 +38,7 @@ class SequenceCosts:
 
     def __post_init__(self):
         if not self.lengths or min(self.lengths) < 1 or self.overhead < 0 or self.attention_span <= 0:
-            raise ValueError("give at least one length; lengths and the span must be positive, the overhead not negative")
+            raise ValueError("give at least one length; lengths and span must be positive, the overhead at least 0")
 
     def cost(self, length: int) -> float:
         """The cost of one sequence. It grows with the length, so the shortest that holds some tokens is cheapest."""
@@ -97,7 +97,8 @@ def pack_sequences(
     def pack(shard: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         rows = rows.select(_PIECE).sort_by([("n_tokens", "descending"), *((name, "ascending") for name in _PIECE[:3])])
         sequence, position, filled = map(np.array, best_fit(rows["n_tokens"].to_pylist(), costs))
-        placement = (sequence * shards + shard[0].as_py(), position, costs.downsized(filled)[sequence], filled[sequence])
+        sequence_id = sequence * shards + shard[0].as_py()
+        placement = (sequence_id, position, costs.downsized(filled)[sequence], filled[sequence])
         return pa.table([*rows.columns, *placement], names=[*_PIECE, *_PLACEMENT])
 
     dealt = pieces.withColumn("shard", F.pmod(F.xxhash64(*_PIECE), F.lit(shards)))

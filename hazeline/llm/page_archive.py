@@ -40,7 +40,8 @@ def page_chunks(pages: DataFrame, archived_at: datetime | None = None, chunk_byt
     last_chunk = F.greatest(F.ceil(stored / chunk_bytes) - 1, F.lit(0))
     http_head = F.concat(F.lit(_HTTP_HEAD), F.length("payload"), F.lit("\r\n\r\n")).cast("binary")
     is_first = F.col("chunk_no") == 0
-    return rows.withColumns({"sha1": F.sha1("payload"), "chunk_no": F.explode(F.sequence(F.lit(0), last_chunk))}).select(
+    rows = rows.withColumn("sha1", F.sha1("payload"))
+    return rows.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last_chunk))).select(
         "record_id",
         "chunk_no",
         (F.col("chunk_no") == last_chunk).alias("is_last"),
@@ -69,7 +70,8 @@ def _headers(original: Column, block_bytes: Column, archived_at: datetime | None
 def _base32(sha1: Column) -> Column:
     """Ten hexadecimal digits are eight in base 32, which Spark spells with another alphabet than RFC 4648."""
     groups = (F.lpad(F.conv(F.substring(sha1, start, 10), 16, 32), 8, "0") for start in range(1, 40, 10))
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    letters = string.ascii_uppercase
+    return F.translate(F.concat(*groups), string.digits + letters[:22], letters + "234567")
 
 
 def _record_id(name: Column) -> Column:
@@ -94,7 +96,8 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
         )
     )
     facts = F.struct("page_id", "payload_bytes", "payload_digest")
-    responses = records.select(F.col("record_id").alias("original"), facts.alias("response")).dropDuplicates(["original"])
+    responses = records.select(F.col("record_id").alias("original"), facts.alias("response"))
+    responses = responses.dropDuplicates(["original"])
     revisited = write_down(responses.join(records.select("original").distinct(), "original"))
     is_revisit = F.col("original").isNotNull()
     payload = F.when(is_revisit, F.col("response")).otherwise(facts)

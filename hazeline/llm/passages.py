@@ -79,7 +79,7 @@ def _shares(sizes: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:
 
 
 def _repeats(words: Words, text: np.ndarray, width: int) -> np.ndarray:
-    """For the ``width`` words that end at each word: 0 if they are new to the text, else the class of their distance."""
+    """For the ``width`` words that end at each word: 0 if new to the text, else the class of their distance."""
     keys = words.hashes + scramble(text)
     for back in range(1, width):
         keys[back:] += (words.hashes[:-back] * np.uint64(2 * back + 1)) * (text[back:] == text[:-back])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hazeline.llm.pii_examples import examples_from
 from hazeline.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 from hazeline.llm.span_tagger import EXAMPLE_CHARS, SpanTagger
-from hazeline.llm.texts import annotate, slices, strings
+from hazeline.llm.texts import annotate, slices, strings, whole_row
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -28,7 +28,8 @@ def planted_examples(documents: DataFrame, max_documents: int = 1_000, examples:
         return {"examples": [list(examples_from(text, per_text)) for text in texts]}
 
     sampled = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
-    return annotate(sampled, plant, f"examples array<struct<text: string, spans: {_SPANS}>>", []).select(F.inline("examples"))
+    planted = annotate(sampled, plant, f"examples array<struct<text: string, spans: {_SPANS}>>", [])
+    return planted.select(F.inline("examples"))
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = 16_000, steps: int = 800, seed: int = 0) -> SpanTagger:
@@ -72,7 +73,7 @@ def spans_of(texts: list[str], tagger: SpanTagger) -> Iterator[tuple[list[Span],
         for _, start, end in matched if tagged else ():
             covered[start:end] = b"\1" * (end - start)
         new = (Span(kind, start, end) for kind, start, end in tagged if covered.find(1, start, end) < 0)
-        yield matched, [span for span in new if is_plausible(span.kind, text[span.start : span.end])]
+        yield matched, [span for span in new if is_plausible(text, span)]
 
 
 def find_personal_data(documents: DataFrame, tagger: SpanTagger, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
@@ -100,8 +101,7 @@ def mask_personal_data(documents: DataFrame, tagger: SpanTagger) -> DataFrame:
         spans = (matched + tagged for matched, tagged in spans_of(texts, tagger))
         return {"masked": [_masked(text, found) if found else None for text, found in zip(texts, spans)]}
 
-    rows = documents.select(F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row"), "text")
-    rows = annotate(rows, mask, "masked string", ["row"])
+    rows = annotate(documents.select(whole_row(documents), "text"), mask, "masked string", ["row"])
     return rows.select(F.col("row").withField("text", F.coalesce("masked", "row.text")).alias("row")).select("row.*")
 
 

@@ -19,7 +19,10 @@ _SHAPES = {
         "M@W.T", "M@W.W.T", "M@W#.W.T", "M@W-W.T", "M @ W.T", "M [at] W [dot] T", "M [at] W.T", "M[at]W[dot]T",
         "M (at) W (dot) T", "M(at)W.T", "M {at} W.T",
     ),
-    "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2HHH:HHH:HHHH::HHHH:HH", "2HHH:HHHH:HHHH:H:HH:HHHH:HHH:HHHH"),
+    "ip": (
+        "O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2HHH:HHH:HHHH::HHHH:HH",
+        "2HHH:HHHH:HHHH:H:HH:HHHH:HHH:HHHH",
+    ),
     "card": (
         "N###############", "N###############", "N##############", "N### #### #### ####", "N###-####-####-####",
         "N###.####.####.####", "N### ###### #####", "N###/####/####/####",

@@ -14,7 +14,8 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_AT_SIGN = re.compile(r"\w\W*(?:@|\Wat\W)\W*\w+.*(?:\.|\Wdot\W)\W*\w\w", re.IGNORECASE)
+_AT_SIGN = re.compile(r"@|\bat\b", re.IGNORECASE)
+_DOT = re.compile(r"\.\w|\bdot\b", re.IGNORECASE)
 
 _PLAUSIBLE_DIGITS = {"ip": range(4, 33), "card": range(13, 20), "phone": range(7, 18)}
 
@@ -46,9 +47,14 @@ def pattern_spans(text: str) -> list[Span]:
     return spans
 
 
-def is_plausible(kind: str, value: str) -> bool:
-    """Whether a value has the bare makings of its kind, however it is spelled."""
-    return bool(_AT_SIGN.search(value)) if kind == "email" else len(_digits(value)) in _PLAUSIBLE_DIGITS[kind]
+def is_plausible(text: str, span: Span) -> bool:
+    """Whether a span has the bare makings of its kind, however it is spelled. Digits inside a longer code have not."""
+    kind, start, end = span
+    if kind == "email":
+        at_sign = _AT_SIGN.search(text, start + 1, end)
+        return bool(at_sign and _DOT.search(text, at_sign.end(), end))
+    is_embedded = text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum()
+    return not is_embedded and len(_digits(text[start:end])) in _PLAUSIBLE_DIGITS[kind]
 
 
 def _emails(text: str) -> Iterator[Span]:

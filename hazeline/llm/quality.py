@@ -156,7 +156,8 @@ def _train(passages: np.ndarray, counts: np.ndarray, labels: np.ndarray, random:
 
     def of_a_batch(weights: Weights) -> Weights:
         bags = random.integers(0, len(counts), _BAGS_PER_STEP)
-        return gradient(weights, (passages[ranges(starts[bags], counts[bags])] - centre) / spread, counts[bags], labels[bags])
+        standardised = (passages[ranges(starts[bags], counts[bags])] - centre) / spread
+        return gradient(weights, standardised, counts[bags], labels[bags])
 
     weights = descend(initial_weights(random, FEATURES), of_a_batch, _STEPS, _RATE, _DECAY)
     # The standardisation of the features moves into the first layer.

@@ -56,7 +56,8 @@ class SpanTagger:
         def of_a_batch(weights: Weights) -> Weights:
             batch = random.integers(0, len(examples), _EXAMPLES_PER_STEP)
             scores, trace = lstm.emissions(weights, symbols[:, batch], traced=True)
-            d_scores, d_transitions = crf.likelihood_gradient(scores, weights["transitions"] + forbidden, tags[:, batch])
+            transitions = weights["transitions"] + forbidden
+            d_scores, d_transitions = crf.likelihood_gradient(scores, transitions, tags[:, batch])
             return lstm.backward(weights, trace, d_scores / len(batch)) | {"transitions": d_transitions / len(batch)}
 
         weights = lstm.initial_weights(random, _SYMBOLS, len(forbidden), _WIDTH, _HIDDEN)

@@ -17,7 +17,9 @@ Symbol = IntEnum("Symbol", "LETTER STMD RV E L DIGIT MARK APOSTROPHE SPACE BLANK
 State = IntEnum("State", "START WORD NUMBER MARKS SPACE BLANK QUOTE QUOTE_RV QUOTE_L", start=0)
 
 # The characters that the contractions 's 't 'm 'd 're 've 'll and the leading space tell apart from their class.
-_SINGLED_OUT = {"stmd": Symbol.STMD, "rv": Symbol.RV, "e": Symbol.E, "l": Symbol.L, "'": Symbol.APOSTROPHE, " ": Symbol.SPACE}
+_SINGLED_OUT = {
+    "stmd": Symbol.STMD, "rv": Symbol.RV, "e": Symbol.E, "l": Symbol.L, "'": Symbol.APOSTROPHE, " ": Symbol.SPACE
+}
 
 _CUT_HERE, _CUT_ONE_BACK = 1, 2
 _PROBED_AT_ONCE = 1 << 14
@@ -27,7 +29,9 @@ def _run_of(symbol: Symbol) -> State:
     """The kind of run that a symbol continues."""
     if symbol <= Symbol.L:
         return State.WORD
-    runs = {Symbol.DIGIT: State.NUMBER, Symbol.SPACE: State.SPACE, Symbol.BLANK: State.BLANK, Symbol.BORDER: State.START}
+    runs = {
+        Symbol.DIGIT: State.NUMBER, Symbol.SPACE: State.SPACE, Symbol.BLANK: State.BLANK, Symbol.BORDER: State.START
+    }
     return runs.get(symbol, State.MARKS)
 
 

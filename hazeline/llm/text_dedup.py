@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazeline.limits import Limit
 from hazeline.llm.duplicates import one_row_per_id, representatives, with_classes, with_components
 from hazeline.llm.minhash import SKETCH, MinHash
-from hazeline.llm.texts import annotate, as_matrix, slices, strings
+from hazeline.llm.texts import annotate, as_matrix, slices, strings, text_version, whole_row
 from hazeline.llm.tiles import PLACE, FirstMeetings, Pairs, into_tiles, map_tiles, tile_pairs
 from hazeline.operators.skew import lookup_join, salted_join
 from hazeline.workspace import write_down
@@ -36,8 +36,7 @@ def near_duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash()) -
     document, whose text is the one with the least hash. A row without an id is kept, with a null component.
     Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), F.col("text").cast("string"))
-    texts = texts.withColumn("version", F.xxhash64("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint").alias("id"), text_version(), F.col("text").cast("string"))
     sketches = one_row_per_id(write_down(annotate(texts, minhash.sketch, SKETCH, ["id", "version"])), "version")
     distinct = write_down(representatives(sketches, "version", "n_shingles", "signature", "bands"))
 
@@ -57,8 +56,7 @@ def near_duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash()) -
 
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Keep one row, with all its columns, of each document that ``near_duplicate_classes`` keeps."""
-    whole = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
-    rows = documents.select("doc_id", F.xxhash64(F.col("text").cast("string")).alias("version"), whole.alias("row"))
+    rows = documents.select("doc_id", text_version(), whole_row(documents))
     repeated = rows.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull())
     fates = near_duplicate_classes(documents, minhash).join(repeated, "doc_id", "left")
     affected = write_down(fates.where(~F.col("kept") | F.col("count").isNotNull()).select("doc_id", "kept"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,6 +42,16 @@ def annotate(documents: DataFrame, kernel: Kernel, schema: str, keep: Sequence[s
     return inputs.toDF(*(f"kept_{place}" for place in range(len(kept))), "text").mapInArrow(run, result)
 
 
+def whole_row(documents: DataFrame) -> Column:
+    """All columns packed into one, ``row``, so that none of their names can clash with an operator's own."""
+    return F.struct(*(F.col(f"`{name}`") for name in documents.columns)).alias("row")
+
+
+def text_version() -> Column:
+    """A hash, ``version``, that tells apart the texts of rows that share an id."""
+    return F.xxhash64(F.col("text").cast("string")).alias("version")
+
+
 def slices(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices that hold about ``SLICE_BYTES`` in the given text columns."""
     for batch in batches:

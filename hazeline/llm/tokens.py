@@ -98,7 +98,8 @@ def tokens_per_text(texts: list[str], splitter: Splitter, merges: MergeTransduce
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(encoded)])
     pieces = pieces.dictionary_encode()
     _, ends, spellings = pieces.dictionary.buffers()
-    of_distinct = merges.count(np.frombuffer(spellings, np.uint8), np.frombuffer(ends, np.int64, len(pieces.dictionary) + 1))
+    spelling_bounds = np.frombuffer(ends, np.int64, len(pieces.dictionary) + 1)
+    of_distinct = merges.count(np.frombuffer(spellings, np.uint8), spelling_bounds)
 
     emitted_before = offsets(of_distinct[pieces.indices.to_numpy()])
     text_bounds = bounds[offsets([len(of_text) for of_text in parts])]

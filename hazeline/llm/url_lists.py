@@ -13,7 +13,10 @@ from hazeline.workspace import write_down
 ALLOW, BLOCK = "allow", "block"
 
 # An optional scheme and user, the host, an optional port, and the path up to any query or fragment.
-_URL = r"(?s)^\s*(?:[a-z][a-z0-9+.-]*://|//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*+)(?::[0-9]*)?(/[^?#]*)?(?:[?#].*|\s*)$"
+_URL = (
+    r"(?s)^\s*+(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]/]*\]|[^/?#:\s]*+)(?::[0-9]*+)?(/[^?#]*+)?(?:[?#].*|\s*+)$"
+)
 _MICROSECONDS_A_DAY = 86_400_000_000
 
 
@@ -81,7 +84,9 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """
     entry = F.col("entry")
     days = {"first_day": F.unix_date("valid_from"), "end_day": F.unix_date("valid_to")}
-    shape = {"n_labels": F.size(F.split(F.substring_index(entry, "/", 1), r"\.")), "depth": F.size(F.split(entry, "/")) - 1}
+    shape = {
+        "n_labels": F.size(F.split(F.substring_index(entry, "/", 1), r"\.")), "depth": F.size(F.split(entry, "/")) - 1
+    }
     intervals = write_down(validity_intervals(changes).withColumns(days | shape).drop("valid_from", "valid_to"))
 
     capture = ["page_id", "url", "fetched_at"]
@@ -90,7 +95,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     day = F.coalesce((micros - F.pmod(micros, F.lit(_MICROSECONDS_A_DAY))) / _MICROSECONDS_A_DAY, F.lit(float("inf")))
     fewest, most, deepest = intervals.agg(F.min("n_labels"), F.max("n_labels"), F.max("depth")).first()
     entries = F.explode_outer(_covering_entries(fewest or 1, most or 1)).alias("entry")
-    lookups = with_url_parts(rows, "url", deepest or 0).select(*capture, (F.size("labels") > 0).alias("has_host"), entries)
+    parsed = with_url_parts(rows, "url", deepest or 0)
+    lookups = parsed.select(*capture, (F.size("labels") > 0).alias("has_host"), entries)
     in_force = (F.col("first_day") <= day) & (F.col("end_day").isNull() | (day < F.col("end_day")))
     matches = salted_join(write_down(lookups), intervals, ["entry"], capture, "left", in_force)
 

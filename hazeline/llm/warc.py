@@ -25,7 +25,8 @@ CHUNK_BYTES = 1 << 16
 
 _WRITTEN = ("record_id", "chunk_no", "is_last", "headers", "http_head", "data")
 _READ = """path string, record_no bigint, record_id string, chunk_no bigint, is_last boolean,
-    headers map<string, string>, http_head binary, data binary, bytes_so_far bigint, digest_so_far string, problem string"""
+    headers map<string, string>, http_head binary, data binary,
+    bytes_so_far bigint, digest_so_far string, problem string"""
 
 _ROWS_AT_ONCE, _BYTES_AT_ONCE = 256, 1 << 23
 
@@ -45,7 +46,8 @@ def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 1 << 28, le
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE) for row in part.to_pylist())
+        parts = (part for batch in batches for part in pa.table(batch).to_batches(_ROWS_AT_ONCE))
+        rows = (row for part in parts for row in part.to_pylist())
         for first in rows:
             path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.gz"
             records, size = _write_file(itertools.chain([first], rows), path, file_bytes, level)
@@ -78,7 +80,7 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_archives(files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Stream the files (``path``), gzipped or plain and each in a task of its own, into the rows of ``warc_format.Chunk``.
+    """Stream the files (``path``), gzipped or plain and one per task, into rows of ``warc_format.Chunk``.
 
     ``path`` and ``record_no`` say where a record stands. An empty payload is one empty chunk. A damaged file gives
     what precedes the damage and then a row that names the ``problem``. Null and repeated paths are passed over.

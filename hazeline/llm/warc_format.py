@@ -92,7 +92,8 @@ def read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
         problem = "truncated" if isinstance(error, EOFError) else "malformed"
         if last is None or last.is_last:
             last = Chunk(None, -1, False, None, None, b"", 0, None, None)
-        yield last._replace(chunk_no=last.chunk_no + 1, is_last=True, headers=None, http_head=None, data=b"", problem=problem)
+        ending = Chunk(last.record_id, last.chunk_no + 1, True, None, None, b"", 0, None, problem)
+        yield ending._replace(bytes_so_far=last.bytes_so_far, digest_so_far=last.digest_so_far)
 
 
 def _record(version: bytes, stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
@@ -124,7 +125,8 @@ def _record(version: bytes, stream: BinaryIO, chunk_bytes: int) -> Iterator[Chun
 def _contradicts(headers: dict[str, str], *spellings: str) -> bool:
     """Whether a record claims another SHA-1 for its payload. That of a revisit is of the payload it refers to."""
     algorithm, _, claimed = _field(headers, "WARC-Payload-Digest").upper().partition(":")
-    return algorithm == "SHA1" and _field(headers, "WARC-Type") != "revisit" and claimed not in map(str.upper, spellings)
+    is_own = algorithm == "SHA1" and _field(headers, "WARC-Type") != "revisit"
+    return is_own and claimed not in map(str.upper, spellings)
 
 
 def _read_head(stream: BinaryIO, limit: int) -> bytes:

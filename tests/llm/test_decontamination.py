@@ -53,16 +53,17 @@ def search(items) -> LeakSearch:
 @pytest.mark.parametrize(("percent", "least_recall"), [(0, 1.0), (7, 0.99), (15, 0.95)])
 def test_edited_items_are_found_with_their_exact_distance(items, search, percent, least_recall):
     draw = random.Random(percent)
-    planted = [*enumerate(items)] * 8
+    planted, changes = [*enumerate(items)] * 8, [len(item.split()) * percent // 100 for item in items]
     texts = [
-        f"{prose(draw, draw.randrange(9))} {with_edits(draw, item, len(item.split()) * percent // 100)} {prose(draw, 3)}"
-        for _, item in planted
+        " ".join([prose(draw, draw.randrange(9)), with_edits(draw, item, changes[number]), prose(draw, 3)])
+        for number, item in planted
     ]
     found = search(texts)["leaks"]
     for text, leaks in zip(texts, found):
         for edits, item_id, start, end in leaks:
             assert edits == fewest_edits(items[item_id], text) == fewest_edits(items[item_id], text[start:end], False)
-    assert np.mean([item_id in [leak[1] for leak in leaks] for (item_id, _), leaks in zip(planted, found)]) >= least_recall
+    are_found = [item_id in [leak[1] for leak in leaks] for (item_id, _), leaks in zip(planted, found)]
+    assert np.mean(are_found) >= least_recall
 
 
 def test_nothing_beyond_the_allowed_edits_is_reported(items, search):
@@ -87,7 +88,7 @@ def test_an_insertion_shifts_every_word_but_few_places_of_the_embedding():
 def test_odd_documents_and_items(spark):
     long_text = "word " * 400_000
     rows = [
-        *((1, None), (2, ""), (3, "?!"), (4, long_text + QUESTION), (None, QUESTION)),
+        *((1, None), (2, ""), (3, "?!"), (4, long_text + QUESTION), (None, QUESTION), (None, "other")),
         *[(5, f"😀 {QUESTION.upper()} {QUESTION}")] * 2,
         (6, QUESTION.replace("most", "nearly all")),
         (7, QUESTION[:30]),
@@ -97,7 +98,7 @@ def test_odd_documents_and_items(spark):
     assert_same_rows(
         find_leaks(with_clashes(documents(spark, rows)), with_clashes(known)),
         [
-            *((doc_id, False, 0, []) for doc_id in (1, 2, 3, 7)),
+            *((doc_id, False, 0, []) for doc_id in (1, 2, 3, 7, None)),
             (4, True, 1, [(0, 1, len(long_text), len(long_text) + 63)]),
             (None, True, 1, [(0, 1, 0, 63)]),
             (5, True, 1, [(0, 1, 2, 65)]),

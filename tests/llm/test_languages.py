@@ -53,7 +53,9 @@ def test_expectation_maximisation_finds_the_best_proportions_of_a_grid():
 def test_odd_rows_and_a_long_text_that_changes_its_language(spark, model):
     draw = random.Random(20)
     rows = [(1, None), (2, ""), (3, "12 ?! ² 😀"), *[(None, "Einung KEITSCH")] * 2]
-    found = model.identify(with_clashes(documents(spark, [*rows, (4, prose(draw, 80_000) + prose(draw, 120_000, "fr"))])))
+    found = model.identify(
+        with_clashes(documents(spark, [*rows, (4, prose(draw, 80_000) + prose(draw, 120_000, "fr"))]))
+    )
     expected = [(1, "und", False), (2, "und", False), (3, "und", False), *[(None, "de", True)] * 2, (4, "fr", True)]
     assert_same_rows(found.selectExpr("doc_id", "lang_pred", "score > 0"), expected)
     assert model.identify(documents(spark, [])).isEmpty()

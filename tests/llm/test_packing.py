@@ -61,14 +61,24 @@ def test_odd_rows_are_all_packed(spark):
     plan = pack_sequences(with_clashes(counted(spark, rows)), COSTS)
     assert_same_rows(
         plan.select("doc_id", "copy_no", "piece_no", "n_tokens"),
-        [(1, 0, 0, 1), (2, 0, 0, 1), (None, 0, 0, 4), (3, 0, 0, 3), (3, 1, 0, 3), (4, 0, 0, 16), (4, 0, 1, 16), (4, 0, 2, 1)],
+        [
+            (1, 0, 0, 1),
+            (2, 0, 0, 1),
+            (None, 0, 0, 4),
+            (3, 0, 0, 3),
+            (3, 1, 0, 3),
+            (4, 0, 0, 16),
+            (4, 0, 1, 16),
+            (4, 0, 2, 1),
+        ],
     )
     assert pack_sequences(counted(spark, [])).isEmpty()
 
 
 def test_a_flood_of_one_row_is_numbered_and_spread(spark):
     plan = pack_sequences(spark.range(25_000).selectExpr("7 AS doc_id", "3 AS n_tokens"), COSTS, pieces_per_shard=5000)
-    assert plan.selectExpr("count(DISTINCT copy_no)", "count(*)", "count(DISTINCT sequence_id % 5)").first() == (25_000, 25_000, 5)
+    counts = plan.selectExpr("count(DISTINCT copy_no)", "count(*)", "count(DISTINCT sequence_id % 5)")
+    assert counts.first() == (25_000, 25_000, 5)
 
 
 def test_impossible_costs_are_refused():

@@ -99,7 +99,12 @@ def test_unseen_values_are_tagged_exactly(tagger):
 
 @pytest.mark.parametrize(
     ("kind", "value"),
-    [("email", "ann.lee [at] example [dot] org"), ("phone", "(202) 555-0143"), ("ip", "192[.]0[.]2[.]17"), ("card", CARD[:-1] + "2")],
+    [
+        ("email", "ann.lee [at] example [dot] org"),
+        ("phone", "(202) 555-0143"),
+        ("ip", "192[.]0[.]2[.]17"),
+        ("card", CARD[:-1] + "2"),
+    ],
 )
 def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(tagger, kind, value):
     text = prose(random.Random(24), 200)
@@ -109,7 +114,8 @@ def test_the_tagger_adds_other_spellings_wherever_the_windows_fall(tagger, kind,
 
 
 def test_harmless_numbers_are_left_alone(tagger):
-    text = "On 2021-03-24 at 14:35, version v2.0.1 cost $149.99, up +3.5% on 12,500 units (1998-2004). See www.example.org."
+    text = "On 2021-03-24 at 14:35, version v2.0.1 cost $149.99, up +3.5% on 12,500 units (1998-2004). "
+    text += f"See www.example.org, revision e{CARD[:-1]}2fa."
     assert list(spans_of([text], tagger)) == [([], [])]
 
 
@@ -118,7 +124,12 @@ def test_odd_rows_and_the_end_of_a_long_text(spark, tagger):
     rows = [(1, None), (2, ""), *[(None, "😀 a@example.org")] * 2, (3, f"{long} (202) 555-0143")]
     assert_same_rows(
         find_personal_data(with_clashes(documents(spark, rows)), tagger),
-        [(1, [], []), (2, [], []), *[(None, [("email", 2, 15)], [])] * 2, (3, [], [("phone", len(long) + 1, len(long) + 15)])],
+        [
+            (1, [], []),
+            (2, [], []),
+            *[(None, [("email", 2, 15)], [])] * 2,
+            (3, [], [("phone", len(long) + 1, len(long) + 15)]),
+        ],
     )
     assert find_personal_data(documents(spark, []), tagger).isEmpty()
 

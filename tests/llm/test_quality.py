@@ -71,5 +71,7 @@ def test_a_passage_is_described_alike_whatever_texts_stand_beside_it():
 
 def test_without_examples_nothing_is_rejected(spark):
     given = documents(spark, [(1, "word " * 500)])
-    for untaught in (fit_quality(given, labels(spark, [])), fit_quality(given, labels(spark, [(1, 0)]), max_passages=2)):
+    for untaught in (
+        fit_quality(given, labels(spark, [])), fit_quality(given, labels(spark, [(1, 0)]), max_passages=2)
+    ):
         assert values_of(untaught.score(given), "score") == [1.0]

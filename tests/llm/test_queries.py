@@ -60,7 +60,8 @@ def test_personal_data_lists_what_the_plain_patterns_match(spark, folder):
 
 
 def test_held_out_languages_and_quality_are_predicted(spark, folder):
-    languages = queries.document_languages(spark, folder).join(load(spark, folder, "documents"), "doc_id").where("held_out")
+    held_out = queries.document_languages(spark, folder).where("held_out")
+    languages = held_out.join(load(spark, folder, "documents"), "doc_id")
     assert all(zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in values_of(languages, "doc_id"))
     assert languages.selectExpr("avg(int(lang = lang_pred))").first()[0] > 0.98
     quality = queries.quality_scores(spark, folder).join(load(spark, folder, "labels"), "doc_id").where("held_out")
@@ -76,8 +77,12 @@ def test_every_verbatim_item_is_a_leak_and_few_other_documents_are(spark, folder
 
 def test_archived_pages_have_the_digests_of_their_html(spark, folder):
     payloads = {row["page_id"]: row["html"].encode() for row in read(folder, "pages")}
-    expected = [(key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in payloads.items()]
-    assert_same_rows(queries.archive_round_trip(spark, folder).select("page_id", "payload_bytes", "payload_digest"), expected)
+    expected = [
+        (key, len(html), base64.b32encode(hashlib.sha1(html).digest()).decode()) for key, html in payloads.items()
+    ]
+    assert_same_rows(
+        queries.archive_round_trip(spark, folder).select("page_id", "payload_bytes", "payload_digest"), expected
+    )
 
 
 def write_corpus(folder: Path, texts: list[tuple], labels: dict[int, int], items: list[str]) -> str:
@@ -121,5 +126,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, tmp_path):
     assert changed.text == planted[-1][1].replace("ann@example.org", "<EMAIL>") and changed.n_chars == len(changed.text)
 
 
-def test_an_empty_corpus_gives_an_empty_plan(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], {}, [])).isEmpty()
+def test_an_empty_corpus_gives_an_empty_plan_and_finished_stages_are_not_repeated(spark, tmp_path, monkeypatch):
+    folder = write_corpus(tmp_path, [], {}, [])
+    assert corpus_pipeline.write_stages(spark, folder, f"{folder}/stages").isEmpty()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "sequence_id" in corpus_pipeline.write_stages(spark, folder, f"{folder}/stages").columns

@@ -27,7 +27,9 @@ def by_all_pairs(texts: dict[int, str | None]) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     pairs = itertools.combinations(sets, 2)
     links = [(a, b) for a, b in pairs if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
-    return [(doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()]
+    return [
+        (doc_id, len(sets[doc_id]), least, doc_id == least) for doc_id, least in least_reachable(sets, links).items()
+    ]
 
 
 def edited(draw: random.Random, original: list[str], edits: int) -> str:
@@ -99,7 +101,9 @@ def test_no_documents_give_no_classes(spark):
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_the_estimate_is_corrected_for_chance_and_equal_in_both_forms(spark, bits):
     minhash = MinHash(shingle_words=1, bits=bits)
-    texts = [" ".join(f"{pair}-{word}" for word in range(shift, shift + 90)) for pair in range(200) for shift in (0, 30)]
+    texts = [
+        " ".join(f"{pair}-{word}" for word in range(shift, shift + 90)) for pair in range(200) for shift in (0, 30)
+    ]
     signatures = as_matrix(minhash.sketch(texts)["signature"])
     estimates = minhash.estimate_rows(signatures, np.arange(0, 400, 2), np.arange(1, 400, 2))
     assert signatures.shape[1] == -(-200 * bits // 64) and estimates.mean() == pytest.approx(0.5, abs=0.015)

@@ -74,7 +74,9 @@ def test_any_merges_count_right_even_if_the_table_keeps_filling_up(seed):
         if left + right not in tokens:
             merges.append((left, right))
             tokens.append(left + right)
-    pieces = [bytes(draw.choices(b"aaaaabbbbb" + bytes(draw.sample(range(256), 3)), k=draw.randrange(16))) for _ in range(900)]
+    pieces = [
+        bytes(draw.choices(b"aaaaabbbbb" + bytes(draw.sample(range(256), 3)), k=draw.randrange(16))) for _ in range(900)
+    ]
     data, bounds = np.frombuffer(b"".join(pieces), np.uint8), offsets(list(map(len, pieces)))
     counts = MergeTransducer(merges, most_transitions=800).count(data, bounds)
     assert counts.tolist() == [len(merged(piece, merges)) for piece in pieces]
@@ -89,7 +91,9 @@ def test_the_prefix_scan_equals_a_sequential_run(length):
 
 
 def test_odd_rows_and_a_long_text(spark, library):
-    rows = [(1, None), (2, ""), (None, f"é{SPECIAL}"), (3, "twice"), (3, "twice"), (4, prose(random.Random(9), 250_000))]
+    rows = [
+        (1, None), (2, ""), (None, f"é{SPECIAL}"), (3, "twice"), (3, "twice"), (4, prose(random.Random(9), 250_000))
+    ]
     expected = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows]
     assert_same_rows(count_tokens(with_clashes(documents(spark, rows))), expected)
     assert count_tokens(documents(spark, [])).isEmpty()

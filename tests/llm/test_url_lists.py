@@ -33,7 +33,11 @@ def test_changes_become_intervals(spark):
     rows = [
         *(("spam", "block", "*.Example.org/", day(days), listed) for days, listed in history * 2),
         ("spam", "block", "old.example", None, True),
-        *(("spam", "block", None, day(0), True), ("spam", None, "a.b", day(0), True), ("spam", "block", "a.b", day(0), None)),
+        *(
+            ("spam", "block", None, day(0), True),
+            ("spam", None, "a.b", day(0), True),
+            ("spam", "block", "a.b", day(0), None),
+        ),
     ]
     assert_same_rows(
         validity_intervals(with_clashes(changes(spark, rows))).select("entry", "valid_from", "valid_to"),
@@ -71,7 +75,8 @@ def test_verdicts_equal_a_replay_of_the_changes(either_session):
     draw = random.Random(27)
 
     def place() -> str:
-        return "/".join([".".join([*draw.choices("ab", k=draw.randint(1, 3)), "org"]), *draw.choices("xy", k=draw.randint(0, 2))])
+        host = ".".join([*draw.choices("ab", k=draw.randint(1, 3)), "org"])
+        return "/".join([host, *draw.choices("xy", k=draw.randint(0, 2))])
 
     named = [("one", "block"), ("two", "block"), ("three", "allow")]
     history = [(*draw.choice(named), place(), day(draw.randrange(10)), draw.random() < 0.4) for _ in range(150)]

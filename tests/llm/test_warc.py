@@ -32,9 +32,13 @@ def digest(payload: bytes) -> str:
 
 def test_odd_pages_come_back_with_each_payload_stored_once(either_session, tmp_path):
     long, framed = "<p>é😀</p>" * 100_000, RECORD.decode()
-    rows = [(9, "same"), (3, "same"), (None, "same"), (4, None), (5, ""), (6, long), (7, framed), (7, framed), (8, long)]
+    rows = [
+        (9, "same"), (3, "same"), (None, "same"), (4, None), (5, ""), (6, long), (7, framed), (7, framed), (8, long)
+    ]
     originals = [3, None, 3, None, 4, None, None, None, 6]
-    given = pages(either_session, [(page_id, f"u\r\n{page_id}" if page_id != 4 else None, html) for page_id, html in rows])
+    given = pages(
+        either_session, [(page_id, f"u\r\n{page_id}" if page_id != 4 else None, html) for page_id, html in rows]
+    )
     chunks = read_archives(write_archives(page_chunks(with_clashes(given)), f"file://{tmp_path}/with space"))
     payloads = [(html or "").encode() for _, html in rows]
     assert_same_rows(
@@ -53,11 +57,15 @@ def test_chunks_carry_the_digest_so_far_and_can_be_written_again(spark, tmp_path
     chunks = read_archives(write_archives(written, str(tmp_path / "first"), file_bytes=1), chunk_bytes=64)
     own = sorted(chunks.where("data != 'other'").collect(), key=lambda chunk: chunk.chunk_no)
     prefixes = list(itertools.accumulate(bytes(chunk.data) for chunk in own))
-    assert [(chunk.bytes_so_far, chunk.digest_so_far) for chunk in own] == [(len(part), digest(part)) for part in prefixes]
+    assert [(chunk.bytes_so_far, chunk.digest_so_far) for chunk in own] == [
+        (len(part), digest(part)) for part in prefixes
+    ]
     assert prefixes[-1] == payload.encode() and [chunk.is_last for chunk in own] == [False, False, False, True]
 
     write_archives(in_record_order(chunks.union(chunks).repartition(3)), str(tmp_path / "second"), file_bytes=1)
-    first, second = (sorted(gzip.decompress(file.read_bytes()) for file in folder.iterdir()) for folder in tmp_path.iterdir())
+    first, second = (
+        sorted(gzip.decompress(file.read_bytes()) for file in folder.iterdir()) for folder in tmp_path.iterdir()
+    )
     assert first == second and len(first) == 2
 
 
