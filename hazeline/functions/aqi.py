@@ -11,7 +11,6 @@ ALERT_AQI = 101
 MAX_AQI = 500
 TOP_CATEGORY = "Hazardous"
 UNGRADED_COLOR = "#6b7280"
-MAX_BANDS = 100
 
 
 class Band(NamedTuple):
@@ -76,15 +75,15 @@ class AqiScale:
 
     def __init__(self, bands: Iterable[Band]):
         self.bands = tuple(sorted(bands, key=lambda band: band.c_hi))
-        if not 0 < len(self.bands) <= MAX_BANDS:
-            raise ValueError(f"an index scale has from 1 to {MAX_BANDS} bands")
+        if not self.bands:
+            raise ValueError("an index scale needs at least one band")
         if not all(-math.inf < band.c_lo < band.c_hi < math.inf for band in self.bands):
             raise ValueError("every band of an index scale needs a finite, positive width")
 
     @classmethod
     def from_table(cls, breakpoints: DataFrame) -> "AqiScale":
-        """Build the scale from a table of bands, refusing a table too long to be one."""
-        return cls(Band(*row) for row in breakpoints.select(*Band._fields).take(MAX_BANDS + 1))
+        """Build the scale from a table of bands. That is a standard's definition, and doesn't grow with the data."""
+        return cls(Band(*row) for row in breakpoints.select(*Band._fields).collect())
 
     def index(self, value: str = "value") -> Column:
         """The AQI, with halves going to the even number."""

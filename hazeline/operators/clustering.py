@@ -21,8 +21,8 @@ from hazeline.workspace import materialize
 PROBES_PER_CUBE = 32
 SPLIT_FACTOR = 4
 
-# After this many splits a part is narrower than floating point can tell positions apart.
-_MAX_SPLITS = 20
+# Parts of this side are at the limit of what floating point can tell apart, so splitting them would gain nothing.
+_FINEST_SIDE_KM = 1e-12
 
 
 def linked_clusters(points: DataFrame, keys: Sequence[str], km: float, probes: int = PROBES_PER_CUBE) -> DataFrame:
@@ -65,7 +65,7 @@ def _linked_cubes(
     """The edges (a, b) between the nodes of cubes that hold a pair of points at most ``chord`` apart.
 
     Two parts are linked if their probes are, and apart if their boxes are or if the probes were all their points.
-    In the remaining cases both are split, until every pair is decided.
+    In the remaining cases both are split, until every pair is decided. Parts that cannot be split get more probes.
     """
     shown = F.struct("node", "cube", "part", "points", "box", "probes")
     reach = chord + side + SLACK_KM
@@ -79,7 +79,7 @@ def _linked_cubes(
         "a.probes", lambda p: F.exists("b.probes", lambda q: length([p[axis] - q[axis] for axis in AXES]) <= chord)
     )
     edges = []
-    for _ in range(_MAX_SPLITS):
+    while True:
         judged = materialize(
             pairs.where(box_gap(F.col("a.box"), F.col("b.box")) <= chord).select(
                 F.struct(F.col("a.node").alias("a"), F.col("b.node").alias("b")).alias("edge"),
@@ -91,17 +91,16 @@ def _linked_cubes(
         edges.append(judged.where("linked").select("edge"))
         undecided = judged.where(F.col("partial") & ~F.col("linked")).join(edges[-1], "edge", "left_anti")
         if undecided.isEmpty():
-            break
-        pairs = _split(undecided, placed, side, probes)
-        side /= SPLIT_FACTOR
-    return reduce(DataFrame.union, edges).select("edge.*")
+            return reduce(DataFrame.union, edges).select("edge.*")
+        finer, probes = (side / SPLIT_FACTOR, probes) if side > _FINEST_SIDE_KM else (side, probes * SPLIT_FACTOR)
+        pairs, side = _split(undecided, placed, side, finer, probes), finer
 
 
-def _split(undecided: DataFrame, placed: DataFrame, side: float, probes: int) -> DataFrame:
+def _split(undecided: DataFrame, placed: DataFrame, side: float, finer_side: float, probes: int) -> DataFrame:
     """Replace each undecided pair of parts, of the given side, by the pairs of their own parts."""
     parents = undecided.select(F.inline(F.array("parent_a", "parent_b"))).distinct()
     inside = salted_join(placed.withColumn("part", cube(side)), parents, ["cube", "part"], ["name"])
-    finer = inside.withColumns({"parent": F.struct("node", "cube", "part"), "part": cube(side / SPLIT_FACTOR)})
+    finer = inside.withColumns({"parent": F.struct("node", "cube", "part"), "part": cube(finer_side)})
     parts = materialize(
         _describe(finer, probes, F.first("parent").alias("parent")).select(
             "parent", F.struct("parent.node", "cube", "part", "points", "box", "probes")

@@ -10,6 +10,7 @@ from hazeline.operators.evaluation import compute_once
 from hazeline.operators.selection import last_per_key
 from hazeline.sources.catalog import load
 from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_records, parse_bodies
+from hazeline.sources.landing import MISNAMED
 
 PAGED_SOURCE = "openaq"
 MAX_PAGES = 6
@@ -52,7 +53,8 @@ def source_health(responses: DataFrame) -> DataFrame:
 
 def newest_poll(responses: DataFrame) -> DataFrame:
     """The responses of the poll that fetched last."""
-    newest = responses.agg(F.max_by("poll_id", F.struct("fetched_at", "poll_id"))).first()[0]
+    polled = responses.where(F.col("outcome") != MISNAMED)
+    newest = polled.agg(F.max_by("poll_id", F.struct("fetched_at", "poll_id"))).first()[0]
     return responses.where(F.col("poll_id") == newest)
 
 

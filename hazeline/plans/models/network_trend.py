@@ -1,11 +1,11 @@
 """The network's monthly level, free of the bias from sensors joining and leaving.
 
 Each sensor's monthly mean is modelled as the month's level plus the sensor's offset, by least squares. A sensor's
-offset follows from the levels, so Spark sums all sensors into a system of one equation per month. Its size depends on
-the calendar alone, and it is solved exactly instead of by repeated passes over the data.
+offset follows from the levels, which leaves one equation per month. Conjugate gradients solve those without ever
+forming their matrix, so memory goes with the number of months and not with its square.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.screening import is_measured
+from hazeline.limits import EDGES_PER_TASK
+from hazeline.operators.components import connected_components
 from hazeline.plans.history.trends import monthly_means
 from hazeline.sources.catalog import load
 from hazeline.workspace import materialize
 
-MAX_MONTHS = 2400
+Product = Callable[[np.ndarray], np.ndarray]
+
+_TOLERANCE = 1e-13
+_STEPS_PER_MONTH = 10
 
 
 def adjusted_trend(readings: DataFrame) -> DataFrame:
@@ -27,6 +32,7 @@ def adjusted_trend(readings: DataFrame) -> DataFrame:
         monthly_means(readings.where(is_measured())).withColumns(
             {
                 "key": F.unix_seconds("month"),
+                "first_key": F.unix_seconds(F.min("month").over(of_sensor)),
                 "share": 1 / F.count("*").over(of_sensor),
                 "excess": F.col("avg_value") - F.avg("avg_value").over(of_sensor),
             }
@@ -39,49 +45,68 @@ def adjusted_trend(readings: DataFrame) -> DataFrame:
         F.sum("share").alias("share"),
         F.sum(F.col("share") * F.col("avg_value")).alias("shared_value"),
     )
-    sums = months.limit(MAX_MONTHS + 1).toArrow().sort_by("key")
-    if sums.num_rows > MAX_MONTHS:
-        raise ValueError(f"the readings span more than {MAX_MONTHS} months; screen their times first")
-    overlap = _overlap(observations, sums["key"].to_numpy())
-    levels = _solve(overlap, *(sums[name].to_numpy() for name in ("excess", "share", "shared_value")))
-    keys = F.lit(sums["key"].to_pylist()).cast("array<bigint>")
-    level_of = F.map_from_arrays(keys, F.lit(levels.tolist()).cast("array<double>"))
-    return months.select(
-        F.timestamp_seconds("key").alias("month"), "sensors", "raw_mean", level_of[F.col("key")].alias("adjusted_mean")
-    )
-
-
-def _overlap(observations: DataFrame, keys: np.ndarray) -> np.ndarray:
-    """For every two of the sorted months, the summed shares of the sensors in both. Each task sums its own sensors."""
-    size = len(keys)
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shares = np.zeros((size, size))
-        for months in (batch["months"] for batch in batches):
-            present = np.zeros((len(months), size))
-            present[months.value_parent_indices().to_numpy(), np.searchsorted(keys, months.flatten().to_numpy())] = 1
-            shares += present.T @ (present / present.sum(axis=1, keepdims=True))
-        cells = np.flatnonzero(shares)
-        yield pa.RecordBatch.from_pydict({"cell": cells, "share": shares.flat[cells]})
+    links = observations.select("first_key", "key").distinct().toDF("a", "b")
+    groups = connected_components(links).toDF("key", "group")
+    sums = months.join(groups, "key").toArrow().sort_by("key")
+    key, excess, share, shared_value = (sums[name].to_numpy() for name in ("key", "excess", "share", "shared_value"))
+    group = np.unique(sums["group"].to_numpy(), return_inverse=True)[1]
 
-    calendars = observations.groupBy("sensor_id").agg(F.collect_list("key").alias("months")).select("months")
-    cells = calendars.mapInArrow(summed, "cell bigint, share double").groupBy("cell").agg(F.sum("share")).toArrow()
-    overlap = np.zeros((size, size))
-    overlap.flat[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
-    return overlap
+    levels = _conjugate_gradients(_normal_equations(observations, key), excess, group)
+    # The equations fix a group's levels only up to a constant, which is chosen so that its offsets sum to zero.
+    levels += (np.bincount(group, shared_value - share * levels) / np.bincount(group, share))[group]
+    solved = readings.sparkSession.createDataFrame(sums.append_column("adjusted_mean", pa.array(levels)))
+    return solved.select(F.timestamp_seconds("key").alias("month"), "sensors", "raw_mean", "adjusted_mean")
 
 
-def _solve(overlap: np.ndarray, excess: np.ndarray, share: np.ndarray, shared_value: np.ndarray) -> np.ndarray:
-    """The levels, from the normal equations and the rule that offsets sum to zero in each connected group.
+def _normal_equations(observations: DataFrame, keys: np.ndarray) -> Product:
+    """The left side of the equations: for each month, by how much its level exceeds the mean levels of its sensors.
 
-    The normal equations fix a group's levels only up to a constant. Adding the group's rule, which reads
-    ``share @ levels == shared_value.sum()`` over its months, to each of its equations removes that freedom.
+    Sensors with the same months are taken together. If those calendars would fit in one task they are fetched once;
+    otherwise every product is a pass over them.
     """
-    connected = (overlap > 0).astype(float)
-    while not np.array_equal(wider := np.sign(connected @ connected), connected):
-        connected = wider
-    normal = np.diag(overlap.sum(axis=1)) - overlap
-    return np.linalg.solve(normal + connected * share, excess + connected @ shared_value)
+    listed = observations.groupBy("sensor_id").agg(F.sort_array(F.collect_list("key")).alias("months"))
+    calendars = materialize(listed.groupBy("months").count())
+
+    def summed(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(keys))
+        for batch in batches:
+            calendar = batch["months"].value_parent_indices().to_numpy()
+            month = np.searchsorted(keys, batch["months"].flatten().to_numpy())
+            means = np.bincount(calendar, levels[month]) / np.bincount(calendar)
+            excess = (levels[month] - means[calendar]) * batch["count"].to_numpy()[calendar]
+            total += np.bincount(month, excess, len(keys))
+        return total
+
+    def in_tasks(levels: np.ndarray) -> np.ndarray:
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch({"month": np.arange(len(keys)), "part": summed(batches, levels)})
+
+        totals = calendars.mapInArrow(partial_sums, "month bigint, part double").groupBy("month").agg(F.sum("part"))
+        return totals.toArrow().sort_by("month").column(1).to_numpy()
+
+    if (calendars.agg(F.sum(F.size("months"))).first()[0] or 0) > EDGES_PER_TASK.of(calendars):
+        return in_tasks
+    fetched = calendars.toArrow().to_batches()
+    return lambda levels: summed(fetched, levels)
+
+
+def _conjugate_gradients(product: Product, target: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Solve ``product(levels) == target``. Each group's constant, on which the product doesn't depend, is kept out."""
+
+    def centred(values: np.ndarray) -> np.ndarray:
+        return values - (np.bincount(group, values) / np.bincount(group))[group]
+
+    levels, residual = np.zeros(len(target)), centred(target)
+    direction, error = residual, residual @ residual
+    enough = _TOLERANCE**2 * max(error, 1)
+    for _ in range(_STEPS_PER_MONTH * (len(target) + 1)):
+        if error <= enough:
+            return levels
+        change = product(direction)
+        step = error / (direction @ change)
+        levels, residual = levels + step * direction, centred(residual - step * change)
+        direction, error = residual + (residual @ residual) / error * direction, residual @ residual
+    raise ArithmeticError("the monthly levels did not converge")
 
 
 def network_adjusted_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 A location that ends in ``.parquet`` or names a database table holds rows of ``feed_responses``. Any other is a folder
 of files ``source=<feed>/poll=<number>/page-<number>.json``, which may be gzipped. A file counts as fetched when it was
-last written, and must be moved into place whole.
+last written, and must be moved into place whole. A file with any other name is a response from an unknown source,
+namely its path, so that loads count it and ``skipped_responses`` lists it.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,8 +18,10 @@ from hazeline.sources.tables import batch_size_option, stream_parquet
 # A file doesn't say how many rows were asked for; this is the most that the paged feed gives.
 ROW_LIMIT = 1000
 
-_PAGE_DIGITS = 4
-_FILE = rf"/source=([^/]+)/poll=(\d{{1,13}})/page-(\d{{1,{_PAGE_DIGITS}}})\.json(?:\.gz)?$"
+MISNAMED = "misnamed"
+
+_FILE = r"/source=([^/]+)/poll=(\d+)/page-(\d+)\.json(?:\.gz)?$"
+_ORDERED_PAGES = 10_000
 
 
 def open_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -38,15 +41,25 @@ def stream_responses(spark: SparkSession, location: str) -> DataFrame:
 def _from_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = reader.options(wholetext="true", recursiveFileLookup="true").format("text").load(str(folder))
     path = F.col("_metadata.file_path")
-    source, poll, page = (F.regexp_extract(path, _FILE, group) for group in (1, 2, 3))
-    fetch = poll.try_cast("bigint") * 10**_PAGE_DIGITS + page.try_cast("int")
-    return files.where(path.rlike(_FILE)).select(
-        (fetch * (len(ALL_SOURCES) + 1) + F.array_position(F.lit(list(ALL_SOURCES)), source)).alias("response_id"),
-        poll.try_cast("bigint").alias("poll_id"),
-        source.alias("source"),
-        page.try_cast("int").alias("page"),
+    source = F.regexp_extract(path, _FILE, 1)
+    poll = F.regexp_extract(path, _FILE, 2).try_cast("bigint")
+    page = F.regexp_extract(path, _FILE, 3).try_cast("int")
+    is_named = poll.isNotNull() & page.isNotNull()
+    return files.select(
+        _response_id(source, poll, page, F.when(is_named, F.concat_ws("/", source, poll, page)).otherwise(path)),
+        F.coalesce(poll, F.lit(-1)).alias("poll_id"),
+        F.when(is_named, source).otherwise(path).alias("source"),
+        F.coalesce(page, F.lit(0)).alias("page"),
         F.lit(ROW_LIMIT).alias("row_limit"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
-        F.lit("ok").alias("outcome"),
+        F.when(is_named, "ok").otherwise(MISNAMED).alias("outcome"),
         F.col("value").alias("body"),
     )
+
+
+def _response_id(source: Column, poll: Column, page: Column, name: Column) -> Column:
+    """An id that rises with poll and page where those fit into one, and else a negative hash of the file's name."""
+    feed = F.array_position(F.lit(list(ALL_SOURCES)), source)
+    fetch = F.try_add(F.try_multiply(poll, F.lit(_ORDERED_PAGES)), F.when((page < _ORDERED_PAGES) & (feed > 0), page))
+    rising = F.try_add(F.try_multiply(fetch, F.lit(len(ALL_SOURCES) + 1)), feed)
+    return F.coalesce(rising, F.bitwise_not(F.shiftrightunsigned(F.xxhash64(name), 1))).alias("response_id")

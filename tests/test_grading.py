@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazeline.functions.alerting import AlertRule, parse_span
-from hazeline.functions.aqi import EPA_BANDS, EPA_SCALE, MAX_BANDS, UNGRADED_COLOR, AqiScale, Band, self_check
+from hazeline.functions.aqi import EPA_BANDS, EPA_SCALE, UNGRADED_COLOR, AqiScale, Band, self_check
 from hazeline.plans.alerts.rule import replay_alerts
 from tests.comparing import rows_of, values_of
 from tests.rows import table
@@ -52,7 +52,13 @@ def test_names_in_a_scale_are_taken_literally(spark):
     assert spark.sql("SELECT 1D AS value").select(scale.category()).first()[0] == name
 
 
-@pytest.mark.parametrize("bands", [[], [Band(1.0, 1.0, 0, 1, "", "")], EPA_BANDS[:1] * (MAX_BANDS + 1)])
+def test_a_scale_may_have_any_number_of_bands(spark):
+    bands = [Band(float(step), step + 1.0, step, step + 1, f"step {step}", "grey") for step in range(300)]
+    scale = AqiScale.from_table(spark.createDataFrame(bands))
+    assert spark.sql("SELECT 299.9D AS value").select(scale.index(), scale.category()).first() == (300, "step 299")
+
+
+@pytest.mark.parametrize("bands", [[], [Band(1.0, 1.0, 0, 1, "", "")]])
 def test_an_impossible_scale_is_refused(bands):
     with pytest.raises(ValueError, match="index scale"):
         AqiScale(bands)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from hazeline.limits import EDGES_PER_TASK
 from hazeline.plans.models.day_shapes import cluster_shapes
 from hazeline.plans.models.fault_scores import score_stations
 from hazeline.plans.models.forecasting import forecast_next_hour, warn_of_breaches
@@ -70,7 +71,10 @@ def test_later_readings_change_no_earlier_output(spark, awkward, tmp_path, learn
     assert_same_rows(first, second)
 
 
-def test_the_adjusted_trend_is_the_least_squares_fit_of_each_connected_group(spark):
+@pytest.mark.parametrize("edges_per_task", [8, 1000])
+def test_the_adjusted_trend_is_the_least_squares_fit_of_each_connected_group(spark, edges_per_task):
+    spark = spark.newSession()
+    spark.conf.set(EDGES_PER_TASK.setting, edges_per_task)
     draw, rows, expected = random.Random(8), [], []
     for months in ((1, 2, 3, 4), (6, 7), (9,)):
         seen = [(0, month) for month in months] + [(1 + step // 2, draw.choice(months)) for step in range(8)]
@@ -84,6 +88,14 @@ def test_the_adjusted_trend_is_the_least_squares_fit_of_each_connected_group(spa
     assert_same_rows(adjusted_trend(table(spark, "readings", rows)).select("month", "adjusted_mean"), expected)
 
 
+def test_a_wandering_clock_gives_a_row_for_each_of_its_months(spark):
+    months = [
+        (datetime(1900 + number // 12, 1 + number % 12, 1, tzinfo=UTC), float(number % 7)) for number in range(2401)
+    ]
+    readings = table(spark, "readings", [{"ts": month, "value": value} for month, value in months])
+    assert_same_rows(adjusted_trend(readings).select("month", "adjusted_mean"), months)
+
+
 def test_sensors_are_grouped_by_their_solar_day_and_not_by_level(spark, tmp_path):
     draw, peaks, rows = random.Random(9), (2, 8, 13, 19), []
     for sensor in range(40):
