@@ -10,11 +10,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazeline.operators.skew import HotKeys
+from hazeline.operators.skew import HotKeys, salted_join
 from hazeline.workspace import materialize
 
 CHUNK = "_chunk"
-MAX_CHUNKS_PER_SPAN = 256
+_BLOCK = "_block"
 
 
 class Measure(NamedTuple):
@@ -80,42 +80,45 @@ def trailing(
 ) -> DataFrame:
     """Add each measure over the key's rows from ``span`` before the row's time up to and including that time.
 
-    The key is that of ``hot``, and times are microseconds in a column ``at``. A chunk is one span long, or a fraction
-    of that for a hot key. A period then consists of the tail of one chunk, any number of whole chunks, and the head
-    of the row's own. For the tail, every row is also sent to the chunk in which it drops out. Nothing is subtracted,
-    so maxima work and sums lose no precision, and the cost per row doesn't depend on how many rows a period holds.
+    The key is that of ``hot``, and times are microseconds in a column ``at``. Time is cut into blocks of one span, so a
+    period is the tail of one block and the head of the next. For the tail, every row is also sent to the block in which
+    it drops out. Both parts are running aggregates, which for a hot key are cut by rank and not by time.
+    Nothing is subtracted, so maxima work and sums lose no precision, and a row costs the same in any period.
     """
-    if span % MAX_CHUNKS_PER_SPAN:
-        raise ValueError(f"span must be a multiple of {MAX_CHUNKS_PER_SPAN}")
-    keys = hot.keys
-    width = (span / F.least(hot.parts(), F.lit(MAX_CHUNKS_PER_SPAN))).cast("bigint")
-    chunked = rows.withColumns(
-        {CHUNK: F.col("at") - F.pmod("at", width), **{name: measure.value for name, measure in measures.items()}}
-    )
-    dropping_out = chunked.select(
-        *keys,
-        (F.col(CHUNK) + span).alias(CHUNK),
-        (F.col("at") + (span if include_start else span - 1)).alias("at"),
-        *(F.col(name).alias(f"_tail_{name}") for name in measures),
-    )
-
-    chunks_in_between = Window.partitionBy(*keys).orderBy(CHUNK).rangeBetween(1 - span, -1)
-    whole_chunks = _chunk_totals(chunked.where(width < span), keys, measures).withColumns(
-        {name: measure.fold(name).over(chunks_in_between) for name, measure in measures.items()}
-    )
-
-    in_chunk = Window.partitionBy(*keys, CHUNK)
-    forward, backward = in_chunk.orderBy(F.asc_nulls_first("at")), in_chunk.orderBy(F.desc("at"))
-    heads = {name: measure.fold(name).over(forward) for name, measure in measures.items()}
-    tails = {f"_tail_{name}": measure.fold(f"_tail_{name}").over(backward) for name, measure in measures.items()}
-    return (
-        chunked.withColumn("_own", F.lit(True))
-        .unionByName(whole_chunks, allowMissingColumns=True)
-        .unionByName(dropping_out, allowMissingColumns=True)
-        .withColumns(tails)
-        .where(F.col("_own") | F.isnull("at"))
-        .withColumns(heads)
-        .where("_own")
-        .withColumns({name: measure.combine(F.col(name), F.col(f"_tail_{name}")) for name, measure in measures.items()})
-        .drop("_own", CHUNK, *tails)
-    )
+    block = [*hot.keys, _BLOCK]
+    heads, tails = ({name: f"_{part}_{name}" for name in measures} for part in ("head", "tail"))
+
+    def dropping_out(part: DataFrame) -> DataFrame:
+        last_moment = (F.col("at") + (span if include_start else span - 1)).alias("at")
+        moved = (F.col(name).alias(tail) for name, tail in tails.items())
+        return part.select(*hot.keys, (F.col(_BLOCK) + span).alias(_BLOCK), last_moment, *moved)
+
+    def with_dropping_out(own: DataFrame, part: DataFrame) -> DataFrame:
+        return own.withColumn("_stays", F.lit(True)).unionByName(dropping_out(part), allowMissingColumns=True)
+
+    def combined(part: DataFrame, others: Mapping[str, str]) -> DataFrame:
+        both = {name: measure.combine(F.col(name), F.col(others[name])) for name, measure in measures.items()}
+        return part.withColumns(both).drop(*others.values())
+
+    def by_windows(part: DataFrame) -> DataFrame:
+        forward, backward = (Window.partitionBy(*block).orderBy(order("at")) for order in (F.asc, F.desc))
+        to_end = {tail: measures[name].fold(tail).over(backward) for name, tail in tails.items()}
+        so_far = {name: measure.fold(name).over(forward) for name, measure in measures.items()}
+        own = with_dropping_out(part, part).withColumns(to_end).where("_stays").withColumns(so_far)
+        return combined(own, tails).drop("_stays", _BLOCK)
+
+    def by_rank(part: DataFrame) -> DataFrame:
+        part = materialize(part)
+        folds = (measure.fold(name).alias(name) for name, measure in measures.items())
+        instants = materialize(part.groupBy(*block, "at").agg(*folds))
+        earlier = {head: measures[name]._replace(value=F.col(name)) for name, head in heads.items()}
+        later = {tail: measures[name]._replace(value=F.col(tail)) for name, tail in tails.items()}
+        line = with_dropping_out(combined(preceding(instants, block, ["at"], earlier), heads), instants)
+        periods = preceding(line.withColumn("_backwards", -F.col("at")), block, ["_backwards", "_stays"], later)
+        periods = combined(periods.where("_stays"), tails).select(*hot.keys, "at", *measures)
+        plain = part.drop(_BLOCK, *measures)
+        return salted_join(plain, periods, [*hot.keys, "at"], plain.columns)
+
+    values = {name: measure.value for name, measure in measures.items()}
+    blocked = rows.withColumns({_BLOCK: F.col("at") - F.pmod("at", F.lit(span)), **values})
+    return hot.divide(blocked, by_windows, by_rank)

@@ -34,15 +34,19 @@ class HotKeys:
         return bool(self.by_parts)
 
     def parts(self) -> Column:
-        """The number of parts of a row's key, a power of two; 1 for a key that isn't listed."""
+        """The number of parts of a row's key, a power of two.
+
+        A key that isn't listed has one. But if there were too many hot keys to list, it may be as large as the
+        smallest that is listed, and is split like that one.
+        """
         digest = f"xxhash64({', '.join(f'`{key}`' for key in self.keys)})"
         tiers = (f"WHEN {digest} IN ({','.join(map(str, listed))}) THEN {n}" for n, listed in self.by_parts.items())
-        return F.expr(f"CASE {' '.join(tiers)} ELSE 1 END") if self else F.lit(1)
+        unlisted = 1 if sum(map(len, self.by_parts.values())) < MAX_HOT_KEYS else min(self.by_parts)
+        return F.expr(f"CASE {' '.join(tiers)} ELSE {unlisted} END") if self else F.lit(1)
 
     def may_be_hot(self) -> Column:
         """Whether a row's key needs splitting. If there were too many hot keys to list, any key may."""
-        is_complete = sum(map(len, self.by_parts.values())) < MAX_HOT_KEYS
-        return self.parts() > 1 if is_complete else F.lit(True)
+        return self.parts() > 1
 
     def divide(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Take the rows of ordinary keys the direct way and those of hot keys the careful way, and unite the two."""

@@ -9,41 +9,23 @@ from hazeline.functions.screening import is_breach, is_usable
 from hazeline.operators.running import peak, preceding, total, trailing
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.selection import top_per_key
-from hazeline.operators.skew import HotKeys, find_hot_keys, salted_join
+from hazeline.operators.skew import find_hot_keys
 from hazeline.plans.sensors.series import hour_bit
 from hazeline.sources.catalog import load, load_scale
 
 EPISODE_MAX_GAP = 2 * HOUR
 LEAD_UP = 6 * HOUR
 WORST_SENSORS = 10
-INSTANT = ["sensor_id", "at"]
 
 # Running sums of this type can be subtracted without the error that a long history leaves in a double.
 EXACT_VALUE = "decimal(18,14)"
 
 
 def trailing_day(readings: DataFrame) -> DataFrame:
-    """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it.
-
-    A busy sensor's line is cut by time. That cannot cut a pile of readings at one instant, so each large pile is
-    folded into one row, whose result all its readings then share.
-    """
+    """Every usable reading with the count, mean and peak of its sensor's readings in the 24 hours up to it."""
     line = _time_line(readings)
-    busy = find_hot_keys(line, ["sensor_id"])
-    piles = find_hot_keys(line, INSTANT) if busy else HotKeys(INSTANT)
-    measures = {"count": total(F.col("count")), "sum": total(F.col("sum")), "max": peak(F.col("max"))}
-
-    def folded(piled: DataFrame) -> DataFrame:
-        aggregates = (measure.fold(name).alias(name) for name, measure in measures.items())
-        return piled.groupBy(*INSTANT).agg(F.max("id").alias("id"), *aggregates)
-
-    def unfolded(results: DataFrame) -> DataFrame:
-        piled = line.where(piles.may_be_hot()).select("id", *INSTANT)
-        return salted_join(piled, results.drop("id"), INSTANT, ["id"], hot=piles)
-
-    singles = line.withColumns({"count": F.lit(1), "sum": F.col("value"), "max": F.col("value")}).drop("value")
-    periods = trailing(piles.treat(singles, folded), busy, DAY, measures)
-    return piles.treat(periods, unfolded).select(
+    measures = {"count": total(F.lit(1)), "sum": total(F.col("value")), "max": peak(F.col("value"))}
+    return trailing(line, find_hot_keys(line, ["sensor_id"]), DAY, measures).select(
         "id",
         "sensor_id",
         F.timestamp_micros("at").alias("ts"),

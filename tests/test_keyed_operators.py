@@ -151,6 +151,7 @@ def test_with_too_many_hot_keys_to_list_every_key_is_taken_carefully(strained, m
     monkeypatch.setattr("hazeline.operators.skew.MAX_HOT_KEYS", 2)
     rows = strained.range(100).withColumn("key", F.col("id") % 3)
     assert rows.where(find_hot_keys(rows, ["key"]).may_be_hot()).count() == 100
+    assert rows.where(find_hot_keys(rows, ["key"]).parts() == 4).count() == 100
 
 
 def test_merged_summaries_keep_their_error_bound(spark):
