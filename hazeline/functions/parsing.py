@@ -1,11 +1,18 @@
 """Strict readers for JSON, CSV, numbers and times. Bad input gives null and never fails a job."""
 
+import json
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import ISO_FORMAT
 
 _FAULT = "fault"
+
+# No input can know this, and so none can pretend that it was read to its end.
+_SEAL = f"seal{secrets.token_hex(6)}"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _FAULT}
 _FULL_JSON = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": ISO_FORMAT}
 
@@ -27,17 +34,23 @@ def json_value(text: Column | str, schema: str) -> Column:
 def only_value(text: Column | str, schema: str, well_typed: bool = False) -> Column:
     """An array of the text's one JSON value; null if the text is anything more or less.
 
-    Spark's reader stops after the first value and ignores what follows. Framed in an outer document, the text has
-    to be read through to its end. A member of the wrong type is null, or with ``well_typed`` makes the whole null.
+    The schema is a struct, a string or an array of strings. Spark's reader stops after the first value and ignores
+    what follows. So the text is put in a list, and the seal that follows it there has to be the second element. A
+    member of the wrong type is null, or with ``well_typed`` makes the whole null.
     """
-    framed = F.concat(F.lit('{"framed":['), text, F.lit('],"closed":true}'))
-    frame = json_value(framed, f"struct<framed:array<{schema}>,closed:boolean,{_FAULT}:string>")
+    is_struct, is_list = schema.startswith("struct<"), schema.startswith("array<")
+    element = f"{schema[:-1]},{_SEAL}:string>" if is_struct else schema
+    seal = json.dumps({_SEAL: _SEAL} if is_struct else [_SEAL] if is_list else _SEAL)
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    frame = json_value(framed, f"struct<{_SEAL}:array<{element}>,{_FAULT}:string>")
 
-    def is_whole(read: Column) -> Column:
-        complete = read["closed"] & (F.size(read["framed"]) == 1)
-        return complete & read[_FAULT].isNull() if well_typed else complete
+    def unframed(read: Column) -> Column:
+        value, second = F.get(read[_SEAL], 0), F.get(read[_SEAL], 1)
+        is_sealed = (second[_SEAL] if is_struct else F.get(second, 0) if is_list else second) == _SEAL
+        is_whole = is_sealed & read[_FAULT].isNull() if well_typed else is_sealed
+        return F.when(is_whole, F.array(value.dropFields(_SEAL) if is_struct else value))
 
-    return F.get(F.filter(F.array(frame), is_whole), 0)["framed"]
+    return F.get(F.transform(F.array(frame), unframed), 0)
 
 
 def json_document(text: Column | str, schema: str) -> Column:
@@ -52,7 +65,16 @@ def is_json(text: Column | str) -> Column:
 
 def json_number(member: Column) -> Column:
     """The number in a JSON member that was read as a variant; null for quoted numbers and everything else."""
-    return F.to_json(member).try_cast("double")
+    return F.when(F.schema_of_variant(member).rlike("^(BIGINT|DECIMAL|DOUBLE)"), member.try_cast("double"))
+
+
+def with_strings_marked(text: Column) -> Column:
+    """JSON in which every string that might begin with a bracket begins with a space; null if there is none.
+
+    Read as text, an object or list looks just like a string that spells one. In this copy they can be told apart.
+    """
+    is_doubtful = text.contains('"{') | text.contains('"[') | text.contains('"\\u00')
+    return F.when(is_doubtful, F.regexp_replace(text, r'"(?=[{\[]|\\u00[57][bB])', '" '))
 
 
 def json_text(value: Column) -> Column:

@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits beyond these depend on the order in which a mean was summed.
-_STABLE_DECIMALS = 10
+# A figure this close to a half counts as that half, since its last digits depend on the order in which it was summed.
+_TIE_TOLERANCE = 1e-9
 
 
 def one_decimal(figure: Column | str) -> Column:
     """A figure to one decimal, halves away from zero, and the same however the rows behind it were partitioned."""
-    return F.round(F.round(figure, _STABLE_DECIMALS), 1)
+    number = F.col(figure) if isinstance(figure, str) else figure
+    return F.round(number + F.signum(number) * _TIE_TOLERANCE, 1)
 
 
 def nearest_tenth(value: Column | str) -> Column:

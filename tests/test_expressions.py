@@ -17,7 +17,7 @@ from hazeline.functions.screening import US_BOX, Box, rejection_reason
 from hazeline.schemas import READING_FIELDS
 from hazeline.sources.messages import as_messages, decode_messages, message_status
 from tests.comparing import assert_same_rows, rows_of
-from tests.rows import START, table
+from tests.rows import START, message, table
 
 
 def assert_maps(session, expression, kind: str, cases: dict) -> None:
@@ -47,6 +47,23 @@ def test_json_must_be_one_whole_value(spark):
     assert_maps(spark, is_json, "string", dict.fromkeys(whole, True) | dict.fromkeys(broken, False))
 
 
+@pytest.mark.parametrize("rest", ['],"x":[1', '],"closed":true} junk', ',null],"x":[1', ',"x":1', "]}", ",{}"])
+def test_a_payload_cannot_end_itself_early(spark, rest):
+    # The damaged payloads are made up for the test.
+    whole = message(0, 60.0)["payload"]
+    decoded = decode_messages(table(spark, "reading_messages", [{"payload": whole}, {"payload": whole + rest}]))
+    assert [status for (status,) in decoded.select(message_status()).collect()] == ["ok", "unreadable"]
+
+
+def test_a_number_reads_the_same_beside_a_mistyped_field(spark):
+    numbers = ("1e999", "-1e999", "0.1", "12345678901234567890123", "7", "1e-3")
+    payloads = [
+        {"payload": f'{{"value": {number}{other}}}'} for number in numbers for other in ("", ', "lat": "north"')
+    ]
+    found = decode_messages(table(spark, "reading_messages", payloads)).select("value").collect()
+    assert [value for (value,) in found] == [float(number) for number in numbers for _ in range(2)]
+
+
 def test_comma_lists(spark):
     assert_maps(spark, comma_list, "string", {" 7,\t07 ,, 7,a b,": ["7", "07", "7", "a b"], " , ": [], "": []})
 
