@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -13,7 +13,11 @@ class Limit(NamedTuple):
 
     def of(self, rows: DataFrame) -> int:
         """The value in the session that the rows belong to."""
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+        return self.in_session(rows.sparkSession)
+
+    def in_session(self, spark: SparkSession) -> int:
+        """The value in a session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
 # A key with more rows than this is hot, and is split over several tasks.
@@ -28,4 +32,7 @@ EDGES_PER_TASK = Limit("spark.hazeline.edgesPerTask", 250_000)
 # A cube of space with more positions than this is divided before they are compared one by one.
 POINTS_PER_CUBE = Limit("spark.hazeline.pointsPerCube", 200)
 
+# The state of a stream is rewritten with every batch while it has no more rows than this.
+REWRITTEN_ROWS = Limit("spark.hazeline.rewrittenRows", 10_000)
+
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)

@@ -14,12 +14,15 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
-def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None, by: str | None = None) -> DataFrame:
     """Deal a file scan out to all cores if its few small files would leave most idle. Large scans stay as they are.
 
-    For rows that are no plain scan, such as a stream, give a scan of their files as ``sized_like``.
+    For rows that are no plain scan, such as a stream, give a scan of their files as ``sized_like``. With a column
+    ``by``, each core gets one range of it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     scan = rows if sized_like is None else sized_like
     is_small = 0 < len(scan.inputFiles()) <= cores // 2 and scan.rdd.getNumPartitions() <= cores
-    return rows.repartition(cores) if is_small else rows
+    if not is_small:
+        return rows
+    return rows.repartitionByRange(cores, by) if by else rows.repartition(cores)

@@ -1,4 +1,4 @@
-"""Serial numbers for new rows."""
+"""Numbers for new rows."""
 
 from typing import NamedTuple
 
@@ -7,6 +7,17 @@ from pyspark.sql import functions as F
 
 from hazeline.workspace import materialize
 
+# How many numbers ``with_rising_numbers`` sets aside for each task.
+NUMBERS_PER_TASK = 2**33
+
+
+def with_rising_numbers(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Give rows distinct numbers above ``after`` that rise in their order, with gaps and at no cost.
+
+    Computing the rows again may number them differently, so write the result before using it.
+    """
+    return rows.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+
 
 class Numbered(NamedTuple):
     """Materialized rows with serial numbers, and how many there are."""
@@ -16,7 +27,7 @@ class Numbered(NamedTuple):
 
 
 def with_serial_numbers(rows: DataFrame, name: str, after: int = 0) -> Numbered:
-    """Number rows without gaps from ``after + 1``, in no particular order and without shuffling them.
+    """Number rows without gaps from ``after + 1``, in the order that they have and without shuffling them.
 
     Each task counts its own rows up from a number of its own, and one shift per task then closes the gaps.
     """

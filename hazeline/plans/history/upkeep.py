@@ -43,9 +43,13 @@ def monthly_folders(spark: SparkSession, path: str) -> SnapshotTable:
 
 
 def store_by_month(readings: DataFrame, destination: str) -> DataFrame:
-    """Write the readings without reloads in place of their months, and return a manifest of those months."""
+    """Write the readings without reloads in place of their months, and return a manifest of those months.
+
+    Given all of the destination itself, this compacts it: its appended batches move into their months.
+    """
     table = monthly_folders(readings.sparkSession, destination)
-    table.replace_partitions(without_reloads(readings))
+    is_compaction = table.appended and any(map(table.root.holds, readings.inputFiles()))
+    (table.replace if is_compaction else table.replace_partitions)(without_reloads(readings))
     month = utc_month("ts").alias("month")
     written = table.read().groupBy(month).agg(
         F.count("*").alias("rows_written"),

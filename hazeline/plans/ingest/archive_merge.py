@@ -6,10 +6,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.screening import UNIT, fails, is_pm25
+from hazeline.functions.screening import UNIT, is_pm25
 from hazeline.operators.evaluation import spread
-from hazeline.operators.numbering import greatest_number, with_serial_numbers
+from hazeline.operators.numbering import greatest_number, with_rising_numbers
 from hazeline.operators.selection import last_per_key
+from hazeline.operators.skew import lookup_join
 from hazeline.schemas import READINGS
 from hazeline.sources.archive import ARCHIVE_SOURCE, FILE_SUFFIX, archive_labels, kept_lines
 from hazeline.sources.catalog import load
@@ -65,16 +66,23 @@ def merge_actions(readings: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def merge_archive(files: DataFrame, history: SnapshotTable, initial: DataFrame | None = None) -> Merge:
-    """Upsert the archive into a working history in one commit. A history that doesn't exist starts as ``initial``."""
+    """Upsert the archive into a working history in one commit. A history that doesn't exist starts as ``initial``.
+
+    No row is removed: of several stored copies of an hour, the one that stands is updated and the others stay as they
+    are. Only the archive's partition is rewritten, unless there are initial or appended rows to sort into both.
+    """
     starting = initial is not None and not history.exists
-    before = initial if starting else history.read()
-    actions = materialize(merge_actions(before if starting else history.read([ARCHIVE_PART]), files))
-
-    new = actions.where(F.isnull("id")).drop("id").withColumn("unit", F.lit(UNIT))
-    inserted = with_serial_numbers(new, "id", greatest_number(before, "id")).rows
-    labels = {**archive_labels(), "unit": F.col("unit")}
-    after = actions.where(F.isnotnull("id")).unionByName(inserted).withColumns(labels).select(*READINGS)
-    history.replace_partitions(after.unionByName(before.where(fails(_is_archive_row()))) if starting else after)
+    before = history.read().unionByName(initial) if starting else history.read()
+    is_whole = starting or bool(history.appended)
+    rewritten = before if is_whole else history.read([ARCHIVE_PART])
+    actions = materialize(merge_actions(rewritten, files))
+
+    updated = actions.where(F.col("action") == "updated")
+    new = actions.where(F.isnull("id")).withColumn("unit", F.lit(UNIT))
+    changed = updated.unionByName(with_rising_numbers(new, "id", greatest_number(before, "id")))
+    labelled = changed.withColumns({**archive_labels(), "unit": F.col("unit")}).select(*READINGS)
+    after = lookup_join(rewritten, updated.select("id"), ["id"], ["id"], "left_anti").unionByName(labelled)
+    (history.replace if is_whole else history.replace_partitions)(after)
 
     counts = dict(actions.groupBy("action").count().collect())
     log.info("merged the archive into %s: %s", history.root.path, counts)

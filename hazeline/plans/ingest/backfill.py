@@ -4,15 +4,15 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazeline.functions.screening import is_possible
 from hazeline.operators.evaluation import spread
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import lookup_join, salted_join
 from hazeline.plans.ingest.loading import append_readings, loaded_readings
 from hazeline.schemas import BACKFILL_REQUESTS, READING_FIELDS, ddl
-from hazeline.sources.archive import archive_labels, archive_lines, kept_lines, wanted_files
+from hazeline.sources.archive import archive_labels, archive_lines, wanted_files
 from hazeline.sources.catalog import load
 from hazeline.sources.tables import AppendTable
 from hazeline.workspace import materialize, run_folder
@@ -36,36 +36,54 @@ def single_request(spark: SparkSession, locations: str, start_day: date, end_day
     return spark.createDataFrame([(1, locations, start_day, end_day)], ddl(BACKFILL_REQUESTS))
 
 
-def requested_readings(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """The readings of every request. A file is parsed once, however many requests want it, and else not at all."""
-    wanted = wanted_files(requests)
-    lines = kept_lines(files.join(wanted.select("file_path").distinct(), "file_path", "left_semi"))
-    sensor_id = F.when(F.col("names_location"), F.col("location_id")).otherwise(F.col("location"))
-    return (
-        salted_join(wanted, lines, ["file_path"], ["request_id"])
-        .withColumns({**archive_labels(), "sensor_id": sensor_id})
-        .select("request_id", *READING_FIELDS)
-    )
+class ParsedRequests:
+    """The files that requests want, and their lines. Requests are expanded once, and each wanted file is read once."""
+
+    def __init__(self, requests: DataFrame, files: DataFrame):
+        self._wanted = materialize(wanted_files(requests).drop("day"))
+        paths = self._wanted.select("file_path").distinct()
+        chosen = lookup_join(files, paths, ["file_path"], ["file_path"], "left_semi")
+        lines = archive_lines(chosen.withColumn("readable", F.isnotnull("csv_text")))
+        self._lines = materialize(lines.where((F.col("verdict") == "kept") | _stands_for_its_file()))
+        self._kept = self._lines.where(F.col("verdict") == "kept")
+
+    def has_readings(self) -> bool:
+        """Tell whether any wanted file has a line to keep."""
+        return not self._kept.isEmpty()
+
+    def readings(self) -> DataFrame:
+        """The readings of every request."""
+        sensor_id = F.when(F.col("names_location"), F.col("location_id")).otherwise(F.col("location"))
+        return (
+            salted_join(self._wanted, self._kept, ["file_path"], ["request_id"])
+            .withColumns({**archive_labels(), "sensor_id": sensor_id})
+            .select("request_id", *READING_FIELDS)
+        )
 
+    def skipped_files(self) -> DataFrame:
+        """Every wanted file whose ``problem`` is that it is 'missing' or 'unreadable'."""
+        problem = F.when(F.isnull("readable"), "missing").when(~F.col("readable"), "unreadable")
+        opened = self._lines.where(_stands_for_its_file()).select("file_path", "readable")
+        mentions = self._wanted.select("file_path").unionByName(opened, allowMissingColumns=True)
+        found = mentions.groupBy("file_path").agg(F.max("readable").alias("readable"))
+        return found.select("file_path", problem.alias("problem")).where(F.isnotnull("problem"))
 
-def _availability(files: DataFrame) -> DataFrame:
-    return files.select("file_path", F.isnotnull("csv_text").alias("readable"))
+
+def _stands_for_its_file() -> Column:
+    return F.coalesce("line_no", F.lit(0)) == 0
 
 
-def skipped_files(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """Every wanted file whose ``problem`` is that it is 'missing' or 'unreadable'."""
-    problem = F.when(F.isnull("readable"), "missing").when(~F.col("readable"), "unreadable")
-    found = wanted_files(requests).select("file_path").distinct().join(_availability(files), "file_path", "left")
-    return found.select("file_path", problem.alias("problem")).where(F.isnotnull("problem"))
+def _availability(files: DataFrame) -> DataFrame:
+    return files.select("file_path", F.isnotnull("csv_text").alias("readable"))
 
 
 def run_backfill(requests: DataFrame, files: DataFrame, destination: str, skipped_destination: str) -> BackfillReport:
     """Append the requested readings to a table, and the files that had to be skipped to another."""
-    spark = files.sparkSession
-    skipped = materialize(skipped_files(requests, files))
+    spark, parsed = files.sparkSession, ParsedRequests(requests, files)
+    skipped = materialize(parsed.skipped_files())
     if files_skipped := skipped.count():
         AppendTable(spark, skipped_destination, SKIPPED_FILES).append(skipped)
-    written = append_readings(loaded_readings(spark, destination), requested_readings(requests, files))
+    written = append_readings(loaded_readings(spark, destination), parsed.readings()) if parsed.has_readings() else 0
     report = BackfillReport(written, files_skipped)
     log.info("backfilled %s: %s; skipped files are listed in %s", destination, report, skipped_destination)
     return report

@@ -7,14 +7,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.functions.parsing import is_json
 from hazeline.functions.screening import Box
-from hazeline.operators.selection import last_per_key
+from hazeline.operators.skew import lookup_join
 from hazeline.plans.ingest.loading import append_readings, loaded_readings
 from hazeline.schemas import READING_FIELDS
 from hazeline.sources.catalog import load
-from hazeline.sources.feeds import ALL_SOURCES, distinct_responses, feed_readings, known_sources, parse_bodies
-from hazeline.sources.synthetic import placeholder_fields
+from hazeline.sources.feeds import (
+    ALL_SOURCES,
+    distinct_responses,
+    feed_readings,
+    known_sources,
+    parse_bodies,
+    without_copies,
+)
 from hazeline.sources.tables import AppendTable
 from hazeline.workspace import materialize, run_folder
 
@@ -68,14 +73,16 @@ def ingest_responses(
     table = loaded_readings(responses.sparkSession, destination)
     ledger = AppendTable(responses.sparkSession, f"{destination}/_handled", {"response_id": "bigint"})
     chosen = responses.where(F.col("source").isin(known_sources(sources)) | ~_is_feed())
-    new_ids = materialize(chosen.select("response_id").distinct().join(ledger.read(), "response_id", "left_anti"))
+    new_ids = materialize(chosen.groupBy("response_id").count().join(ledger.read(), "response_id", "left_anti"))
     low, high = new_ids.agg(F.min("response_id"), F.max("response_id")).first()
     if low is None:
         return IngestReport()
 
     in_range = F.col("response_id").between(low, high)
     loaded_ids = table.read().select("response_id").unionByName(ledger.read()).where(in_range).distinct()
-    pending = distinct_responses(chosen.where(in_range)).join(loaded_ids, "response_id", "left_anti")
+    pending = without_copies(chosen.where(in_range), new_ids)
+    if table.root.exists():
+        pending = lookup_join(pending, materialize(loaded_ids), ["response_id"], ["response_id"], "left_anti")
     tally = Observation()
     skipped = (F.count_if(_problem() == problem).alias(problem) for problem in PROBLEMS)
     parsed = parse_bodies(pending).observe(tally, F.count("*").alias("responses"), *skipped)
@@ -86,22 +93,6 @@ def ingest_responses(
     return report
 
 
-def placeholders(responses: DataFrame) -> DataFrame:
-    """A page of placeholder readings for every poll in which the first page of 'openaq' could not be had.
-
-    They keep a demonstration moving without keys or network, and their source marks them as not measured.
-    """
-    first_pages = responses.where((F.col("source") == "openaq") & (F.col("page") == 1)).select(
-        "poll_id", "response_id", "row_limit", "fetched_at", ((F.col("outcome") == "ok") & is_json("body")).alias("ok")
-    )
-    failed = last_per_key(first_pages, ["poll_id"], ["response_id"]).where(~F.col("ok") & (F.col("row_limit") > 0))
-    return (
-        failed.withColumn("record_no", F.explode(F.sequence(F.lit(1), "row_limit")))
-        .withColumns(placeholder_fields(F.struct("response_id", "record_no"), F.col("fetched_at")))
-        .select("response_id", "record_no", *READING_FIELDS)
-    )
-
-
 def live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all landed responses into a new readings table, and return its rows.
 
@@ -119,11 +110,3 @@ def skipped_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     A load only counts them. This tells which feed, poll and page to look at or to fetch again.
     """
     return unusable_responses(load(spark, data_dir, "feed_responses"))
-
-
-def placeholder_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A page of marked placeholder readings for each poll in which the paged feed gave nothing.
-
-    They keep the lanes exercised without keys or network. No load includes them unasked.
-    """
-    return placeholders(load(spark, data_dir, "feed_responses"))

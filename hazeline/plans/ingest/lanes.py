@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.alerting import AlertRule
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.screening import US_BOX, Box
-from hazeline.operators.numbering import greatest_number, with_serial_numbers
+from hazeline.operators.numbering import greatest_number, with_rising_numbers
 from hazeline.operators.selection import last_per_key
 from hazeline.plans.history.trends import trends
 from hazeline.plans.ingest.feeds import ingest_responses
@@ -57,8 +57,9 @@ def rebuild_map(
     """
     spark = responses.sparkSession
     fetched = feed_readings(parse_bodies(distinct_responses(responses, sources)), box)
-    readings = with_serial_numbers(fetched, "id").rows
-    SnapshotTable(spark, f"{folder}/readings").replace(readings)
+    stored = SnapshotTable(spark, f"{folder}/readings")
+    stored.replace(with_rising_numbers(fetched, "id").select("id", *fetched.columns))
+    readings = stored.read()
 
     run = uuid.uuid4().hex
     topic, alerts = f"{folder}/topic-{run}", f"{folder}/alerts-{run}"

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazeline.operators.numbering import greatest_number, with_serial_numbers
-from hazeline.schemas import READINGS
+from hazeline.schemas import READING_FIELDS, READINGS
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.tables import AppendTable
 
@@ -18,17 +17,14 @@ def loaded_readings(spark: SparkSession, path: str) -> AppendTable:
 
 
 def append_readings(table: AppendTable, readings: DataFrame, ids_after: int = 0) -> int:
-    """Append readings under ids that are new to the table and above ``ids_after``. Returns their number.
-
-    Nothing is written if there are none.
-    """
-    numbered = with_serial_numbers(readings, "id", max(ids_after, greatest_number(table.read(), "id")))
-    if numbered.count:
-        unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in readings.columns}
-        table.append(numbered.rows.withColumns(unknown))
-    return numbered.count
+    """Append readings under ids that are new to the table and above ``ids_after``. Returns their number."""
+    unknown = {name: F.lit(None).cast(kind) for name, kind in ORIGIN.items() if name not in readings.columns}
+    return table.load(readings.withColumns(unknown), ids_after=ids_after)
 
 
 def copy_to_database(spark: SparkSession, path: str, database: str) -> None:
-    """Insert the loaded readings that a database table lacks, which also makes up for an earlier copy that failed."""
-    JdbcTable(spark, database).append_missing(loaded_readings(spark, path).read().select(*READINGS))
+    """Insert the loads that a database table lacks, which also makes up for an earlier copy that failed."""
+    table, copy = loaded_readings(spark, path), JdbcTable(spark, database)
+    for batch in table.batches():
+        if not copy.has_load(name := table.identity(batch)):
+            copy.load(table.read_batch(batch).select(*READING_FIELDS), name)

@@ -7,7 +7,7 @@ from hazeline import schemas
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.sources.files import Location
 from hazeline.sources.jdbc import JdbcTable, is_jdbc
-from hazeline.sources.tables import SnapshotTable, counted, empty_table
+from hazeline.sources.tables import AppendTable, KeyedTable, SnapshotTable, counted, empty_table
 
 
 def is_table(location: str) -> bool:
@@ -19,8 +19,24 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
     """Read Parquet, a table that one of the jobs wrote, or a database table."""
     if is_jdbc(location):
         return JdbcTable(spark, location).read()
-    snapshot = SnapshotTable(spark, location)
-    return snapshot.read() if snapshot.exists else spark.read.parquet(str(location))
+    replaced = KeyedTable(spark, location)
+    if replaced.exists:
+        return replaced.read()
+    # Looking for partitions, Spark would pass over the files that lie beside appended batches.
+    return spark.read.option("recursiveFileLookup", replaced.root.has_match("batch=*")).parquet(str(location))
+
+
+def append_load(rows: DataFrame, location: str, load_name: str, name: str = "readings") -> int:
+    """Add rows to the folder or database table of 'readings' or 'alerts', which numbers them. Returns their number.
+
+    Stored rows are never rewritten or compared. Several writers may load at once. A load is seen whole or not at all,
+    and repeating it under the same ``load_name`` adds nothing.
+    """
+    columns = schemas.TABLES[name]
+    rows = schemas.conform(rows, {column: kind for column, kind in columns.items() if column != "id"}, name)
+    if is_jdbc(location):
+        return JdbcTable(rows.sparkSession, location).load(rows, load_name)
+    return AppendTable(rows.sparkSession, location, columns).load(rows, load_name)
 
 
 def replace_table(rows: DataFrame, location: str) -> int:

@@ -7,10 +7,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazeline.functions.parsing import json_document, json_value, number
+from hazeline.functions.parsing import json_document, json_value, number, with_strings_marked
 from hazeline.functions.screening import PM25, UNIT, Box, rejection_reason
 from hazeline.operators.evaluation import compute_once, spread
+from hazeline.operators.skew import lookup_join
 from hazeline.schemas import READING_FIELDS
+from hazeline.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -118,26 +120,41 @@ def known_sources(sources: Iterable[str]) -> list[str]:
 
 
 def distinct_responses(responses: DataFrame, sources: Iterable[str] | None = None) -> DataFrame:
-    """All responses, or those of the chosen feeds, each once however often it landed."""
+    """All responses, or those of the chosen feeds, each once however often it landed.
+
+    Copies are found in the id column, and only their bodies are shuffled.
+    """
     if sources is not None:
         responses = responses.where(F.col("source").isin(known_sources(sources)))
-    return spread(responses.dropDuplicates(["response_id"]), responses)
+    return without_copies(responses, materialize(responses.groupBy("response_id").count().where(F.col("count") > 1)))
+
+
+def without_copies(responses: DataFrame, counts: DataFrame) -> DataFrame:
+    """``distinct_responses``, given a materialized ``count`` for at least each ``response_id`` that repeats."""
+    key = ["response_id"]
+    repeated = counts.where(F.col("count") > 1).select(*key)
+    if repeated.isEmpty():
+        return spread(responses)
+    single, copied = (lookup_join(responses, repeated, key, key, how) for how in ("left_anti", "left_semi"))
+    return spread(single.union(copied.dropDuplicates(key)), responses)
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
     """Add ``records``, the JSON text of each record, and the names of positional ``fields``.
 
-    The records are null if the response failed or holds no list of them.
+    The records are null if the response failed or holds no list of them. No string among them begins with a bracket.
     """
-    bodies = {
-        f"{name}_body": F.when(
-            (F.col("source") == name) & (F.col("outcome") == "ok"), json_document("body", feed.body_schema)
-        )
-        for name, feed in FEEDS.items()
-    }
+
+    def read(name: str, body: Column) -> Column:
+        is_its_answer = (F.col("source") == name) & (F.col("outcome") == "ok")
+        return F.when(is_its_answer, json_document(body, FEEDS[name].body_schema))
+
+    body = F.col("body")
+    marked = F.coalesce(*(feed.records(read(name, with_strings_marked(body))) for name, feed in FEEDS.items()))
+    parsed = compute_once(responses, marked=marked, **{f"{name}_body": read(name, body) for name in FEEDS})
     records = F.coalesce(*(feed.records(F.col(f"{name}_body")) for name, feed in FEEDS.items()))
-    parsed = compute_once(responses, **bodies)
-    return parsed.select(*responses.columns, records.alias("records"), "purpleair_body.fields")
+    told_apart = F.zip_with(records, "marked", lambda own, copy: F.when(copy.startswith(" "), copy).otherwise(own))
+    return parsed.select(*responses.columns, F.coalesce(told_apart, records).alias("records"), "purpleair_body.fields")
 
 
 def _record_texts(feed: Feed) -> Column:

@@ -1,7 +1,9 @@
 """Small file operations on any storage that the cluster can reach, through Hadoop's file system layer."""
 
+import time
 import uuid
 from functools import cached_property
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -46,6 +48,24 @@ class Location:
         """The sorted names inside a folder."""
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._handle))
 
+    def has_match(self, pattern: str) -> bool:
+        """Tell whether a glob pattern matches anything inside the folder."""
+        return bool(self._storage.globStatus((self / pattern)._handle))
+
+    def holds(self, uri: str) -> bool:
+        """Tell whether a file, named the way ``DataFrame.inputFiles`` does, lies under the folder."""
+        return unquote(urlsplit(uri).path).startswith(self._storage.makeQualified(self._handle).toUri().getPath() + "/")
+
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._storage.getContentSummary(self._handle).getLength()
+
+    def date_in_order(self) -> None:
+        """Make the files of a folder just written look as if they had been finished in the order of their names."""
+        names = self.names()
+        for millisecond, name in enumerate(names, time.time_ns() // 10**6 - len(names)):
+            self._storage.setTimes((self / name)._handle, millisecond, -1)
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         self._storage.mkdirs(self._handle)
@@ -56,6 +76,19 @@ class Location:
         if target.exists() or not self._storage.rename(self._handle, target._handle):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def claim(self, target: "Location") -> bool:
+        """Rename a folder to a location that another process may take first. If it does, the folder stays."""
+        parent, _, name = self.path.rpartition("/")
+        hidden = Location(self.spark, f"{parent}/_{name}")
+        self.move_to(hidden)
+        # Hadoop moves a folder into one that is in its way. Under its hidden name no reader sees it there.
+        self._storage.rename(hidden._handle, target._handle)
+        for astray in (hidden, target / f"_{name}"):
+            if astray.exists():
+                astray.move_to(self)
+                return False
+        return True
+
     def remove(self) -> None:
         """Delete a folder. Only for folders that the caller itself wrote in this run."""
         self._storage.delete(self._handle, True)

@@ -1,11 +1,22 @@
 """Database tables, written ``jdbc:<url>#<table>``. The database's JDBC jar must be on Spark's class path."""
 
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, suppress
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from hazeline.operators.numbering import with_serial_numbers
 
 FETCH_ROWS = 10_000
 MAX_CONNECTIONS = 16
 
+# The row of the list of loads that each load locks, so that they take turns.
+_TURN = "turn"
+
 
 def is_jdbc(location: str) -> bool:
     """Tell a database table from a path."""
@@ -28,7 +39,7 @@ class JdbcTable:
         rows = reader.load()
         if "id" not in rows.columns:
             return rows
-        quoted = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("id")
+        quoted = self._quoted("id")
         bounds = f"(SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {self.name}) bounds"
         low, high = self._reader().option("dbtable", bounds).load().first()
         if low is None:
@@ -41,12 +52,69 @@ class JdbcTable:
         """Insert rows. Columns that they lack take the table's defaults."""
         self._writer(rows).mode("append").save()
 
-    def append_missing(self, rows: DataFrame) -> None:
-        """Insert the rows whose ``id`` isn't stored yet, so that repeating a failed write adds no copies."""
-        low, high = rows.agg(F.min("id"), F.max("id")).first()
-        if low is not None:
-            stored = self._reader().load().where(F.col("id").between(low, high)).select("id")
-            self.append(rows.join(stored, "id", "left_anti"))
+    def load(self, rows: DataFrame, name: str) -> int:
+        """Insert rows under new ids, unless the named load has landed. Returns how many it inserted.
+
+        Tasks fill a staging table, and one transaction moves its rows over and notes the load in ``<table>_loads``.
+        The database numbers the rows if its ``id`` column can; otherwise they follow the greatest stored id.
+        """
+        if self.has_load(name):
+            return 0
+        numbered = with_serial_numbers(rows.drop("id"), "id")
+        staging = JdbcTable(self.spark, f"{self.url}#{self.name}_{uuid.uuid4().hex[:12]}", self.connections)
+        try:
+            staging._writer(numbered.rows).mode("errorifexists").save()
+            with self._transaction() as statement:
+                statement.executeUpdate(f"UPDATE {self.name}_loads SET loaded = 0 WHERE load_key = '{_TURN}'")
+                if self._is_noted(statement, name):
+                    return 0
+                moved = statement.executeLargeUpdate(self._move(statement, staging, numbered.rows.columns))
+                if moved != numbered.count:
+                    raise OSError(f"a repeated task staged rows of {name!r} twice; nothing was loaded, so try again")
+                statement.executeUpdate(f"INSERT INTO {self.name}_loads VALUES ('{_load_key(name)}', {numbered.count})")
+            return numbered.count
+        finally:
+            with suppress(Py4JJavaError), self._transaction() as statement:
+                statement.executeUpdate(f"DROP TABLE {staging.name}")
+
+    def has_load(self, name: str) -> bool:
+        """Tell whether a named load has landed. The list of loads is created if no writer has done so yet."""
+        for setup in (
+            f"CREATE TABLE {self.name}_loads (load_key VARCHAR(64) PRIMARY KEY, loaded BIGINT)",
+            f"INSERT INTO {self.name}_loads VALUES ('{_TURN}', 0)",
+        ):
+            with suppress(Py4JJavaError), self._transaction() as statement:
+                statement.executeUpdate(setup)
+        with self._transaction() as statement:
+            return self._is_noted(statement, name)
+
+    def _is_noted(self, statement: JavaObject, name: str) -> bool:
+        return statement.executeQuery(f"SELECT 1 FROM {self.name}_loads WHERE load_key = '{_load_key(name)}'").next()
+
+    def _move(self, statement: JavaObject, staging: "JdbcTable", columns: list[str]) -> str:
+        """The statement that inserts the staged rows, whatever the case of the table's column names."""
+        described = statement.executeQuery(f"SELECT * FROM {self.name} WHERE 1 = 0").getMetaData()
+        places = {described.getColumnName(place).lower(): place for place in range(1, described.getColumnCount() + 1)}
+        targets = {name: self._quoted(described.getColumnName(place)) for name, place in places.items()}
+        values = {targets.get(name, name): self._quoted(name) for name in columns if name != "id"}
+        if "id" in places and not described.isAutoIncrement(places["id"]):
+            greatest = statement.executeQuery(f"SELECT COALESCE(MAX({targets['id']}), 0) FROM {self.name}")
+            greatest.next()
+            values[targets["id"]] = f"{self._quoted('id')} + ({greatest.getLong(1)})"
+        return f"INSERT INTO {self.name} ({', '.join(values)}) SELECT {', '.join(values.values())} FROM {staging.name}"
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement()
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _quoted(self, column: str) -> str:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the rows but not the table, which keeps its column types, indexes and grants."""
@@ -58,3 +126,7 @@ class JdbcTable:
     def _writer(self, rows: DataFrame):
         writer = rows.repartition(self.connections).write.format("jdbc")
         return writer.options(url=self.url, dbtable=self.name, batchsize=FETCH_ROWS)
+
+
+def _load_key(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()

@@ -1,12 +1,16 @@
 """The kinds of Parquet table that jobs write.
 
 All write new files out of sight and then show them by renaming, so a job that stops midway leaves no half-written
-batch or version. None deletes anything that was at its path before. Each table has one writer at a time.
+batch or version. None deletes anything that was at its path before. A table has one writer at a time, but any
+number of loads may go into it at once.
 """
 
+import hashlib
 import json
+import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,6 +18,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.functions.clock import day_label
+from hazeline.limits import BROADCAST_ROWS, REWRITTEN_ROWS
+from hazeline.operators.numbering import greatest_number, with_rising_numbers
+from hazeline.operators.selection import last_per_key
+from hazeline.operators.skew import join_on
 from hazeline.schemas import Columns, ddl
 from hazeline.sources.files import Location
 
@@ -24,6 +32,13 @@ KEPT_VERSIONS = 10
 
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# A keyed table merges its small updates when it has this many, and names up to so many keys in a filter.
+MOST_UPDATES = 16
+_FILTERED_KEYS = 100
+
+_LOAD = "load-"
+_VERSION = r"v(\d+)-[0-9a-f]{8}"
+
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
@@ -86,9 +101,19 @@ class AppendTable:
         self.columns = columns
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows, but not those of a replaced table in the same folder."""
+        if not (self.root / SnapshotTable.POINTER).exists():
+            return self._all_files()
+        return _read_folders(self.spark, self.columns, [self.root / f"batch={name}" for name in self.batches()])
+
+    def _all_files(self) -> DataFrame:
         return _read_folders(self.spark, self.columns, [self.root] if self.root.exists() else [])
 
+    def batches(self) -> list[str]:
+        """The sorted names of the committed batches."""
+        names = self.root.names() if self.root.is_folder() else []
+        return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
+
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one committed batch."""
         return _read_folders(self.spark, self.columns, [self.root / f"batch={name}"])
@@ -113,6 +138,42 @@ class AppendTable:
             write_parquet(rows.select(*self.columns), draft)
             self.commit(draft, name)
 
+    def append_any(self, rows: DataFrame, name: str) -> None:
+        """Like ``append``, but the rows are computed in any case, and if there are none they leave no batch."""
+        write_parquet(rows.selectExpr(*self.columns), draft := self.draft(), F.lit("all"), rebalance=False)
+        if (written := draft / f"{PARTITION}=all").exists() and not self.has_batch(name):
+            self.commit(written, name)
+        draft.remove()
+
+    def load(self, rows: DataFrame, name: str | None = None, ids_after: int = 0) -> int:
+        """Add rows under an ``id`` above all stored ones, unless the named load has landed. Returns how many it added.
+
+        Loads take numbered turns. One that finds its turn taken renumbers what it has written and takes the next, so
+        writers need no lock, never share an id, and ids rise in the order in which readers get to see them.
+        """
+        receipt = f"_load-{hashlib.sha256((name or uuid.uuid4().hex).encode()).hexdigest()}"
+        drafts = []
+        try:
+            while True:
+                turns = [int(batch.removeprefix(_LOAD)) for batch in self.batches() if batch.startswith(_LOAD)]
+                if name and self.root.has_match(f"batch={_LOAD}*/{receipt}"):
+                    return 0
+                after = max(ids_after, greatest_number(self._all_files(), "id"))
+                drafts.append(draft := self.draft())
+                write_parquet(with_rising_numbers(rows, "id", after).select(*self.columns), draft)
+                rows = _read_folders(self.spark, self.columns, [draft])
+                count = rows.count()
+                (draft / receipt).write_text(name or "")
+                if not count or draft.claim(self.root / f"batch={_LOAD}{max(turns, default=0) + 1:010d}"):
+                    return count
+        finally:
+            for draft in drafts:
+                draft.remove()
+
+    def identity(self, name: str) -> str:
+        """What tells a committed batch from those of all other tables: Spark names its files by a random id."""
+        return next((file for file in (self.root / f"batch={name}").names() if file.startswith("part-")), name)
+
 
 class DailyTable:
     """A table with a folder ``day=<date>`` for each UTC day of its ``ts``. Any Parquet reader can read it."""
@@ -141,7 +202,8 @@ class DailyTable:
 class SnapshotTable:
     """A table that is replaced, whole or by partition. The file ``_current.json`` names its present folders.
 
-    Notes, such as how far the input was read, are kept in that file and so change together with the rows.
+    Notes, such as how far the input was read, are kept in that file and so change together with the rows. Batches
+    that are appended to the same folder are part of the table, until it is next replaced whole.
     """
 
     POINTER = "_current.json"
@@ -180,26 +242,45 @@ class SnapshotTable:
         """The current folder of each partition label, relative to the table."""
         return self._current.get("folders", {})
 
+    @cached_property
+    def appended(self) -> list[str]:
+        """The batches that were appended since the table was last replaced whole, as of the first look at them."""
+        batches = AppendTable(self.spark, self.root.path, self.columns).batches()
+        return sorted(set(batches) - set(self._current.get("superseded", [])))
+
+    def retired(self) -> list[str]:
+        """The folders of versions that the table no longer uses. They can be removed once no reader is left."""
+        used = {folder.partition("/")[0] for folder in self.folders.values()}
+        versions = (name for name in self.root.names() if re.fullmatch(_VERSION, name))
+        older = (name for name in versions if int(re.match(_VERSION, name)[1]) <= self._current.get("version", 0))
+        return [(self.root / name).path for name in older if name not in used]
+
     def read(self, labels: Iterable[str] | None = None) -> DataFrame:
         """All current rows, or those of the labelled partitions."""
         if self.columns is None:
             raise FileNotFoundError(f"no table at {self.root.path}")
         wanted = self.folders.keys() if labels is None else self.folders.keys() & set(labels)
-        return _read_folders(self.spark, self.columns, [self.root / self.folders[label] for label in sorted(wanted)])
+        batches = [f"batch={name}" for name in self.appended] if labels is None else []
+        folders = [*(self.folders[label] for label in sorted(wanted)), *batches]
+        return _read_folders(self.spark, self.columns, [self.root / folder for folder in folders])
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Make the rows the whole table."""
-        self._point_to(self._write(rows), notes)
+        """Make the rows the whole table. If they come from this table, batches that they haven't read stay."""
+        superseded = self.appended
+        if superseded and (own := [file for file in rows.inputFiles() if self.root.holds(file)]):
+            superseded = [name for name in superseded if any(f"/batch={name}/" in file for file in own)]
+        self._point_to(self._write(rows), notes, superseded)
+        self.appended = [name for name in self.appended if name not in superseded]
 
     def replace_partitions(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the partitions in which the rows fall, leaving the files of all others untouched."""
         self._point_to({**self.folders, **self._write(rows)}, notes)
 
-    def commit(self, draft: Location, **notes: Any) -> None:
-        """Make a folder that the caller has just written, on the same storage, the whole table."""
-        version = self._next_version()
+    def commit(self, draft: Location, beside: Iterable[str] = (), **notes: Any) -> None:
+        """Make a folder that was just written, on the same storage, the table, ``beside`` some partitions."""
+        version, staying = self._next_version(), {label: self.folders[label] for label in beside}
         draft.move_to(self.root / version)
-        self._point_to({"": version}, notes)
+        self._point_to({**staying, version if staying else "": version}, notes)
 
     def _next_version(self) -> str:
         return f"v{self._current.get('version', 0) + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -213,10 +294,11 @@ class SnapshotTable:
             return {"": version}
         return {label: f"{version}/{name}" for label, name in _partitions_in(folder).items()}
 
-    def _point_to(self, folders: dict[str, str], notes: dict[str, Any]) -> None:
+    def _point_to(self, folders: dict[str, str], notes: dict[str, Any], superseded: Sequence[str] = ()) -> None:
         before, after = set(self.folders.values()), set(folders.values())
         version = self._current.get("version", 0) + 1
         current = {"version": version, "columns": dict(self.columns), "folders": folders, "notes": notes}
+        current["superseded"] = [*self._current.get("superseded", []), *superseded]
         self._pointer.write_text(json.dumps(current, indent=1))
         self._current = current
         self._written |= after - before
@@ -229,3 +311,62 @@ class SnapshotTable:
         if len(self._replaced) > KEPT_VERSIONS:
             for folder in self._replaced.pop(0):
                 (self.root / folder).remove()
+
+
+class KeyedTable(SnapshotTable):
+    """A replaced table with one row per key, whose updates cost about as much as they hold.
+
+    A small update is a folder of just its own keys, and readers take each key's latest row. The table is rewritten
+    only once its updates add up to its own size. Without ``keys``, every update is a rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns | None = None, keys: Sequence[str] = ()):
+        super().__init__(spark, path, columns)
+        self.keys = list(keys or self.notes.get("keys", []))
+
+    def read(self, labels: Iterable[str] | None = None) -> DataFrame:
+        """The latest row of every key, in the whole table or in the labelled folders."""
+        return self._latest(labels, lambda rows: rows)
+
+    def rows_to_update(self, updates: DataFrame, size: int) -> DataFrame:
+        """The stored rows that an update of ``size`` rows has to write again. They include those of its keys."""
+
+        def of_its_keys(rows: DataFrame) -> DataFrame:
+            if size <= _FILTERED_KEYS:
+                leading = F.col(self.keys[0])
+                return rows.where(leading.isin(updates.agg(F.collect_set(leading)).first()[0]) | leading.isNull())
+            wanted = updates.select(*self.keys).distinct()
+            return join_on(rows, F.broadcast(wanted) if size <= BROADCAST_ROWS.of(rows) else wanted, self.keys, "semi")
+
+        return self.read() if self._is_due(size) else self._latest(None, of_its_keys)
+
+    def update(self, rows: DataFrame, size: int, **notes: Any) -> None:
+        """Store what an update of ``size`` rows has made of its ``rows_to_update``."""
+        draft = _draft_in(self.root)
+        write_parquet(rows.select(*self.columns), draft)
+        self.commit_update(draft, size, **notes)
+
+    def commit_update(self, draft: Location, size: int, **notes: Any) -> None:
+        """``update`` with a folder that the caller has just written."""
+        stored, changed = self.notes.get("stored", 0), self.notes.get("changed", 0) + size
+        if self._is_due(size):
+            stored += changed
+            if self.keys and stored > REWRITTEN_ROWS.in_session(self.spark):
+                stored = _read_folders(self.spark, self.columns, [draft]).count()
+            self.commit(draft, keys=self.keys, stored=stored, **notes)
+            return
+        self.commit(draft, self.folders, keys=self.keys, stored=stored, changed=changed, **notes)
+        if len(self.folders) > MOST_UPDATES:
+            write_parquet(self.read(filter(None, self.folders)), merged := _draft_in(self.root))
+            self.commit(merged, [""], **self.notes)
+
+    def _is_due(self, size: int) -> bool:
+        affordable = max(self.notes.get("changed", 0) + size, REWRITTEN_ROWS.in_session(self.spark))
+        return not self.keys or self.notes.get("stored", 0) <= affordable
+
+    def _latest(self, labels: Iterable[str] | None, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = super().read(labels)
+        if not self.keys or len(self.folders) < 2:
+            return choose(rows)
+        version = F.regexp_extract("_metadata.file_path", f"/{_VERSION}/[^/]*$", 1).try_cast("bigint")
+        return last_per_key(choose(rows.withColumn("_version", version)), self.keys, ["_version"]).drop("_version")

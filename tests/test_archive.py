@@ -72,3 +72,14 @@ def test_merging_again_changes_nothing(spark, archive, tmp_path):
     assert merge_archive(open_archive(spark, archive), history, initial).counts == {"kept": 1, "unchanged": 3}
     assert_same_rows(history.read(), merged)
     assert history.folders[OTHER_PART] == untouched
+
+
+def test_a_merge_keeps_every_stored_copy_and_updates_the_one_that_stands(spark, archive, tmp_path):
+    archived = {"source": "openaq_archive", "sensor_id": "7", "value": 99.0}
+    initial = table(spark, "readings", [archived, archived, *[{**archived, "ts": at(-60)}] * 2])
+    history = working_history(spark, tmp_path / "history")
+    for _attempt in range(2):
+        merge_archive(open_archive(spark, archive), history, initial)
+        assert_same_rows(
+            history.read().where("id <= 4").select("id", "value"), [(1, 99.0), (2, 12.5), (3, 99.0), (4, 99.0)]
+        )

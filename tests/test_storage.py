@@ -2,6 +2,8 @@
 
 import json
 import math
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,10 +13,12 @@ from pyspark.sql import functions as F
 from hazeline.plans.alerts.stored import remove_replays
 from hazeline.plans.history.trends import incremental_trends, merge_increment, rebuild_trends, trends
 from hazeline.plans.history.upkeep import monthly_folders, screen_history, store_by_month
+from hazeline.plans.ingest.loading import append_readings, copy_to_database, loaded_readings
 from hazeline.schemas import READINGS, TRENDS, SchemaError
 from hazeline.sources import tables
-from hazeline.sources.catalog import open_checked, open_table, replace_table
+from hazeline.sources.catalog import append_load, open_checked, open_table, replace_table
 from hazeline.sources.documents import write_document
+from hazeline.sources.files import Location
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.tables import AppendTable, DailyTable, SnapshotTable
 from hazeline.workspace import CHECKPOINT_SETTING, run_folder, shared_folder
@@ -99,7 +103,7 @@ def test_trends_are_rebuilt_between_database_tables(spark, database):
     source, destination = f"{database}#readings", f"{database}#trends"
     replace_table(readings.where("id = 1"), source)
     assert rebuild_trends(spark, source, destination) == 1
-    JdbcTable(spark, source).append_missing(readings)
+    assert [append_load(readings.where("id > 1"), source, "the rest") for _attempt in range(2)] == [2, 0]
     assert_same_rows(open_table(spark, source), readings)
     assert open_table(spark, source).rdd.getNumPartitions() > 1
     assert rebuild_trends(spark, source, destination) == 2
@@ -107,6 +111,69 @@ def test_trends_are_rebuilt_between_database_tables(spark, database):
     assert_same_rows(open_table(spark, destination), trends(readings))
 
 
+def test_two_tables_with_the_same_ids_are_both_copied_to_one_that_has_rows(spark, tmp_path, database):
+    replace_table(table(spark, "readings", [{"sensor_id": "old"}]), f"{database}#readings")
+    for name in ("live", "archive"):
+        append_readings(loaded_readings(spark, tmp_path / name), table(spark, "readings", [{"sensor_id": name}]))
+        for _attempt in range(2):
+            copy_to_database(spark, tmp_path / name, f"{database}#readings")
+    assert_same_rows(
+        open_table(spark, f"{database}#readings").select("id", "sensor_id"), [(1, "old"), (2, "live"), (3, "archive")]
+    )
+
+
+def test_a_database_that_numbers_its_rows_takes_a_failed_load_not_at_all(spark, database):
+    stored = JdbcTable(spark, f"{database}#levels", connections=2)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database)
+    columns = "id BIGINT GENERATED ALWAYS AS IDENTITY (START WITH 50), aqi BIGINT CHECK (aqi < 3)"
+    connection.createStatement().executeUpdate(f"CREATE TABLE levels ({columns})")
+    connection.close()
+    with pytest.raises(Exception, match="check constraint"):
+        stored.load(spark.range(4).toDF("aqi"), "first")
+    assert [stored.load(spark.range(3).toDF("aqi"), name) for name in ("first", "first", "second")] == [3, 0, 3]
+    assert values_of(stored.read(), "aqi") == [0, 0, 1, 1, 2, 2] and min(values_of(stored.read(), "id")) >= 50
+
+
+def test_loads_that_want_the_same_turn_share_no_id_and_land_once(spark, tmp_path, monkeypatch):
+    table(spark, "readings", [{"id": 7, "sensor_id": "old"}]).write.parquet(destination := str(tmp_path / "history"))
+    all_written, claim, waited = threading.Barrier(3, timeout=60), Location.claim, set()
+
+    def claim_together(draft: Location, target: Location) -> bool:
+        if threading.get_ident() not in waited:
+            waited.add(threading.get_ident())
+            all_written.wait()
+        return claim(draft, target)
+
+    def deliver(name: str) -> int:
+        return append_load(table(spark, "readings", [{"sensor_id": name}] * 2), destination, name)
+
+    monkeypatch.setattr(Location, "claim", claim_together)
+    with ThreadPoolExecutor(3) as writers:
+        assert sorted(writers.map(deliver, "aba")) == [0, 2, 2]
+    history = open_table(spark, destination)
+    assert values_of(history, "sensor_id") == ["a", "a", "b", "b", "old"] and len(set(values_of(history, "id"))) == 5
+    assert not list(tmp_path.glob("history/_drafts/*"))
+
+
+def test_a_load_that_stops_midway_lands_once_when_it_is_repeated(spark, tmp_path):
+    stored = AppendTable(spark, tmp_path, IDS)
+    with pytest.raises(Exception, match="a task fails"):
+        stored.load(failing_rows(spark), "only")
+    assert [stored.load(spark.range(4), "only") for _attempt in range(2)] == [4, 0] and stored.read().count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
+def test_a_shared_history_holds_its_old_rows_and_those_of_both_writers(request, folder):
+    runs = request.getfixturevalue(folder)
+    statement = """
+        FROM readings UNION ALL SELECT NULL, * EXCLUDE (response_id, record_no) FROM live_ingest
+        UNION ALL SELECT NULL, * EXCLUDE request_id FROM archive_backfill
+    """
+    history = runs["shared_history_append"]
+    assert_same_rows(history.drop("id"), runs.sql(statement, "live_ingest", "archive_backfill"))
+    assert len(history["id"].drop_null().unique()) == history.num_rows
+
+
 def test_increments_touch_only_their_months_and_count_once(spark, tmp_path):
     early = [{"value": 1.0}, {"ts": at(NEXT_MONTH)}, {"sensor_id": None, "ts": None, "value": None}]
     late = [{"value": 4.0}, {"sensor_id": None, "ts": None, "value": math.nan}]
