@@ -10,8 +10,8 @@ from hazeline.functions.rounding import one_decimal
 from hazeline.operators.selection import ordered_list, top
 from hazeline.plans.alerts.stored import latency_summary, latency_totals, level_counts
 from hazeline.plans.history.trends import trends
-from hazeline.schemas import ALERTS
-from hazeline.sources.catalog import load
+from hazeline.schemas import ALERTS, TRENDS, conform
+from hazeline.sources.catalog import load, open_table, table_path
 from hazeline.sources.documents import write_document
 from hazeline.sources.files import Location
 from hazeline.workspace import materialize, run_folder
@@ -42,11 +42,32 @@ def newest_alerts(alerts: DataFrame, lines: int) -> DataFrame:
     return first.select("line_no", "sensor_id", "pollutant", "value", "level", "ts")
 
 
+def trend_order() -> list[Column]:
+    """The order in which trends are served: undated ones, then the newest month, each by sensor and pollutant."""
+    return [F.desc_nulls_first("month"), F.asc_nulls_last("sensor_id"), F.asc_nulls_last("pollutant")]
+
+
+def shortened(monthly: DataFrame) -> DataFrame:
+    """Trend rows with their figures to one decimal."""
+    return monthly.withColumns({name: one_decimal(name) for name in ("avg_value", "max_value")})
+
+
 def newest_trends(monthly: DataFrame, lines: int) -> DataFrame:
     """The first trend rows by month descending and sensor, numbered in ``line_no``, to one decimal."""
-    order = [F.desc_nulls_first("month"), F.asc_nulls_last("sensor_id"), F.asc_nulls_last("pollutant")]
-    first = top(monthly, order, lines, "line_no").select("line_no", *monthly.columns)
-    return first.withColumns({name: one_decimal(name) for name in ("avg_value", "max_value")})
+    return shortened(top(monthly, trend_order(), lines, "line_no").select("line_no", *monthly.columns))
+
+
+def stored_trends(spark: SparkSession, location: str) -> DataFrame:
+    """A trends table that an earlier run has written."""
+    return conform(open_table(spark, location), TRENDS, "trends")
+
+
+def _trends_to_serve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's own trends table if it has one, and otherwise the trends of its history."""
+    location = table_path(data_dir, "trends")
+    if Location(spark, location).exists():
+        return stored_trends(spark, location)
+    return trends(load(spark, data_dir, "readings"))
 
 
 def digest(alerts: DataFrame) -> DataFrame:
@@ -138,7 +159,7 @@ def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It shows on one page that both lanes have run.
     """
-    monthly = trends(load(spark, data_dir, "readings"))
+    monthly = _trends_to_serve(spark, data_dir)
     return export_report(load(spark, data_dir, "alerts"), monthly, f"{run_folder(spark, 'documents')}/report.txt")
 
 
@@ -153,6 +174,6 @@ def recent_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trends_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first fifteen trend rows of the newest month, to one decimal, for the dashboard's table.
 
-    They are computed from the history, so they don't depend on the last rebuild.
+    They come from the folder's table ``trends``. Only if there is none is the history read instead.
     """
-    return newest_trends(trends(load(spark, data_dir, "readings")), DASHBOARD_LINES)
+    return newest_trends(_trends_to_serve(spark, data_dir), DASHBOARD_LINES)

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.functions.clock import DAY
 from hazeline.limits import BROADCAST_ROWS
-from hazeline.operators.running import preceding, total
+from hazeline.operators.running import preceding, total, trailing
 from hazeline.operators.skew import find_hot_keys, lookup_join, salted_join
+from hazeline.plans.history.trends import rebuild_trends
 from hazeline.registry import named_queries
 from hazeline.sources.catalog import load
-from hazeline.sources.feeds import feed_readings, parse_bodies
+from hazeline.sources.feeds import distinct_responses, feed_readings, parse_bodies
 from hazeline.streaming.arrivals import timely_messages
+from tests.rows import table
 
 
 @pytest.fixture
@@ -75,3 +78,23 @@ def test_no_task_gets_all_of_a_hot_key(unaided):
     ):
         shares = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == -1)).collect()
         assert max(count for _, count in shares) < 0.55 * sum(count for _, count in shares)
+
+
+def test_a_burst_within_one_minute_is_spread_over_the_tasks(unaided):
+    burst = unaided.range(400_000).select("id", F.lit("a").alias("key"), (F.col("id") * 100).alias("at"))
+    periods = trailing(burst, find_hot_keys(burst, ["key"]), DAY, {"rows": total(F.lit(1))})
+    shares = periods.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("rows") == F.col("id") + 1)).collect()
+    assert sum(count for _, count in shares) == 400_000 and max(count for _, count in shares) < 100_000
+
+
+def test_only_the_bodies_of_repeated_responses_are_shuffled(unaided, capsys):
+    distinct_responses(table(unaided, "feed_responses", [{}, {}, {"response_id": 2}])).explain()
+    single, copied = capsys.readouterr().out.split("\n+- ")
+    assert "LeftAnti" in single and "Exchange hashpartitioning" not in single
+    assert copied.index("Exchange hashpartitioning") < copied.index("LeftSemi")
+
+
+def test_trends_are_listed_from_a_stored_table_without_any_history(sample, plan_of, tmp_path):
+    rebuild_trends(sample.spark, f"{sample.data_dir}/readings.parquet", str(tmp_path / "trends.parquet"))
+    listing = named_queries()["trends_listing"](sample.spark, str(tmp_path))
+    assert "readings" not in plan_of(listing) and listing.toArrow().to_pylist() == sample["trends_listing"].to_pylist()
