@@ -26,8 +26,9 @@ from hazeline.plans.ingest.feeds import ingest_responses
 from hazeline.plans.ingest.lanes import MAP_SOURCES, rebuild_map, run_batch_lane
 from hazeline.plans.ingest.loading import copy_to_database
 from hazeline.sources.archive import open_archive
-from hazeline.sources.catalog import open_checked
+from hazeline.sources.catalog import append_load, open_checked, open_table
 from hazeline.sources.landing import open_responses
+from hazeline.sources.tables import SnapshotTable
 
 ARCHIVE = option("archive", "a folder of daily gzip CSV files, or a table of them ending in .parquet")
 
@@ -69,6 +70,23 @@ def backfill(
         copy_to_database(spark, destination, database)
 
 
+@command(
+    option("kind", "what the rows are", choices=("readings", "alerts")),
+    option("rows", "the table to take them from; any ids in it are ignored"),
+    DESTINATION,
+    option("--name", "names this load, so that repeating it adds nothing", required=True),
+)
+def append(spark: SparkSession, kind: str, rows: str, destination: str, name: str) -> None:
+    """Add rows under new ids to a table that may already hold rows and have other writers."""
+    print_outcome({"rows_written": append_load(open_table(spark, rows), destination, name, kind)})
+
+
+@command(option("table", "a table that jobs replace, such as the trends"))
+def list_retired(spark: SparkSession, table: str) -> None:
+    """List the folders of versions that a table no longer uses, for a clean-up job to remove."""
+    print_outcome({"retired": SnapshotTable(spark, table).retired()})
+
+
 @command(ARCHIVE, DESTINATION, option("--initial", "the readings that a new destination starts with"))
 def merge_archive(spark: SparkSession, archive: str, destination: str, initial: str | None) -> None:
     """Upsert the whole archive into a working history."""

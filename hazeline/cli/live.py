@@ -35,9 +35,9 @@ from hazeline.streaming import confirmation, incidents, traffic, windows
 from hazeline.streaming.alerts import start_drain, start_live, start_watermarked
 from hazeline.streaming.dashboard import start_statistics
 from hazeline.streaming.history import sensor_baselines, start_anomaly_watch, start_history_feed, start_status_upsert
+from hazeline.streaming.lane import start_lane
 from hazeline.streaming.publishing import start_publishing, start_synthetic_feed
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, every, progress_folder
-from hazeline.streaming.trials import run_latency_test, run_load_test
 
 
 class Watch(NamedTuple):
@@ -82,6 +82,36 @@ def publish(
     start_publishing(stream_responses(spark, responses), outbox, topic, sources, box, trigger).awaitTermination()
 
 
+@command(
+    RESPONSES,
+    option("folder", "where the topic, the alerts and the dashboard's documents go"),
+    SOURCES,
+    BOX,
+    THRESHOLD,
+    WINDOW,
+    option("--fresh", "begin with an empty topic and no alerts instead of resuming", action="store_true"),
+    option("--once", "stop when all landed responses have passed through", action="store_true"),
+)
+def realtime_lane(
+    spark: SparkSession,
+    responses: str,
+    folder: str,
+    sources: list[str],
+    box: Box | None,
+    threshold: int | None,
+    window: timedelta | None,
+    fresh: bool,
+    once: bool,
+) -> None:
+    """Publish, alert and keep the dashboard's statistics and alert map current, all in one job."""
+    rule = AlertRule.from_environment(threshold=threshold, window=window)
+    lane = start_lane(stream_responses(spark, responses), folder, rule, sources, box, fresh)
+    try:
+        (lane.processAllAvailable if once else lane.awaitTermination)()
+    finally:
+        lane.stop()
+
+
 @command(TOPIC, DESTINATION, THRESHOLD, DATABASE)
 def drain(spark: SparkSession, topic: str, destination: str, threshold: int | None, database: str | None) -> None:
     """Read a topic to its end and store one alert per sensor and breaching AQI."""
@@ -174,15 +204,3 @@ def audit_topic(spark: SparkSession, topic: str, destination: str, threshold: in
 def synthetic_feed(spark: SparkSession, topic: str, checkpoint: str, rate: int) -> None:
     """Keep publishing placeholder readings, to watch the lane work without any feed."""
     start_synthetic_feed(spark, topic, checkpoint, rate).awaitTermination()
-
-
-@command(option("count", "how many readings to send", int), THRESHOLD)
-def load_test(spark: SparkSession, count: int, threshold: int | None) -> None:
-    """Time the publishing and draining of placeholder readings."""
-    print_outcome(run_load_test(spark, count, AlertRule.from_environment(threshold=threshold)))
-
-
-@command(option("duration", "how long to run, such as '1 minute'", parse_span), RATE, THRESHOLD)
-def latency_test(spark: SparkSession, duration: timedelta, rate: int, threshold: int | None) -> None:
-    """Measure the time from reading to stored alert under a steady flow of placeholder readings."""
-    print_outcome(run_latency_test(spark, rate, duration, AlertRule.from_environment(threshold=threshold)))

@@ -19,7 +19,8 @@ from hazeline.functions.screening import Box
 from hazeline.plans.history.coverage import export_coverage
 from hazeline.plans.history.trends import trends
 from hazeline.plans.ingest.feed_audits import newest_poll, source_health
-from hazeline.plans.serving.dashboard import export_report, export_statistics
+from hazeline.plans.serving import trend_exports
+from hazeline.plans.serving.dashboard import export_report, export_statistics, stored_trends
 from hazeline.plans.serving.maps import export_alert_layer, export_station_layer
 from hazeline.registry import named_queries
 from hazeline.sources.catalog import open_checked, register_for_sql
@@ -27,6 +28,7 @@ from hazeline.sources.feeds import distinct_responses, feed_readings, parse_bodi
 from hazeline.sources.landing import open_responses
 
 DATA_DIR = option("data_dir", "a folder with a <table>.parquet for each table")
+FOLDER = option("folder", "where the documents go")
 
 
 @command()
@@ -49,15 +51,27 @@ def sql(spark: SparkSession, statement: str, data_dir: str, rows: int, output: s
     deliver(spark.sql(statement), rows, output)
 
 
-@command(option("alerts", "the alerts table"), READINGS, option("folder", "where the documents go"))
-def export(spark: SparkSession, alerts: str, readings: str, folder: str) -> None:
+@command(option("trends_table", "a table that 'trends' or 'update-trends' wrote"), FOLDER)
+def export_trends(spark: SparkSession, trends_table: str, folder: str) -> None:
+    """Write the dashboard's list and chart of trends from the stored table, without reading any history."""
+    print_outcome({"rows_written": trend_exports.export_trends(spark, trends_table, folder).count()})
+
+
+@command(
+    option("alerts", "the alerts table"),
+    READINGS,
+    FOLDER,
+    option("--trends-table", "take the report's trends from this table instead of computing them"),
+)
+def export(spark: SparkSession, alerts: str, readings: str, folder: str, trends_table: str | None) -> None:
     """Write the documents behind the dashboard and the map, and the results report."""
     raised, history = open_checked(spark, alerts, "alerts"), open_checked(spark, readings, "readings")
     export_statistics(raised, f"{folder}/stats.json")
     export_alert_layer(raised, f"{folder}/alerts.geojson")
     export_station_layer(history, f"{folder}/stations.geojson")
     export_coverage(history, f"{folder}/coverage.json")
-    export_report(raised, trends(history), f"{folder}/report.txt")
+    monthly = stored_trends(spark, trends_table) if trends_table else trends(history)
+    export_report(raised, monthly, f"{folder}/report.txt")
 
 
 @command(RESPONSES, SOURCES, BOX, ROWS)

@@ -4,18 +4,21 @@
 * A path that ends in ``.parquet`` is a retained topic, a table with those three columns. It can only be read.
 * Any other path is a folder of JSON lines with those three members.
 
-A batch takes all that has arrived, since a cap on its size would cut across the order of arrival.
+A backlog in Kafka or in a folder is worked off in batches that fit the cluster, oldest first. A retained topic has no
+order among its files, so a stream takes it whole; ``streaming.replay`` delivers one in the order of arrival.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hazeline.functions.clock import ISO_FORMAT
-from hazeline.schemas import READING_MESSAGES, ddl
+from hazeline.schemas import READING_MESSAGES, Columns, ddl
 from hazeline.sources.catalog import is_table
 from hazeline.sources.files import Location
-from hazeline.sources.tables import AppendTable
+from hazeline.sources.tables import AppendTable, batch_size_option
 
 KAFKA_SCHEME = "kafka://"
 STARTS = ("earliest", "latest")
@@ -23,6 +26,8 @@ STARTS = ("earliest", "latest")
 # Kafka counts offsets per partition. Interleaving this many partitions makes them unique in the topic.
 MAX_KAFKA_PARTITIONS = 2**16
 
+KAFKA_MESSAGES_PER_CORE = 1_000_000
+
 
 def is_kafka(topic: str) -> bool:
     """Tell a Kafka topic from a folder."""
@@ -54,26 +59,30 @@ def read_topic(spark: SparkSession, topic: str, start: str = "earliest", checkpo
     if start not in STARTS:
         raise ValueError(f"start is one of {', '.join(STARTS)}: {start!r}")
     if is_kafka(topic):
-        return _read_kafka(spark.readStream, topic, start)
+        most = KAFKA_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return _read_kafka(spark.readStream.option("maxOffsetsPerTrigger", most), topic, start)
+    reader = spark.readStream
     if not is_table(topic):
         Location(spark, topic).make_folder()
-    messages = _read_files(spark.readStream, topic)
+        reader = reader.options(**batch_size_option(spark))
+    messages = _read_files(reader, topic, READING_MESSAGES)
     if start == "earliest":
         return messages
     if checkpoint is None:
         raise ValueError("starting a topic folder at 'latest' needs a checkpoint")
-    return messages.where(F.col("msg_offset") > _starting_offset(spark, topic, checkpoint))
+    last_before = _starting_point(spark, topic, checkpoint)
+    return messages.where(_position() > F.lit(last_before).cast("array<bigint>")) if last_before else messages
 
 
-def topic_contents(spark: SparkSession, topic: str) -> DataFrame:
-    """All messages that a topic holds now, as a batch."""
+def topic_contents(spark: SparkSession, topic: str, further: Columns | None = None) -> DataFrame:
+    """All messages that a topic holds now, as a batch. A folder also keeps ``further`` published columns."""
     if is_kafka(topic):
         return _read_kafka(spark.read, topic, "earliest")
-    return _read_files(spark.read, topic)
+    return _read_files(spark.read, topic, {**READING_MESSAGES, **(further or {})})
 
 
-def _read_files(reader: DataFrameReader | DataStreamReader, topic: str) -> DataFrame:
-    typed = reader.format("parquet" if is_table(topic) else "json").schema(ddl(READING_MESSAGES))
+def _read_files(reader: DataFrameReader | DataStreamReader, topic: str, columns: Columns) -> DataFrame:
+    typed = reader.format("parquet" if is_table(topic) else "json").schema(ddl(columns))
     return typed.option("recursiveFileLookup", "true").load(str(topic))
 
 
@@ -83,17 +92,24 @@ def _read_kafka(reader: DataFrameReader | DataStreamReader, topic: str, start: s
     return from_kafka_records(reader.format("kafka").options(**options).load())
 
 
-def _starting_offset(spark: SparkSession, folder: str, checkpoint: str) -> int:
-    saved = Location(spark, checkpoint) / "starts-after"
+def _position() -> Column:
+    """A message's place in the order of arrival. Its offset alone doesn't tell."""
+    return F.array(F.unix_micros("arrived_at"), "msg_offset")
+
+
+def _starting_point(spark: SparkSession, folder: str, checkpoint: str) -> list[int] | None:
+    """The position of the last message that had arrived when the job first started."""
+    saved = Location(spark, checkpoint) / "starts-after.json"
     if not saved.exists():
-        saved.write_text(str(topic_contents(spark, folder).agg(F.coalesce(F.max("msg_offset"), F.lit(-1))).first()[0]))
-    return int(saved.read_text())
+        saved.write_text(json.dumps(topic_contents(spark, folder).agg(F.max(_position())).first()[0]))
+    return json.loads(saved.read_text())
 
 
 def publish(messages: DataFrame, topic: str, batch: str) -> None:
     """Send rows of ``msg_offset`` and ``payload`` to a topic, which stamps their arrival.
 
-    A folder takes a named batch only once. Kafka numbers the messages itself and takes a repeated batch again.
+    A folder takes a named batch only once, keeps any further columns, and hands the rows out in their present order.
+    Kafka numbers the messages itself and takes a repeated batch again.
     """
     if is_kafka(topic):
         servers, name = kafka_address(topic)
@@ -105,6 +121,7 @@ def publish(messages: DataFrame, topic: str, batch: str) -> None:
     folder = AppendTable(messages.sparkSession, topic, READING_MESSAGES)
     if not folder.has_batch(batch):
         draft = folder.draft()
-        stamped = messages.withColumn("arrived_at", F.current_timestamp()).select(*READING_MESSAGES)
+        stamped = messages.withColumn("arrived_at", F.current_timestamp())
         stamped.write.options(timeZone="UTC", timestampFormat=ISO_FORMAT).json(draft.path)
+        draft.date_in_order()
         folder.commit(draft, batch)

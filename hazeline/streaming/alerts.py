@@ -5,9 +5,14 @@
   beyond that as batches happen to fall. It has the lowest latency.
 * The live stream is exact: a repeat alerts once the window has passed, wherever batches and restarts fall.
 
-An alert's id is the offset of its message. Each job can also copy its alerts to a database table.
+An alert's id is the offset of its message. Each job can also copy its alerts to a database table, which numbers
+them itself.
 """
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +26,7 @@ from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.messages import decode_messages
 from hazeline.sources.tables import AppendTable
 from hazeline.streaming.arrivals import ARRIVAL_ORDER, MAX_DELAY, advancing, horizon
-from hazeline.streaming.replay import replay_topic, stream_table
+from hazeline.streaming.replay import Pace, replay_topic, stream_table
 from hazeline.streaming.runtime import (
     CONTINUOUSLY,
     UNTIL_DRAINED,
@@ -31,12 +36,10 @@ from hazeline.streaming.runtime import (
     first_arrivals,
     progress_folder,
     start_batches,
-    with_batch_time,
+    start_single_pass,
 )
 from hazeline.workspace import run_folder
 
-REPLAY_BATCHES = 3
-
 
 def stored_alerts(spark: SparkSession, destination: str) -> DataFrame:
     """The alerts that any of the streams has written to a destination."""
@@ -53,19 +56,7 @@ def _stamped(breaches: DataFrame) -> DataFrame:
 
 def _copy_to_database(table: AppendTable, batch: str, database: str | None) -> None:
     if database and table.has_batch(batch):
-        JdbcTable(table.spark, database).append_missing(table.read_batch(batch))
-
-
-def _start_appending(
-    alerts: DataFrame, destination: str, job: str, trigger: Trigger, database: str | None, output_mode: str
-) -> StreamingQuery:
-    table = AppendTable(alerts.sparkSession, destination, ALERTS)
-
-    def store(batch: Batch) -> None:
-        table.append(_stamped(batch.rows), batch.name)
-        _copy_to_database(table, batch.name, database)
-
-    return start_batches(alerts, progress_folder(destination, job), store, trigger, output_mode)
+        JdbcTable(table.spark, database).load(table.read_batch(batch), batch)
 
 
 def start_drain(
@@ -76,8 +67,14 @@ def start_drain(
     database: str | None = None,
 ) -> StreamingQuery:
     """Store the first breach of every sensor and AQI, however late, and stop once the topic is drained."""
+    table = AppendTable(messages.sparkSession, destination, ALERTS)
+
+    def store(batch: Batch) -> None:
+        table.append(_stamped(batch.rows), batch.name)
+        _copy_to_database(table, batch.name, database)
+
     alerts = first_arrivals(_breaches(messages, rule), rule.repeat_key, ARRIVAL_ORDER)
-    return _start_appending(alerts, destination, "drain", trigger, database, "update")
+    return start_batches(alerts, progress_folder(destination, "drain"), store, trigger, "update")
 
 
 def start_watermarked(
@@ -91,19 +88,33 @@ def start_watermarked(
 
     A breach without a time cannot be placed against the watermark; the metric ``breaches.undated`` counts those.
 
-    Spark's operator would send all repeats of a flooding sensor to one task, so each task's share of a batch is
-    thinned first. That drops only rows that the rule proper would drop too.
+    Spark's operator would send all repeats of a flooding sensor to one task, so each task thins its own rows first.
     """
-    alerts = (
-        with_batch_time(_breaches(messages, rule))
-        .observe("breaches", F.count("*").alias("all"), F.count_if(F.isnull("ts")).alias("undated"))
-        .where(F.isnotnull("ts"))
-        .withColumn("task", F.spark_partition_id())
-        .withWatermark("ts", interval_text(rule.window))
-        .dropDuplicatesWithinWatermark([*rule.repeat_key, "batch_time", "task"])
-        .dropDuplicatesWithinWatermark(rule.repeat_key)
+    table = AppendTable(messages.sparkSession, destination, ALERTS)
+
+    def store(rows: DataFrame, batch: str) -> None:
+        table.append_any(_stamped(rows), batch)
+        _copy_to_database(table, batch, database)
+
+    counted = _breaches(messages, rule).observe(
+        "breaches", F.count("*").alias("all"), F.count_if(F.isnull("ts")).alias("undated")
     )
-    return _start_appending(alerts, destination, "watermarked", trigger, database, "append")
+    thinned = _thinned(counted.where(F.isnotnull("ts")), rule.repeat_key)
+    alerts = thinned.withWatermark("ts", interval_text(rule.window)).dropDuplicatesWithinWatermark(rule.repeat_key)
+    return start_single_pass(alerts, progress_folder(destination, "watermarked"), store, trigger, "append")
+
+
+def _thinned(breaches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of a key's rows in each Arrow batch, the first, and the newest in case that one is late. There is no state."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch).append_column("place", pa.array(np.arange(len(batch))))
+            newest_first = placed.sort_by([("ts", "descending")])
+            ends = newest_first.group_by(keys, use_threads=False).aggregate([("place", "min"), ("place", "first")])
+            yield batch.take(np.union1d(ends["place_min"], ends["place_first"]))
+
+    return breaches.mapInArrow(thin, breaches.schema)
 
 
 def start_live(
@@ -112,27 +123,30 @@ def start_live(
     rule: AlertRule = AlertRule(),
     trigger: Trigger = CONTINUOUSLY,
     database: str | None = None,
+    ignores_late: bool = True,
 ) -> StreamingQuery:
     """Store each breach that isn't late and lies a whole window after the last alert of its sensor and AQI.
 
-    The state is the last alert of each sensor and AQI, kept only while it could still suppress a message to come.
+    The state is the last alert of each sensor and AQI. If the stream ``ignores_late`` breaches, that is kept only while
+    it could still suppress a message to come.
     """
-    state = Carryover(messages.sparkSession, destination, "live", ALERTS)
+    state = Carryover(messages.sparkSession, destination, "live", ALERTS, keys=rule.repeat_key)
     window = micros(rule.window)
 
     def store(batch: Batch) -> None:
         if not state.has_batch(batch.name):
-            earlier = state.open.read().select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
+            earlier = state.open_rows(batch).select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
             alerts = _live_alerts(batch, earlier, rule)
-            still_suppresses = F.col("is_last") & (F.unix_micros("ts") + window > horizon(batch))
+            may_matter = F.unix_micros("ts") + window > horizon(batch) if ignores_late else F.lit(True)
+            still_suppresses = F.col("is_last") & may_matter
             parts = alerts.withColumn("is_state", F.explode(F.lit([True, False]))).where(
                 F.when(F.col("is_state"), still_suppresses).otherwise(F.isnotnull("arrived_at"))
             )
-            state.store(_stamped(parts), F.col("is_state"), batch.name)
+            state.store(_stamped(parts), F.col("is_state"), batch)
         _copy_to_database(state.settled, batch.name, database)
 
-    in_time = _breaches(messages, rule).where(micros_between("ts", "arrived_at") <= micros(MAX_DELAY))
-    return start_batches(in_time, state.checkpoint, store, trigger)
+    counts = micros_between("ts", "arrived_at") <= micros(MAX_DELAY) if ignores_late else F.isnotnull("ts")
+    return start_batches(_breaches(messages, rule).where(counts), state.checkpoint, store, trigger)
 
 
 def _live_alerts(batch: Batch, earlier: DataFrame, rule: AlertRule) -> DataFrame:
@@ -160,23 +174,24 @@ def alert_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_alerts(spark, destination).select(*ALERT_FIELDS)
 
 
-def _replayed_alerts(spark: SparkSession, data_dir: str, start_job) -> DataFrame:
+def _replayed_alerts(spark: SparkSession, data_dir: str, start_job, pace: Pace) -> DataFrame:
     rule = AlertRule(scale=load_scale(spark, data_dir))
-    destination = replay_topic(spark, data_dir, start_job, REPLAY_BATCHES, rule=rule)
+    destination = replay_topic(spark, data_dir, start_job, pace, rule=rule)
     return stored_alerts(spark, destination).select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
 
 
 def alert_stream_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic through the exact alert stream, restarting it between batches, and return its alerts.
+    """Replay the topic through the exact alert stream, a day at a time and with a restart, and return its alerts.
 
     A sensor's unchanged AQI alerts once an hour, and breaches that arrive over an hour late are ignored.
     """
-    return _replayed_alerts(spark, data_dir, start_live)
+    return _replayed_alerts(spark, data_dir, start_live, Pace())
 
 
 def alert_stream_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic through the alert stream that suppresses by Spark's watermark, and return its alerts.
 
-    A repeat stays quiet for at least an hour. How much longer depends on the batches, so the rows aren't fixed.
+    One running query takes a batch for each hour of arrival. An alert is forgotten when the watermark, an hour behind
+    the newest breach, has passed it by another hour. So a steady breach alerts again every two to three hours.
     """
-    return _replayed_alerts(spark, data_dir, start_watermarked)
+    return _replayed_alerts(spark, data_dir, start_watermarked, Pace(AlertRule.window, restarts=False))

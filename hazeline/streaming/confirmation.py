@@ -67,7 +67,7 @@ def start_confirmation(messages: DataFrame, destination: str, trigger: Trigger =
             judged = judge_breaches(reports.where(~trusted), reports.where(trusted), find_hot_keys(reports, CELL))
             still_needed = reports.where(trusted & (F.col("at") >= undecided_from - REACH))
             rows = judged.unionByName(still_needed, allowMissingColumns=True)
-            state.store(rows, trusted | (F.col("at") >= undecided_from), batch.name)
+            state.store(rows, trusted | (F.col("at") >= undecided_from), batch)
 
     source = F.col("source")
     whereabouts = {**map_cell(CELLS_PER_DEGREE), "at": F.unix_micros("ts"), "trusted": source == TRUSTED_SOURCE}

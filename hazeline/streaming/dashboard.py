@@ -1,9 +1,12 @@
-"""Keeping the dashboard's statistics current from the alerts as they are stored, instead of rescanning them all."""
+"""Keeping the dashboard's documents current from the alerts as they are stored, instead of rescanning them all."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazeline.plans.serving.dashboard import DIGEST, digest, merge_digests, statistics
+from hazeline.functions.screening import has_position
+from hazeline.plans.serving.dashboard import DIGEST, digest, merge_digests, newest_first, statistics
+from hazeline.plans.serving.maps import ALERT_POINTS, export_alert_layer
+from hazeline.schemas import ALERTS
 from hazeline.sources.documents import write_document
 from hazeline.sources.tables import SnapshotTable
 from hazeline.streaming.replay import stream_table
@@ -25,6 +28,21 @@ def start_statistics(
     return start_batches(alerts, progress_folder(destination, "statistics"), store, trigger)
 
 
+def start_alert_map(
+    alerts: DataFrame, destination: str, document: str, trigger: Trigger = CONTINUOUSLY
+) -> StreamingQuery:
+    """Keep a table of the newest located alerts, and rewrite the map's GeoJSON document from it."""
+    table = SnapshotTable(alerts.sparkSession, destination, ALERTS)
+
+    def store(batch: Batch) -> None:
+        if not batch.is_in(table):
+            newest = batch.rows.unionByName(table.read()).orderBy(*newest_first()).limit(ALERT_POINTS)
+            table.replace(newest, batch=batch.name)
+        export_alert_layer(table.read(), document)
+
+    return start_batches(alerts.where(has_position()), progress_folder(destination, "alert-map"), store, trigger)
+
+
 def stream_dashboard_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's statistics, kept current by a stream over the alerts table.
 

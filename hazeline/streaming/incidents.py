@@ -10,6 +10,7 @@ from hazeline.functions.screening import is_breach
 from hazeline.sources.catalog import load_scale
 from hazeline.sources.messages import decode_messages
 from hazeline.streaming.arrivals import (
+    SHIFTED_TIME,
     advancing,
     horizon,
     newest_per_sensor,
@@ -64,11 +65,11 @@ def start_sessions(messages: DataFrame, destination: str, trigger: Trigger = CON
                 F.max("value").alias("peak_value"),
             )
             merged = _merge_sessions(pieces.select(*SESSIONS).unionByName(state.open.read()))
-            state.store(merged, F.unix_micros("ended_at") + SESSION_GAP >= horizon(batch), batch.name)
+            state.store(merged, F.unix_micros("ended_at") + SESSION_GAP >= horizon(batch), batch)
 
-    same_breach = ["sensor_id", "ts", "value"]
-    breaches = with_safe_watermark(timely_messages(messages).where(is_breach())).select(*same_breach, "arrived_at")
-    distinct = first_arrivals(breaches, same_breach, ["arrived_at"])
+    same_breach = ["sensor_id", SHIFTED_TIME, "value"]
+    breaches = with_safe_watermark(timely_messages(messages).where(is_breach()))
+    distinct = first_arrivals(breaches.select(*same_breach, "ts", "arrived_at"), same_breach, ["arrived_at"])
     return start_batches(distinct, state.checkpoint, store, trigger, "update")
 
 
@@ -96,7 +97,7 @@ def sessions(spark: SparkSession, destination: str) -> DataFrame:
 
 def change_state(spark: SparkSession, destination: str) -> Carryover:
     """The changes of category, and each sensor's last accepted message."""
-    return Carryover(spark, destination, "category-changes", CHANGES)
+    return Carryover(spark, destination, "category-changes", CHANGES, keys=["sensor_id"])
 
 
 def start_change_watch(
@@ -108,7 +109,7 @@ def start_change_watch(
 
     def store(batch: Batch) -> None:
         if not state.has_batch(batch.name):
-            rows = batch.rows.unionByName(state.open.read().select(*reading), allowMissingColumns=True)
+            rows = batch.rows.unionByName(state.open_rows(batch).select(*reading), allowMissingColumns=True)
             changes = (
                 advancing(rows, batch.hot_keys(["sensor_id"]))
                 .select(*reading, F.col("previous.value").alias("before"))
@@ -117,7 +118,7 @@ def start_change_watch(
                 .withColumn("worse", F.col("value") > F.col("before"))
             )
             latest = newest_per_sensor(rows)
-            state.store(changes.unionByName(latest, allowMissingColumns=True), F.isnull("worse"), batch.name)
+            state.store(changes.unionByName(latest, allowMissingColumns=True), F.isnull("worse"), batch)
 
     return start_batches(usable_messages(messages).select(*reading, "arrived_at"), state.checkpoint, store, trigger)
 
@@ -128,8 +129,8 @@ def category_changes(spark: SparkSession, destination: str) -> DataFrame:
 
 
 def silence_state(spark: SparkSession, destination: str) -> Carryover:
-    """The silences that have ended, and each sensor's last sign of life, marked ``overdue`` once it is a notice."""
-    return Carryover(spark, destination, "silences", SILENCES, {"overdue": "boolean"})
+    """The silences that have ended, and each sensor's last sign of life, stored with the topic's clock."""
+    return Carryover(spark, destination, "silences", SILENCES, keys=["sensor_id"])
 
 
 def start_silence_watch(messages: DataFrame, destination: str, trigger: Trigger = CONTINUOUSLY) -> StreamingQuery:
@@ -141,14 +142,14 @@ def start_silence_watch(messages: DataFrame, destination: str, trigger: Trigger
             # No silence fits inside a stretch as long as the limit, so only its first and last sign matter.
             stretches = (
                 batch.rows.dropna()
-                .unionByName(state.open.read().select("sensor_id", F.col("last_seen").alias("arrived_at")))
+                .unionByName(state.open_rows(batch).select("sensor_id", F.col("last_seen").alias("arrived_at")))
                 .groupBy("sensor_id", floor_div(F.unix_micros("arrived_at"), SILENT_AFTER))
                 .agg(F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
                 .withColumn("back_at", F.lead("first_seen").over(Window.partitionBy("sensor_id").orderBy("first_seen")))
             )
-            until = F.coalesce("back_at", F.timestamp_micros(F.lit(batch.last_arrival)))
-            judged = stretches.withColumn("overdue", micros_between("last_seen", until) > SILENT_AFTER)
-            state.store(judged.where(F.col("overdue") | F.isnull("back_at")), F.isnull("back_at"), batch.name)
+            is_last = F.isnull("back_at")
+            has_ended = micros_between("last_seen", "back_at") > SILENT_AFTER
+            state.store(stretches.where(is_last | has_ended), is_last, batch)
 
     return start_batches(decode_messages(messages).select("sensor_id", "arrived_at"), state.checkpoint, store, trigger)
 
@@ -156,7 +157,8 @@ def start_silence_watch(messages: DataFrame, destination: str, trigger: Trigger
 def silences(spark: SparkSession, destination: str) -> DataFrame:
     """All notices so far; ``back_at`` is null while the sensor is still silent."""
     state = silence_state(spark, destination)
-    return state.settled.read().unionByName(state.open.read().where("overdue").select(*SILENCES))
+    is_overdue = F.unix_micros("last_seen") < state.open.notes.get("clock", 0) - SILENT_AFTER
+    return state.settled.read().unionByName(state.open.read().where(is_overdue))
 
 
 def stream_breach_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

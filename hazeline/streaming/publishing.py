@@ -7,30 +7,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.screening import US_BOX, Box
-from hazeline.operators.numbering import greatest_number, with_serial_numbers
+from hazeline.operators.evaluation import compute_once
+from hazeline.operators.numbering import NUMBERS_PER_TASK, greatest_number, with_rising_numbers
+from hazeline.operators.skew import lookup_join
+from hazeline.sources.catalog import table_path
 from hazeline.sources.feeds import ALL_SOURCES, feed_readings, known_sources, parse_bodies
+from hazeline.sources.files import Location
+from hazeline.sources.landing import stream_responses
 from hazeline.sources.messages import as_messages, encode_reading
 from hazeline.sources.synthetic import synthetic_stream
 from hazeline.sources.tables import AppendTable
-from hazeline.sources.topics import publish
-from hazeline.streaming.replay import stream_table
+from hazeline.sources.topics import publish, topic_contents
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
 from hazeline.workspace import run_folder
 
-PUBLISHED = {
-    "response_id": "bigint",
-    "record_no": "int",
-    "source": "string",
-    "sensor_id": "string",
-    "value": "double",
-    "ts": "timestamp",
-    "payload": "string",
-}
+LANDING_ORDER = ["fetched_at", "response_id"]
+
+# What a message in a topic folder says about where it came from.
+ORIGIN = {"response_id": "bigint", "record_no": "int"}
+
+_LEAST_RESPONSES_PER_TASK = 50
 
 
 def outbox_table(spark: SparkSession, path: str) -> AppendTable:
-    """The record of every published message and the response that it came from."""
-    return AppendTable(spark, path, {"msg_offset": "bigint", **PUBLISHED})
+    """The responses that have been published, each with an offset that no message of its batch exceeds."""
+    return AppendTable(spark, path, {"response_id": "bigint", "msg_offset": "bigint"})
 
 
 def start_publishing(
@@ -41,29 +42,34 @@ def start_publishing(
     box: Box | None = None,
     trigger: Trigger = CONTINUOUSLY,
 ) -> StreamingQuery:
-    """Publish one message per screened reading of a stream of responses.
+    """Publish one message per screened reading of a stream of responses, with offsets in the order of their fetches.
 
-    A batch is committed to the outbox first and sent from there. So a retry sends the very same messages, and a
-    response that lands again is recognised, without state that grows in the executors' memory.
+    Copies of a response are dropped before it is parsed, and its messages go straight to the topic. The outbox then
+    notes its id, so that it is recognised if it lands again, without state that grows in the executors' memory.
     """
     table = outbox_table(responses.sparkSession, outbox)
     last_offset = greatest_number(table.read(), "msg_offset")
+    cores = responses.sparkSession.sparkContext.defaultParallelism
 
     def store(batch: Batch) -> None:
         nonlocal last_offset
-        if not table.has_batch(batch.name):
-            low, high = batch.rows.agg(F.min("response_id"), F.max("response_id")).first()
-            known = table.read().where(F.col("response_id").between(low, high)).select("response_id").distinct()
-            fresh = batch.rows.dropDuplicates(["response_id", "record_no"]).join(known, "response_id", "left_anti")
-            messages = fresh.withColumn("payload", encode_reading())
-            numbered = with_serial_numbers(messages.select(*PUBLISHED), "msg_offset", last_offset)
-            table.append(numbered.rows, batch.name)
-            last_offset += numbered.count
-        publish(table.read_batch(batch.name), topic, batch.name)
-
-    chosen = responses.where(F.col("source").isin(known_sources(sources)))
-    readings = feed_readings(parse_bodies(chosen), box)
-    return start_batches(readings, progress_folder(outbox, "publishing"), store, trigger)
+        if table.has_batch(batch.name):
+            return
+        fresh = batch.rows
+        if last_offset:
+            low, high = fresh.agg(F.min("response_id"), F.max("response_id")).first()
+            known = table.read().where(F.col("response_id").between(low, high)).select("response_id")
+            fresh = lookup_join(fresh, known, ["response_id"], ["response_id"], "left_anti")
+        tasks = min(cores, 1 + batch.size // _LEAST_RESPONSES_PER_TASK)
+        in_order = fresh.repartitionByRange(tasks, *LANDING_ORDER).dropDuplicates(LANDING_ORDER)
+        readings = feed_readings(parse_bodies(in_order.sortWithinPartitions(*LANDING_ORDER)), box)
+        messages = readings.select(encode_reading().alias("payload"), *ORIGIN)
+        publish(with_rising_numbers(messages, "msg_offset", last_offset), topic, batch.name)
+        last_offset += tasks * NUMBERS_PER_TASK
+        table.append(batch.rows.select("response_id", F.lit(last_offset).alias("msg_offset")), batch.name)
+
+    chosen = responses.where(F.col("source").isin(known_sources(sources)) & (F.col("outcome") == "ok"))
+    return start_batches(chosen, progress_folder(outbox, "publishing"), store, trigger)
 
 
 def start_synthetic_feed(
@@ -81,6 +87,9 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = run_folder(spark, "publishing")
     outbox, topic = f"{folder}/outbox", f"{folder}/topic"
-    responses = stream_table(spark, data_dir, "feed_responses")
+    Location(spark, topic).make_folder()
+    responses = stream_responses(spark, table_path(data_dir, "feed_responses"))
     start_publishing(responses, outbox, topic, box=US_BOX, trigger=UNTIL_DRAINED).awaitTermination()
-    return outbox_table(spark, outbox).read().select(*PUBLISHED)
+    reading = F.from_json("payload", "source string, sensor_id string, value double, ts decimal(20,6)")
+    sent = compute_once(topic_contents(spark, topic, ORIGIN), reading=reading).select(*ORIGIN, "reading.*", "payload")
+    return sent.withColumn("ts", F.timestamp_seconds("ts"))

@@ -1,21 +1,45 @@
 """Running stream jobs over retained tables, to rebuild their output or to try a change on past traffic."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hazeline.functions.clock import floor_div, micros
+from hazeline.limits import SHUFFLE_PARTITIONS
 from hazeline.operators.evaluation import spread
-from hazeline.schemas import READING_MESSAGES, TABLES
+from hazeline.schemas import TABLES
 from hazeline.sources.catalog import load, table_path
 from hazeline.sources.files import Location
 from hazeline.sources.tables import batch_size_option, stream_parquet
-from hazeline.streaming.runtime import UNTIL_DRAINED
+from hazeline.streaming.arrivals import ARRIVAL_ORDER
 from hazeline.workspace import run_folder
 
-MESSAGES_PER_CORE = 5_000_000
+_SPAN = "span="
+_BYTES_PER_PARTITION = 2**18
+_LISTED_IN_A_JOB_FROM = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+class Running(Protocol):
+    """A stream job, or several that feed one another."""
+
+    processAllAvailable: Callable[[], None]
+    stop: Callable[[], None]
+
+
+class Pace(NamedTuple):
+    """A batch of a replay is all that arrived in one ``span`` of the clock, counted from 1970 in UTC.
+
+    So the batches depend on the rows alone, not on their number or on the cluster. If the job ``restarts``, it is
+    stopped halfway and resumes from its saved progress.
+    """
+
+    span: timedelta = timedelta(days=1)
+    restarts: bool = True
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,35 +48,44 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream, load(spark, data_dir, name))
 
 
-def replay(messages: DataFrame, start_job: Callable[..., StreamingQuery], min_batches: int = 2) -> None:
-    """Deliver retained messages to ``start_job(stream, trigger=...)`` in batches that follow their arrival.
+def replay(rows: DataFrame, order: Sequence[str], start_job: Callable[[DataFrame], Running], pace: Pace) -> None:
+    """Deliver retained rows to ``start_job(stream)`` span by span. The first column of the ``order`` is the clock."""
+    folder = Location(rows.sparkSession, run_folder(rows.sparkSession, "replay"))
+    waiting, delivered = folder / "waiting", folder / "delivered"
+    labelled = spread(rows, by=order[0]).withColumn("span", floor_div(F.unix_micros(order[0]), micros(pace.span)))
+    labelled.sortWithinPartitions("span", *order).write.partitionBy("span").parquet(waiting.path)
+    written = (name for name in waiting.names() if name.startswith(_SPAN))
+    spans = sorted(written, key=lambda name: int(name.removeprefix(_SPAN)))
 
-    The job stops after each batch and resumes from its saved progress for the next, like a scheduled drain.
-    """
-    spark = messages.sparkSession
-    capacity = MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
-    batches = max(min_batches, math.ceil(messages.count() / capacity))
-    arrival = F.unix_micros("arrived_at")
-    ends = messages.agg(F.percentile_approx(arrival, [(n + 1) / batches for n in range(batches)])).first()[0]
-
-    folder = Location(spark, run_folder(spark, "replay"))
-    waiting, topic = folder / "waiting", folder / "topic"
-    segment = F.size(F.filter(F.lit(ends or [0]), lambda end: end < arrival))
-    spread(messages).withColumn("segment", segment).write.partitionBy("segment").parquet(waiting.path)
-    for name in (f"segment={number}" for number in range(batches)):
-        (waiting / name).make_folder()
-        (waiting / name).move_to(topic / name)
-        start_job(stream_parquet(spark, topic.path, READING_MESSAGES), trigger=UNTIL_DRAINED).awaitTermination()
+    session = _session_for(rows.sparkSession, max(((waiting / name).size() for name in spans), default=1), len(spans))
+    delivered.make_folder()
+    halfway = len(spans) // 2 if pace.restarts else 0
+    for run in (spans[:halfway], spans[halfway:]) if halfway else (spans,):
+        job = start_job(stream_parquet(session, delivered.path, dict(rows.dtypes)))
+        try:
+            for name in run:
+                (waiting / name).move_to(delivered / name)
+                job.processAllAvailable()
+        finally:
+            job.stop()
+
+
+def _session_for(spark: SparkSession, largest_batch_bytes: int, folders: int) -> SparkSession:
+    """A copy of the session with no more partitions than a batch can use, since each is committed with every batch."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    useful = math.ceil(largest_batch_bytes / _BYTES_PER_PARTITION)
+    session.conf.set(SHUFFLE_PARTITIONS.setting, min(SHUFFLE_PARTITIONS.in_session(spark), useful))
+    session.conf.set(_LISTED_IN_A_JOB_FROM, max(int(spark.conf.get(_LISTED_IN_A_JOB_FROM)), folders))
+    return session
 
 
 def replay_topic(
-    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], min_batches: int = 2, **settings
+    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], pace: Pace = Pace(), **settings
 ) -> str:
     """Replay a data folder's topic through a job into a fresh destination, and return that destination."""
     destination = run_folder(spark, start_job.__name__.removeprefix("start_"))
-    replay(
-        load(spark, data_dir, "reading_messages"),
-        lambda stream, trigger: start_job(stream, destination, trigger=trigger, **settings),
-        min_batches,
-    )
+    messages = load(spark, data_dir, "reading_messages")
+    replay(messages, ARRIVAL_ORDER, lambda stream: start_job(stream, destination, **settings), pace)
     return destination

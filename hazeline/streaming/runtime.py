@@ -13,11 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazeline.functions.clock import interval_text
 from hazeline.limits import ROWS_PER_PART
-from hazeline.operators.selection import first_per_key
 from hazeline.operators.skew import HotKeys, find_hot_keys
 from hazeline.schemas import Columns
 from hazeline.sources.files import Location
-from hazeline.sources.tables import PARTITION, AppendTable, SnapshotTable
+from hazeline.sources.tables import PARTITION, AppendTable, KeyedTable, SnapshotTable
 
 # A small batch is gathered into tasks of this size, so that it doesn't write a tiny file from every core.
 ROWS_PER_TASK = 10_000
@@ -63,6 +62,11 @@ class Batch:
     size: int
     last_arrival: int | None
 
+    @property
+    def tasks(self) -> int:
+        """The most tasks that the batch is worth."""
+        return math.ceil(self.size / ROWS_PER_TASK)
+
     def is_in(self, table: SnapshotTable) -> bool:
         """Tell whether a table that notes its last ``batch`` has taken this one. No earlier one can come again."""
         return table.notes.get("batch") == self.name
@@ -83,17 +87,27 @@ def start_batches(
     clock = F.unix_micros(F.max("arrived_at")) if "arrived_at" in stream.columns else F.lit(None)
     summary = (F.count("*"), clock)
 
-    def run(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    def run(rows: DataFrame, name: str) -> None:
         rows.persist()
         try:
             size, last_arrival = rows.agg(*summary).first()
             if size:
-                gathered = rows.coalesce(math.ceil(size / ROWS_PER_TASK))
-                store(Batch(gathered, f"{stream_id}-{number:010d}", size, last_arrival))
+                store(Batch(rows.coalesce(math.ceil(size / ROWS_PER_TASK)), name, size, last_arrival))
         finally:
             rows.unpersist()
 
+    return start_single_pass(stream, checkpoint, run, trigger, output_mode)
+
+
+def start_single_pass(
+    stream: DataFrame, checkpoint: str, store: Callable[[DataFrame, str], None], trigger: Trigger, output_mode: str
+) -> StreamingQuery:
+    """Start a stream that calls ``store`` with the rows and name of every batch. It must compute them exactly once."""
+
+    def run(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store(rows, f"{stream_id}-{number:010d}")
+
     spark, settings = stream.sparkSession, {}
     if output_mode == "update":
         settings |= _WITHOUT_IDLE_BATCHES
@@ -121,47 +135,62 @@ def with_batch_time(stream: DataFrame) -> DataFrame:
     return stream.withColumn("batch_time", F.current_timestamp())
 
 
-def is_this_batch(batch_time: str = "batch_time") -> Column:
-    """Whether a batch time kept in the stream's state is that of the running batch."""
-    return F.col(batch_time) == F.current_timestamp()
+def is_new_group() -> Column:
+    """An aggregate for the update output mode: whether a group's rows all came in one batch, which is the running one.
+
+    Batch times are only tested for equality, so it doesn't matter if the clock was set back between two batches.
+    """
+    return F.min("batch_time") == F.max("batch_time")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's first row, once. Needs the update output mode.
+    """Each key's first row by ``order`` in the first batch that brings the key, once. Needs the update output mode.
 
     ``dropDuplicates`` would shuffle every copy to its key's task and keep an arbitrary one. An aggregate combines
     copies before the shuffle and keeps the first. A watermark on one of the keys lets old state go.
     """
-    first = first_per_key(with_batch_time(stream), keys, ["batch_time", *order])
-    return first.where(is_this_batch()).drop("batch_time")
+    first = F.min(F.struct(*order, *(name for name in stream.columns if name not in (*keys, *order))))
+    groups = with_batch_time(stream).groupBy(*keys).agg(first.alias("_row"), is_new_group().alias("_is_new"))
+    return groups.where("_is_new").select(*(name if name in keys else f"_row.{name}" for name in stream.columns))
 
 
 class Carryover:
     """A job's output in two parts: settled rows, which are appended, and open rows, which go to the next batch.
 
     It is the state of jobs that need a key's rows in order. Spark's custom state would send all of a hot sensor's
-    messages through one task; state in a table can be combined with a batch by the batch lane's operators.
+    messages through one task; state in a table can be combined with a batch by the batch lane's operators. If there is
+    one open row for each value of some ``keys``, a batch carries on only the rows of its own.
     """
 
     def __init__(
-        self, spark: SparkSession, destination: str, job: str, settled: Columns, carried: Columns | None = None
+        self,
+        spark: SparkSession,
+        destination: str,
+        job: str,
+        settled: Columns,
+        carried: Columns | None = None,
+        keys: Sequence[str] = (),
     ):
         self.checkpoint = progress_folder(destination, job)
         self.settled = AppendTable(spark, destination, settled)
-        self.open = SnapshotTable(spark, f"{self.checkpoint}/open", {**settled, **(carried or {})})
+        self.open = KeyedTable(spark, f"{self.checkpoint}/open", {**settled, **(carried or {})}, keys)
+
+    def open_rows(self, batch: Batch) -> DataFrame:
+        """The open rows that the batch has to carry on."""
+        return self.open.rows_to_update(batch.rows, batch.size)
 
     def has_batch(self, name: str) -> bool:
         """Tell whether the batch is stored in full. Only the last one can ever come again."""
         return self.open.notes.get("batch") == name
 
-    def store(self, rows: DataFrame, is_open: Column, name: str) -> None:
+    def store(self, rows: DataFrame, is_open: Column, batch: Batch) -> None:
         """Write both parts in one pass. The open part is committed last, so a retry starts from the same state."""
         draft = self.settled.draft()
         part = F.when(is_open, "open").otherwise("settled").alias(PARTITION)
         rows.select(*self.open.columns, part).write.partitionBy(PARTITION).parquet(draft.path)
         settled, still_open = draft / f"{PARTITION}=settled", draft / f"{PARTITION}=open"
-        if settled.exists() and not self.settled.has_batch(name):
-            self.settled.commit(settled, name)
+        if settled.exists() and not self.settled.has_batch(batch.name):
+            self.settled.commit(settled, batch.name)
         still_open.make_folder()
-        self.open.commit(still_open, batch=name)
+        self.open.commit_update(still_open, batch.size, batch=batch.name, clock=batch.last_arrival)
         draft.remove()

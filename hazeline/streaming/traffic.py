@@ -20,7 +20,7 @@ from hazeline.sources.catalog import load, load_scale, replace_table
 from hazeline.sources.messages import decode_messages, message_status
 from hazeline.sources.tables import AppendTable, SnapshotTable
 from hazeline.streaming.arrivals import ARRIVAL_ORDER
-from hazeline.streaming.replay import replay_topic, stream_table
+from hazeline.streaming.replay import stream_table
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Batch, Trigger, progress_folder, start_batches
 from hazeline.workspace import materialize, run_folder
 
@@ -188,4 +188,6 @@ def noisy_sensors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A runaway sensor can be found this way with 2,000 counters, however many sensors there are.
     """
-    return noisy_sensors(spark, replay_topic(spark, data_dir, start_noise_watch))
+    destination = run_folder(spark, "noise")
+    start_noise_watch(stream_table(spark, data_dir, "reading_messages"), destination, UNTIL_DRAINED).awaitTermination()
+    return noisy_sensors(spark, destination)

@@ -14,13 +14,13 @@ from hazeline.functions.screening import is_breach, is_measured, is_on_globe
 from hazeline.functions.sphere import CELL, CELLS_PER_DEGREE, map_cell
 from hazeline.sources.catalog import load_scale
 from hazeline.sources.tables import SnapshotTable
-from hazeline.streaming.arrivals import timely_messages, with_safe_watermark
+from hazeline.streaming.arrivals import SHIFTED_TIME, timely_messages, unshifted, with_safe_watermark
 from hazeline.streaming.replay import replay_topic
 from hazeline.streaming.runtime import (
     CONTINUOUSLY,
     Batch,
     Trigger,
-    is_this_batch,
+    is_new_group,
     progress_folder,
     start_batches,
     with_batch_time,
@@ -71,14 +71,14 @@ def start_category_counts(
     counted = with_batch_time(with_safe_watermark(timely_messages(messages))).withColumn(
         "sensor_id", F.explode(F.array("sensor_id", F.lit(None)))
     )
-    state = counted.groupBy(F.window("ts", "1 hour"), scale.category().alias("category"), "sensor_id").agg(
+    state = counted.groupBy(F.window(SHIFTED_TIME, "1 hour"), scale.category().alias("category"), "sensor_id").agg(
         F.count("*").alias("messages"),
         F.avg("value").alias("avg_value"),
         F.max("value").alias("max_value"),
-        F.min("batch_time").alias("first_seen"),
+        is_new_group().alias("is_new"),
     )
-    is_new_sensor = F.isnotnull("sensor_id") & is_this_batch("first_seen")
-    updates = state.withColumns({"hour": F.col("window.start"), "sensors": is_new_sensor.cast("bigint")})
+    is_new_sensor = F.isnotnull("sensor_id") & F.col("is_new")
+    updates = state.withColumns({"hour": unshifted("window.start"), "sensors": is_new_sensor.cast("bigint")})
     checkpoint = progress_folder(destination, "category-counts")
     return start_batches(updates.select(*CATEGORY_HOURS), checkpoint, store, trigger, "update")
 
@@ -102,12 +102,10 @@ def start_hotspot_watch(messages: DataFrame, destination: str, trigger: Trigger
     state = (
         with_batch_time(with_safe_watermark(breaches))
         .withColumns(map_cell(CELLS_PER_DEGREE))
-        .groupBy(F.window("ts", HOTSPOT_WINDOW, HOTSPOT_SLIDE), *CELL, "sensor_id")
-        .agg(F.max("value").alias("max_value"), F.min("batch_time").alias("first_seen"))
-    )
-    updates = state.withColumns(
-        {"window_start": F.col("window.start"), "sensors": is_this_batch("first_seen").cast("bigint")}
+        .groupBy(F.window(SHIFTED_TIME, HOTSPOT_WINDOW, HOTSPOT_SLIDE), *CELL, "sensor_id")
+        .agg(F.max("value").alias("max_value"), is_new_group().alias("is_new"))
     )
+    updates = state.withColumns({"window_start": unshifted("window.start"), "sensors": F.col("is_new").cast("bigint")})
     checkpoint = progress_folder(destination, "hotspot-watch")
     return start_batches(updates.select(*CELL_WINDOWS), checkpoint, store, trigger, "update")
 

@@ -1,5 +1,6 @@
 """The command line, and the documents that it exports."""
 
+import csv
 import json
 from datetime import datetime
 
@@ -9,6 +10,7 @@ from hazeline.cli import main
 from hazeline.plans.models.linear import LinearModel
 from hazeline.plans.serving.maps import export_station_tiles
 from hazeline.sources.catalog import open_table
+from hazeline.streaming.lane import lane_alerts
 from tests.comparing import values_of
 from tests.network import write_tables
 from tests.rows import START, at, message, openaq_page, table, write_table
@@ -46,7 +48,8 @@ def test_responses_pass_through_both_lanes(spark, run, tmp_path, monkeypatch):
     assert run("audit-topic", topic, tmp_path / "tallies")[0]["messages"] == 2
     assert run("ingest", landed, readings, "--sources", "openaq")[0]["rows_written"] == 3
     assert run("trends", readings, tmp_path / "trends") == [{"rows_written": 3}]
-    assert run("update-trends", readings, tmp_path / "current") == [{"merged_through": 3}]
+    last_id = max(values_of(open_table(spark, str(readings)), "id"))
+    assert run("update-trends", readings, tmp_path / "current") == [{"merged_through": last_id}]
 
 
 def test_the_alert_rule_is_taken_from_the_arguments(spark, run, tmp_path):
@@ -159,6 +162,7 @@ def paths(tmp_path_factory) -> dict[str, str]:
         ("batch-lane {feed_responses} {readings} {out}-appended {out}", 2),
         ("screen {readings} {out} {out}-quarantine", 2),
         ("store-months {readings} {out}", 2),
+        ("append alerts {alerts} {out} --name first", 2),
         ("clean-alerts {alerts} {out}", 1),
         ("feed-history {reading_messages} {out} {out}-quarantine --trigger once", 1),
         ("station-status {reading_messages} {readings} {out} --trigger once", 1),
@@ -188,7 +192,68 @@ def test_mistakes_end_in_a_message_and_a_failure_code(run, tmp_path, caplog):
         run("ingest", "responses", "readings", "--box=1,2,3")
 
 
-def test_the_load_test_breaches_as_often_as_its_distribution_says(run):
-    (report,) = run("load-test", 10_000)
-    assert report["breach_share"] == pytest.approx((300 - 35.45) / (300 - 5), abs=0.01)
-    assert 2000 < report["alerts"] <= 20 * 250
+def sensors_in(spark, location) -> list[str]:
+    return values_of(open_table(spark, str(location)), "sensor_id")
+
+
+@pytest.mark.parametrize(
+    ("first", "again"),
+    [
+        ("store-months {readings} {out}", "store-months {out} {out}"),
+        ("screen {readings} {out} {out}-quarantine", "screen {out} {out} {out}-quarantine"),
+        ("merge-archive {archive_files} {out} --initial {readings}", "merge-archive {archive_files} {out}"),
+    ],
+    ids=lambda line: line.split()[0],
+)
+def test_a_load_into_a_replaced_history_is_seen_and_survives_a_rewrite(spark, run, paths, tmp_path, first, again):
+    out = tmp_path / "history"
+    run(*first.format(out=out, **paths).split())
+    before = sensors_in(spark, out)
+    run("ingest", paths["feed_responses"], out)
+    run("trends", out, tmp_path / "trends")
+    assert sensors_in(spark, out) == [*before, "b"] and "b" in sensors_in(spark, tmp_path / "trends")
+    run(*again.format(out=out, **paths).split())
+    run("ingest", paths["feed_responses"], out)
+    assert sensors_in(spark, out) == [*before, "b"]
+    assert len(set(values_of(open_table(spark, str(out)), "id"))) == len(before) + 1
+    assert len(run("list-retired", out)[0]["retired"]) == 1
+
+
+def test_trends_follow_a_fed_history_whose_offsets_fall(spark, run, tmp_path):
+    topic, history, trends = (tmp_path / name for name in ("topic.parquet", "history", "trends"))
+    for offset, minute, value in ((9, 0, 10.0), (2, 1, 90.0)):
+        write_table(topic / f"{offset}.parquet", "reading_messages", [{"msg_offset": offset, **message(minute, value)}])
+        run("feed-history", topic, history, tmp_path / "quarantine", "--trigger", "once")
+        run("update-trends", history, trends)
+    assert open_table(spark, str(trends)).select("value_count", "avg_value").first() == (2, 50.0)
+
+
+def test_trends_are_exported_from_their_stored_table(run, tmp_path):
+    values = [{"sensor_id": "s2", "value": 12.35 - 5e-10}, {"sensor_id": ' "s10"', "value": -0.25}, {"ts": None}]
+    readings = [*values, *({"sensor_id": f"t{number}"} for number in range(20))]
+    served = tmp_path / "served"
+    for rows in ([], readings):
+        run("trends", write_table(tmp_path / f"{len(rows)}.parquet", "readings", rows), tmp_path / "trends")
+        assert run("export-trends", tmp_path / "trends", served) == [{"rows_written": len(rows)}]
+        listed = json.loads((served / "trends.json").read_text())
+        assert len(listed) == min(15, len(rows))
+    files = json.loads((served / "chart.json").read_text())["files"]
+    lines = [line for file in files for line in csv.DictReader((served / file).read_text().splitlines())]
+    assert [int(line["line_no"]) for line in lines] == list(range(1, 24))
+    shown = [(line["sensor_id"], line["avg_value"]) for line in lines[:3]]
+    assert shown == [("a", "10.0"), (' "s10"', "-0.3"), ("s2", "12.4")]
+    assert listed[0]["month"] is None and datetime.fromisoformat(listed[1]["month"]) == START
+
+
+def test_the_real_time_lane_resumes_or_starts_afresh(spark, run, tmp_path):
+    def pass_through(landed: str, response_id: int, sensor: str, *options: str) -> list[str]:
+        response = {"response_id": response_id, "body": openaq_page((sensor, 60.0, 40, -74), ("clean", 5.0, 40, -74))}
+        write_table(tmp_path / landed / f"{response_id}.parquet", "feed_responses", [response] * 2)
+        run("realtime-lane", tmp_path / landed, tmp_path / "lane", "--once", *options)
+        stats, layer = (json.loads((tmp_path / "lane" / name).read_text()) for name in DOCUMENTS[:2])
+        assert stats["total"] == len(layer["features"]) == lane_alerts(spark, tmp_path / "lane").count()
+        return sorted(feature["properties"]["sensor_id"] for feature in layer["features"])
+
+    assert pass_through("landed.parquet", 1, "a") == ["a"]
+    assert pass_through("landed.parquet", 2, "b") == ["a", "b"]
+    assert pass_through("other.parquet", 1, "b", "--fresh") == ["b"]

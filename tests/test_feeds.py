@@ -7,7 +7,7 @@ import pytest
 
 from hazeline.functions.screening import US_BOX
 from hazeline.plans.ingest import lanes
-from hazeline.plans.ingest.feeds import IngestReport, ingest_responses, placeholders
+from hazeline.plans.ingest.feeds import IngestReport, ingest_responses, unusable_responses
 from hazeline.plans.ingest.loading import append_readings, loaded_readings
 from hazeline.schemas import FEED_RESPONSES
 from hazeline.sources import synthetic
@@ -23,8 +23,8 @@ from tests.rows import START, openaq_page, table
 from tests.topics import lose_last_commit
 
 
-def land(folder: Path, source: str, poll: int, body: str) -> None:
-    path = folder / f"source={source}" / f"poll={poll}" / "page-1.json"
+def land(folder: Path, source: str, poll: int, body: str, page: int = 1) -> None:
+    path = folder / f"source={source}" / f"poll={poll}" / f"page-{page}.json"
     path.parent.mkdir(parents=True)
     path.write_text(body, encoding="utf-8")
 
@@ -85,7 +85,8 @@ def test_a_load_reports_what_it_skips_and_never_repeats_a_response(spark, tmp_pa
     more = table(spark, "feed_responses", [*landed, {"body": page}])
     assert ingest_responses(more, tmp_path) == IngestReport(responses=2, rows_written=2)
     assert ingest_responses(more, tmp_path) == IngestReport()
-    assert_same_rows(loaded_readings(spark, tmp_path).read().select("id", "response_id"), [(1, 1), (2, 7), (3, 7)])
+    ids, responses = zip(*sorted(rows_of(loaded_readings(spark, tmp_path).read().select("id", "response_id"))))
+    assert len(set(ids)) == 3 and responses == (1, 7, 7)
 
 
 def test_a_load_that_stopped_before_its_ledger_is_not_repeated(spark, tmp_path):
@@ -107,7 +108,8 @@ def test_the_batch_lane_resumes_after_a_stop_between_its_tasks(spark, tmp_path,
         lanes.run_batch_lane(landed.where("response_id = 1"), stored, appended, trends)
     assert lanes.run_batch_lane(landed, stored, appended, trends) == 1
     assert rows_of(open_table(spark, trends)) == [("a", "pm25", START, 30.0, 60.0, 2)]
-    assert values_of(open_table(spark, appended), "id") == [41, 42]
+    first, second = values_of(open_table(spark, appended), "id")
+    assert 40 < first < second
 
 
 def test_nothing_of_an_earlier_map_survives_a_refresh(spark, tmp_path):
@@ -122,8 +124,29 @@ def test_saved_files_are_responses(spark, tmp_path):
     land(tmp_path, "airnow", 1767225600000, '[{"SiteName": "b", "Value": 2}]')
     (tmp_path / "notes.txt").write_text("no response")
     responses = open_responses(spark, str(tmp_path))
-    assert dict(responses.dtypes) == FEED_RESPONSES and len(set(values_of(responses, "response_id"))) == 2
+    assert dict(responses.dtypes) == FEED_RESPONSES and len(set(values_of(responses, "response_id"))) == 3
     assert_same_rows(feed_readings(parse_bodies(responses)).select("sensor_id", "value"), [("é", 1.0), ("b", 2.0)])
+    (stray,) = unusable_responses(responses).collect()
+    assert stray.source.endswith("notes.txt") and stray.problem == "unknown_source"
+
+
+def test_no_landed_file_is_passed_over_for_its_numbers(spark, tmp_path):
+    for poll, page in ((1767225600000000, 1), (2**63 - 1, 1), (1, 123456), (10**30, 1)):
+        land(tmp_path / "landing", "openaq", poll, openaq_page(("a", 1.0)), page)
+    report = ingest_responses(open_responses(spark, str(tmp_path / "landing")), tmp_path / "readings")
+    assert report == IngestReport(responses=4, unknown_source=1, rows_written=3)
+
+
+def test_a_string_is_no_record_whatever_it_spells(spark):
+    record = '{"sensorsId": "{7}", "SiteName": "{7}", "value": 5, "Value": 5}'
+    bodies = {
+        "openaq": f'{{"results": ["{{oops", {json.dumps(record)}, "\\u007b}}", {record}]}}',
+        "airnow": f'["{{oops", {json.dumps(record)}, null, {record}]',
+        "purpleair": '{"fields": ["sensor_index", "pm2.5"], "data": ["[", "[1, 2]", 3, ["{7}", 5]]}',
+    }
+    responses = table(spark, "feed_responses", [{"source": source, "body": body} for source, body in bodies.items()])
+    readings = feed_readings(parse_bodies(responses)).select("source", "record_no", "sensor_id", "value")
+    assert_same_rows(readings, [(source, 4, "{7}", 5.0) for source in bodies])
 
 
 def test_responses_are_published_as_they_land_and_only_once(spark, tmp_path):
@@ -134,7 +157,8 @@ def test_responses_are_published_as_they_land_and_only_once(spark, tmp_path):
         start_publishing(responses, outbox, topic, box=US_BOX, trigger=UNTIL_DRAINED).awaitTermination()
         lose_last_commit(outbox)
     sent = decode_messages(topic_contents(spark, topic))
-    assert_same_rows(sent.select("msg_offset", "sensor_id"), [(1, "inside 1"), (2, "inside 2")])
+    offsets, sensors = zip(*sorted(rows_of(sent.select("msg_offset", "sensor_id"))))
+    assert len(set(offsets)) == 2 and sensors == ("inside 1", "inside 2")
 
 
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
@@ -150,15 +174,8 @@ def test_published_payloads_decode_to_the_loaded_readings(request, folder):
     assert_same_rows(decoded, runs.sql(statement, "live_ingest"))
 
 
-def test_placeholders_fill_in_for_failed_first_pages_only(spark):
-    landed = [
-        {"poll_id": 1, "outcome": "no_key", "row_limit": 500},
-        {"poll_id": 2, "outcome": "error"},
-        {"poll_id": 2, "body": openaq_page()},
-        {"poll_id": 2, "outcome": "error", "page": 2},
-        {"poll_id": 3, "outcome": "error", "source": "airnow"},
-    ]
-    rows = placeholders(table(spark, "feed_responses", landed)).collect()
+def test_placeholder_readings_are_marked_and_stay_in_their_ranges(spark):
+    rows = synthetic.synthetic_readings(spark, 500).collect()
     assert len(rows) == 500 and {row.source for row in rows} == {"synthetic"}
     assert {row.sensor_id for row in rows} == {f"s{number + 1}" for number in range(synthetic.SENSORS)}
     assert all(5 <= row.value <= 300 and 40 <= row.lat <= 41 and -75 <= row.lon <= -74 for row in rows)

@@ -4,24 +4,40 @@ import json
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hazeline.schemas import ALERTS
 from hazeline.sources.catalog import open_table, replace_table
 from hazeline.sources.tables import SnapshotTable, empty_table
 from hazeline.sources.topics import from_kafka_records, kafka_address, publish, read_topic, topic_contents
 from hazeline.streaming import confirmation, incidents
-from hazeline.streaming.alerts import start_drain, start_live, start_watermarked, stored_alerts
-from hazeline.streaming.history import daily_history, start_history_feed
-from hazeline.streaming.runtime import UNTIL_DRAINED, Carryover
+from hazeline.streaming.alerts import (
+    alert_stream_watermarked,
+    start_drain,
+    start_live,
+    start_watermarked,
+    stored_alerts,
+)
+from hazeline.streaming.history import daily_history, start_history_feed, start_status_upsert, station_status
+from hazeline.streaming.runtime import UNTIL_DRAINED, Batch, Carryover, start_batches
 from hazeline.streaming.traffic import MessagesLost, audit_drain
-from hazeline.streaming.windows import start_category_counts, start_hotspot_watch
+from hazeline.streaming.windows import category_counts, live_hotspots, start_category_counts, start_hotspot_watch
 from tests.comparing import assert_same_rows, rows_of, values_of
+from tests.network import write_tables
 from tests.rows import START, at, message, table, write_table
 from tests.topics import Job, lose_last_commit
 
 BAD_AIR, WORSE_AIR, CLEAN_AIR = 60.0, 160.0, 5.0
 
 
+@pytest.fixture(scope="module", autouse=True)
+def long_replay(request) -> None:
+    """Begins the replay of the sample's many hours early, so that it runs beside the other tests."""
+    selected = (item.function for item in request.session.items)
+    if test_watermarked_alerts_are_breaches_at_least_an_hour_apart in selected:
+        request.getfixturevalue("sample").start(["alert_stream_watermarked"])
+
+
 def alert_ids(job: Job) -> list[int]:
     return values_of(stored_alerts(job.spark, job.destination), "id")
 
@@ -33,7 +49,9 @@ def test_a_drain_copies_each_alert_to_the_database_once(spark, tmp_path, databas
     lose_last_commit(job.destination)
     job.run()
     assert alert_ids(job) == [1, 4]
-    assert_same_rows(open_table(spark, f"{database}#alerts"), stored_alerts(spark, job.destination))
+    copied = open_table(spark, f"{database}#alerts")
+    assert_same_rows(copied.drop("id"), stored_alerts(spark, job.destination).drop("id"))
+    assert values_of(copied, "id") == [1, 2]
     assert min(values_of(stored_alerts(spark, job.destination), "ingested_at")) > at(999)
 
 
@@ -63,18 +81,68 @@ def test_the_watermarked_stream_suppresses_expires_and_drops_late_breaches(spark
 def test_a_flood_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
     job = Job(spark, tmp_path, start_watermarked)
     progress = job.deliver([message(0, BAD_AIR)] * 1000).recentProgress[0]
-    assert [state.customMetrics["numDroppedDuplicateRows"] for state in progress.stateOperators] == [0, 999]
+    (state,) = progress.stateOperators
+    assert (progress.numInputRows, state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1000, 1, 0)
     assert len(alert_ids(job)) == 1
 
 
-def test_watermarked_alerts_are_breaches_at_least_an_hour_apart(sample):
-    statement = """
-        SELECT count(*) > 100, count_if(b.aqi IS DISTINCT FROM a.value OR a.value < 101),
-               count_if(a.ts < previous + INTERVAL 1 HOUR)
-        FROM (SELECT *, lag(ts) OVER (PARTITION BY sensor_id, value ORDER BY ts) AS previous FROM result) a
-        LEFT JOIN graded_messages b USING (msg_offset)
-    """
-    assert rows_of(sample.sql(statement, "graded_messages", result="alert_stream_watermarked")) == [(True, 0, 0)]
+def test_a_steady_breach_alerts_again_every_few_hours_on_any_cluster(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, {"reading_messages": [message(minute, BAD_AIR) for minute in range(0, 24 * 60, 10)]}
+    )
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    assert values_of(alert_stream_watermarked(session, str(folder)), "ts") == [
+        at(60 * hour) for hour in range(0, 24, 3)
+    ]
+
+
+def test_one_message_does_not_rewrite_a_large_state(spark, tmp_path):
+    known = table(spark, "readings", [{}]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
+    job = Job(spark, tmp_path, start_status_upsert, history=known.withColumn("sensor_id", F.col("id").cast("string")))
+    job.deliver([message(1, BAD_AIR, sensor_id="7")])
+    job.deliver([message(2, WORSE_AIR, sensor_id=str(sensor)) for sensor in range(8, 208)])
+    status = station_status(spark, job.destination)
+    sizes = [spark.read.parquet(f"{job.destination}/{folder}").count() for folder in status.folders.values()]
+    assert sizes == [100_000, 1, 200]
+    assert_same_rows(
+        open_table(spark, job.destination).groupBy("value").count(), [(10.0, 99_799), (BAD_AIR, 1), (WORSE_AIR, 200)]
+    )
+
+
+def test_a_clock_that_was_set_back_repeats_no_alert(spark, tmp_path, monkeypatch):
+    job = Job(spark, tmp_path, start_drain)
+    job.deliver([message(0, BAD_AIR)])
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(START))
+    job.deliver([message(1, BAD_AIR), message(1, WORSE_AIR)])
+    assert alert_ids(job) == [1, 3]
+
+
+@pytest.mark.parametrize(
+    ("start", "read", "column"),
+    [
+        (start_category_counts, category_counts, "hour"),
+        (start_hotspot_watch, live_hotspots, "window_start"),
+        (incidents.start_sessions, incidents.sessions, "started_at"),
+    ],
+)
+def test_messages_from_before_1970_count(spark, tmp_path, start, read, column):
+    job, long_ago = Job(spark, tmp_path, start), -60 * 365 * 24 * 60
+    job.deliver([message(long_ago, BAD_AIR, sensor_id=sensor) for sensor in "abc"])
+    assert max(values_of(read(spark, job.destination), column)) == at(long_ago)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_and_in_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("hazeline.sources.tables.BATCH_BYTES_PER_CORE", 1)
+    topic, batches = str(tmp_path / "topic"), []
+    for name, first in (("z", 0), ("a", 8)):
+        publish(spark.range(first, first + 8, 1, 4).selectExpr("id AS msg_offset", "'' AS payload"), topic, name)
+
+    def note(batch: Batch) -> None:
+        batches.append(values_of(batch.rows, "msg_offset"))
+
+    start_batches(read_topic(spark, topic), str(tmp_path / "progress"), note, UNTIL_DRAINED).awaitTermination()
+    assert batches == [[first, first + 1] for first in range(0, 16, 2)]
 
 
 def test_a_late_breach_joins_two_sessions_and_finished_ones_leave_the_state(spark, tmp_path):
@@ -133,6 +201,14 @@ def test_starting_at_latest_skips_the_backlog_only_once(spark, tmp_path):
     assert values_of(stored_alerts(spark, destination), "id") == [2]
 
 
+def test_starting_at_latest_goes_by_arrival_and_not_by_offset(spark, tmp_path):
+    topic, destination = tmp_path / "topic.parquet", str(tmp_path / "alerts")
+    for offset, minute, value in ((9, 0, BAD_AIR), (2, 1, WORSE_AIR)):
+        write_table(topic / f"{offset}.parquet", "reading_messages", [{"msg_offset": offset, **message(minute, value)}])
+        start_drain(read_topic(spark, str(topic), "latest", str(tmp_path / "start")), destination).awaitTermination()
+    assert values_of(stored_alerts(spark, destination), "id") == [2]
+
+
 def test_the_audit_fails_if_messages_are_unaccounted_for(spark, tmp_path):
     topic = write_table(tmp_path / "topic.parquet", "reading_messages", [message(0, BAD_AIR), {"payload": None}])
     with pytest.raises(MessagesLost, match="holds 3 messages, but the drain accounts for 2"):
@@ -156,3 +232,13 @@ def test_kafka_records_become_messages_with_distinct_offsets(spark):
     assert kafka_address("kafka://one:9092,two:9092/readings") == ("one:9092,two:9092", "readings")
     with pytest.raises(ValueError, match="name a Kafka topic"):
         kafka_address("kafka://one:9092")
+
+
+def test_watermarked_alerts_are_breaches_at_least_an_hour_apart(sample):
+    statement = """
+        SELECT count(*) > 100, count_if(b.aqi IS DISTINCT FROM a.value OR a.value < 101),
+               count_if(a.ts < previous + INTERVAL 1 HOUR)
+        FROM (SELECT *, lag(ts) OVER (PARTITION BY sensor_id, value ORDER BY ts) AS previous FROM result) a
+        LEFT JOIN graded_messages b USING (msg_offset)
+    """
+    assert rows_of(sample.sql(statement, "graded_messages", result="alert_stream_watermarked")) == [(True, 0, 0)]
