@@ -25,6 +25,9 @@ _STEPS, _BAGS_PER_STEP, _RATE, _DECAY = 1200, 64, 0.01, 0.3
 # Keeps a feature that hardly varies among the examples from being magnified.
 _LEAST_SPREAD = 0.1
 
+# Training blurs the features by this much, so that a few examples cannot be told apart by chance traits.
+_NOISE = 0.4
+
 
 class _Pooling(NamedTuple):
     encoded: np.ndarray
@@ -157,6 +160,7 @@ def _train(passages: np.ndarray, counts: np.ndarray, labels: np.ndarray, random:
     def of_a_batch(weights: Weights) -> Weights:
         bags = random.integers(0, len(counts), _BAGS_PER_STEP)
         standardised = (passages[ranges(starts[bags], counts[bags])] - centre) / spread
+        standardised += _NOISE * random.standard_normal(standardised.shape, np.float32)
         return gradient(weights, standardised, counts[bags], labels[bags])
 
     weights = descend(initial_weights(random, FEATURES), of_a_batch, _STEPS, _RATE, _DECAY)
