@@ -88,13 +88,13 @@ def trailing(
     block = [*hot.keys, _BLOCK]
     heads, tails = ({name: f"_{part}_{name}" for name in measures} for part in ("head", "tail"))
 
-    def dropping_out(part: DataFrame) -> DataFrame:
-        last_moment = (F.col("at") + (span if include_start else span - 1)).alias("at")
-        moved = (F.col(name).alias(tail) for name, tail in tails.items())
-        return part.select(*hot.keys, (F.col(_BLOCK) + span).alias(_BLOCK), last_moment, *moved)
-
-    def with_dropping_out(own: DataFrame, part: DataFrame) -> DataFrame:
-        return own.withColumn("_stays", F.lit(True)).unionByName(dropping_out(part), allowMissingColumns=True)
+    def with_dropping_out(part: DataFrame) -> DataFrame:
+        """Each row as it is, and again with only its values, as tails, at the last moment at which it counts."""
+        stays, reach = F.col("_stays"), span if include_start else span - 1
+        own = {name: F.when(stays, F.col(name)) for name in part.columns if name not in (*block, "at")}
+        moved = {name: F.col(name) + F.when(stays, 0).otherwise(by) for name, by in ((_BLOCK, span), ("at", reach))}
+        values = {tail: F.when(~stays, F.col(name)) for name, tail in tails.items()}
+        return part.withColumn("_stays", F.explode(F.lit([True, False]))).withColumns(own | moved | values)
 
     def combined(part: DataFrame, others: Mapping[str, str]) -> DataFrame:
         both = {name: measure.combine(F.col(name), F.col(others[name])) for name, measure in measures.items()}
@@ -104,18 +104,18 @@ def trailing(
         forward, backward = (Window.partitionBy(*block).orderBy(order("at")) for order in (F.asc, F.desc))
         to_end = {tail: measures[name].fold(tail).over(backward) for name, tail in tails.items()}
         so_far = {name: measure.fold(name).over(forward) for name, measure in measures.items()}
-        own = with_dropping_out(part, part).withColumns(to_end).where("_stays").withColumns(so_far)
+        own = with_dropping_out(part).withColumns(to_end).where("_stays").withColumns(so_far)
         return combined(own, tails).drop("_stays", _BLOCK)
 
     def by_rank(part: DataFrame) -> DataFrame:
         part = materialize(part)
         folds = (measure.fold(name).alias(name) for name, measure in measures.items())
-        instants = materialize(part.groupBy(*block, "at").agg(*folds))
+        instants = part.groupBy(*block, "at").agg(*folds)
         earlier = {head: measures[name]._replace(value=F.col(name)) for name, head in heads.items()}
         later = {tail: measures[name]._replace(value=F.col(tail)) for name, tail in tails.items()}
-        line = with_dropping_out(combined(preceding(instants, block, ["at"], earlier), heads), instants)
-        periods = preceding(line.withColumn("_backwards", -F.col("at")), block, ["_backwards", "_stays"], later)
-        periods = combined(periods.where("_stays"), tails).select(*hot.keys, "at", *measures)
+        line = with_dropping_out(preceding(instants, block, ["at"], earlier)).withColumn("_backwards", -F.col("at"))
+        periods = preceding(line, block, ["_backwards", "_stays"], later).where("_stays")
+        periods = combined(combined(periods, heads), tails).select(*hot.keys, "at", *measures)
         plain = part.drop(_BLOCK, *measures)
         return salted_join(plain, periods, [*hot.keys, "at"], plain.columns)
 

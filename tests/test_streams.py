@@ -1,6 +1,7 @@
 """What stream jobs do between batches: what they show early, what they forget, and where they begin."""
 
 import json
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -78,6 +79,19 @@ def test_the_watermarked_stream_suppresses_expires_and_drops_late_breaches(spark
     assert first.recentProgress[0].observedMetrics["breaches"].asDict() == {"all": 2, "undated": 1}
 
 
+def test_a_running_stream_alerts_on_messages_as_they_are_published(spark, tmp_path):
+    topic, destination = str(tmp_path / "topic"), str(tmp_path / "alerts")
+    query = start_live(read_topic(spark, topic), destination)
+    try:
+        for offset, value, indexes in ((1, 35.5, [101]), (2, 35.5, [101]), (3, 35.4, [101]), (4, 55.5, [101, 151])):
+            sent = table(spark, "reading_messages", [{"msg_offset": offset, **message(0, value, ts=time.time())}])
+            publish(sent, topic, str(offset))
+            query.processAllAvailable()
+            assert query.isActive and values_of(stored_alerts(spark, destination), "value") == indexes
+    finally:
+        query.stop()
+
+
 def test_a_flood_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
     job = Job(spark, tmp_path, start_watermarked)
     progress = job.deliver([message(0, BAD_AIR)] * 1000).recentProgress[0]
