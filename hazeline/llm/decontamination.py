@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.llm.arrays import run_starts
-from hazeline.llm.edit_distance import verify
+from hazeline.llm.edit_distance import Matches, verify
 from hazeline.llm.edit_hashing import EditIndex, Items
 from hazeline.llm.texts import Words, annotate, code_points, find_words, fold, folding_table, text_version, whole_row
 from hazeline.operators.skew import lookup_join
@@ -26,6 +26,8 @@ _LEAKS = "leaks array<struct<edits: int, item_id: bigint, start: bigint, end: bi
 # Kana and Chinese characters are written without spaces, so each counts as a word.
 _UNSPACED = (0x3040, 0x9FFF)
 
+_CANDIDATES_AT_ONCE = 1 << 18
+
 
 @dataclass(frozen=True)
 class LeakRule:
@@ -65,20 +67,40 @@ class LeakSearch:
     def __call__(self, texts: list[str]) -> dict:
         """The ``leaks`` of each text: the closest passage for each item that it holds, and of equals the first."""
         words, word_bounds, char_bounds = self._words(texts)
-        proposed = [np.zeros((0, 3), np.int64)]
-        for found in self.index.candidates(words.hashes):
-            rows = np.stack([np.searchsorted(word_bounds, found.word, "right") - 1, found.item, found.start], axis=1)
-            proposed.append(rows[run_starts(*rows.T) & (found.word < len(words.hashes))])
-        matches = verify(self.index.items, words.hashes, word_bounds, np.unique(np.concatenate(proposed), axis=0))
-
-        order = np.lexsort((matches.end, matches.start, matches.edits, matches.item, matches.text))
-        best = order[run_starts(matches.text[order], matches.item[order])]
+        best = np.zeros((len(Matches._fields), 0), np.int64)
+        for candidates in self._candidates(words.hashes, word_bounds):
+            confirmed = verify(self.index.items, words.hashes, word_bounds, candidates)
+            best = _closest(Matches(*np.concatenate([best, confirmed], axis=1)))
         leaks = [[] for _ in texts]
-        for text, item, edits, start, end in np.stack(matches)[:, best].T.tolist():
+        for text, item, edits, start, end in best.T.tolist():
             span = words.starts[start] - char_bounds[text], words.ends[end - 1] - char_bounds[text]
             leaks[text].append((edits, self._item_ids[item], *span))
         return {"leaks": leaks}
 
+    def _candidates(self, words: np.ndarray, text_bounds: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of (text, item, start), a bounded number at a time however repetitive the texts are."""
+        gathered, size = [], 0
+        for found in self.index.candidates(words):
+            rows = np.stack([np.searchsorted(text_bounds, found.word, "right") - 1, found.item, found.start], axis=1)
+            gathered.append(rows[found.word < len(words)])
+            if (size := size + len(rows)) >= _CANDIDATES_AT_ONCE:
+                yield _distinct_rows(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield _distinct_rows(gathered)
+
+
+def _distinct_rows(parts: list[np.ndarray]) -> np.ndarray:
+    rows = np.concatenate(parts)
+    rows = rows[np.lexsort(rows.T)]
+    return rows[run_starts(*rows.T)]
+
+
+def _closest(matches: Matches) -> np.ndarray:
+    """Of the matches of each text and item, the first of those with the fewest edits."""
+    order = np.lexsort((matches.end, matches.start, matches.edits, matches.item, matches.text))
+    return np.stack(matches)[:, order[run_starts(matches.text[order], matches.item[order])]]
+
 
 def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[LeakSearch]:
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).dropna(subset="text")

@@ -20,6 +20,8 @@ Kernel = Callable[[list[str]], Mapping[str, Sequence]]
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+_SYMBOLS_AT_ONCE = 1 << 16
+
 
 def annotate(documents: DataFrame, kernel: Kernel, schema: str, keep: Sequence[str]) -> DataFrame:
     """Give every row its ``keep`` columns and those of ``schema``, which the kernel computes from ``text``.
@@ -97,12 +99,13 @@ def find_words(symbols: np.ndarray, stands_alone: np.ndarray | None = None) -> W
     joins = inside if stands_alone is None else inside & ~stands_alone
     joined = np.concatenate([[False], joins[:-1] & joins[1:], [False]])
     starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
-    if not len(starts):
-        return Words(np.zeros(0, np.uint64), starts, ends)
-    strides = np.diff(starts, append=len(symbols))
-    terms = scramble(np.arange(strides.max())).take(ranges(0, strides))
-    terms *= symbols[starts[0] :]
-    return Words(scramble(np.add.reduceat(terms, starts - starts[0])), starts, ends)
+    strides, sums = np.diff(starts, append=len(symbols)), np.empty(len(starts), np.uint64)
+    weights = scramble(np.arange(strides.max(initial=0)))
+    for part in portions(strides, _SYMBOLS_AT_ONCE):
+        first, terms = starts[part.start], weights.take(ranges(0, strides[part]))
+        terms *= symbols[first : first + len(terms)]
+        sums[part] = np.add.reduceat(terms, starts[part] - first)
+    return Words(scramble(sums), starts, ends)
 
 
 def list_column(matrix: np.ndarray) -> pa.Array:

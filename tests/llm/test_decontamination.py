@@ -78,6 +78,10 @@ def test_an_item_is_not_pieced_together_from_two_texts(items, search):
     assert search([" ".join(half) for half in halves])["leaks"] == [[], []]
 
 
+def test_a_text_that_matches_everywhere_gives_its_first_match():
+    assert LeakSearch([(1, "ha " * 12)], LeakRule())(["ha " * 100_000])["leaks"] == [[(0, 1, 0, 35)]]
+
+
 def test_an_insertion_shifts_every_word_but_few_places_of_the_embedding():
     random = np.random.default_rng(7)
     text = odd_numbers(random, 300)
