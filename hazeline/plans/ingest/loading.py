@@ -1,5 +1,7 @@
 """The readings table that loads append to."""
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ def append_readings(table: AppendTable, readings: DataFrame, ids_after: int = 0)
 def copy_to_database(spark: SparkSession, path: str, database: str) -> None:
     """Insert the loads that a database table lacks, which also makes up for an earlier copy that failed."""
     table, copy = loaded_readings(spark, path), JdbcTable(spark, database)
-    for batch in table.batches():
-        if not copy.has_load(name := table.identity(batch)):
-            copy.load(table.read_batch(batch).select(*READING_FIELDS), name)
+    # Loads are copied in order, so those that are missing are the last ones.
+    missing = takewhile(lambda batch: not copy.has_load(table.identity(batch)), reversed(table.loads()))
+    for batch in sorted(missing):
+        copy.load(table.read_batch(batch).select(*READING_FIELDS), table.identity(batch))

@@ -114,6 +114,10 @@ class AppendTable:
         names = self.root.names() if self.root.is_folder() else []
         return [name.removeprefix("batch=") for name in names if name.startswith("batch=")]
 
+    def loads(self) -> list[str]:
+        """The names of the batches that ``load`` has added, oldest first."""
+        return [name for name in self.batches() if name.startswith(_LOAD)]
+
     def read_batch(self, name: str) -> DataFrame:
         """The rows of one committed batch."""
         return _read_folders(self.spark, self.columns, [self.root / f"batch={name}"])
@@ -155,7 +159,7 @@ class AppendTable:
         drafts = []
         try:
             while True:
-                turns = [int(batch.removeprefix(_LOAD)) for batch in self.batches() if batch.startswith(_LOAD)]
+                turns = [int(batch.removeprefix(_LOAD)) for batch in self.loads()]
                 if name and self.root.has_match(f"batch={_LOAD}*/{receipt}"):
                     return 0
                 after = max(ids_after, greatest_number(self._all_files(), "id"))
