@@ -32,7 +32,7 @@ from hazeline.sources.landing import stream_responses
 from hazeline.sources.tables import batch_size_option, stream_parquet
 from hazeline.sources.topics import STARTS, read_topic, topic_contents
 from hazeline.streaming import confirmation, incidents, traffic, windows
-from hazeline.streaming.alerts import start_drain, start_live, start_watermarked
+from hazeline.streaming.alerts import start_drain, start_live, start_watermark_catch_up, start_watermarked
 from hazeline.streaming.dashboard import start_statistics
 from hazeline.streaming.history import sensor_baselines, start_anomaly_watch, start_history_feed, start_status_upsert
 from hazeline.streaming.lane import start_lane
@@ -47,7 +47,7 @@ class Watch(NamedTuple):
     read: Callable[[SparkSession, str], DataFrame]
 
 
-SUPPRESSIONS = {"watermark": start_watermarked, "exact": start_live}
+SUPPRESSIONS = {"watermark": start_watermarked, "watermark-catch-up": start_watermark_catch_up, "exact": start_live}
 WATCHES = {
     "categories": Watch(windows.start_category_counts, windows.category_counts),
     "changes": Watch(incidents.start_change_watch, incidents.category_changes),

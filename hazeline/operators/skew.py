@@ -116,8 +116,12 @@ def lookup_join(
     identity: Sequence[str],
     how: str = "inner",
     where: Column | None = None,
+    counted: int | None = None,
 ) -> DataFrame:
-    """Join with a table of narrow rows: by broadcast if a count shows that it is small, else by ``salted_join``."""
-    if lookup.count() <= BROADCAST_ROWS.of(rows):
+    """Join with a table of narrow rows: by broadcast if a count shows that it is small, else by ``salted_join``.
+
+    A caller that has ``counted`` the table already can say so.
+    """
+    if (lookup.count() if counted is None else counted) <= BROADCAST_ROWS.of(rows):
         return join_on(rows, F.broadcast(lookup), keys, how, where)
     return salted_join(rows, lookup, keys, identity, how, where)

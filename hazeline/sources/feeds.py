@@ -133,9 +133,9 @@ def without_copies(responses: DataFrame, counts: DataFrame) -> DataFrame:
     """``distinct_responses``, given a materialized ``count`` for at least each ``response_id`` that repeats."""
     key = ["response_id"]
     repeated = counts.where(F.col("count") > 1).select(*key)
-    if repeated.isEmpty():
+    if not (count := repeated.count()):
         return spread(responses)
-    single, copied = (lookup_join(responses, repeated, key, key, how) for how in ("left_anti", "left_semi"))
+    single, copied = (lookup_join(responses, repeated, key, key, how, counted=count) for how in ("anti", "semi"))
     return spread(single.union(copied.dropDuplicates(key)), responses)
 
 

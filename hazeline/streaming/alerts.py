@@ -2,7 +2,8 @@
 
 * The drain never forgets: one alert per sensor and AQI.
 * The watermarked stream forgets when Spark's watermark passes, so a repeat stays quiet for at least the window, and
-  beyond that as batches happen to fall. It has the lowest latency.
+  beyond that as batches happen to fall. It has the lowest latency. Its catch-up gives, for a backlog, what the stream
+  would have given had it been running with a batch every second.
 * The live stream is exact: a repeat alerts once the window has passed, wherever batches and restarts fall.
 
 An alert's id is the offset of its message. Each job can also copy its alerts to a database table, which numbers
@@ -13,20 +14,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.alerting import AlertRule
 from hazeline.functions.clock import interval_text, micros, micros_between
-from hazeline.operators.suppression import suppress_repeats
+from hazeline.operators.running import peak, preceding
+from hazeline.operators.skew import lookup_join
+from hazeline.operators.suppression import suppress_repeats, walk_short_lists
 from hazeline.schemas import ALERT_FIELDS, ALERTS
 from hazeline.sources.catalog import load_scale
 from hazeline.sources.jdbc import JdbcTable
 from hazeline.sources.messages import decode_messages
 from hazeline.sources.tables import AppendTable
 from hazeline.streaming.arrivals import ARRIVAL_ORDER, MAX_DELAY, advancing, horizon
-from hazeline.streaming.replay import Pace, replay_topic, stream_table
+from hazeline.streaming.replay import replay_topic, stream_table
 from hazeline.streaming.runtime import (
     CONTINUOUSLY,
     UNTIL_DRAINED,
@@ -38,7 +41,9 @@ from hazeline.streaming.runtime import (
     start_batches,
     start_single_pass,
 )
-from hazeline.workspace import run_folder
+from hazeline.workspace import materialize, run_folder
+
+_BEFORE_ALL_TIME = -(2**62)
 
 
 def stored_alerts(spark: SparkSession, destination: str) -> DataFrame:
@@ -117,6 +122,70 @@ def _thinned(breaches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return breaches.mapInArrow(thin, breaches.schema)
 
 
+def start_watermark_catch_up(
+    messages: DataFrame,
+    destination: str,
+    rule: AlertRule = AlertRule(),
+    trigger: Trigger = CONTINUOUSLY,
+    database: str | None = None,
+) -> StreamingQuery:
+    """Store what ``start_watermarked`` stores if each second of arrival is a batch, however long the batches are.
+
+    Spark moves a watermark only between batches, so over a backlog of a day it would neither forget an alert nor find
+    a breach late. Here every breach is judged by the watermark of its own second: the newest time that arrived in an
+    earlier one, less the window. It is late unless it lies after that, and a repeat unless that has passed the last
+    alert by the window.
+    """
+    state = Carryover(messages.sparkSession, destination, "catch-up", ALERTS, keys=rule.repeat_key)
+    window, ts = micros(rule.window), F.unix_micros("ts")
+
+    def store(batch: Batch) -> None:
+        if not state.has_batch(batch.name):
+            judge(batch)
+        _copy_to_database(state.settled, batch.name, database)
+
+    def judge(batch: Batch) -> None:
+        newest = state.open.notes.get("newest", _BEFORE_ALL_TIME)
+        alert = F.struct(*batch.rows.columns)
+        # This leaves a sensor and AQI at most one row for each second of the batch, however many it sent.
+        timely = _with_watermark_at(batch.rows, newest, window).where(ts > F.col("at"))
+        firsts = timely.groupBy(*rule.repeat_key, "at").agg(F.min(alert).alias("tag"))
+        earlier = _earlier_alerts(state, batch).select(*rule.repeat_key, alert.alias("tag"))
+        line = firsts.unionByName(earlier, allowMissingColumns=True)
+        kept = walk_short_lists(line, rule.repeat_key, lambda last: F.unix_micros(last["ts"]) + window)
+        newest = max(newest, batch.rows.agg(F.max(ts)).first()[0])
+        _store_alerts(state, batch, _with_is_last(kept, "tag", rule), ts + window > newest - window, newest=newest)
+
+    return start_batches(_breaches(messages, rule).where(F.isnotnull("ts")), state.checkpoint, store, trigger)
+
+
+def _with_watermark_at(breaches: DataFrame, newest_before: int, window: int) -> DataFrame:
+    """Add ``at``, the watermark in epoch microseconds during the second in which each breach arrived."""
+    rows = breaches.withColumn("second", F.unix_seconds("arrived_at"))
+    seconds = rows.groupBy("second").agg(F.max(F.unix_micros("ts")).alias("newest"))
+    before = preceding(seconds, [], ["second"], {"newest": peak(F.col("newest"))})
+    watermarks = before.select("second", (F.greatest("newest", F.lit(newest_before)) - window).alias("at"))
+    return lookup_join(rows, materialize(watermarks), ["second"], ["msg_offset"])
+
+
+def _earlier_alerts(state: Carryover, batch: Batch) -> DataFrame:
+    """The alerts that may suppress breaches of the batch, in the batch's columns but without an arrival."""
+    no_arrival = F.lit(None).cast("timestamp").alias("arrived_at")
+    return state.open_rows(batch).select(no_arrival, F.col("id").alias("msg_offset"), *ALERT_FIELDS)
+
+
+def _with_is_last(kept: DataFrame, alert: str, rule: AlertRule) -> DataFrame:
+    is_last = F.col(f"{alert}.ts") == F.max(f"{alert}.ts").over(Window.partitionBy(*rule.repeat_key))
+    return kept.select(f"{alert}.*", is_last.alias("is_last"))
+
+
+def _store_alerts(state: Carryover, batch: Batch, alerts: DataFrame, may_matter: Column, **notes: int) -> None:
+    """Append the batch's own alerts, and carry on the last of each key if it ``may_matter`` to a later batch."""
+    is_wanted = F.when(F.col("is_state"), F.col("is_last") & may_matter).otherwise(F.isnotnull("arrived_at"))
+    parts = alerts.withColumn("is_state", F.explode(F.lit([True, False]))).where(is_wanted)
+    state.store(_stamped(parts), F.col("is_state"), batch, **notes)
+
+
 def start_live(
     messages: DataFrame,
     destination: str,
@@ -135,14 +204,8 @@ def start_live(
 
     def store(batch: Batch) -> None:
         if not state.has_batch(batch.name):
-            earlier = state.open_rows(batch).select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
-            alerts = _live_alerts(batch, earlier, rule)
             may_matter = F.unix_micros("ts") + window > horizon(batch) if ignores_late else F.lit(True)
-            still_suppresses = F.col("is_last") & may_matter
-            parts = alerts.withColumn("is_state", F.explode(F.lit([True, False]))).where(
-                F.when(F.col("is_state"), still_suppresses).otherwise(F.isnotnull("arrived_at"))
-            )
-            state.store(_stamped(parts), F.col("is_state"), batch)
+            _store_alerts(state, batch, _live_alerts(batch, _earlier_alerts(state, batch), rule), may_matter)
         _copy_to_database(state.settled, batch.name, database)
 
     counts = micros_between("ts", "arrived_at") <= micros(MAX_DELAY) if ignores_late else F.isnotnull("ts")
@@ -156,11 +219,9 @@ def _live_alerts(batch: Batch, earlier: DataFrame, rule: AlertRule) -> DataFrame
     is the order in which the batch lane suppresses repeats.
     """
     hot = batch.hot_keys(rule.repeat_key)
-    candidates = advancing(batch.rows.unionByName(earlier, allowMissingColumns=True), hot)
+    candidates = advancing(batch.rows.unionByName(earlier), hot)
     packed = candidates.withColumn("alert", F.struct(*batch.rows.columns))
-    kept = suppress_repeats(packed, rule.repeat_key, [micros(rule.window)], "alert", hot)
-    is_last = F.col("ts") == F.max("ts").over(Window.partitionBy(*rule.repeat_key))
-    return kept.select("alert.*", is_last.alias("is_last"))
+    return _with_is_last(suppress_repeats(packed, rule.repeat_key, [micros(rule.window)], "alert", hot), "alert", rule)
 
 
 def alert_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,9 +235,9 @@ def alert_stream_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_alerts(spark, destination).select(*ALERT_FIELDS)
 
 
-def _replayed_alerts(spark: SparkSession, data_dir: str, start_job, pace: Pace) -> DataFrame:
+def _replayed_alerts(spark: SparkSession, data_dir: str, start_job) -> DataFrame:
     rule = AlertRule(scale=load_scale(spark, data_dir))
-    destination = replay_topic(spark, data_dir, start_job, pace, rule=rule)
+    destination = replay_topic(spark, data_dir, start_job, rule=rule)
     return stored_alerts(spark, destination).select(F.col("id").alias("msg_offset"), *ALERT_FIELDS)
 
 
@@ -185,13 +246,13 @@ def alert_stream_live(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A sensor's unchanged AQI alerts once an hour, and breaches that arrive over an hour late are ignored.
     """
-    return _replayed_alerts(spark, data_dir, start_live, Pace())
+    return _replayed_alerts(spark, data_dir, start_live)
 
 
 def alert_stream_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic through the alert stream that suppresses by Spark's watermark, and return its alerts.
+    """Replay the topic under the watermark rule, and return the alerts that a stream of one-second batches raises.
 
-    One running query takes a batch for each hour of arrival. An alert is forgotten when the watermark, an hour behind
-    the newest breach, has passed it by another hour. So a steady breach alerts again every two to three hours.
+    The watermark is an hour behind the newest breach. Breaches behind it are ignored, and an alert is forgotten once
+    the watermark has passed it by another hour, so a steady breach alerts again about every two hours.
     """
-    return _replayed_alerts(spark, data_dir, start_watermarked, Pace(AlertRule.window, restarts=False))
+    return _replayed_alerts(spark, data_dir, start_watermark_catch_up)

@@ -149,7 +149,7 @@ def start_silence_watch(messages: DataFrame, destination: str, trigger: Trigger
             )
             is_last = F.isnull("back_at")
             has_ended = micros_between("last_seen", "back_at") > SILENT_AFTER
-            state.store(stretches.where(is_last | has_ended), is_last, batch)
+            state.store(stretches.where(is_last | has_ended), is_last, batch, clock=batch.last_arrival)
 
     return start_batches(decode_messages(messages).select("sensor_id", "arrived_at"), state.checkpoint, store, trigger)
 

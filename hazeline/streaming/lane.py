@@ -21,8 +21,8 @@ from hazeline.sources.tables import batch_size_option, empty_table, stream_parqu
 from hazeline.sources.topics import read_topic
 from hazeline.streaming.alerts import start_live, stored_alerts
 from hazeline.streaming.dashboard import start_alert_map, start_statistics
-from hazeline.streaming.publishing import LANDING_ORDER, start_publishing
-from hazeline.streaming.replay import Pace, replay
+from hazeline.streaming.publishing import start_publishing
+from hazeline.streaming.replay import replay
 from hazeline.streaming.runtime import Trigger, every
 from hazeline.workspace import run_folder
 
@@ -111,5 +111,5 @@ def realtime_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder, rule = run_folder(spark, "lane"), AlertRule(scale=load_scale(spark, data_dir))
     responses = load(spark, data_dir, "feed_responses")
-    replay(responses, LANDING_ORDER, lambda stream: start_lane(stream, folder, rule), Pace(timedelta(hours=12)))
+    replay(responses, "fetched_at", lambda stream: start_lane(stream, folder, rule), timedelta(hours=12))
     return lane_alerts(spark, folder).select(*ALERT_FIELDS)

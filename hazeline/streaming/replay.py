@@ -1,9 +1,9 @@
 """Running stream jobs over retained tables, to rebuild their output or to try a change on past traffic."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from hazeline.schemas import TABLES
 from hazeline.sources.catalog import load, table_path
 from hazeline.sources.files import Location
 from hazeline.sources.tables import batch_size_option, stream_parquet
-from hazeline.streaming.arrivals import ARRIVAL_ORDER
 from hazeline.workspace import run_folder
 
+REPLAY_SPAN = timedelta(days=1)
+
 _SPAN = "span="
 _BYTES_PER_PARTITION = 2**18
 _LISTED_IN_A_JOB_FROM = "spark.sql.sources.parallelPartitionDiscovery.threshold"
@@ -31,35 +32,30 @@ class Running(Protocol):
     stop: Callable[[], None]
 
 
-class Pace(NamedTuple):
-    """A batch of a replay is all that arrived in one ``span`` of the clock, counted from 1970 in UTC.
-
-    So the batches depend on the rows alone, not on their number or on the cluster. If the job ``restarts``, it is
-    stopped halfway and resumes from its saved progress.
-    """
-
-    span: timedelta = timedelta(days=1)
-    restarts: bool = True
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Stream a table of a data folder where it lies, for jobs to which the order of batches doesn't matter."""
     stream = stream_parquet(spark, table_path(data_dir, name), TABLES[name], **batch_size_option(spark))
     return spread(stream, load(spark, data_dir, name))
 
 
-def replay(rows: DataFrame, order: Sequence[str], start_job: Callable[[DataFrame], Running], pace: Pace) -> None:
-    """Deliver retained rows to ``start_job(stream)`` span by span. The first column of the ``order`` is the clock."""
+def replay(
+    rows: DataFrame, clock: str, start_job: Callable[[DataFrame], Running], span: timedelta = REPLAY_SPAN
+) -> None:
+    """Deliver retained rows to ``start_job(stream)`` in the order of their column ``clock``.
+
+    A batch is all that falls in one ``span`` of the clock, counted from 1970 in UTC. So the batches depend on the rows
+    alone, not on their number or on the cluster. Halfway, the job is stopped and resumes from its saved progress.
+    """
     folder = Location(rows.sparkSession, run_folder(rows.sparkSession, "replay"))
     waiting, delivered = folder / "waiting", folder / "delivered"
-    labelled = spread(rows, by=order[0]).withColumn("span", floor_div(F.unix_micros(order[0]), micros(pace.span)))
-    labelled.sortWithinPartitions("span", *order).write.partitionBy("span").parquet(waiting.path)
+    labelled = spread(rows, by=clock).withColumn("span", floor_div(F.unix_micros(clock), micros(span)))
+    labelled.write.partitionBy("span").parquet(waiting.path)
     written = (name for name in waiting.names() if name.startswith(_SPAN))
     spans = sorted(written, key=lambda name: int(name.removeprefix(_SPAN)))
 
     session = _session_for(rows.sparkSession, max(((waiting / name).size() for name in spans), default=1), len(spans))
     delivered.make_folder()
-    halfway = len(spans) // 2 if pace.restarts else 0
+    halfway = len(spans) // 2
     for run in (spans[:halfway], spans[halfway:]) if halfway else (spans,):
         job = start_job(stream_parquet(session, delivered.path, dict(rows.dtypes)))
         try:
@@ -81,11 +77,9 @@ def _session_for(spark: SparkSession, largest_batch_bytes: int, folders: int) ->
     return session
 
 
-def replay_topic(
-    spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], pace: Pace = Pace(), **settings
-) -> str:
+def replay_topic(spark: SparkSession, data_dir: str, start_job: Callable[..., StreamingQuery], **settings) -> str:
     """Replay a data folder's topic through a job into a fresh destination, and return that destination."""
     destination = run_folder(spark, start_job.__name__.removeprefix("start_"))
     messages = load(spark, data_dir, "reading_messages")
-    replay(messages, ARRIVAL_ORDER, lambda stream: start_job(stream, destination, **settings), pace)
+    replay(messages, "arrived_at", lambda stream: start_job(stream, destination, **settings))
     return destination

@@ -183,7 +183,7 @@ class Carryover:
         """Tell whether the batch is stored in full. Only the last one can ever come again."""
         return self.open.notes.get("batch") == name
 
-    def store(self, rows: DataFrame, is_open: Column, batch: Batch) -> None:
+    def store(self, rows: DataFrame, is_open: Column, batch: Batch, **notes: Any) -> None:
         """Write both parts in one pass. The open part is committed last, so a retry starts from the same state."""
         draft = self.settled.draft()
         part = F.when(is_open, "open").otherwise("settled").alias(PARTITION)
@@ -192,5 +192,5 @@ class Carryover:
         if settled.exists() and not self.settled.has_batch(batch.name):
             self.settled.commit(settled, batch.name)
         still_open.make_folder()
-        self.open.commit_update(still_open, batch.size, batch=batch.name, clock=batch.last_arrival)
+        self.open.commit_update(still_open, batch.size, batch=batch.name, **notes)
         draft.remove()

@@ -16,6 +16,7 @@ from hazeline.streaming.alerts import (
     alert_stream_watermarked,
     start_drain,
     start_live,
+    start_watermark_catch_up,
     start_watermarked,
     stored_alerts,
 )
@@ -31,14 +32,6 @@ from tests.topics import Job, lose_last_commit
 BAD_AIR, WORSE_AIR, CLEAN_AIR = 60.0, 160.0, 5.0
 
 
-@pytest.fixture(scope="module", autouse=True)
-def long_replay(request) -> None:
-    """Begins the replay of the sample's many hours early, so that it runs beside the other tests."""
-    selected = (item.function for item in request.session.items)
-    if test_watermarked_alerts_are_breaches_at_least_an_hour_apart in selected:
-        request.getfixturevalue("sample").start(["alert_stream_watermarked"])
-
-
 def alert_ids(job: Job) -> list[int]:
     return values_of(stored_alerts(job.spark, job.destination), "id")
 
@@ -100,15 +93,21 @@ def test_a_flood_is_thinned_before_it_meets_in_one_task(spark, tmp_path):
     assert len(alert_ids(job)) == 1
 
 
-def test_a_steady_breach_alerts_again_every_few_hours_on_any_cluster(spark, tmp_path):
-    folder = write_tables(
-        tmp_path, {"reading_messages": [message(minute, BAD_AIR) for minute in range(0, 24 * 60, 10)]}
-    )
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 200)
-    assert values_of(alert_stream_watermarked(session, str(folder)), "ts") == [
-        at(60 * hour) for hour in range(0, 24, 3)
-    ]
+def test_a_steady_breach_alerts_again_whenever_the_watermark_has_passed_its_last_alert(spark, tmp_path):
+    two_days = range(0, 48 * 60, 10)
+    folder = write_tables(tmp_path, {"reading_messages": [message(minute, BAD_AIR) for minute in two_days]})
+    assert values_of(alert_stream_watermarked(spark, str(folder)), "ts") == [at(minute) for minute in two_days[::13]]
+
+
+def test_the_catch_up_equals_the_watermarked_stream_fed_second_by_second(spark, tmp_path):
+    times = [("a", 0), ("b", 119), ("a", 119), ("c", 59), ("d", 120), ("a", 61), ("c", 60), ("e", 181), ("a", 122)]
+    messages = [message(minute, BAD_AIR, 200 + place, sensor_id=sensor) for place, (sensor, minute) in enumerate(times)]
+    running = Job(spark, tmp_path / "running", start_watermarked)
+    catching_up = Job(spark, tmp_path / "catching-up", start_watermark_catch_up)
+    for one in messages:
+        running.deliver([one])
+    catching_up.deliver(messages)
+    assert alert_ids(catching_up) == alert_ids(running) == [1, 2, 5, 6, 8, 9]
 
 
 def test_one_message_does_not_rewrite_a_large_state(spark, tmp_path):
