@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import Limit
+from hazeline.llm.buckets import members_of_shared_buckets
 from hazeline.llm.duplicates import one_row_per_id, representatives, with_classes, with_components
 from hazeline.llm.stable_hashing import StableHashing
-from hazeline.llm.texts import as_matrix, list_column
+from hazeline.llm.texts import as_matrix
 from hazeline.llm.tiles import PLACE, FirstMeetings, into_tiles, map_tiles, tile_pairs
 from hazeline.operators.components import connected_components, least_connected
-from hazeline.operators.skew import salted_join
+from hazeline.operators.skew import lookup_join, salted_join
 from hazeline.workspace import write_down
 
 # The vectors in one block of a bucket. A bucket with more than one block is searched for a clique first.
@@ -54,7 +55,7 @@ def embedding_classes(embeddings: DataFrame, cosine: float = 0.95, recall: float
     distinct = write_down(representatives(rows, "vector"))
 
     hashing = StableHashing.planned(distinct.count(), cosine, recall)
-    members = _members_of_shared_buckets(distinct, hashing)
+    members = members_of_shared_buckets(distinct.select("id", "vector"), partial(_hashed, hashing), hashing.tables)
     cliques = _cliques(members, distinct, cosine)
     alone = {"clique": F.coalesce("clique", "id"), "clique_size": F.coalesce("clique_size", "copies")}
     distinct = distinct.join(cliques, "id", "left").withColumns(alone)
@@ -95,25 +96,19 @@ def _units(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _members_of_shared_buckets(distinct: DataFrame, hashing: StableHashing) -> DataFrame:
-    """(id, bucket, leader, size) for the buckets that hold more than one vector. Only ids are shuffled."""
-
-    def hash_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows, units in _by_length(batch):
-                yield pa.record_batch({"id": rows["id"], "buckets": list_column(hashing.buckets(units))})
-
-    hashed = write_down(distinct.select("id", "vector").mapInArrow(hash_rows, "id bigint, buckets array<bigint>"))
-    members = hashed.select("id", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
-    return write_down(salted_join(members, write_down(sizes.where(F.col("size") > 1)), ["bucket"], ["id"]))
+def _hashed(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    step = max(1, _NUMBERS_AT_ONCE // hashing.tables)
+    for start in range(0, len(batch), step):
+        for rows, units in _by_length(batch[start : start + step]):
+            yield rows["id"].to_numpy(), hashing.buckets(units)
 
 
 def _cliques(members: DataFrame, distinct: DataFrame, cosine: float) -> DataFrame:
     """(id, clique, clique_size) for the vectors that lie close to the centre of a crowd of overlapping full buckets."""
-    crowded = members.where(F.col("size") > VECTORS_PER_BLOCK.of(members))
-    if crowded.isEmpty():
-        return members.select("id", F.col("leader").alias("clique"), F.col("size").alias("clique_size")).limit(0)
+    sizes = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+    full = write_down(sizes.where(F.col("size") > VECTORS_PER_BLOCK.of(members)))
+    if full.isEmpty():
+        return full.toDF("id", "clique", "clique_size").limit(0)
 
     def near_centre(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,6 +116,7 @@ def _cliques(members: DataFrame, distinct: DataFrame, cosine: float) -> DataFram
                 is_near = np.vecdot(units, _units(rows["centre"])) >= math.sqrt((1 + cosine) / 2) + _SAFETY
                 yield rows.select(["id", "crowd", "copies"]).filter(is_near)
 
+    crowded = lookup_join(members, full, ["bucket"], ["id"])
     crowds = connected_components(crowded.select("leader", "id").toDF("a", "b").distinct()).toDF("id", "crowd")
     vectors = write_down(crowds.join(distinct.select("id", "copies", "vector"), "id"))
     centred = salted_join(vectors, write_down(_centres(vectors)), ["crowd"], ["id"])
@@ -140,16 +136,23 @@ def _centres(vectors: DataFrame) -> DataFrame:
 
 
 def _compare_in_tiles(members: DataFrame, distinct: DataFrame, hashing: StableHashing, cosine: float) -> DataFrame:
-    """(id, partners, root): links that a vector has outside its clique in some tiles, and an id that they lead to."""
-    members = write_down(members.select("id", "bucket").join(distinct.select("id", "clique"), "id"))
+    """(id, partners, root): links that a vector has outside its clique in some tiles, and an id that they lead to.
+
+    Close vectors meet in most tables. Of the buckets with the very same members, only the earliest fetches them.
+    """
+    members = write_down(members.join(distinct.select("id", "clique"), "id"))
     block = VECTORS_PER_BLOCK.of(members)
-    sizes = members.groupBy("bucket", "clique").count()
+    roster = F.bit_xor(F.xxhash64("id")).alias("roster")
+    sizes = members.groupBy("bucket", "clique").agg(F.count("*").alias("count"), roster)
     buckets = sizes.groupBy("bucket").agg(
         F.max_by("clique", F.struct("count", "clique")).alias("largest"),
         F.ceil(F.max("count") / block).alias("settled_blocks"),
         F.ceil((F.sum("count") - F.max("count")) / block).alias("open_blocks"),
+        F.bit_xor("roster").alias("roster"),
     )
-    mixed = salted_join(members, write_down(buckets.where(F.col("open_blocks") > 0)), ["bucket"], ["id"])
+    alike = buckets.where(F.col("open_blocks") > 0).groupBy("roster", "largest", "settled_blocks", "open_blocks")
+    earliest = write_down(alike.agg(F.min("bucket").alias("bucket")).drop("roster"))
+    mixed = salted_join(members, earliest, ["bucket"], ["id"])
     fetched = mixed.join(distinct.select("id", "copies", "vector"), "id")
     placed = into_tiles(fetched, F.col("clique") == F.col("largest")).select(*PLACE, "id", "clique", "copies", "vector")
     return map_tiles(placed, partial(_count_links, hashing, cosine), "id bigint, partners bigint, root bigint")

@@ -52,22 +52,25 @@ class StableHashing:
         return min((plan(*choice) for choice in product(_WIDTHS, range(1, _MOST_PROJECTIONS + 1))), key=cost)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The 64-bit bucket of each unit vector in each table. Vectors of another length get other buckets."""
+        """The 64-bit bucket of each unit vector in each table. Vectors of another length get other buckets.
+
+        The leading bits are the number of the table, so the buckets of an earlier table are smaller.
+        """
         count = self.tables * self.projections
         random = np.random.default_rng([self.seed, units.shape[1]])
         # On these binary grids every sum of products is exact, so all machines agree on every bucket.
         directions = _on_grid(random.standard_normal((units.shape[1], count)), 16)
         shifts = random.uniform(0, self.width, count)
         factors = random.integers(0, 2**63, count)
-        table_names = random.integers(0, 2**63, self.tables)
+        key_bits = 63 - self.tables.bit_length()
 
         buckets = np.empty((len(units), self.tables), np.int64)
         step = max(1, _PROJECTIONS_AT_ONCE // count)
         for start in range(0, len(units), step):
             cells = np.floor((_on_grid(units[start : start + step], 26) @ directions + shifts) / self.width)
             keys = (cells.astype(np.int64) * factors).reshape(-1, self.tables, self.projections).sum(axis=2)
-            buckets[start : start + step] = scramble(keys + table_names).view(np.int64)
-        return buckets
+            buckets[start : start + step] = scramble(keys) >> (64 - key_bits)
+        return buckets + (np.arange(self.tables) << key_bits)
 
 
 def _on_grid(values: np.ndarray, bits: int) -> np.ndarray:
