@@ -14,10 +14,12 @@ _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_NUMBER = re.compile(r"[0-9]+")
 _AT_SIGN = re.compile(r"@|\bat\b", re.IGNORECASE)
 _DOT = re.compile(r"\.\w|\bdot\b", re.IGNORECASE)
 
-_PLAUSIBLE_DIGITS = {"ip": range(4, 33), "card": range(13, 20), "phone": range(7, 18)}
+# The prefixes and lengths of the numbers of Visa, Mastercard, American Express and Discover.
+_ISSUED_CARD = re.compile(r"4[0-9]{15}|(?:5[1-5]|2[2-7])[0-9]{14}|3[47][0-9]{13}|6011[0-9]{12}|65[0-9]{14}")
 
 
 class Span(NamedTuple):
@@ -48,13 +50,24 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def is_plausible(text: str, span: Span) -> bool:
-    """Whether a span has the bare makings of its kind, however it is spelled. Digits inside a longer code have not."""
+    """Whether a span has the bare makings of its kind, however it is spelled. Digits inside a longer code have not.
+
+    A number with a wrong check digit counts as a mistyped card only if a card network issues such numbers. That keeps
+    most order and tracking numbers out.
+    """
     kind, start, end = span
     if kind == "email":
         at_sign = _AT_SIGN.search(text, start + 1, end)
         return bool(at_sign and _DOT.search(text, at_sign.end(), end))
-    is_embedded = text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum()
-    return not is_embedded and len(_digits(text[start:end])) in _PLAUSIBLE_DIGITS[kind]
+    if text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum():
+        return False
+    numbers = _NUMBER.findall(text, start, end)
+    if kind == "ip":
+        return text.count(":", start, end) >= 2 or (len(numbers) == 4 and _is_ip(".".join(numbers)))
+    digits = "".join(numbers)
+    if kind == "card":
+        return _is_card(digits) or bool(_ISSUED_CARD.fullmatch(digits))
+    return 7 <= len(digits.removeprefix("00")) <= 15
 
 
 def _emails(text: str) -> Iterator[Span]:

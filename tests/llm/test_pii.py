@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hazeline.llm import crf, lstm
 from hazeline.llm.pii import find_personal_data, fit_tagger, mask_personal_data, planted_examples, spans_of
 from hazeline.llm.pii_examples import examples_from
-from hazeline.llm.pii_patterns import passes_luhn, pattern_spans
+from hazeline.llm.pii_patterns import Span, is_plausible, passes_luhn, pattern_spans
 from hazeline.llm.span_tagger import SpanTagger
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes
@@ -119,6 +119,27 @@ def test_harmless_numbers_are_left_alone(tagger):
     assert list(spans_of([text], tagger)) == [([], [])]
 
 
+def test_long_numbers_that_no_card_or_phone_could_have_are_left_alone(tagger):
+    draw = random.Random(27)
+    texts = [f"{prose(draw, 30)} {number} {prose(draw, 30)}" for number in ("9807915762804490", "0933572829065724")]
+    assert list(spans_of(texts, tagger)) == [([], [])] * 2
+
+
+# All these numbers and codes are made up for the test.
+@pytest.mark.parametrize(
+    ("kind", "possible", "impossible"),
+    [
+        ("ip", "192[.]0[.]2[.]17", "192[.]0[.]2[.]317"),
+        ("ip", "2001:db8::1", "0cf1bbc67ab39b2ddebadc809bed189e"),
+        ("card", "5555.5555.5555.4440", "9555.5555.5555.4440"),
+        ("phone", "0049 30 12345678901", "0493 01 2345678901"),
+    ],
+)
+def test_a_tagged_span_must_be_possible_for_its_kind(kind, possible, impossible):
+    assert is_plausible(possible, Span(kind, 0, len(possible)))
+    assert not is_plausible(impossible, Span(kind, 0, len(impossible)))
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark, tagger):
     long = prose(random.Random(25), 200_000)
     rows = [(1, None), (2, ""), *[(None, "😀 a@example.org")] * 2, (3, f"{long} (202) 555-0143")]
