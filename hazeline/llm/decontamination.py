@@ -112,10 +112,14 @@ def _searches(benchmark: DataFrame, rule: LeakRule) -> Iterator[LeakSearch]:
 
 
 def _scanned(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The ``leaks`` of every row in every block of the benchmark."""
+    """The ``leaks`` of every row in the first block of the benchmark, and of the leaking rows in each further one.
+
+    Further blocks are searched one after another and their finds are stored, so their indexes never pile up.
+    """
     texts = documents.select("doc_id", text_version(), "text")
     scans = (annotate(texts, search, _LEAKS, _DOCUMENT) for search in _searches(benchmark, rule))
-    return reduce(DataFrame.union, scans)
+    every_row = next(scans)
+    return reduce(DataFrame.union, (write_down(scan.where(F.size("leaks") > 0)) for scan in scans), every_row)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
