@@ -11,6 +11,7 @@ them itself.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazeline.functions.alerting import AlertRule
-from hazeline.functions.clock import interval_text, micros, micros_between
-from hazeline.operators.running import peak, preceding
+from hazeline.functions.clock import floor_div, interval_text, micros, micros_between
 from hazeline.operators.skew import lookup_join
 from hazeline.operators.suppression import suppress_repeats, walk_short_lists
 from hazeline.schemas import ALERT_FIELDS, ALERTS
@@ -41,9 +41,10 @@ from hazeline.streaming.runtime import (
     start_batches,
     start_single_pass,
 )
-from hazeline.workspace import materialize, run_folder
+from hazeline.workspace import run_folder
 
 _BEFORE_ALL_TIME = -(2**62)
+_SECONDS_A_DAY = 86_400
 
 
 def stored_alerts(spark: SparkSession, destination: str) -> DataFrame:
@@ -145,27 +146,34 @@ def start_watermark_catch_up(
         _copy_to_database(state.settled, batch.name, database)
 
     def judge(batch: Batch) -> None:
-        newest = state.open.notes.get("newest", _BEFORE_ALL_TIME)
+        marked, newest = _with_watermark_at(batch, state.open.notes.get("newest", _BEFORE_ALL_TIME), window)
         alert = F.struct(*batch.rows.columns)
         # This leaves a sensor and AQI at most one row for each second of the batch, however many it sent.
-        timely = _with_watermark_at(batch.rows, newest, window).where(ts > F.col("at"))
-        firsts = timely.groupBy(*rule.repeat_key, "at").agg(F.min(alert).alias("tag"))
+        firsts = marked.where(ts > F.col("at")).groupBy(*rule.repeat_key, "at").agg(F.min(alert).alias("tag"))
         earlier = _earlier_alerts(state, batch).select(*rule.repeat_key, alert.alias("tag"))
         line = firsts.unionByName(earlier, allowMissingColumns=True)
         kept = walk_short_lists(line, rule.repeat_key, lambda last: F.unix_micros(last["ts"]) + window)
-        newest = max(newest, batch.rows.agg(F.max(ts)).first()[0])
         _store_alerts(state, batch, _with_is_last(kept, "tag", rule), ts + window > newest - window, newest=newest)
 
     return start_batches(_breaches(messages, rule).where(F.isnotnull("ts")), state.checkpoint, store, trigger)
 
 
-def _with_watermark_at(breaches: DataFrame, newest_before: int, window: int) -> DataFrame:
-    """Add ``at``, the watermark in epoch microseconds during the second in which each breach arrived."""
-    rows = breaches.withColumn("second", F.unix_seconds("arrived_at"))
-    seconds = rows.groupBy("second").agg(F.max(F.unix_micros("ts")).alias("newest"))
-    before = preceding(seconds, [], ["second"], {"newest": peak(F.col("newest"))})
-    watermarks = before.select("second", (F.greatest("newest", F.lit(newest_before)) - window).alias("at"))
-    return lookup_join(rows, materialize(watermarks), ["second"], ["msg_offset"])
+def _with_watermark_at(batch: Batch, newest_before: int, window: int) -> tuple[DataFrame, int]:
+    """The breaches with ``at``, the watermark during the second in which each arrived, and the newest time so far.
+
+    Times are epoch microseconds. The running maximum is taken first over the days of arrival, of which a batch has a
+    few, and then over the seconds of each day, so no window grows with the traffic.
+    """
+    rows = batch.rows.withColumn("second", F.unix_seconds("arrived_at"))
+    day, newest = floor_div(F.col("second"), _SECONDS_A_DAY), F.max(F.unix_micros("ts")).alias("newest")
+    days, peaks = zip(*sorted(rows.groupBy(day).agg(newest).collect()))
+    *at_midnight, newest_after = accumulate(peaks, max, initial=newest_before)
+
+    earlier = Window.partitionBy(day).orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("newest").over(earlier), F.map_from_arrays(F.lit(list(days)), F.lit(at_midnight))[day])
+    watermarks = rows.groupBy("second").agg(newest).select("second", (seen - window).alias("at"))
+    most_seconds = min(batch.size, len(days) * _SECONDS_A_DAY)
+    return lookup_join(rows, watermarks, ["second"], ["msg_offset"], counted=most_seconds), newest_after
 
 
 def _earlier_alerts(state: Carryover, batch: Batch) -> DataFrame:

@@ -110,6 +110,14 @@ def test_the_catch_up_equals_the_watermarked_stream_fed_second_by_second(spark,
     assert alert_ids(catching_up) == alert_ids(running) == [1, 2, 5, 6, 8, 9]
 
 
+def test_the_catch_up_carries_its_watermark_over_the_midnights_of_one_batch(either_session, tmp_path):
+    three_days = range(0, 72 * 60, 10)
+    late_after_midnight = [message(0, BAD_AIR, day * 24 * 60, sensor_id="late") for day in (1, 2, 5)]
+    job = Job(either_session, tmp_path, start_watermark_catch_up)
+    job.deliver([*(message(minute, BAD_AIR) for minute in three_days), *late_after_midnight])
+    assert values_of(stored_alerts(job.spark, job.destination), "ts") == [at(minute) for minute in three_days[::13]]
+
+
 def test_one_message_does_not_rewrite_a_large_state(spark, tmp_path):
     known = table(spark, "readings", [{}]).withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(100_000))))
     job = Job(spark, tmp_path, start_status_upsert, history=known.withColumn("sensor_id", F.col("id").cast("string")))
