@@ -162,7 +162,7 @@ class AppendTable:
                 turns = [int(batch.removeprefix(_LOAD)) for batch in self.loads()]
                 if name and self.root.has_match(f"batch={_LOAD}*/{receipt}"):
                     return 0
-                after = max(ids_after, greatest_number(self._all_files(), "id"))
+                after = self._greatest_id(ids_after)
                 drafts.append(draft := self.draft())
                 write_parquet(with_rising_numbers(rows, "id", after).select(*self.columns), draft)
                 rows = _read_folders(self.spark, self.columns, [draft])
@@ -174,6 +174,11 @@ class AppendTable:
             for draft in drafts:
                 draft.remove()
 
+    def _greatest_id(self, at_least: int) -> int:
+        """The last load nearly always holds it. Asking the rest only for greater ids lets the scan skip their rows."""
+        known = max([at_least, *(greatest_number(self.read_batch(name), "id") for name in self.loads()[-1:])])
+        return max(known, greatest_number(self._all_files().where(F.col("id") > known), "id"))
+
     def identity(self, name: str) -> str:
         """What tells a committed batch from those of all other tables: Spark names its files by a random id."""
         return next((file for file in (self.root / f"batch={name}").names() if file.startswith("part-")), name)
