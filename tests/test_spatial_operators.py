@@ -72,6 +72,12 @@ def test_linked_clusters_are_exact_with_any_number_of_probes(points, close_pairs
     assert_same_rows(found.select("name", "cluster"), list(least_connected(close_pairs).items()))
 
 
+def test_parts_that_cannot_be_split_any_further_are_still_decided(points, close_pairs, monkeypatch):
+    monkeypatch.setattr("hazeline.operators.clustering._FINEST_SIDE_KM", math.inf)
+    found = linked_clusters(points.withColumn("name", F.struct("lat", "lon")), [], 5, probes=1)
+    assert_same_rows(found.select("name", "cluster"), list(least_connected(close_pairs).items()))
+
+
 def test_density_clusters(points, close_pairs):
     around = {point: [b for a, b in close_pairs if a == point] for point in POINTS}
     names = least_connected((a, b) for a, b in close_pairs if min(len(around[a]), len(around[b])) >= 4)
