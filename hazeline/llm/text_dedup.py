@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import Limit
+from hazeline.llm.buckets import members_of_shared_buckets
 from hazeline.llm.duplicates import one_row_per_id, representatives, with_classes, with_components
 from hazeline.llm.minhash import SKETCH, MinHash
 from hazeline.llm.texts import annotate, as_matrix, slices, strings, text_version, whole_row
@@ -40,7 +41,7 @@ def near_duplicate_classes(documents: DataFrame, minhash: MinHash = MinHash()) -
     sketches = one_row_per_id(write_down(annotate(texts, minhash.sketch, SKETCH, ["id", "version"])), "version")
     distinct = write_down(representatives(sketches, "version", "n_shingles", "signature", "bands"))
 
-    members = _members_of_shared_buckets(distinct)
+    members = members_of_shared_buckets(distinct.select("id", "bands"), _banded, minhash.bands)
     contested = write_down(distinct.join(members.select("id").distinct(), "id"))
     wanted = lookup_join(texts, contested.select("id", "version"), ["id", "version"], ["id"])
     contested_texts = write_down(wanted.select("id", "text").dropDuplicates(["id"]))
@@ -67,16 +68,12 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return untouched.select("row.*").union(thinned.select("row.*"))
 
 
-def _members_of_shared_buckets(distinct: DataFrame) -> DataFrame:
-    """(id, bucket, leader) for the band buckets that hold more than one document. The least id leads."""
-    banded = distinct.select("id", F.explode("bands").alias("bucket"))
-    ends = banded.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last"))
-    shared = write_down(ends.where(F.col("leader") != F.col("last")).drop("last"))
-    return write_down(salted_join(banded, shared, ["bucket"], ["id"]))
+def _banded(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    yield rows["id"].to_numpy(), as_matrix(rows["bands"])
 
 
 def _links_to_leaders(members: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Compare each document in full with the one leader whose signature is closest to its own."""
+    """A bucket's least id leads it. Compare each document in full with the one leader whose signature is closest."""
 
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         own = table.select("id", column)
@@ -88,7 +85,9 @@ def _links_to_leaders(members: DataFrame, sketches: DataFrame, texts: DataFrame,
             linked = rows.filter(np.fromiter(map(minhash.are_linked, *sets), bool))
             yield pa.record_batch({"a": linked["leader"], "b": linked["id"]})
 
-    pairs = write_down(members.where(F.col("id") != F.col("leader")).select("id", "leader").distinct())
+    leaders = write_down(members.groupBy("bucket").agg(F.min("id").alias("leader")))
+    led = salted_join(members, leaders, ["bucket"], ["id"])
+    pairs = write_down(led.where(F.col("id") != F.col("leader")).select("id", "leader").distinct())
     estimate = minhash.estimate(F.col("signature"), F.col("leader_signature"))
     close = with_both(pairs, sketches, "signature").withColumn("estimate", estimate)
     close = close.where(F.col("estimate") >= minhash.least_estimate)
@@ -99,7 +98,7 @@ def _links_to_leaders(members: DataFrame, sketches: DataFrame, texts: DataFrame,
 def _links_between_classes(members: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Search the buckets that hold several components. A text travels only to tiles in which it has a suspect."""
     load = F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load")
-    members = write_down(members.drop("leader").join(sketches.select("id", "component", load), "id"))
+    members = write_down(members.join(sketches.select("id", "component", load), "id"))
     loads = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
     block = SHINGLES_PER_BLOCK.of(members)
     buckets = loads.groupBy("bucket").agg(
