@@ -17,11 +17,12 @@ from hazeline.limits import Limit
 from hazeline.llm.arrays import run_starts, scramble
 from hazeline.workspace import write_down
 
-# The keys that a task sorts at once.
+# The keys that a task sorts at once, on either side of the shuffle. More of them make fewer and fuller parcels.
 KEYS_PER_SHARD = Limit("spark.hazeline.keysPerShard", 1_000_000)
 
-# Gives the ids of a batch of rows, each with a row of buckets, in one or several parts.
-Hasher = Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
+# Some ids, each with a row of buckets. A hasher gives those of a batch in one or several such parts.
+Hashed = tuple[np.ndarray, np.ndarray]
+Hasher = Callable[[pa.RecordBatch], Iterable[Hashed]]
 
 _PARCELS = "shard bigint, is_shared boolean, ids array<bigint>, buckets array<bigint>"
 
@@ -31,18 +32,31 @@ def members_of_shared_buckets(rows: DataFrame, hasher: Hasher, tables: int) -> D
 
     The rows must be a stored table with distinct ids, so that a task which is run again packs the same parcels.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(rows.count() * tables / KEYS_PER_SHARD.of(rows)))
+    cores, most_keys = rows.sparkSession.sparkContext.defaultParallelism, KEYS_PER_SHARD.of(rows)
+    shards = max(cores, math.ceil(rows.count() * tables / most_keys))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, buckets in hasher(batch):
-                yield parcels(np.repeat(ids, tables), buckets.ravel(), shards)
+        for parts in _gathered((part for batch in batches for part in hasher(batch)), most_keys):
+            ids, buckets = map(np.concatenate, zip(*parts))
+            yield parcels(np.repeat(ids, tables), buckets.ravel(), shards)
 
     sent = rows.mapInArrow(pack, _PARCELS)
     return write_down(sent.groupBy("shard").applyInArrow(_shared_members, "id bigint, bucket bigint"))
 
 
+def _gathered(parts: Iterable[Hashed], most_keys: int) -> Iterator[list[Hashed]]:
+    """Stretches of parts with at most so many keys. A larger part is a stretch of its own."""
+    stretch, keys = [], 0
+    for ids, buckets in parts:
+        if stretch and keys + buckets.size > most_keys:
+            yield stretch
+            stretch, keys = [], 0
+        stretch.append((ids, buckets))
+        keys += buckets.size
+    if stretch:
+        yield stretch
+
+
 def parcels(ids: np.ndarray, buckets: np.ndarray, shards: int) -> pa.RecordBatch:
     """Pack every (id, bucket) once. Those that already have company here are marked, and all but one go anywhere."""
     is_first, is_shared = _first_and_shared(buckets)

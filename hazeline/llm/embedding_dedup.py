@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import Limit
-from hazeline.llm.buckets import members_of_shared_buckets
+from hazeline.llm.buckets import Hashed, members_of_shared_buckets
 from hazeline.llm.duplicates import one_row_per_id, representatives, with_classes, with_components
 from hazeline.llm.stable_hashing import StableHashing
 from hazeline.llm.texts import as_matrix
@@ -96,7 +96,7 @@ def _units(column: pa.Array) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _hashed(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _hashed(hashing: StableHashing, batch: pa.RecordBatch) -> Iterator[Hashed]:
     step = max(1, _NUMBERS_AT_ONCE // hashing.tables)
     for start in range(0, len(batch), step):
         for rows, units in _by_length(batch[start : start + step]):

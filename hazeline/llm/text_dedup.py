@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazeline.limits import Limit
-from hazeline.llm.buckets import members_of_shared_buckets
+from hazeline.llm.buckets import Hashed, members_of_shared_buckets
 from hazeline.llm.duplicates import one_row_per_id, representatives, with_classes, with_components
 from hazeline.llm.minhash import SKETCH, MinHash
 from hazeline.llm.texts import annotate, as_matrix, slices, strings, text_version, whole_row
@@ -68,7 +68,7 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     return untouched.select("row.*").union(thinned.select("row.*"))
 
 
-def _banded(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _banded(rows: pa.RecordBatch) -> Iterator[Hashed]:
     yield rows["id"].to_numpy(), as_matrix(rows["bands"])
 
 
