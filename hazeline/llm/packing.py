@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazeline.operators.numbering import with_rising_numbers
 from hazeline.workspace import write_down
 
 _PIECE = ("doc_id", "copy_no", "piece_no", "token_start", "n_tokens")
@@ -105,6 +106,37 @@ def pack_sequences(
     return dealt.groupBy("shard").applyInArrow(pack, ", ".join(f"{name} bigint" for name in (*_PIECE, *_PLACEMENT)))
 
 
+def fill_sequences(
+    tokenized: DataFrame, end_token: int, pad_token: int, costs: SequenceCosts = SequenceCosts()
+) -> DataFrame:
+    """Lay the tokens of documents (``doc_id``, ``token_ids``) into the sequences that ``pack_sequences`` plans.
+
+    Returns a row per sequence: ``sequence_id``, its padded ``input_ids``, and for each piece in it the ``doc_ids`` and
+    ``positions``, from which a trainer masks attention between documents. Every document ends in ``end_token``.
+
+    Every row is packed, repeated ones and those without an id too. A null list is empty, and null tokens are left
+    out. Other columns are ignored, and no rows give no rows.
+    """
+    given = F.coalesce(F.array_compact(F.col("token_ids").cast("array<int>")), F.array().cast("array<int>"))
+    ended = tokenized.select("doc_id", F.array_append(given, end_token).alias("tokens"))
+    rows = write_down(with_rising_numbers(ended, "row_no"))
+    plan = pack_sequences(rows.select("row_no", F.size("tokens")).toDF("doc_id", "n_tokens"), costs, end_tokens=0)
+
+    longest = F.lit(max(costs.lengths))
+    cut = F.transform(F.sequence(F.lit(1), F.size("tokens"), longest), lambda start: F.slice("tokens", start, longest))
+    pieces = rows.select("row_no", "doc_id", F.posexplode(cut).alias("piece_no", "tokens"))
+    placed = pieces.join(plan.withColumnRenamed("doc_id", "row_no"), ["row_no", "piece_no"])
+
+    in_order = F.sort_array(F.collect_list(F.struct("position", "doc_id", "tokens"))).alias("pieces")
+    room = (F.col("sequence_length") - F.col("sequence_tokens")).cast("int").alias("room")
+    return placed.groupBy("sequence_id", room).agg(in_order).select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.tokens"), F.array_repeat(F.lit(pad_token), F.col("room"))).alias("input_ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.position").alias("positions"),
+    )
+
+
 def _pieces(counted: DataFrame, longest: int, end_tokens: int) -> DataFrame:
     """Number the copies of each row, a bounded block at a time, and cut each into pieces of at most ``longest``."""
     total = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)) + end_tokens

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pyarrow as pa
 import pytest
 
-from hazeline.llm.packing import SequenceCosts, best_fit, pack_sequences
+from hazeline.llm.packing import SequenceCosts, best_fit, fill_sequences, pack_sequences
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import frame, with_clashes
 
@@ -18,6 +18,10 @@ def counted(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), n_tokens=pa.int64())
 
 
+def tokenized(spark, rows):
+    return frame(spark, rows, doc_id=pa.int64(), token_ids=pa.list_(pa.int32()))
+
+
 def test_the_cheapest_length_is_opened_filled_tightly_and_downsized(spark):
     plan = pack_sequences(counted(spark, enumerate([11, 6, 5, 3, 2])), COSTS, end_tokens=0)
     assert_same_rows(
@@ -81,6 +85,29 @@ def test_a_flood_of_one_row_is_numbered_and_spread(spark):
     assert counts.first() == (25_000, 25_000, 5)
 
 
+def test_filled_sequences_give_every_document_back(spark):
+    draw, end, pad = random.Random(12), 999, -1
+    tokens = {doc_id: sorted(draw.sample(range(end), draw.randint(0, 40))) for doc_id in range(200)}
+    pieces = defaultdict(list)
+    for sequence in fill_sequences(tokenized(spark, tokens.items()), end, pad, COSTS).collect():
+        assert len(sequence.input_ids) in COSTS.lengths
+        ends = [*sequence.positions[1:], len(sequence.input_ids) - sequence.input_ids.count(pad)]
+        for doc_id, start, stop in zip(sequence.doc_ids, sequence.positions, ends, strict=True):
+            pieces[doc_id].append(sequence.input_ids[start:stop])
+    rejoined = {doc_id: sum(sorted(own), []) for doc_id, own in pieces.items()}
+    assert rejoined == {doc_id: [*own, end] for doc_id, own in tokens.items()}
+
+
+def test_odd_rows_are_all_filled_in(spark):
+    rows = [(1, None), (None, [3, None, 4]), (2, [5] * 4), (2, [5] * 4)]
+    filled = fill_sequences(with_clashes(tokenized(spark, rows)), end_token=9, pad_token=0, costs=COSTS)
+    assert_same_rows(
+        filled.drop("sequence_id"),
+        [([5, 5, 5, 5, 9, 3, 4, 9], [2, None], [0, 5]), ([5, 5, 5, 5, 9, 9, 0, 0], [2, 1], [0, 5])],
+    )
+    assert fill_sequences(tokenized(spark, []), end_token=9, pad_token=0).isEmpty()
+
+
 def test_impossible_costs_are_refused():
     with pytest.raises(ValueError, match="at least one length"):
         SequenceCosts(())
