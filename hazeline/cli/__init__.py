@@ -35,6 +35,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     log.setLevel(logging.INFO)
     try:
         return chosen.run(spark or build_session(f"hazeline {chosen.name}"), **arguments) or 0
-    except (SchemaError, MessagesLost, FileNotFoundError, AnalysisException) as error:
+    except (SchemaError, MessagesLost, FileExistsError, FileNotFoundError, AnalysisException) as error:
         log.error("%s", error)
         return 1

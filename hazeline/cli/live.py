@@ -1,7 +1,8 @@
-"""The commands of the real-time lane. Each resumes from the progress that it saved in its destination."""
+"""The commands of the real-time lane. All but a replay resume from the progress saved in their destination."""
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from hazeline.functions.alerting import AlertRule, parse_span
 from hazeline.functions.screening import Box
 from hazeline.schemas import ALERTS
 from hazeline.sources.catalog import open_checked, replace_table
+from hazeline.sources.files import Location
 from hazeline.sources.landing import stream_responses
 from hazeline.sources.tables import batch_size_option, stream_parquet
 from hazeline.sources.topics import STARTS, read_topic, topic_contents
@@ -37,6 +39,7 @@ from hazeline.streaming.dashboard import start_statistics
 from hazeline.streaming.history import sensor_baselines, start_anomaly_watch, start_history_feed, start_status_upsert
 from hazeline.streaming.lane import start_lane
 from hazeline.streaming.publishing import start_publishing, start_synthetic_feed
+from hazeline.streaming.replay import REPLAY_SPAN, replay
 from hazeline.streaming.runtime import CONTINUOUSLY, UNTIL_DRAINED, Trigger, every, progress_folder
 
 
@@ -58,6 +61,9 @@ WATCHES = {
     "silences": Watch(incidents.start_silence_watch, incidents.silences),
     "traffic": Watch(traffic.start_tallying, traffic.hourly_account),
 }
+SUPPRESSION = option(
+    "--suppression", "how repeats are held back (default: exact)", choices=SUPPRESSIONS, default="exact"
+)
 SUBJECT = option("subject", "which result", choices=WATCHES)
 
 
@@ -124,7 +130,7 @@ def drain(spark: SparkSession, topic: str, destination: str, threshold: int | No
     DESTINATION,
     THRESHOLD,
     WINDOW,
-    option("--suppression", "how repeats are held back (default: exact)", choices=SUPPRESSIONS, default="exact"),
+    SUPPRESSION,
     option("--start", "where a first run begins (default: latest)", choices=STARTS, default="latest"),
     TRIGGER,
     DATABASE,
@@ -146,6 +152,31 @@ def alerts(
     SUPPRESSIONS[suppression](messages, destination, rule, trigger, database).awaitTermination()
 
 
+@command(
+    TOPIC,
+    option("destination", "the alerts table to write, which must not exist yet"),
+    THRESHOLD,
+    WINDOW,
+    SUPPRESSION,
+    option("--span", "the arrivals that make one batch (default: '1 day')", parse_span, default=REPLAY_SPAN),
+)
+def replay_alerts(
+    spark: SparkSession,
+    topic: str,
+    destination: str,
+    threshold: int | None,
+    window: timedelta | None,
+    suppression: str,
+    span: timedelta,
+) -> None:
+    """Raise the alerts of all that a topic holds now, in order of arrival and one span of it at a time."""
+    if Location(spark, destination).exists():
+        raise FileExistsError(f"a replay starts from nothing, but {destination} exists")
+    rule = AlertRule.from_environment(threshold=threshold, window=window)
+    start_job = partial(SUPPRESSIONS[suppression], destination=destination, rule=rule)
+    replay(topic_contents(spark, topic), "arrived_at", start_job, span)
+
+
 @command(SUBJECT, TOPIC, DESTINATION, TRIGGER)
 def watch(spark: SparkSession, subject: str, topic: str, destination: str, trigger: Trigger) -> None:
     """Keep a live table of hourly categories, hotspots, sessions, silences and the like."""

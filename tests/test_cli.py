@@ -62,6 +62,15 @@ def test_the_alert_rule_is_taken_from_the_arguments(spark, run, tmp_path):
     assert [row["to_category"] for row in run("show", "changes", tmp_path / "changes")] == ["Good"]
 
 
+def test_a_retained_topic_is_replayed_in_order_and_in_batches(spark, run, tmp_path):
+    messages = [message(minute, 60.0) for minute in (130, 0, 61, 59)]
+    topic, alerts = write_table(tmp_path / "topic.parquet", "reading_messages", messages), tmp_path / "alerts"
+    run("replay-alerts", topic, alerts, "--span", "1 hour")
+    run("replay-alerts", topic, alerts, code=1)
+    assert values_of(open_table(spark, str(alerts)), "ts") == [at(0), at(61), at(130)]
+    assert len(list(alerts.glob("batch=*"))) == 3
+
+
 @pytest.mark.parametrize(("failed_at", "code", "status"), [(-1, 0, "PASS"), (1, 1, "FAIL")])
 def test_only_the_newest_poll_decides_the_health_check(run, tmp_path, failed_at, code, status):
     polls = [{"body": openaq_page((1, 5.0, 40, -74))}, {"poll_id": 2, "outcome": "error", "fetched_at": at(failed_at)}]
