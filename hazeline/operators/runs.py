@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazeline.functions.clock import micros_between
 from hazeline.operators.running import CHUNK, in_even_chunks
 from hazeline.operators.skew import find_hot_keys
+from hazeline.operators.spreading import spread_by_key
 
 _WHOLE_KEY = -1
 
@@ -28,8 +29,9 @@ def maximal_runs(
 
     Every reading starts as a piece of its own, and neighbouring pieces are joined. For a hot key that happens inside
     even chunks of the order first. Only its first and last run in each chunk can continue elsewhere, so only those
-    meet afterwards.
+    meet afterwards. More readings make more tasks, not larger ones.
     """
+    hot = find_hot_keys(readings, keys)
     keep = F.lit(True) if keep is None else keep
     singles = readings.select(
         *keys,
@@ -43,13 +45,18 @@ def maximal_runs(
         F.lit(None).cast("boolean").alias("_opens"),
     )
 
+    def joined(pieces: DataFrame, size: int) -> DataFrame:
+        # Without hot keys the chunk is a constant. Spark drops that from the window, and would then shuffle again.
+        return _join_pieces(spread_by_key(pieces, [*keys, CHUNK] if hot else keys, size), keys, alike, max_gap)
+
     def joined_in_chunks(pieces: DataFrame) -> DataFrame:
-        local = _join_pieces(in_even_chunks(pieces, [*keys, "started_at", "first_id"]), keys, alike, max_gap)
+        chunked = in_even_chunks(pieces, [*keys, "started_at", "first_id"], hot.hot_rows)
+        local = joined(chunked, hot.hot_rows)
         at_seam = F.isnull("_opens") | F.isnull("next_at")
         return local.where(at_seam | keep).withColumn(CHUNK, F.when(at_seam, _WHOLE_KEY).otherwise(F.col(CHUNK)))
 
-    pieces = find_hot_keys(readings, keys).treat(singles.withColumn(CHUNK, F.lit(_WHOLE_KEY)), joined_in_chunks)
-    return _join_pieces(pieces, keys, alike, max_gap).where(keep).drop(CHUNK, "_opens")
+    pieces = hot.treat(singles.withColumn(CHUNK, F.lit(_WHOLE_KEY)), joined_in_chunks)
+    return joined(pieces, hot.all_rows).where(keep).drop(CHUNK, "_opens")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], alike: Sequence[str], max_gap: int | None) -> DataFrame:
