@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from hazeline.functions.aqi import EPA_SCALE, AqiScale
 from hazeline.functions.clock import month_label, utc_month
 from hazeline.functions.screening import US_BOX, Box, is_pm25, rejection_reason
-from hazeline.operators.skew import join_on
+from hazeline.operators.skew import find_hot_keys, join_on
+from hazeline.operators.spreading import spread_in_order
 from hazeline.schemas import READING_FIELDS, READINGS
 from hazeline.sources.catalog import load, load_scale, open_table, replace_table
 from hazeline.sources.tables import SnapshotTable
@@ -29,17 +30,26 @@ def screen_history(readings: DataFrame, clean: str, quarantine: str, box: Box |
 
 
 def without_reloads(readings: DataFrame) -> DataFrame:
-    """Of rows that are equal in everything but their id, the one with the least id."""
+    """Of rows that are equal in everything but their id, the one with the least id.
+
+    Each task takes a stretch of time with a bounded number of rows, and the result stays divided that way. A row with
+    very many copies is first thinned where it is read.
+    """
     # Grouping turns -0.0 into 0.0, so the numbers are taken from the surviving row instead of from the key.
-    numbers = [name for name, kind in READING_FIELDS.items() if kind == "double"]
-    key = [F.col(name).alias(f"key_{name}") if name in numbers else name for name in READING_FIELDS]
-    kept = readings.groupBy(*key).agg(F.min("id").alias("id"), *(F.min_by(name, "id").alias(name) for name in numbers))
-    return kept.select(*READINGS)
+    numbers = {name: f"key_{name}" for name, kind in READING_FIELDS.items() if kind == "double"}
+    keyed = readings.select(*READINGS, *(F.col(name).alias(alias) for name, alias in numbers.items()))
+    key = ["ts", *(numbers.get(name, name) for name in READING_FIELDS if name != "ts")]
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(F.min("id").alias("id"), *(F.min_by(name, "id").alias(name) for name in numbers))
+
+    hot = find_hot_keys(keyed, key)
+    return thinned(spread_in_order(hot.treat(keyed, thinned), key, hot.all_rows)).select(*READINGS)
 
 
-def monthly_folders(spark: SparkSession, path: str) -> SnapshotTable:
+def monthly_folders(spark: SparkSession, path: str, rebalance: bool = True) -> SnapshotTable:
     """A history with a folder per month and one for undated rows, each of which can be read or replaced alone."""
-    return SnapshotTable(spark, path, READINGS, month_label("ts"))
+    return SnapshotTable(spark, path, READINGS, month_label("ts"), rebalance)
 
 
 def store_by_month(readings: DataFrame, destination: str) -> DataFrame:
@@ -47,7 +57,8 @@ def store_by_month(readings: DataFrame, destination: str) -> DataFrame:
 
     Given all of the destination itself, this compacts it: its appended batches move into their months.
     """
-    table = monthly_folders(readings.sparkSession, destination)
+    # The rows come in stretches of time, so each task writes to few months without another shuffle.
+    table = monthly_folders(readings.sparkSession, destination, rebalance=False)
     is_compaction = table.appended and any(map(table.root.holds, readings.inputFiles()))
     (table.replace if is_compaction else table.replace_partitions)(without_reloads(readings))
     month = utc_month("ts").alias("month")

@@ -1,5 +1,7 @@
 """More readings make more tasks and not larger ones, however few shuffle partitions the session has."""
 
+import math
+
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from hazeline.limits import ROWS_PER_PART, ROWS_PER_TASK
 from hazeline.operators.running import preceding, total
 from hazeline.operators.skew import find_hot_keys
+from hazeline.plans.history.upkeep import monthly_folders, store_by_month, without_reloads
 from hazeline.plans.sensors.faults import frozen_runs
 from tests.comparing import values_of
 from tests.rows import table
@@ -49,3 +52,19 @@ def test_running_totals_are_taken_in_small_tasks(cramped, sensors):
     rows = hourly(cramped, sensors, "1")
     summed = preceding(rows, ["sensor_id"], ["ts"], {"before": total(F.lit(1))}, find_hot_keys(rows, ["sensor_id"]))
     assert_spread(summed.where(f"coalesce(before, 0) = id % {READINGS // sensors}"), 1)
+
+
+def test_reloads_are_dropped_in_small_tasks_that_write_few_files(cramped, tmp_path):
+    rows = hourly(cramped, 1, "1")
+    twice = rows.union(rows.withColumn("id", F.col("id") + READINGS))
+    assert_spread(without_reloads(twice), 1)
+    assert max(values_of(store_by_month(twice, tmp_path), "max_id")) == READINGS - 1
+    stored = monthly_folders(cramped, tmp_path)
+    assert len(stored.read().inputFiles()) <= len(stored.folders) + 2 * READINGS // PER_TASK
+
+
+def test_rare_and_very_frequent_reloads_keep_their_first_row_as_it_was(cramped):
+    values = [-0.0, 0.0, math.nan, None]
+    rows = [{"value": value} for value in values * 800] + [{"value": value, "ts": None} for value in values * 2]
+    kept = sorted((row.id, repr(row.value)) for row in without_reloads(table(cramped, "readings", rows)).collect())
+    assert kept == [(1, "-0.0"), (3, "nan"), (4, "None"), (3201, "-0.0"), (3203, "nan"), (3204, "None")]
