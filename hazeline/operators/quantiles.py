@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hazeline.operators.running import preceding, total
 from hazeline.operators.skew import HotKeys, salted_join
+from hazeline.operators.spreading import spread_by_key
 from hazeline.workspace import materialize
 
 MEDIAN = 50
@@ -20,7 +21,7 @@ def exact_percentile(rows: DataFrame, hot: HotKeys, value: str, percent: int) ->
 
     return hot.divide(
         rows,
-        lambda part: picked(_ranked(part, hot.keys, value)),
+        lambda part: picked(_ranked(spread_by_key(part, hot.keys, hot.all_rows), hot.keys, value)),
         lambda part: picked(_ranked_in_chunks(part, hot, value)),
     )
 
@@ -53,7 +54,8 @@ def _ranked(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def _ranked_in_chunks(rows: DataFrame, hot: HotKeys, value: str) -> DataFrame:
     """One row per distinct value of a key, with the position of its last occurrence."""
-    counts = preceding(rows.groupBy(*hot.keys, value).count(), hot.keys, [value], {"below": total(F.col("count"))})
+    counts = rows.groupBy(*hot.keys, value).count()
+    counts = preceding(counts, hot.keys, [value], {"below": total(F.col("count"))}, size=hot.hot_rows)
     sizes = rows.groupBy(*hot.keys).agg(F.count("*").alias("rows"))
     reached = F.coalesce("below", F.lit(0)) + F.col("count")
     return salted_join(counts, sizes, hot.keys, [value], hot=hot).withColumn("_reached", reached)

@@ -8,6 +8,7 @@ from hazeline.functions.screening import is_usable
 from hazeline.operators.quantiles import with_median, with_median_of_hot_keys
 from hazeline.operators.runs import maximal_runs
 from hazeline.operators.skew import find_hot_keys
+from hazeline.operators.spreading import spread_by_key
 from hazeline.schemas import STATION
 from hazeline.sources.catalog import load
 
@@ -35,7 +36,7 @@ def outliers(readings: DataFrame) -> DataFrame:
     offset = F.col("value") - F.col("median")
 
     def of_ordinary_days(rows: DataFrame) -> DataFrame:
-        centred = with_median(rows, day, "value", "median")
+        centred = with_median(spread_by_key(rows, day, hot.all_rows), day, "value", "median")
         return with_median(centred.withColumn("deviation", F.abs(offset)), day, "deviation", "mad")
 
     def of_hot_days(rows: DataFrame) -> DataFrame:

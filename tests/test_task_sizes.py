@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazeline.limits import ROWS_PER_PART, ROWS_PER_TASK
+from hazeline.operators.quantiles import exact_percentile
 from hazeline.operators.running import preceding, total
 from hazeline.operators.skew import find_hot_keys
 from hazeline.plans.history.upkeep import monthly_folders, store_by_month, without_reloads
-from hazeline.plans.sensors.faults import frozen_runs
+from hazeline.plans.sensors.faults import frozen_runs, outliers
 from tests.comparing import values_of
 from tests.rows import table
 
@@ -68,3 +69,12 @@ def test_rare_and_very_frequent_reloads_keep_their_first_row_as_it_was(cramped):
     rows = [{"value": value} for value in values * 800] + [{"value": value, "ts": None} for value in values * 2]
     kept = sorted((row.id, repr(row.value)) for row in without_reloads(table(cramped, "readings", rows)).collect())
     assert kept == [(1, "-0.0"), (3, "nan"), (4, "None"), (3201, "-0.0"), (3203, "nan"), (3204, "None")]
+
+
+def test_outliers_are_found_in_small_tasks(cramped):
+    assert_spread(outliers(hourly(cramped, 200, "if(id % 24 = 0, 900, id % 24)")), 24)
+
+
+def test_percentiles_are_taken_in_small_tasks(cramped):
+    rows = hourly(cramped, 200, "id % 120")
+    assert_spread(exact_percentile(rows, find_hot_keys(rows, ["sensor_id"]), "value", 50).where("value = 59"), 120)
